@@ -1,0 +1,37 @@
+"""From two valid feeds to the rows of the star schema."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from birthroll.operators.dictionary import build_names
+from birthroll.operators.facts import join_names
+from birthroll.operators.joins import lookup_join
+from birthroll.operators.reconcile import project_null_state, residuals
+from birthroll.schemas import FACTS, Feeds, Star, conform
+
+_CODED_KEY = ("nm_code", "sex_code", "yob")
+
+
+def build_star(feeds: Feeds, states: DataFrame) -> Star:
+    """The star of two valid feeds, without storing it."""
+    names = build_names(feeds)
+    by_state = state_facts(feeds.state, names)
+    return Star(names, states, by_state.union(residual_facts(feeds.national, by_state, names)))
+
+
+def state_facts(state: DataFrame, names: DataFrame) -> DataFrame:
+    """One fact per state row, repeats included."""
+    return conform(lookup_join(state, names, ["nm_label"]), FACTS)
+
+
+def residual_facts(national: DataFrame, by_state: DataFrame, names: DataFrame) -> DataFrame:
+    """One fact without a state for each national row that the facts ``by_state`` fall short of."""
+    coded = lookup_join(national, names, ["nm_label"]).drop("nm_label")
+    return conform(project_null_state(residuals(Feeds(coded, by_state), _CODED_KEY)), FACTS)
+
+
+def labelled_facts(facts: DataFrame, names: DataFrame) -> DataFrame:
+    """Facts with their label beside the code."""
+    columns = ["nm_code", "nm_label", "sex_code", "yob", "st_abbr", "total"]
+    return join_names(facts, names).select(*columns)
