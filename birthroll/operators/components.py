@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,24 +13,19 @@ from birthroll.operators.joins import lookup_join
 from birthroll.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for each node that the edges ``(a, b)`` link to another node.
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
+    """``(node, component)`` for each integer node that the edges ``(a, b)`` link to another.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into
-    whichever of itself and its neighbours has the least hash, which removes a constant share of
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
+    node of least hash that some task can connect it with. That removes at least a constant share of
     the nodes, so even a long chain needs only logarithmically many steps. A component is named by
-    one of its nodes, and is never gathered in one place.
+    one of its nodes, and never has to fit in one task.
     """
-    remaining = edges.select("a", "b").where(F.col("a") != F.col("b"))
-    steps = []
+    remaining, steps = _between_different_nodes(edges), []
     while not steps or not remaining.isEmpty():
-        merges = materialize(_merge_targets(remaining, seed=len(steps)))
+        merges = materialize(_merge_targets(remaining, len(steps), chunk_edges))
         steps.append(merges)
-        moved = _follow(_follow(remaining, "a", merges), "b", merges)
-        between_groups = moved.where(F.col("a") != F.col("b")).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        )
-        remaining = materialize(between_groups.distinct())
+        remaining = _between_different_nodes(_follow(_follow(remaining, "a", merges), "b", merges))
 
     resolved = steps.pop()
     while steps:
@@ -34,13 +33,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved.select("node", F.col("target").alias("component"))
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
+def _between_different_nodes(edges: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+
+
+def _merge_targets(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    offers = edges.withColumns(hashes).mapInArrow(
+        lambda batches: map(_connect_chunk, _chunks(batches, chunk_edges)),
+        "node bigint, target bigint, target_hash bigint",
+    )
+    return offers.groupBy("node").agg(F.min_by("target", "target_hash").alias("target"))
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            held.append(batch.slice(start, size))
+            if sum(map(len, held)) >= size:
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
 
-    preferred = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("target"))
-    return offers.groupBy("node").agg(F.min_by("target", priority("target")).alias("target"))
+def _connect_chunk(edges: pa.Table) -> pa.RecordBatch:
+    """For each node of some edges, the node of least hash that they connect it with."""
+    nodes, first_seen, ends = np.unique(
+        np.concatenate([edges["a"], edges["b"]]), return_index=True, return_inverse=True
+    )
+    hashes = np.concatenate([edges["a_hash"], edges["b_hash"]])[first_seen]
+    by_hash = np.argsort(hashes)
+    nodes, hashes, (a, b) = nodes[by_hash], hashes[by_hash], np.split(np.argsort(by_hash)[ends], 2)
+    root = np.arange(len(nodes))
+    while not np.array_equal(root[a], root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return pa.record_batch({"node": nodes, "target": nodes[root], "target_hash": hashes[root]})
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from birthroll.functions.feed import any_null
 from birthroll.operators.joins import fits_broadcast, lookup_join
-from birthroll.schemas import MAX_LABEL_LENGTH, SEXES, Star
+from birthroll.schemas import FIRST_NAMES, MAX_LABEL_LENGTH, SEXES, STATES, Star
 from birthroll.scratch import materialize
 
 # What each column of the star must fit: a number of characters, or an integer type.
@@ -80,14 +80,12 @@ def check_type_bounds(
     return rows.where(reduce(operator.or_, too_large, F.lit(False)))
 
 
-def dimension_violations(table_name: str, dimension: DataFrame) -> Violations:
-    """Every column of a dimension must be filled and unique."""
+def name_violations(names: DataFrame) -> Violations:
+    """Codes and labels are both keys: filled and unique."""
     return {
-        (table_name, "not_null"): check_not_null(dimension, dimension.columns),
-        **{
-            (table_name, f"{column}_unique"): check_unique(dimension, [column])
-            for column in dimension.columns
-        },
+        ("first_names", "not_null"): check_not_null(names, FIRST_NAMES.names),
+        ("first_names", "nm_code_unique"): check_unique(names, ["nm_code"]),
+        ("first_names", "nm_label_unique"): check_unique(names, ["nm_label"]),
     }
 
 
@@ -101,40 +99,36 @@ def fact_violations(star: Star) -> Violations:
 
 
 def key_violations(star: Star) -> Violations:
-    """The dimensions' keys must hold, and facts need every column but the state."""
+    """The dimensions' keys must hold, and every column but a fact's state must be filled."""
     required = [column for column in star.registries.columns if column != "st_abbr"]
     return {
-        **dimension_violations("first_names", star.names),
-        **dimension_violations("states", star.states),
+        **name_violations(star.names),
+        ("states", "not_null"): check_not_null(star.states, STATES.names),
+        ("states", "st_abbr_unique"): check_unique(star.states, ["st_abbr"]),
         ("registries", "not_null"): check_not_null(star.registries, required),
     }
 
 
-def width_violations(star: Star) -> Violations:
-    """All values must fit :data:`COLUMN_BOUNDS`."""
-    tables = {"first_names": star.names, "states": star.states, "registries": star.registries}
-    return {(name, "width"): check_type_bounds(rows) for name, rows in tables.items()}
+def value_violations(star: Star) -> Violations:
+    """States must have different names, and all values must fit :data:`COLUMN_BOUNDS`."""
+    return {
+        ("states", "st_name_unique"): check_unique(star.states, ["st_name"]),
+        ("first_names", "width"): check_type_bounds(star.names),
+        ("states", "width"): check_type_bounds(star.states),
+        ("registries", "width"): check_type_bounds(star.registries),
+    }
 
 
-def count_violations(violations: Violations) -> DataFrame:
-    """``(table_name, rule_name, n_violations)`` for every rule, broken or not."""
-    rules = F.array(
-        *[
-            F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule_name"))
-            for table, rule in violations
-        ]
-    )
-    marks = [rows.select(F.lit(at).alias("at")) for at, rows in enumerate(violations.values())]
-    counts = F.array(*[F.count_if(F.col("at") == at) for at in range(len(marks))])
-    per_rule = reduce(DataFrame.union, marks).agg(counts.alias("counts"))
-    listed = per_rule.select(F.posexplode("counts").alias("at", "n_violations"))
-    return listed.select(rules[F.col("at")].alias("rule"), "n_violations").select(
-        "rule.*", "n_violations"
-    )
+def count_violations(violations: Violations) -> dict[tuple[str, str], int]:
+    """The number of violations of every table and rule, broken or not, counted in one job."""
+    marks = [rows.selectExpr(f"{at} AS rule") for at, rows in enumerate(violations.values())]
+    counts = dict(reduce(DataFrame.union, marks).groupBy("rule").count().collect())
+    return {rule: counts.get(at, 0) for at, rule in enumerate(violations)}
 
 
 def enforce(violations: Violations) -> None:
     """Raise :class:`ConstraintViolation` if any rule is broken."""
-    broken = count_violations(violations).where(F.col("n_violations") > 0).collect()
+    counts = count_violations(violations)
+    broken = [f"{table}.{rule}: {n}" for (table, rule), n in counts.items() if n]
     if broken:
-        raise ConstraintViolation(", ".join(f"{table}.{rule}: {n}" for table, rule, n in broken))
+        raise ConstraintViolation(", ".join(broken))

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from birthroll.session import shuffle_partitions
+from birthroll.operators.skew import HotKeys
 
-_SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 20
-_SALT = "_salt"
+_SLICE = "_slice"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -34,44 +32,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key.
 
-    A small table is broadcast. Otherwise both sides are shuffled: the rows of hot keys are spread
-    over all tasks, and only those keys' entries in ``table`` are copied to each of them.
+    Spark broadcasts a small table. Otherwise both sides are shuffled: the rows of hot keys are
+    spread over many tasks, and only those keys' entries in ``table`` are copied to each of them.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null keys
     match one another.
     """
-    if fits_broadcast(table):
-        return _join(rows, F.broadcast(table), keys, how, null_safe)
-    key_types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in keys])
-    hot_hashes = _hot_hashes(rows, key_hash)
-    if not hot_hashes:
+    if fits_broadcast(table) or not (hot := HotKeys(rows, keys)).found:
         return _join(rows, table, keys, how, null_safe)
-
-    is_hot = key_hash.isin(hot_hashes)
-    n_salts = 4 * shuffle_partitions(rows.sparkSession)
-    # The partition id separates exact copies and, unlike a random number, is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(n_salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    spread = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(every_salt))
-    return _join(spread, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
-
-
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """Hashes of the keys that fill half a task or more, judged from a sample.
-
-    There are at most twice as many as there are shuffle partitions.
-    """
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
-    counts = sample.rollup("key_hash").agg(F.count("*").alias("n"))
-    largest = counts.orderBy(F.desc("n")).limit(most + 1).collect()
-    return [
-        key.key_hash
-        for key in largest
-        if key.key_hash is not None and key.n >= max(_MIN_SAMPLED_ROWS, largest[0].n / most)
-    ]
+    spread = rows.withColumn(_SLICE, hot.own_slice(rows.columns))
+    copied = table.withColumn(_SLICE, hot.every_slice())
+    return _join(spread, copied, [*keys, _SLICE], how, null_safe).drop(_SLICE)
 
 
 def _join(

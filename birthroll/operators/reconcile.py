@@ -7,6 +7,7 @@ residual. The functions take their key as a parameter and work on labels and on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +56,6 @@ def sums_side_by_side(key: Sequence[str], measure: str = "total", **sides: DataF
 
     This is a full outer join of aggregates, done in one shuffle.
     """
-    stacked = None
-    for name, rows in sides.items():
-        side = rows.select(*key, F.col(measure).alias(name))
-        stacked = side if stacked is None else stacked.unionByName(side, allowMissingColumns=True)
+    columns = [rows.select(*key, F.col(measure).alias(name)) for name, rows in sides.items()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), columns)
     return stacked.groupBy(*key).agg(*[F.sum(name).alias(name) for name in sides])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthroll.functions.feed import classify_filename, is_blank, year_from_filename
-from birthroll.operators.parsing import parse_lines, route_feeds
+from birthroll.operators import parsing
 from birthroll.operators.screening import judge_lines
-from birthroll.schemas import FEED_LINES, Feeds
+from birthroll.schemas import FEED_LINES, STATE_COUNTS, Feeds
 from birthroll.scratch import materialize, new_folder
 from birthroll.sources.archives import list_members, scan_zip
 from birthroll.sources.feed_files import read_feed_files, write_feed_files
@@ -53,6 +53,12 @@ def read_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_deliveries(spark, data_dir).state
 
 
+def route_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which feed each line belongs to and how it is parsed, before any is rejected."""
+    parsed = parsing.parse_lines(scan_table(spark, data_dir, "feed_lines"))
+    return parsed.select("folder", "file_name", "line_no", "feed", *STATE_COUNTS.names)
+
+
 def quarantine_feed_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -80,4 +86,5 @@ def quarantine_feed_lines(
 def _read_deliveries(spark: SparkSession, data_dir: str) -> Feeds:
     root = new_folder(spark, "deliveries")
     write_feed_files(scan_table(spark, data_dir, "feed_lines"), root)
-    return route_feeds(parse_lines(read_feed_files(spark, [root])), "folder", "file_name")
+    parsed = parsing.parse_lines(read_feed_files(spark, [root]))
+    return parsing.route_feeds(parsed, "folder", "file_name")

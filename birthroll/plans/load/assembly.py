@@ -9,15 +9,17 @@ from birthroll.operators.facts import join_names
 from birthroll.operators.joins import lookup_join
 from birthroll.operators.reconcile import project_null_state, residuals
 from birthroll.schemas import FACTS, Feeds, Star, conform
+from birthroll.scratch import materialize
 
 _CODED_KEY = ("nm_code", "sex_code", "yob")
 
 
 def build_star(feeds: Feeds, states: DataFrame) -> Star:
-    """The star of two valid feeds, without storing it."""
-    names = build_names(feeds)
+    """The star of two valid feeds, without publishing it."""
+    names = materialize(build_names(feeds))
     by_state = state_facts(feeds.state, names)
-    return Star(names, states, by_state.union(residual_facts(feeds.national, by_state, names)))
+    unattributed = residual_facts(feeds.national, by_state, names)
+    return Star(names, states, by_state.unionByName(unattributed))
 
 
 def state_facts(state: DataFrame, names: DataFrame) -> DataFrame:

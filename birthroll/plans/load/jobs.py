@@ -9,12 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from birthroll.operators import constraints
-from birthroll.operators.dictionary import build_names, crosswalk, encode_names
-from birthroll.operators.reconcile import residuals
+from birthroll.operators import constraints, dictionary, reconcile
 from birthroll.operators.screening import ROW_RULES, screen_feeds
-from birthroll.plans.load.loader import IfPopulated, Loader, append_years
-from birthroll.plans.load.star import labelled_facts
+from birthroll.plans.load import assembly
+from birthroll.plans.load.loader import LOAD_SUMMARY, IfPopulated, Loader, append_years
 from birthroll.schemas import NATIONAL_KEY
 from birthroll.scratch import new_folder
 from birthroll.session import local_table, map_concurrently
@@ -70,12 +68,8 @@ def load_star_if_empty(
         outcome = Loader(store, star.states, if_populated).load_feeds(feeds)
         return (store_name, outcome, *store.sizes())
 
-    return local_table(
-        spark,
-        map_concurrently(spark, offer, ["existing", "fresh"]),
-        "store_name string, outcome string, "
-        "n_names bigint, n_states bigint, n_facts bigint, sum_total bigint",
-    )
+    summaries = map_concurrently(spark, offer, ["existing", "fresh"])
+    return local_table(spark, summaries, f"store_name string, {LOAD_SUMMARY}")
 
 
 def resume_star_load(
@@ -122,26 +116,48 @@ def append_new_years(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Add the years that a star lacks without renumbering its names, and return the new facts."""
     store = _store_with_star(spark, data_dir, out_dir)
     added = append_years(store, scan_feeds(spark, data_dir))
-    return labelled_facts(added, store.read("first_names"))
+    return assembly.labelled_facts(added, store.read("first_names"))
+
+
+def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the facts that a full load of the feeds would store, without publishing anything."""
+    states = scan_table(spark, data_dir, "states")
+    star = assembly.build_star(screen_feeds(scan_feeds(spark, data_dir), states).valid, states)
+    return assembly.labelled_facts(star.registries, star.names)
+
+
+def distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each label of either feed that the name dimension can hold."""
+    return dictionary.distinct_names(dictionary.union_labels(scan_feeds(spark, data_dir)))
 
 
 def assign_name_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a name dimension with dense codes, in label order, for the labels of both feeds."""
     store = TableStore.for_output(spark, out_dir)
-    names = store.stage("first_names", build_names(scan_feeds(spark, data_dir)))
-    constraints.enforce(constraints.dimension_violations("first_names", store.scan(names)))
+    names = store.stage("first_names", dictionary.build_names(scan_feeds(spark, data_dir)))
+    constraints.enforce(constraints.name_violations(store.scan(names)))
     store.commit({"first_names": names})
     return store.read("first_names")
 
 
 def encode_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each state row its stored name code, or null where the dimension lacks its label."""
-    return encode_names(*scan_tables(spark, data_dir, "state_counts", "first_names"))
+    return dictionary.encode_names(*scan_tables(spark, data_dir, "state_counts", "first_names"))
+
+
+def sum_over_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the state feed to the grain of the national feed."""
+    return reconcile.sum_over_states(scan_table(spark, data_dir, "state_counts"))
+
+
+def join_national_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the states' sum beside each national row."""
+    return reconcile.join_national_state(scan_feeds(spark, data_dir))
 
 
 def reconcile_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the births counted nationally that no state accounts for."""
-    return residuals(scan_feeds(spark, data_dir)).select(*NATIONAL_KEY, "diff")
+    return reconcile.residuals(scan_feeds(spark, data_dir)).select(*NATIONAL_KEY, "diff")
 
 
 def name_code_crosswalk(
@@ -149,8 +165,9 @@ def name_code_crosswalk(
 ) -> DataFrame:
     """Store the mapping from today's name codes to those that a refresh would assign."""
     old_names, states = scan_tables(spark, data_dir, "first_names", "states")
-    names = build_names(screen_feeds(scan_feeds(spark, data_dir), states).valid)
-    return TableStore.for_output(spark, out_dir).publish("crosswalk", crosswalk(old_names, names))
+    names = dictionary.build_names(screen_feeds(scan_feeds(spark, data_dir), states).valid)
+    crosswalk = dictionary.crosswalk(old_names, names)
+    return TableStore.for_output(spark, out_dir).publish("crosswalk", crosswalk)
 
 
 def _store_with_star(spark: SparkSession, data_dir: str, out_dir: str | None) -> StarStore:
@@ -161,4 +178,4 @@ def _store_with_star(spark: SparkSession, data_dir: str, out_dir: str | None) ->
 
 
 def _stored_facts(store: StarStore) -> DataFrame:
-    return labelled_facts(store.read("registries"), store.read("first_names"))
+    return assembly.labelled_facts(store.read("registries"), store.read("first_names"))

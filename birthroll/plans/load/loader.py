@@ -18,8 +18,9 @@ from birthroll.operators.constraints import enforce, fact_violations, key_violat
 from birthroll.operators.dictionary import build_names, new_names, one_code_per_label, union_labels
 from birthroll.operators.joins import lookup_join
 from birthroll.operators.screening import Screened, screen_archive_lines, screen_feeds, screen_lines
-from birthroll.plans.load.star import residual_facts, state_facts
+from birthroll.plans.load.assembly import residual_facts, state_facts
 from birthroll.schemas import QUARANTINE, Feeds, Star
+from birthroll.session import run_concurrently
 from birthroll.sources.archives import scan_zip
 from birthroll.sources.feed_files import read_feed_files
 from birthroll.sources.star_store import StarStore
@@ -28,6 +29,8 @@ from birthroll.sources.store import TableFiles
 IfPopulated = Literal["skip", "replace"]
 Outcome = Literal["loaded", "skipped"]
 
+LOAD_SUMMARY = "outcome string, n_names bigint, n_states bigint, n_facts bigint, sum_total bigint"
+
 _PENDING = {name: f"pending_{name}" for name in ("first_names", "registries", "quarantine")}
 
 
@@ -88,17 +91,17 @@ class Loader:
         store = self.store
         store.create_tables(self.states)
         screened = screen(store.read("states"))
-        if not self._is_recorded_as("pending_load"):
+
+        def stage_encoded() -> tuple[TableFiles, TableFiles]:
             names = store.stage("first_names", build_names(screened.valid))
-            facts = _stage_facts(store, state_facts(screened.valid.state, store.scan(names)))
-            store.commit(
-                {
-                    _PENDING["first_names"]: names,
-                    _PENDING["registries"]: facts,
-                    _PENDING["quarantine"]: store.stage("quarantine", screened.rejected),
-                },
-                properties={"pending_load": self.load_id},
+            return names, _stage_facts(store, state_facts(screened.valid.state, store.scan(names)))
+
+        if not self._is_recorded_as("pending_load"):
+            (names, facts), quarantine = run_concurrently(
+                store.spark, stage_encoded, partial(store.stage, "quarantine", screened.rejected)
             )
+            pending = dict(zip(_PENDING.values(), (names, facts, quarantine)))
+            store.commit(pending, properties={"pending_load": self.load_id})
         return screened.valid
 
     def _finish(self, valid: Feeds) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from birthroll.operators import constraints
 from birthroll.plans.quality import feeds, residuals
+from birthroll.schemas import NATIONAL_COUNTS
+from birthroll.session import local_table
 from birthroll.sources.store import TableStore
 from birthroll.sources.tables import scan_feeds, scan_star, scan_table, scan_tables
 
@@ -24,17 +27,61 @@ def audit_star_constraints(
     faulty_facts = constraints.fact_violations(star)
     every_rule = {
         **constraints.key_violations(star),
-        **constraints.width_violations(star),
+        **constraints.value_violations(star),
         **faulty_facts,
     }
-    store = TableStore.for_output(spark, out_dir)
-    store.commit({"violation_counts": constraints.count_violations(every_rule)})
+    counts = local_table(
+        spark,
+        [(*rule, count) for rule, count in constraints.count_violations(every_rule).items()],
+        "table_name string, rule_name string, n_violations bigint",
+    )
+    TableStore.for_output(spark, out_dir).commit({"violation_counts": counts.coalesce(1)})
     listed = [
         rows.select(F.lit(rule).alias("rule_name"), "*") for (_, rule), rows in faulty_facts.items()
     ]
     return reduce(DataFrame.unionByName, listed)
 
 
+def check_name_fk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the facts whose name code is not in the dimension."""
+    return constraints.check_name_fk(*scan_tables(spark, data_dir, "registries", "first_names"))
+
+
+def check_state_fk(spark: SparkSession, data_dir: str, table: str = "registries") -> DataFrame:
+    """List a table's rows whose state is given but not in the dimension."""
+    return constraints.check_state_fk(*scan_tables(spark, data_dir, table, "states"))
+
+
+def check_sex_domain(spark: SparkSession, data_dir: str, table: str = "registries") -> DataFrame:
+    """List a table's rows whose sex is neither F nor M."""
+    return constraints.check_sex_domain(scan_table(spark, data_dir, table))
+
+
+def check_not_null(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "state_counts",
+    columns: Sequence[str] = tuple(NATIONAL_COUNTS.names),
+) -> DataFrame:
+    """List a table's rows that lack a required value."""
+    return constraints.check_not_null(scan_table(spark, data_dir, table), columns)
+
+
+def check_unique(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "registries",
+    key: Sequence[str] = ("nm_code", "sex_code", "yob", "st_abbr"),
+) -> DataFrame:
+    """List the values of a key that a table holds more than once."""
+    return constraints.check_unique(scan_table(spark, data_dir, table), key)
+
+
+def check_type_bounds(spark: SparkSession, data_dir: str, table: str = "state_counts") -> DataFrame:
+    """List a table's rows with a value that is too wide for the star's columns."""
+    return constraints.check_type_bounds(scan_table(spark, data_dir, table))
+
+
 def repeated_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that a feed delivers more than once, which a load would count twice."""
     return feeds.repeated_keys(scan_feeds(spark, data_dir))

@@ -7,7 +7,7 @@ other. Both are joins on equality in which every match is a true variant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from birthroll.operators.components import connected_components
@@ -15,18 +15,16 @@ from birthroll.operators.facts import births, sum_totals
 from birthroll.operators.joins import lookup_join
 from birthroll.schemas import Star
 from birthroll.scratch import materialize
+from birthroll.session import shuffle_partitions
+
+_LABELS_PER_SLICE = 128
 
 
 def variant_pairs(star: Star) -> DataFrame:
     """Each pair of labels one edit apart, once and in byte order, with the births of both."""
     spellings = _spellings(star).select("nm_label", F.struct("nm_label", "total").alias("item"))
     stems = _stems(spellings)
-    replaced = (
-        stems.withColumnRenamed("item", "a")
-        .join(stems.withColumnRenamed("item", "b").hint("merge"), ["stem", "position"])
-        .where(F.col("a.nm_label") < F.col("b.nm_label"))
-    )
-    pairs = replaced.select("a", "b").union(_insertions(spellings, stems))
+    pairs = _replacements(stems).union(_insertions(spellings, stems))
     first, second = F.least("a", "b"), F.greatest("a", "b")
     return pairs.select(
         first["nm_label"].alias("label_a"),
@@ -39,7 +37,7 @@ def variant_pairs(star: Star) -> DataFrame:
 def families(star: Star) -> DataFrame:
     """Each label with the size, births and most given spelling of its chain of variants."""
     spellings = _spellings(star)
-    linked = connected_components(materialize(_links(spellings)))
+    linked = connected_components(_links(spellings))
     members = materialize(
         spellings.join(linked, F.col("nm_code") == F.col("node"), "left").select(
             "nm_label", "total", F.coalesce("component", "nm_code").alias("family")
@@ -77,14 +75,34 @@ def _stems(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _replacements(stems: DataFrame) -> DataFrame:
+    """The labels that share a stem and position, paired up.
+
+    There is at most one such label per character, but their pairs can be many, so each task pairs
+    only a slice of them with the rest.
+    """
+    hole = ["stem", "position"]
+    sized = stems.withColumn("n_labels", F.count("*").over(Window.partitionBy(*hole)))
+    shared = materialize(sized.where(F.col("n_labels") > 1))
+    n_slices = F.ceil(F.col("n_labels") / _LABELS_PER_SLICE)
+    own_slice = F.pmod(F.xxhash64("item"), n_slices)
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    left = shared.select(*hole, F.col("item").alias("a"), own_slice.alias("slice"))
+    right = shared.select(*hole, F.col("item").alias("b"), every_slice.alias("slice"))
+    spread = left.repartition(shuffle_partitions(stems.sparkSession), *hole, "slice")
+    paired = spread.join(right.hint("merge"), [*hole, "slice"])
+    return paired.where(F.col("a") < F.col("b")).select("a", "b")
+
+
 def _insertions(spellings: DataFrame, stems: DataFrame) -> DataFrame:
     shorter = spellings.select(F.col("nm_label").alias("stem"), F.col("item").alias("a"))
     longer = stems.where(~F.col("repeats")).select("stem", F.col("item").alias("b"))
-    return lookup_join(longer, shorter, ["stem"], "inner").select("a", "b")
+    # Spark's size estimate ignores that a label has many stems, and would broadcast them.
+    return longer.hint("merge").join(shorter, "stem").select("a", "b")
 
 
 def _links(spellings: DataFrame) -> DataFrame:
-    """Edges that connect all variants: labels with one stem link to its first, not to each other."""
+    """Edges that connect all variants. Labels with one stem link to one of them, not to all."""
     coded = spellings.select("nm_label", F.col("nm_code").alias("item"))
     stems = _stems(coded)
     hubs = stems.groupBy("stem", "position").agg(F.min("item").alias("a"), F.count("*").alias("n"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEXES = ("F", "M")
@@ -111,12 +110,12 @@ class Star:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``rows`` the columns, order and types of ``schema``; absent columns become null."""
-    present = set(rows.columns)
-    return rows.select(
+    if rows.schema == schema:
+        return rows
+    sources = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
         *[
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
+            f"CAST({sources.get(name, 'NULL')} AS {field.dataType.simpleString()}) AS `{name}`"
+            for name, field in zip(schema.names, schema)
         ]
     )

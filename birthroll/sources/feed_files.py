@@ -10,22 +10,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from birthroll.session import session_setting, shuffle_partitions
 from birthroll.sources import filesystem
 
+_CRLF = "\r\n"
 _PLACE = ("folder", "file_name", "line_no")
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_feed_files(lines: DataFrame, root: str) -> None:
     """Lay a table of lines out as feed files under the new folder ``root``.
 
-    A long file is cut into consecutive parts, which are written in parallel.
+    A long file is cut into consecutive parts, which are written in parallel. A line that holds a
+    CRLF would come back as two, so it fails the job.
     """
-    in_order = lines.repartitionByRange(*_PLACE).sortWithinPartitions(*_PLACE)
-    writer = in_order.select("folder", "file_name", "line_text").write
-    writer.partitionBy("folder", "file_name").text(root, lineSep="\r\n")
+    # Creating files takes time however small they are, so the tasks must not be merged by size.
+    n_tasks = shuffle_partitions(lines.sparkSession)
+    in_order = lines.repartitionByRange(n_tasks, *_PLACE).sortWithinPartitions(*_PLACE)
+    line = F.col("line_text")
+    complaint = F.concat_ws(" ", F.lit("A line end lies inside the line at"), *_PLACE)
+    checked = F.when(line.contains(_CRLF), F.raise_error(complaint)).otherwise(line)
+    writer = in_order.select("folder", "file_name", checked).write
+    writer.partitionBy("folder", "file_name").text(root, lineSep=_CRLF)
 
 
 def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -38,23 +47,28 @@ def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     scans = [_read_laid_out(spark, root) for root in laid_out]
     if delivered:
         scans.append(_read_delivered(spark, delivered))
-    line = F.col("value")
-    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     lines = reduce(DataFrame.unionByName, scans)
-    return lines.select("folder", "file_name", without_cr.alias("line_text"))
+    return lines.select("folder", "file_name", F.col("value").alias("line_text"))
 
 
 def _read_laid_out(spark: SparkSession, root: str) -> DataFrame:
     reader = spark.read.schema("value string, folder string, file_name string")
+    # Every feed file is a directory here, and by default Spark would start a task to list each.
+    with session_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        lines = reader.text(root, lineSep=_CRLF)
     # Spark reads an empty partition value back as null.
-    return reader.text(root, lineSep="\n").fillna("", ["folder", "file_name"])
+    return lines.fillna("", ["folder", "file_name"])
 
 
 def _read_delivered(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    def decoded(uri_part):
+    def decoded(uri_part: Column) -> Column:
         return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
 
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     folder = F.left(path, F.length(path) - F.length(name) - 1)
     lines = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)
-    return lines.select("value", decoded(folder).alias("folder"), decoded(name).alias("file_name"))
+    line = F.col("value")
+    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.select(
+        without_cr.alias("value"), decoded(folder).alias("folder"), decoded(name).alias("file_name")
+    )

@@ -17,7 +17,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,7 +67,7 @@ class TableStore:
         }
 
     @classmethod
-    def for_output(cls, spark: SparkSession, out_dir: str | None):
+    def for_output(cls, spark: SparkSession, out_dir: str | None) -> Self:
         """The store at ``out_dir``, or a new one in the shared scratch folder."""
         return cls(spark, out_dir or new_folder(spark, "output"))
 

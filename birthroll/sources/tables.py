@@ -7,6 +7,7 @@ that a load wrote, whose published tables then take precedence.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from birthroll.schemas import INPUT_TABLES, STATE_OUTLINES, Feeds, Star
 from birthroll.sources.store import TableStore
@@ -39,10 +40,15 @@ def scan_feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 
 def scan_geometry(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Outline vertices: the data folder's own, or a Parquet or headed ``.csv`` file at ``path``."""
+    """Outline vertices: the data folder's own, or those of the file at ``path``."""
     if path is None:
         return scan_table(spark, data_dir, "state_outlines")
-    reader = spark.read.schema(STATE_OUTLINES)
+    return read_file(spark, path, STATE_OUTLINES)
+
+
+def read_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table kept outside the data folder, as Parquet or as a ``.csv`` file with a header."""
+    reader = spark.read.schema(schema)
     if path.endswith(".csv"):
-        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
     return reader.parquet(path)

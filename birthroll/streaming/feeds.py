@@ -13,7 +13,8 @@ from birthroll.operators.ranking import top_per_group
 from birthroll.operators.screening import judge_lines
 from birthroll.operators.state_index import StateIndex
 from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, QUARANTINE, SEXES, Feeds, conform
-from birthroll.sources.store import TableStore
+from birthroll.session import map_concurrently
+from birthroll.sources.store import TableFiles, TableStore
 from birthroll.streaming.change_logs import SumTable, UpsertTable
 from birthroll.streaming.runner import Changes, StreamedTables
 
@@ -36,10 +37,11 @@ class FeedTables(StreamedTables):
                 "state_counts": accepted.state,
                 "quarantine": conform(judged.dropna(subset="reason"), QUARANTINE),
             }
-            return {
-                name: self.store.extended(name, self.store.stage(name, rows))
-                for name, rows in additions.items()
-            }
+
+            def append(name: str) -> TableFiles:
+                return self.store.extended(name, self.store.stage(name, additions[name]))
+
+            return dict(zip(additions, map_concurrently(self.store.spark, append, additions)))
         finally:
             judged.unpersist()
 
@@ -58,17 +60,14 @@ class LiveResiduals(StreamedTables):
     """
 
     def __init__(self, store: TableStore, feeds: Feeds) -> None:
-        def tally(rows: DataFrame, national_total, n_national, state_total) -> DataFrame:
-            return rows.dropna(subset=NATIONAL_COUNTS.names).select(
-                *NATIONAL_KEY,
-                national_total.alias("national_total"),
-                n_national.alias("n_national"),
-                state_total.alias("state_total"),
-            )
-
-        national = tally(feeds.national, F.col("total"), F.lit(1), F.lit(0))
-        state = tally(feeds.state, F.lit(0), F.lit(0), F.col("total"))
-        super().__init__(store, national.union(state))
+        total, zero = F.col("total"), F.lit(0)
+        national = feeds.national.dropna(subset=NATIONAL_COUNTS.names).withColumns(
+            {"national_total": total, "n_national": F.lit(1), "state_total": zero}
+        )
+        state = feeds.state.dropna(subset=NATIONAL_COUNTS.names).withColumns(
+            {"national_total": zero, "n_national": zero, "state_total": total}
+        )
+        super().__init__(store, national.union(state.drop("st_abbr")).drop("total"))
         self.tallies = SumTable(store, "tallies", (*NATIONAL_KEY, "national_total"))
         self.residuals = UpsertTable(store, "residuals", NATIONAL_KEY)
 
