@@ -47,10 +47,14 @@ def screen_feeds(feeds: Feeds, states: DataFrame) -> Screened:
 
 
 def judge_lines(lines: DataFrame, states: DataFrame) -> DataFrame:
-    """Parse lines and add the first ``reason`` to reject each, which is null for a valid line."""
+    """Parse lines and add the first ``reason`` to reject each, which is null for a valid line.
+
+    Only rejected lines keep their ``line_text``.
+    """
     parsed = _flag_states(parse_lines(lines), states)
     judged = parsed.withColumn("reason", _first_reason(_line_faults()))
-    return judged.drop("yob_text", "total_text", "state_known")
+    evidence = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return judged.withColumn("line_text", evidence).drop("yob_text", "total_text", "state_known")
 
 
 def screen_lines(lines: DataFrame, states: DataFrame) -> Screened:
@@ -74,8 +78,7 @@ def screen_archive_lines(lines: DataFrame, states: DataFrame) -> Screened:
 
 def _split(judged: DataFrame) -> Screened:
     rejected = F.col("reason").isNotNull()
-    slim = judged.withColumn("line_text", F.when(rejected, F.col("line_text")))
-    stored = materialize(conform(slim, QUARANTINE))
+    stored = materialize(conform(judged, QUARANTINE))
     return Screened(route_feeds(stored.where(~rejected)), stored.where(rejected))
 
 

@@ -18,15 +18,14 @@ from birthroll.sources.tables import scan_table, scan_tables
 
 def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the text lines of all archives, and list the archives that cannot be read."""
-    unpacked = materialize(scan_zip(scan_table(spark, data_dir, "feed_archives")))
-    damaged = F.col("error").isNotNull()
+    unpacked = scan_zip(scan_table(spark, data_dir, "feed_archives"))
+    table = F.when(F.col("error").isNull(), "archive_lines").otherwise("unreadable_archives")
+    columns = {
+        "archive_lines": ["archive_id", "member_name", "line_no", "line_text"],
+        "unreadable_archives": ["archive_id", "error"],
+    }
     store = TableStore.for_output(spark, out_dir)
-    store.commit(
-        {
-            "archive_lines": unpacked.where(~damaged).drop("error"),
-            "unreadable_archives": unpacked.where(damaged).select("archive_id", "error"),
-        }
-    )
+    store.commit(store.stage_split(unpacked, table, columns))
     return store.read("archive_lines")
 
 

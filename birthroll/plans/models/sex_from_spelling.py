@@ -26,7 +26,7 @@ CHARACTER_NGRAMS = """
 """
 _HASHED_FEATURES = 1 << 15
 _WEIGHT_PENALTY = 3.0
-_ITERATIONS = 25
+_ITERATIONS = 12
 
 
 def usual_sexes(star: Star) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from birthroll.schemas import conform
@@ -90,6 +90,24 @@ class TableStore:
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return TableFiles(rows.schema, (folder,))
 
+    def stage_split(
+        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, TableFiles]:
+        """Stage several tables in one pass.
+
+        Each row goes to the ``table`` that it names, and ``columns`` lists each table's columns.
+        """
+        routed = self.stage(next(iter(columns)), rows.withColumn("table", table), ["table"])
+        (folder,) = routed.folders
+        written = filesystem.list_names(self.spark, f"{self.root}/{folder}")
+        return {
+            name: TableFiles(
+                StructType([rows.schema[column] for column in kept]),
+                (f"{folder}/table={name}",) if f"table={name}" in written else (),
+            )
+            for name, kept in columns.items()
+        }
+
     def extended(self, name: str, staged: TableFiles) -> TableFiles:
         """A table's published files, if any, and ``staged`` ones. Committing this appends."""
         return self.tables[name] + staged if name in self.tables else staged
@@ -120,12 +138,13 @@ class TableStore:
 
         They can be expired once no job that started before the latest commit is still running.
         """
-        current = {folder for files in self.tables.values() for folder in files.folders}
+        listed = [folder for files in self.tables.values() for folder in files.folders]
+        in_use = {tuple(folder.split("/")[:2]) for folder in listed}
         return [
             f"{self.root}/{name}/{subfolder}"
             for name in sorted(self.tables)
             for subfolder in filesystem.list_names(self.spark, f"{self.root}/{name}")
-            if f"{name}/{subfolder}" not in current
+            if (name, subfolder) not in in_use
         ]
 
     def _record(self, tables: dict[str, TableFiles], properties: dict[str, Any]) -> None:

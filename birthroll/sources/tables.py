@@ -17,7 +17,7 @@ def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     """Several tables with their declared schemas; those of a store come from one commit."""
     store = TableStore(spark, data_dir)
     return [
-        store.read(name)
+        store.read(name).select(*INPUT_TABLES[name].names)
         if name in store.tables
         else spark.read.schema(INPUT_TABLES[name]).parquet(f"{store.root}/{name}.parquet")
         for name in names

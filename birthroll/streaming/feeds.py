@@ -12,9 +12,8 @@ from birthroll.operators.parsing import route_feeds
 from birthroll.operators.ranking import top_per_group
 from birthroll.operators.screening import judge_lines
 from birthroll.operators.state_index import StateIndex
-from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, QUARANTINE, SEXES, Feeds, conform
-from birthroll.session import map_concurrently
-from birthroll.sources.store import TableFiles, TableStore
+from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, QUARANTINE, SEXES, STATE_COUNTS, Feeds
+from birthroll.sources.store import TableStore
 from birthroll.streaming.change_logs import SumTable, UpsertTable
 from birthroll.streaming.runner import Changes, StreamedTables
 
@@ -29,21 +28,15 @@ class FeedTables(StreamedTables):
         self.states = states
 
     def apply(self, batch: DataFrame) -> Changes:
-        judged = judge_lines(batch, self.states).persist()
-        try:
-            accepted = route_feeds(judged.where(F.col("reason").isNull()), *_PLACE, "feed")
-            additions = {
-                "national_counts": accepted.national,
-                "state_counts": accepted.state,
-                "quarantine": conform(judged.dropna(subset="reason"), QUARANTINE),
-            }
-
-            def append(name: str) -> TableFiles:
-                return self.store.extended(name, self.store.stage(name, additions[name]))
-
-            return dict(zip(additions, map_concurrently(self.store.spark, append, additions)))
-        finally:
-            judged.unpersist()
+        valid = F.col("reason").isNull()
+        table = F.when(valid, F.concat("feed", F.lit("_counts"))).otherwise("quarantine")
+        columns = {
+            "state_counts": [*_PLACE, "feed", *STATE_COUNTS.names],
+            "national_counts": [*_PLACE, "feed", *NATIONAL_COUNTS.names],
+            "quarantine": QUARANTINE.names,
+        }
+        staged = self.store.stage_split(judge_lines(batch, self.states), table, columns)
+        return {name: self.store.extended(name, files) for name, files in staged.items()}
 
     def read(self) -> DataFrame:
         """The accepted rows of both feeds, with the place of their line."""
