@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.operators.joins import lookup_join
+from birthroll.operators.skew import skew_sample
 from birthroll.scratch import materialize
 
 
@@ -25,11 +26,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     while not steps or not remaining.isEmpty():
         merges = materialize(_merge_targets(remaining, len(steps), chunk_edges))
         steps.append(merges)
-        remaining = _between_different_nodes(_follow(_follow(remaining, "a", merges), "b", merges))
+        remaining = _between_different_nodes(_follow(remaining, merges, "a", "b"))
 
     resolved = steps.pop()
     while steps:
-        resolved = materialize(_follow(steps.pop(), "target", resolved))
+        resolved = materialize(_follow(steps.pop(), resolved, "target"))
     return resolved.select("node", F.col("target").alias("component"))
 
 
@@ -75,8 +76,11 @@ def _connect_chunk(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "target": nodes[root], "target_hash": hashes[root]})
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by those they merged into, if any."""
-    moves = merges.select(F.col("node").alias(column), F.col("target").alias("moved_to"))
-    joined = lookup_join(rows, moves, [column])
-    return joined.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
+def _follow(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by those they merged into, if any."""
+    sample = skew_sample(rows)
+    for column in columns:
+        moves = merges.select(F.col("node").alias(column), F.col("target").alias("moved_to"))
+        joined = lookup_join(rows, moves, [column], sample=sample)
+        rows = joined.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
+    return rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.functions.feed import label_fits
-from birthroll.operators.joins import lookup_join
+from birthroll.operators.joins import lookup_join, unmatched
 from birthroll.operators.ranking import number_rows
 from birthroll.schemas import Feeds
 
@@ -34,7 +34,7 @@ def build_names(feeds: Feeds) -> DataFrame:
 def new_names(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Entries for the labels of ``rows`` that ``names`` lacks, coded after its greatest code."""
     (greatest,) = names.agg(F.max("nm_code")).first()
-    unseen = distinct_names(rows).join(names, "nm_label", "left_anti")
+    unseen = unmatched(distinct_names(rows), names, "nm_label")
     return assign_codes(unseen, first_code=(greatest or 0) + 1)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from birthroll.functions.measures import decade_of
 from birthroll.operators.constraints import check_unique
 from birthroll.operators.dictionary import one_code_per_label
-from birthroll.operators.joins import lookup_join
+from birthroll.operators.joins import fits_broadcast, lookup_join
 from birthroll.schemas import CAPITAL_DISTRICT, FIRST_NATIONAL_YEAR, SEXES, Star
 
 
@@ -77,7 +77,11 @@ def sum_by_name(
 
     Should the dimension list a label under several codes, they are pooled under the lowest.
     """
-    sums = sum_totals(facts, "nm_code", *keys, measures=measures).join(names, "nm_code")
+    if {"st_abbr", "yob"} <= set(keys) and not fits_broadcast(names):
+        # Sums this fine are as many as the facts. Joining first lets them share one shuffle.
+        sums = sum_totals(join_names(facts, names), "nm_code", "nm_label", *keys, measures=measures)
+    else:
+        sums = sum_totals(facts, "nm_code", *keys, measures=measures).join(names, "nm_code")
     if check_unique(names, ["nm_label"]).isEmpty():
         return sums
     pooled = sum_totals(sums, "nm_label", *keys, measures=measures)

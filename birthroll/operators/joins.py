@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large part of the rows.
+"""Joins that stay balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
 rules out joins against an aggregate on the same key. :func:`lookup_join` does not depend on that.
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from birthroll.operators.skew import HotKeys
+from birthroll.operators.skew import HotKeys, skew_sample
 
 _SLICE = "_slice"
 
@@ -29,6 +29,7 @@ def lookup_join(
     how: str = "left",
     *,
     null_safe: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key.
 
@@ -36,15 +37,28 @@ def lookup_join(
     spread over many tasks, and only those keys' entries in ``table`` are copied to each of them.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null keys
-    match one another.
+    match one another. If ``rows`` are costly to compute twice, pass a cheaper ``sample`` of them.
     """
-    if fits_broadcast(table) or not (hot := HotKeys(rows, keys)).found:
+    if fits_broadcast(table):
+        return _join(rows, table, keys, how, null_safe)
+    hot = HotKeys(skew_sample(rows) if sample is None else sample, keys)
+    if not hot.found:
         return _join(rows, table, keys, how, null_safe)
     spread = rows.withColumn(_SLICE, hot.own_slice(rows.columns))
     copied = table.withColumn(_SLICE, hot.every_slice())
     return _join(spread, copied, [*keys, _SLICE], how, null_safe).drop(_SLICE)
 
 
+def unmatched(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows``, which have distinct keys, whose key is not in ``table``.
+
+    If the rows are few, a large table is only scanned for their keys, not shuffled.
+    """
+    if fits_broadcast(rows) and not fits_broadcast(table):
+        table = _join(table, rows.select(key), [key], "left_semi", null_safe=False)
+    return _join(rows, table.select(key), [key], "left_anti", null_safe=False)
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

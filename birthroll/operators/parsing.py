@@ -16,6 +16,7 @@ from birthroll.functions.feed import (
 from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_RECORD, STATE_COUNTS, STATE_RECORD, Feeds
 
 _CSV_OPTIONS = {"escape": '"'}
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+,?'
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -72,7 +73,9 @@ def route_feeds(parsed: DataFrame, *extra_columns: str) -> Feeds:
 def _cells(line: Column) -> Column:
     """The leading fields of a CSV line. Only a line with quotes needs the slower CSV parser."""
     widest = STATE_RECORD
-    record = F.from_csv(line, widest.simpleString(), _CSV_OPTIONS)
+    # The parser fails the whole job on a line with very many fields, so it gets no extra ones.
+    declared = F.regexp_extract(line, f"^(?:{_CSV_FIELD}){{{len(widest)}}}", 0)
+    record = F.from_csv(declared, widest.simpleString(), _CSV_OPTIONS)
     quoted = F.array(*[record[name] for name in widest.names])
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", len(widest) + 1))
 

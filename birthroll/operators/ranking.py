@@ -31,10 +31,14 @@ def number_rows(rows: DataFrame, order: Order, column: str, first: int = 1) -> D
     return ordered.withColumn(column, number).drop(*marks)
 
 
+def number_few_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort a result that is known to be small, in one task, and number it by ``place``."""
+    return rows.withColumn("place", F.row_number().over(Window.orderBy(*order))).orderBy("place")
+
+
 def limit_sorted(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` of all rows in ``order``, numbered by ``place``."""
-    first_rows = rows.orderBy(*order).limit(n)
-    return first_rows.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return number_few_rows(rows.orderBy(*order).limit(n), order)
 
 
 def top_per_group(

@@ -23,25 +23,31 @@ def sum_over_states(state: DataFrame, key: Sequence[str] = NATIONAL_KEY) -> Data
     return state.groupBy(*key).agg(F.sum("total").alias("state_total"))
 
 
-def join_national_state(feeds: Feeds, key: Sequence[str] = NATIONAL_KEY) -> DataFrame:
-    """Every national row with the ``state_total`` of its key, null if no state reports it."""
-    return lookup_join(feeds.national, sum_over_states(feeds.state, key), key)
+def join_national_state(
+    feeds: Feeds, key: Sequence[str] = NATIONAL_KEY, sample: DataFrame | None = None
+) -> DataFrame:
+    """Every national row with the ``state_total`` of its key, null if no state reports it.
+
+    ``sample`` may stand in for the national rows when the join looks for hot keys.
+    """
+    return lookup_join(feeds.national, sum_over_states(feeds.state, key), key, sample=sample)
 
 
-def residuals(feeds: Feeds, key: Sequence[str] = NATIONAL_KEY) -> DataFrame:
-    """The national rows that exceed their ``state_total``, with the excess as ``diff``.
+def residuals(compared: DataFrame) -> DataFrame:
+    """The rows of :func:`join_national_state` that exceed their states, with the excess ``diff``.
 
     The comparison is one-sided: states that exceed the nation give no row. A repeated national
     row is compared with the whole state sum each time.
     """
     diff = residual_diff(F.col("total"), F.col("state_total"))
-    return filter_positive(join_national_state(feeds, key).withColumn("diff", diff), "diff")
+    return filter_positive(compared.withColumn("diff", diff), "diff")
 
 
 def residuals_per_key(feeds: Feeds) -> DataFrame:
     """The summed ``residual`` of each label, sex and year that has one."""
     keyed = Feeds(feeds.national.dropna(subset=list(NATIONAL_KEY)), feeds.state)
-    return residuals(keyed).groupBy(*NATIONAL_KEY).agg(F.sum("diff").alias("residual"))
+    excesses = residuals(join_national_state(keyed))
+    return excesses.groupBy(*NATIONAL_KEY).agg(F.sum("diff").alias("residual"))
 
 
 def project_null_state(residual_rows: DataFrame) -> DataFrame:

@@ -46,20 +46,20 @@ def screen_feeds(feeds: Feeds, states: DataFrame) -> Screened:
     )
 
 
-def judge_lines(lines: DataFrame, states: DataFrame) -> DataFrame:
+def assess_lines(lines: DataFrame, states: DataFrame) -> DataFrame:
     """Parse lines and add the first ``reason`` to reject each, which is null for a valid line.
 
     Only rejected lines keep their ``line_text``.
     """
     parsed = _flag_states(parse_lines(lines), states)
-    judged = parsed.withColumn("reason", _first_reason(_line_faults()))
+    assessed = parsed.withColumn("reason", _first_reason(_line_faults()))
     evidence = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    return judged.withColumn("line_text", evidence).drop("yob_text", "total_text", "state_known")
+    return assessed.withColumn("line_text", evidence).drop("yob_text", "total_text", "state_known")
 
 
 def screen_lines(lines: DataFrame, states: DataFrame) -> Screened:
     """Screen the lines of feed files, parsing each only once."""
-    return _split(judge_lines(lines, states))
+    return _split(assess_lines(lines, states))
 
 
 def screen_archive_lines(lines: DataFrame, states: DataFrame) -> Screened:
@@ -73,12 +73,12 @@ def screen_archive_lines(lines: DataFrame, states: DataFrame) -> Screened:
     damaged = F.col("file_name").isNull()
     parsed_values = {name: F.when(~damaged, F.col(name)) for name in ("feed", *STATE_COUNTS.names)}
     reason = F.when(damaged, UNREADABLE_ARCHIVE).otherwise(F.col("reason"))
-    return _split(judge_lines(placed, states).withColumns({**parsed_values, "reason": reason}))
+    return _split(assess_lines(placed, states).withColumns({**parsed_values, "reason": reason}))
 
 
-def _split(judged: DataFrame) -> Screened:
+def _split(assessed: DataFrame) -> Screened:
     rejected = F.col("reason").isNotNull()
-    stored = materialize(conform(judged, QUARANTINE))
+    stored = materialize(conform(assessed, QUARANTINE))
     return Screened(route_feeds(stored.where(~rejected)), stored.where(rejected))
 
 

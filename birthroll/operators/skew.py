@@ -16,19 +16,25 @@ _MIN_SAMPLED_ROWS = 20
 _SLICES_PER_TASK = 4
 
 
+def skew_sample(rows: DataFrame) -> DataFrame:
+    """Enough of ``rows`` to tell which keys are hot."""
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
+
+
 class HotKeys:
-    """The keys of ``rows`` that would fill more than a quarter of a task, judged from a sample.
+    """The keys that would fill more than a quarter of a task, judged from a :func:`skew_sample`.
 
     Each is cut into slices in proportion to its rows; all other keys have the single slice 0. The
     sample only steers where rows go, so a result never depends on it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        key_types = dict(rows.dtypes)
+    def __init__(self, sample: DataFrame, keys: Sequence[str]) -> None:
+        key_types = dict(sample.dtypes)
         key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in keys])
-        all_slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
-        counts = sample.rollup("key_hash").agg(F.count("*").alias("n"))
+        all_slices = _SLICES_PER_TASK * shuffle_partitions(sample.sparkSession)
+        hashes = sample.select(key_hash.alias("key_hash"))
+        # The rollup adds the size of the whole sample, which sorts first.
+        counts = hashes.rollup("key_hash").agg(F.count("*").alias("n"))
         largest = counts.orderBy(F.desc("n")).limit(all_slices + 1).collect()
 
         hashes_by_slices = defaultdict(list)

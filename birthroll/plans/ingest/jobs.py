@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from birthroll.functions.feed import classify_filename, is_blank, year_from_filename
 from birthroll.operators import parsing
-from birthroll.operators.screening import judge_lines
+from birthroll.operators.screening import assess_lines
 from birthroll.schemas import FEED_LINES, STATE_COUNTS, Feeds
 from birthroll.scratch import materialize, new_folder
 from birthroll.sources.archives import list_members, scan_zip
@@ -68,14 +68,14 @@ def quarantine_feed_lines(
     lines, states = scan_tables(spark, data_dir, "feed_lines", "states")
     rejected = F.col("reason").isNotNull()
     place_if_rejected = [F.when(rejected, F.col(name)).alias(name) for name in FEED_LINES.names]
-    verdicts = materialize(judge_lines(lines, states).select(*place_if_rejected, "reason"))
+    assessed = materialize(assess_lines(lines, states).select(*place_if_rejected, "reason"))
     skipped = lines.where(is_blank(F.col("line_text"))).select(F.lit("skipped").alias("outcome"))
-    outcomes = skipped.union(verdicts.select(F.when(rejected, "rejected").otherwise("accepted")))
+    outcomes = skipped.union(assessed.select(F.when(rejected, "rejected").otherwise("accepted")))
 
     store = TableStore.for_output(spark, out_dir)
     store.commit(
         {
-            "rejected_lines": store.stage("rejected_lines", verdicts.where(rejected), ["reason"]),
+            "rejected_lines": store.stage("rejected_lines", assessed.where(rejected), ["reason"]),
             "line_counts": outcomes.groupBy("outcome").agg(F.count("*").alias("n_lines")),
         }
     )

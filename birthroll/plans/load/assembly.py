@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from birthroll.operators.dictionary import build_names
 from birthroll.operators.facts import join_names
 from birthroll.operators.joins import lookup_join
-from birthroll.operators.reconcile import project_null_state, residuals
+from birthroll.operators.reconcile import join_national_state, project_null_state, residuals
+from birthroll.operators.skew import skew_sample
 from birthroll.schemas import FACTS, Feeds, Star, conform
 from birthroll.scratch import materialize
 
@@ -17,8 +18,8 @@ _CODED_KEY = ("nm_code", "sex_code", "yob")
 def build_star(feeds: Feeds, states: DataFrame) -> Star:
     """The star of two valid feeds, without publishing it."""
     names = materialize(build_names(feeds))
-    by_state = state_facts(feeds.state, names)
-    unattributed = residual_facts(feeds.national, by_state, names)
+    by_state = materialize(state_facts(feeds.state, names))
+    unattributed = materialize(residual_facts(feeds.national, by_state, names))
     return Star(names, states, by_state.unionByName(unattributed))
 
 
@@ -30,7 +31,9 @@ def state_facts(state: DataFrame, names: DataFrame) -> DataFrame:
 def residual_facts(national: DataFrame, by_state: DataFrame, names: DataFrame) -> DataFrame:
     """One fact without a state for each national row that the facts ``by_state`` fall short of."""
     coded = lookup_join(national, names, ["nm_label"]).drop("nm_label")
-    return conform(project_null_state(residuals(Feeds(coded, by_state), _CODED_KEY)), FACTS)
+    coded_sample = skew_sample(national).join(names, "nm_label")
+    compared = join_national_state(Feeds(coded, by_state), _CODED_KEY, coded_sample)
+    return conform(project_null_state(residuals(compared)), FACTS)
 
 
 def labelled_facts(facts: DataFrame, names: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ of the folder's star, and carries on with the store's own tables from then on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from birthroll.operators import constraints, dictionary, reconcile
 from birthroll.operators.screening import ROW_RULES, screen_feeds
@@ -157,7 +156,7 @@ def join_national_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the births counted nationally that no state accounts for."""
-    return reconcile.residuals(scan_feeds(spark, data_dir)).select(*NATIONAL_KEY, "diff")
+    return reconcile.residuals(join_national_state(spark, data_dir)).select(*NATIONAL_KEY, "diff")
 
 
 def name_code_crosswalk(

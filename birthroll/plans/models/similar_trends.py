@@ -35,6 +35,8 @@ _BATCH_ROWS = 1024
 _SERIES = "nm_label string, sex_code string, by_year array<struct<at: int, value: bigint>>"
 _MATCHES = "nm_label string, sex_code string, other_label string, similarity double"
 
+_Rows = pa.RecordBatch | pa.Table
+
 
 @dataclass(frozen=True)
 class Search:
@@ -67,8 +69,11 @@ def nearest_series(series: DataFrame, search: Search) -> DataFrame:
     sample = _sample(series, n_series, _CALIBRATION_SERIES + _SAMPLE_PER_CELL * n_cells)
     cells = _Cells(sample["by_year"][-_SAMPLE_PER_CELL * n_cells :], n_cells)
 
-    # Of series with equal counts, n + 1 are enough to answer any search.
-    candidates = top_per_group(series, ["sex_code", "by_year"], ["nm_label"], search.n + 1)
+    # Of series that are multiples of one another, n + 1 are enough to answer any search.
+    shape = F.expr("transform(by_year, entry -> struct(entry.at, entry.value / by_year[0].value))")
+    shaped = series.withColumn("shape", shape)
+    enough = top_per_group(shaped, ["sex_code", "shape"], ["nm_label"], search.n + 1)
+    candidates = enough.select(*series.columns)
     members = checkpoint(cells.place(candidates, n_nearest=1))
     cells.close_empty(members)
     width = _needed_width(sample.slice(0, _CALIBRATION_SERIES), members, cells, search)
@@ -100,7 +105,7 @@ class _Cells:
         for sex, cell in collect_summary(filled, _MAX_CELLS_OF_ALL_SEXES, "filled cells"):
             self.occupied[sex].append(cell)
 
-    def closeness(self, series: pa.RecordBatch | pa.Table) -> np.ndarray:
+    def closeness(self, series: _Rows) -> np.ndarray:
         """A row per series and a column per cell; closed cells come after all others."""
         cosines = _unit_rows(series["by_year"], self.years).astype(np.float32) @ self.centroids.T
         if self.occupied is not None:
@@ -157,7 +162,8 @@ def _compare_in_tiles(searchers: DataFrame, members: DataFrame, search: Search)
 
     def tiles(own_axis: Column, count: str) -> Column:
         own_tile = F.array(F.pmod(F.xxhash64("nm_label"), F.col(count)))
-        return F.explode(F.when(own_axis, own_tile).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+        every_tile = F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(own_axis, own_tile).otherwise(every_tile))
 
     # The filled cells have been counted against their limit, which bounds this broadcast.
     filled = F.broadcast(grids.where(F.least("tile_rows", "tile_columns") > 0))
@@ -183,7 +189,7 @@ def _compare_in_tiles(searchers: DataFrame, members: DataFrame, search: Search)
     return by_tile.applyInArrow(compare, _MATCHES)
 
 
-def _best_matches(asking, offered, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best_matches(asking: _Rows, offered: _Rows, n: int) -> tuple[np.ndarray, ...]:
     """Row numbers and cosine of each asking series' ``n`` best matches of the same sex."""
     years = _years_of(offered["by_year"])
     cosines = _unit_rows(asking["by_year"], years) @ _unit_rows(offered["by_year"], years).T
@@ -194,7 +200,7 @@ def _best_matches(asking, offered, n: int) -> tuple[np.ndarray, np.ndarray, np.n
     return rows, others, np.minimum(cosines[rows, others], 1)
 
 
-def _equal(asking, offered, column: str) -> np.ndarray:
+def _equal(asking: _Rows, offered: _Rows, column: str) -> np.ndarray:
     values = pc.unique(offered[column])
     left, right = (pc.index_in(side[column], values).fill_null(-1) for side in (asking, offered))
     return np.equal.outer(np.asarray(left), np.asarray(right))

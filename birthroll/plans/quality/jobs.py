@@ -19,27 +19,30 @@ from birthroll.sources.tables import scan_feeds, scan_star, scan_table, scan_tab
 def audit_star_constraints(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """List the facts with an unknown name, state or sex, once per rule that they break.
+    """Store the facts with an unknown name, state or sex, once per rule that they break.
 
     The table ``violation_counts`` also covers the star's unique keys, required columns and widths.
     """
     star = scan_star(spark, data_dir)
-    faulty_facts = constraints.fact_violations(star)
+    store = TableStore.for_output(spark, out_dir)
+    fact_rules = constraints.fact_violations(star)
+    named = [
+        rows.select(F.lit(rule).alias("rule_name"), "*") for (_, rule), rows in fact_rules.items()
+    ]
+    faulty_facts = store.stage("faulty_facts", reduce(DataFrame.unionByName, named))
+    listed = store.scan(faulty_facts)
     every_rule = {
+        **{(table, rule): listed.where(F.col("rule_name") == rule) for table, rule in fact_rules},
         **constraints.key_violations(star),
         **constraints.value_violations(star),
-        **faulty_facts,
     }
     counts = local_table(
         spark,
         [(*rule, count) for rule, count in constraints.count_violations(every_rule).items()],
         "table_name string, rule_name string, n_violations bigint",
     )
-    TableStore.for_output(spark, out_dir).commit({"violation_counts": counts.coalesce(1)})
-    listed = [
-        rows.select(F.lit(rule).alias("rule_name"), "*") for (_, rule), rows in faulty_facts.items()
-    ]
-    return reduce(DataFrame.unionByName, listed)
+    store.commit({"faulty_facts": faulty_facts, "violation_counts": counts.coalesce(1)})
+    return store.read("faulty_facts")
 
 
 def check_name_fk(spark: SparkSession, data_dir: str) -> DataFrame:

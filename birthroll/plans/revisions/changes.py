@@ -13,6 +13,7 @@ from birthroll.operators.joins import lookup_join
 from birthroll.operators.reconcile import residuals_per_key, sums_side_by_side
 from birthroll.schemas import NATIONAL_KEY, STATE_KEY, Feeds
 from birthroll.scratch import materialize
+from birthroll.session import map_concurrently
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -40,16 +41,14 @@ def residual_changes(feeds: Feeds, latest: DataFrame, booked: DataFrame) -> Data
     touched = materialize(latest.select(*NATIONAL_KEY).dropna().distinct())
 
     def affected(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, touched, NATIONAL_KEY, "left_semi")
-
-    revised = Feeds(affected(feeds.national), apply_revisions(affected(feeds.state), latest))
-    both = sums_side_by_side(
-        NATIONAL_KEY,
-        "residual",
-        old_residual=affected(booked),
-        new_residual=residuals_per_key(revised),
-    ).fillna(0, ["old_residual", "new_residual"])
-    return both.where(F.col("old_residual") != F.col("new_residual"))
+        return materialize(lookup_join(rows, touched, NATIONAL_KEY, "left_semi"))
+
+    national, state, before = map_concurrently(
+        latest.sparkSession, affected, [feeds.national, feeds.state, booked]
+    )
+    after = residuals_per_key(Feeds(national, apply_revisions(state, latest)))
+    both = sums_side_by_side(NATIONAL_KEY, "residual", old_residual=before, new_residual=after)
+    return both.fillna(0).where(F.col("old_residual") != F.col("new_residual"))
 
 
 def rebook(booked: DataFrame, changes: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from birthroll.operators.dictionary import new_names, one_code_per_label
 from birthroll.operators.facts import sum_totals
 from birthroll.operators.joins import lookup_join
-from birthroll.operators.parsing import route_feeds
 from birthroll.operators.ranking import top_per_group
-from birthroll.operators.screening import judge_lines
+from birthroll.operators.screening import assess_lines
 from birthroll.operators.state_index import StateIndex
 from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, QUARANTINE, SEXES, STATE_COUNTS, Feeds
 from birthroll.sources.store import TableStore
@@ -23,6 +22,8 @@ _PLACE = ("folder", "file_name", "line_no")
 class FeedTables(StreamedTables):
     """``national_counts``, ``state_counts`` and ``quarantine``, filled from raw lines."""
 
+    name = "lines"
+
     def __init__(self, store: TableStore, lines: DataFrame, states: DataFrame) -> None:
         super().__init__(store, lines)
         self.states = states
@@ -35,7 +36,7 @@ class FeedTables(StreamedTables):
             "national_counts": [*_PLACE, "feed", *NATIONAL_COUNTS.names],
             "quarantine": QUARANTINE.names,
         }
-        staged = self.store.stage_split(judge_lines(batch, self.states), table, columns)
+        staged = self.store.stage_split(assess_lines(batch, self.states), table, columns)
         return {name: self.store.extended(name, files) for name, files in staged.items()}
 
     def read(self) -> DataFrame:
@@ -45,13 +46,15 @@ class FeedTables(StreamedTables):
 
 
 class LiveResiduals(StreamedTables):
-    """``residuals``, kept current while both feeds arrive in any order.
+    """``live_residuals``, kept current while both feeds arrive in any order.
 
     Each national row is compared with the whole state sum, so a key needs all its national totals.
     The table ``tallies`` counts equal ones together, which keeps a key small however often it is
     repeated. A batch recomputes only the keys that it touches.
     """
 
+    name = "residuals"
+
     def __init__(self, store: TableStore, feeds: Feeds) -> None:
         total, zero = F.col("total"), F.lit(0)
         national = feeds.national.dropna(subset=NATIONAL_COUNTS.names).withColumns(
@@ -62,7 +65,7 @@ class LiveResiduals(StreamedTables):
         )
         super().__init__(store, national.union(state.drop("st_abbr")).drop("total"))
         self.tallies = SumTable(store, "tallies", (*NATIONAL_KEY, "national_total"))
-        self.residuals = UpsertTable(store, "residuals", NATIONAL_KEY)
+        self.residuals = UpsertTable(store, "live_residuals", NATIONAL_KEY)
 
     def apply(self, batch: DataFrame) -> Changes:
         staged = self.tallies.stage(batch)
@@ -90,6 +93,7 @@ class LiveResiduals(StreamedTables):
 class GrowingDictionary(StreamedTables):
     """``first_names``, extended by every unseen label. A code once given never changes."""
 
+    name = "dictionary"
     output_mode = "update"
 
     def __init__(self, store: TableStore, counts: DataFrame, initial_names: DataFrame) -> None:
@@ -124,6 +128,7 @@ class StateLeaders(StreamedTables):
     A negative count can drop a leader below any other name, so each batch ranks all running sums.
     """
 
+    name = "leaders"
     output_mode = "complete"
 
     def __init__(self, store: TableStore, counts: DataFrame, states: DataFrame, n: int) -> None:

@@ -1,7 +1,7 @@
 """Upkeep of tables that follow the stream of corrections.
 
-No revision may be dropped for being late, so these streams have no watermark and their state grows
-with the number of keys. Keep it in RocksDB, as the recommended settings do.
+No revision may be dropped for being late, so these streams have no watermark, and Spark's state
+grows with the number of revised keys. Keep it in RocksDB, as the recommended settings do.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.functions.measures import MICROSECONDS_PER_DAY, utc_date
+from birthroll.operators.joins import unmatched
 from birthroll.plans.revisions.changes import latest_revisions
 from birthroll.schemas import STATE_KEY
 from birthroll.sources.store import TableStore
@@ -20,6 +21,7 @@ from birthroll.streaming.runner import Changes, StreamedTables
 class CorrectedCounts(StreamedTables):
     """``corrected_counts``: the latest total of each revised key that has not been withdrawn."""
 
+    name = "corrections"
     output_mode = "update"
 
     def __init__(self, store: TableStore, revisions: DataFrame) -> None:
@@ -41,6 +43,8 @@ class RevisionActivity(StreamedTables):
     copies in a batch merge before the shuffle, and the table ``counted`` keeps out later ones.
     """
 
+    name = "activity"
+
     def __init__(self, store: TableStore, revisions: DataFrame) -> None:
         delay = F.unix_micros("received_at") - F.unix_micros("issued_at")
         events = revisions.select(
@@ -55,12 +59,13 @@ class RevisionActivity(StreamedTables):
         self.activity = SumTable(store, "revision_activity", ["issue_day", "st_abbr"])
 
     def apply(self, batch: DataFrame) -> Changes:
-        store, unseen = self.store, batch.distinct()
+        store = self.store
+        arrived = store.stage("counted", batch.distinct())
+        unseen = store.scan(arrived)
         if "counted" in store.tables:
-            unseen = unseen.join(store.read("counted"), "revision_id", "left_anti")
-        counted = store.stage("counted", unseen)
-        sums = self.activity.stage(store.scan(counted).drop("revision_id"))
-        return {**self.activity.add(sums), "counted": store.extended("counted", counted)}
+            unseen = unmatched(unseen, store.read("counted"), "revision_id")
+        sums = self.activity.stage(unseen.drop("revision_id"))
+        return {**self.activity.add(sums), "counted": store.extended("counted", arrived)}
 
     def read(self) -> DataFrame:
         """The daily counts so far."""

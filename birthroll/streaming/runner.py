@@ -8,11 +8,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from birthroll.schemas import INPUT_TABLES
+from birthroll.sources import filesystem
 from birthroll.sources.store import Content, TableFiles, TableStore
 
 Changes = Mapping[str, Content]
 
-_LAST_BATCH = "last_batch"
+# A backlog is taken in batches of this size, which bounds the work that a restart repeats.
+_BATCH_BYTES = 512 << 30
 
 
 def stream_table(
@@ -22,6 +24,8 @@ def stream_table(
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES)
     # A plain path would have to be a directory; as a pattern it may also be a single file.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
@@ -34,11 +38,18 @@ class StreamedTables(ABC):
     tells a batch that still has to be applied from one that already was.
     """
 
+    name: str
     output_mode = "append"
 
     def __init__(self, store: TableStore, stream: DataFrame) -> None:
         self.store = store
         self.stream = stream
+        self.checkpoint_folder = f"{store.root}/_streams/{self.name}"
+
+    @property
+    def last_batch(self) -> int | None:
+        """The number of the last committed batch; -1 if only empty tables were committed."""
+        return self.store.properties.get(f"{self.name}_last_batch")
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> Changes:
@@ -53,10 +64,13 @@ class StreamedTables(ABC):
 
         With an ``interval`` such as ``"1 minute"``, keep polling until the query is stopped.
         """
+        has_batches = self.last_batch is not None and self.last_batch >= 0
+        if has_batches and not filesystem.list_names(self.store.spark, self.checkpoint_folder):
+            raise RuntimeError(f"Cannot tell what was applied without {self.checkpoint_folder}.")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         query = (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_stream")
+            .option("checkpointLocation", self.checkpoint_folder)
             .trigger(**trigger)
             .foreachBatch(self._apply_once)
             .start()
@@ -65,17 +79,17 @@ class StreamedTables(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        if _LAST_BATCH not in self.store.properties:
+        if self.last_batch is None:
             # Nothing has arrived yet; readers should find empty tables rather than none.
             self._commit(self.store.scan(TableFiles(self.stream.schema)), batch_id=-1)
         return self.read()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.store.properties.get(_LAST_BATCH, -1):
+        if self.last_batch is None or batch_id > self.last_batch:
             self._commit(batch, batch_id)
         else:
             # Spark saves the state of an aggregate only once its output has been read.
             batch.write.format("noop").mode("append").save()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.commit(self.apply(batch), properties={_LAST_BATCH: batch_id})
+        self.store.commit(self.apply(batch), properties={f"{self.name}_last_batch": batch_id})

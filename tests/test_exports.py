@@ -9,7 +9,8 @@ from birthroll.sources.database import Database, jdbc_exchange
 from birthroll.sources.delimited import copy_delimited
 from tests.support import STATES, add_file, assert_same_rows, rows_of, write_tables
 
-TEXTS = [None, "", " ", "NULL", "a\tb", "a\r\nb", "\\", "\\\\t", "\\t", "\\134", "\\N", '"', "\u00e9"]
+TEXTS = [None, "", " ", "NULL", '"', "é", "a\tb", "a\r\nb"]
+TEXTS += ["\\", "\\\\t", "\\t", "\\134", "\\N"]
 
 
 @pytest.mark.parametrize("null_token", ["", "NULL"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import io
+import random
 import re
 import zipfile
 
@@ -40,7 +42,8 @@ LINES = [
 def deliveries(tmp_path) -> str:
     intact = zipped(MEMBERS)
     stored = zipped({"good.txt": "fine\n", "bad.txt": "payload\n"}, zipfile.ZIP_STORED)
-    contents = [intact, intact, intact[:-10], stored.replace(b"payload", b"garbage"), b"", zipped({})]
+    wrong_checksum = stored.replace(b"payload", b"garbage")
+    contents = [intact, intact, intact[:-10], wrong_checksum, b"", zipped({})]
     archives = [(at, "delivery.zip", content) for at, content in enumerate(contents, start=1)]
     return write_tables(tmp_path, feed_archives=archives)
 
@@ -97,6 +100,31 @@ def test_every_line_is_accepted_rejected_or_skipped(spark, awkward_data, tmp_pat
     assert len(list(tmp_path.glob("rejected_lines/*/reason=*"))) == 6
 
 
+def test_any_number_of_extra_fields_is_ignored(spark, tmp_path):
+    texts = ["Ada,F,5" + ",x" * 30_000, '"Ada",F,5' + ',"x"' * 30_000]
+    lines = [("in", "yob2000.txt", *numbered) for numbered in enumerate(texts)]
+    data = write_tables(tmp_path, feed_lines=lines)
+    parsed = ingest.route_feeds(spark, data).select("nm_label", "sex_code", "total")
+    assert rows_of(parsed) == [("Ada", "F", 5)] * 2
+
+
+def test_fields_are_read_as_the_standard_library_writes_them(spark, tmp_path):
+    rng = random.Random(3)
+    records = [
+        ["".join(rng.choices('a ,"\\#\t\u00e9', k=rng.randrange(4))) for _ in range(6)]
+        for _ in range(2000)
+    ]
+    text = io.StringIO()
+    for record in records:
+        csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
+    lines = [("in", "CA.TXT", *numbered) for numbered in enumerate(text.getvalue().splitlines())]
+    parsed = ingest.route_feeds(spark, write_tables(tmp_path, feed_lines=lines))
+    assert_same_rows(
+        parsed.select("line_no", "st_abbr", "sex_code", "nm_label"),
+        [(at, *[cells[field] or None for field in (0, 1, 3)]) for at, cells in enumerate(records)],
+    )
+
+
 def test_a_long_file_is_laid_out_in_ordered_parts(spark, tmp_path):
     lines = [("in", "CA.TXT", at, str(at)) for at in range(400, 0, -1)]
     write_feed_files(local_table(spark, lines, FEED_LINES), f"{tmp_path}/out")

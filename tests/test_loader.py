@@ -88,8 +88,8 @@ def test_another_delivery_does_not_reuse_a_stopped_load(spark, data, populated):
 
 
 def test_the_gate_publishes_clean_feeds(spark, data, out):
-    verdict = load.gate_load_on_constraints(spark, data, out)
-    assert rows_of(verdict.select("n_rows", "published")) == [(0, True)] * 8
+    counts = load.gate_load_on_constraints(spark, data, out)
+    assert rows_of(counts.select("n_rows", "published")) == [(0, True)] * 8
     assert content(spark, f"{out}/star") == (NEW_NAMES, STATES, NEW_FACTS)
 
 
@@ -98,7 +98,8 @@ def test_the_gate_refuses_a_single_bad_row(spark, data, out):
     assert not load.gate_load_on_constraints(spark, data, out).first().published
     assert content(spark, f"{out}/star") == (OLD_NAMES, STATES, OLD_FACTS)
     violations = TableStore(spark, f"{out}/findings").read("violations")
-    assert rows_of(violations.select("reason", "st_abbr")) == [("sex_chk", "PR"), ("state_fk", "PR")]
+    found = rows_of(violations.select("reason", "st_abbr"))
+    assert found == [("sex_chk", "PR"), ("state_fk", "PR")]
 
 
 def test_new_years_are_appended_once(spark, data, out):

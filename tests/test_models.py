@@ -105,10 +105,10 @@ def test_forecasts_beat_repeating_the_last_year(spark, medium_data, tmp_path):
     found = models.forecast_name_counts(spark, medium_data, str(tmp_path)).toPandas()
     series = profiles(medium_data, "yob")
     latest = series.columns.max()
-    current = series[series[latest - 1] > 0]
+    current = series[series[latest - 1] > 0].astype(int)
     assert_same_rows(
         found.drop(columns="forecast").itertuples(index=False),
-        [(*name, latest, row[latest - 1], row[latest]) for name, row in current.astype(int).iterrows()],
+        [(*name, latest, row[latest - 1], row[latest]) for name, row in current.iterrows()],
     )
     error = squared_log_error(found.forecast, found.actual_total)
     baseline = squared_log_error(found.previous_total, found.actual_total)
@@ -163,7 +163,8 @@ def test_state_tastes_beat_the_state_means(spark, medium_data, tmp_path):
 
     store = TableStore(spark, str(tmp_path))
     assert_same_rows(store.read("estimate_errors"), [(len(found), error, baseline)])
-    missing = state_tastes.estimate_missing(scan_star(spark, medium_data), store.read("taste_model"))
+    star = scan_star(spark, medium_data)
+    missing = state_tastes.estimate_missing(star, store.read("taste_model"))
     assert missing.where("estimate >= 0").count() == 51 * found.groupby(NAME).ngroups - len(found)
 
 
@@ -184,20 +185,19 @@ def test_a_count_does_not_inform_its_own_estimate(spark, awkward_data, tmp_path)
 
 def test_unlisted_births_recover_a_known_power_law(spark, tmp_path):
     n_names = {total: int(4000 * total**-1.5) for total in range(1, 60)}
-    listed = [
-        (f"N{total}_{at}", "F", 2000, total) for total in range(5, 60) for at in range(n_names[total])
-    ]
+    listed = [(f"N{k}_{at}", "F", 2000, k) for k in range(5, 60) for at in range(n_names[k])]
+    hidden = [k for k in range(1, 5) for _ in range(n_names[k])]
     odd = [(None, "F", 2000, 5), ("Ada", "X", 2000, 5), ("Ada", "M", 2001, 900), *listed[:500]]
     data = write_tables(tmp_path, national_counts=listed + odd)
     fitted, without_rare_names = sorted(models.estimate_unlisted_births(spark, data).collect())
     assert fitted.listed_names == len(listed)
     assert fitted.exponent == pytest.approx(1.5, abs=0.02)
-    assert fitted.unlisted_names == pytest.approx(sum(n_names[k] for k in range(1, 5)), rel=0.03)
-    assert fitted.unlisted_births == pytest.approx(sum(k * n_names[k] for k in range(1, 5)), rel=0.03)
+    assert fitted.unlisted_names == pytest.approx(len(hidden), rel=0.03)
+    assert fitted.unlisted_births == pytest.approx(sum(hidden), rel=0.03)
     assert without_rare_names.unlisted_births == 0
 
 
-def test_unlisted_births_predict_counts_that_were_hidden(spark, medium_data, tmp_path):
+def test_hiding_more_counts_leaves_the_estimate_of_all_births_alike(spark, medium_data, tmp_path):
     published = rows_of(run_sql(medium_data, "SELECT * FROM national_counts WHERE total >= 10"))
     data = write_tables(tmp_path, national_counts=published)
     below_ten = models.estimate_unlisted_births(spark, data, threshold=10).toPandas()

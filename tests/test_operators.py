@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from birthroll.operators import constraints
 from birthroll.operators.components import connected_components
-from birthroll.operators.joins import lookup_join
+from birthroll.operators.joins import lookup_join, unmatched
 from birthroll.operators.ranking import number_rows, rank_by_total
 from birthroll.operators.state_index import MAX_STATES, StateIndex, count_members, members_matrix
 from birthroll.plans.quality.jobs import audit_star_constraints
@@ -47,6 +47,11 @@ def test_lookup_join_spreads_hot_keys(spark, without_broadcasts, many_tasks):
     assert max(row[1] for row in per_task.collect()) < 60_000 / 6
 
 
+def test_few_rows_are_checked_against_a_large_table(spark):
+    few = local_table(spark, [(-1,), (5,), (10**7,)], "id bigint")
+    assert rows_of(unmatched(few, spark.range(2 * 10**6), "id")) == [(-1,), (10**7,)]
+
+
 def test_row_numbers_run_on_across_tasks(spark, many_tasks):
     rows = spark.range(5000).selectExpr("IF(id % 3 = 0, 0, id % 50) AS part", "id")
     numbered = number_rows(rows, ["part", F.desc("id")], "place", first=2**32).collect()

@@ -19,17 +19,17 @@ keys = st.tuples(
     st.integers(2000, 2001),
 )
 totals = st.integers(1, 2**31 - 1)
+national_rows = st.dictionaries(keys, totals, min_size=5)
 state_rows = st.lists(st.tuples(keys, st.sampled_from(["CA", "NY"]), totals), max_size=30)
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(national=st.dictionaries(keys, totals, min_size=5), state=state_rows, tasks=st.integers(1, 5))
+@given(national=national_rows, state=state_rows, tasks=st.integers(1, 5))
 @example(national={}, state=[], tasks=1)
 def test_each_key_totals_the_greater_of_its_two_counts(spark, national, state, tasks):
-    feeds = Feeds(
-        local_table(spark, [(*key, total) for key, total in national.items()], NATIONAL_COUNTS),
-        local_table(spark, [(*key, *rest) for key, *rest in state], STATE_COUNTS).repartition(tasks),
-    )
+    by_nation = local_table(spark, [(*key, n) for key, n in national.items()], NATIONAL_COUNTS)
+    by_state = local_table(spark, [(*key, *rest) for key, *rest in state], STATE_COUNTS)
+    feeds = Feeds(by_nation, by_state.repartition(tasks))
     star = build_star(feeds, seed_states(spark))
 
     state_sums, stored_sums = Counter(), Counter()

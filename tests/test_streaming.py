@@ -20,7 +20,7 @@ def run_with_crashes(spark, monkeypatch, job, data: str, out: str):
     commit, calls = TableStore.commit, count(1)
 
     def unreliable(store, tables, unlist=(), properties=None):
-        call = next(calls) if "last_batch" in (properties or {}) else 0
+        call = next(calls) if any("last_batch" in key for key in properties or ()) else 0
         if call != 2:
             commit(store, tables, unlist, properties)
         if call in (1, 2):
@@ -46,7 +46,7 @@ def run_with_crashes(spark, monkeypatch, job, data: str, out: str):
 def test_crashes_lose_and_double_nothing(spark, awkward_data, tmp_path, monkeypatch, job, expected):
     result = run_with_crashes(spark, monkeypatch, job, awkward_data, str(tmp_path))
     assert_same_rows(result, run_sql(awkward_data, statement(job, expected)))
-    assert TableStore(spark, str(tmp_path)).properties["last_batch"] == 2
+    assert list(TableStore(spark, str(tmp_path)).properties.values()) == [2]
 
 
 def test_the_dictionary_grows_without_gaps_or_repeats(spark, awkward_data, tmp_path, monkeypatch):
@@ -97,6 +97,12 @@ def test_tables_exist_before_any_line_arrives_and_bad_lines_are_kept(spark, tmp_
     assert rows_of(quarantine.select("reason", "line_text")) == [("bad_sex", "CA,X,2000,Ada,5")]
 
 
+def test_a_store_that_lost_its_checkpoint_is_not_restarted(spark, awkward_data, tmp_path):
+    TableStore(spark, str(tmp_path)).commit({}, properties={"lines_last_batch": 4})
+    with pytest.raises(RuntimeError, match="what was applied"):
+        streaming.stream_feed_lines(spark, awkward_data, str(tmp_path))
+
+
 def test_change_logs_read_the_same_after_compaction(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     sums = SumTable(store, "sums", ["key"], max_folders=2)
