@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from birthroll.functions.feed import any_null
 from birthroll.operators.joins import fits_broadcast, lookup_join
-from birthroll.schemas import FIRST_NAMES, MAX_LABEL_LENGTH, SEXES, STATES, Star
+from birthroll.schemas import FIRST_NAMES, MAX_LABEL_LENGTH, MAX_STATES, SEXES, STATES, Star
 from birthroll.scratch import materialize
 
 # What each column of the star must fit: a number of characters, or an integer type.
@@ -31,24 +31,20 @@ class ConstraintViolation(ValueError):
     """Tables were not published because they break a constraint."""
 
 
-def check_foreign_key(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Rows whose non-null ``key`` is not in ``dimension``."""
-    keyed, known = rows.where(F.col(key).isNotNull()), dimension.select(key)
-    if fits_broadcast(known):
-        return lookup_join(keyed, known, [key], "left_anti")
-    # Unknown keys are usually few, so finding them first saves shuffling the rows themselves.
-    unknown = materialize(keyed.select(key).distinct().join(known, key, "left_anti"))
-    return lookup_join(keyed, unknown, [key], "left_semi")
-
-
 def check_name_fk(registries: DataFrame, names: DataFrame) -> DataFrame:
-    """Facts with an unknown name code."""
-    return check_foreign_key(registries, names, "nm_code")
+    """Facts whose name code is given but not in the dimension."""
+    coded, known = registries.dropna(subset="nm_code"), names.select("nm_code")
+    if fits_broadcast(known):
+        return lookup_join(coded, known, ["nm_code"], "left_anti")
+    # Unknown codes are usually few, so finding them first saves shuffling the facts themselves.
+    unknown = materialize(coded.select("nm_code").distinct().join(known, "nm_code", "left_anti"))
+    return lookup_join(coded, unknown, ["nm_code"], "left_semi")
 
 
-def check_state_fk(registries: DataFrame, states: DataFrame) -> DataFrame:
-    """Facts with an unknown state. A null state is legal."""
-    return check_foreign_key(registries, states, "st_abbr")
+def check_state_fk(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Rows whose state is given but not in the dimension. A null state is legal."""
+    placed, known = rows.dropna(subset="st_abbr"), states.select("st_abbr")
+    return lookup_join(placed, known, ["st_abbr"], "left_anti", usual_rows=MAX_STATES)
 
 
 def check_sex_domain(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from birthroll.functions.measures import decade_of
 from birthroll.operators.constraints import check_unique
 from birthroll.operators.dictionary import one_code_per_label
 from birthroll.operators.joins import fits_broadcast, lookup_join
-from birthroll.schemas import CAPITAL_DISTRICT, FIRST_NATIONAL_YEAR, SEXES, Star
+from birthroll.schemas import CAPITAL_DISTRICT, FIRST_NATIONAL_YEAR, MAX_STATES, SEXES, Star
 
 
 def filter_name_sex(star: Star, name: str | None = None, sex: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def filter_positive(rows: DataFrame, column: str = "total") -> DataFrame:
 
 def in_known_states(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Rows whose state is in the dimension."""
-    return lookup_join(rows, states.select("st_abbr"), ["st_abbr"], "left_semi")
+    return join_states(rows, states.select("st_abbr"), "left_semi")
 
 
 def join_names(rows: DataFrame, names: DataFrame, how: str = "inner") -> DataFrame:
@@ -62,7 +62,7 @@ def join_names(rows: DataFrame, names: DataFrame, how: str = "inner") -> DataFra
 
 def join_states(rows: DataFrame, states: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of ``states``. The inner join drops residuals."""
-    return lookup_join(rows, states, ["st_abbr"], how)
+    return lookup_join(rows, states, ["st_abbr"], how, usual_rows=MAX_STATES)
 
 
 def sum_totals(rows: DataFrame, *keys: str, measures: Sequence[str] = ("total",)) -> DataFrame:

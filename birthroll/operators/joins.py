@@ -30,6 +30,7 @@ def lookup_join(
     *,
     null_safe: bool = False,
     sample: DataFrame | None = None,
+    usual_rows: int = 0,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key.
 
@@ -38,9 +39,13 @@ def lookup_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null keys
     match one another. If ``rows`` are costly to compute twice, pass a cheaper ``sample`` of them.
+    With ``usual_rows``, a table that is not known to be small is counted, and broadcast if it has
+    no more rows than that.
     """
     if fits_broadcast(table):
         return _join(rows, table, keys, how, null_safe)
+    if usual_rows and table.limit(usual_rows + 1).count() <= usual_rows:
+        return _join(rows, F.broadcast(table), keys, how, null_safe)
     hot = HotKeys(skew_sample(rows) if sample is None else sample, keys)
     if not hot.found:
         return _join(rows, table, keys, how, null_safe)

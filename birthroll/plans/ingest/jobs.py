@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthroll.functions.feed import classify_filename, is_blank, year_from_filename
 from birthroll.operators import parsing
 from birthroll.operators.screening import assess_lines
-from birthroll.schemas import FEED_LINES, STATE_COUNTS, Feeds
-from birthroll.scratch import materialize, new_folder
+from birthroll.schemas import FEED_LINES, STATE_COUNTS
+from birthroll.scratch import materialize, write_temporarily
+from birthroll.sources import feed_files
 from birthroll.sources.archives import list_members, scan_zip
-from birthroll.sources.feed_files import read_feed_files, write_feed_files
 from birthroll.sources.store import TableStore
 from birthroll.sources.tables import scan_table, scan_tables
 
@@ -44,12 +46,12 @@ def route_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_national_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the national files of all deliveries into typed rows, rejecting none."""
-    return _read_deliveries(spark, data_dir).national
+    return feed_files.scan_national_csv(spark, [_lay_out_lines(spark, data_dir)])
 
 
 def read_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the state files of all deliveries into typed rows, rejecting none."""
-    return _read_deliveries(spark, data_dir).state
+    return feed_files.scan_state_csv(spark, [_lay_out_lines(spark, data_dir)])
 
 
 def route_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +84,6 @@ def quarantine_feed_lines(
     return store.read("rejected_lines")
 
 
-def _read_deliveries(spark: SparkSession, data_dir: str) -> Feeds:
-    root = new_folder(spark, "deliveries")
-    write_feed_files(scan_table(spark, data_dir, "feed_lines"), root)
-    parsed = parsing.parse_lines(read_feed_files(spark, [root]))
-    return parsing.route_feeds(parsed, "folder", "file_name")
+def _lay_out_lines(spark: SparkSession, data_dir: str) -> str:
+    lines = scan_table(spark, data_dir, "feed_lines")
+    return write_temporarily(spark, partial(feed_files.write_feed_files, lines))

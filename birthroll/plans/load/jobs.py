@@ -6,6 +6,8 @@ of the folder's star, and carries on with the store's own tables from then on.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from birthroll.operators import constraints, dictionary, reconcile
@@ -13,7 +15,7 @@ from birthroll.operators.screening import ROW_RULES, screen_feeds
 from birthroll.plans.load import assembly
 from birthroll.plans.load.loader import LOAD_SUMMARY, IfPopulated, Loader, append_years
 from birthroll.schemas import NATIONAL_KEY
-from birthroll.scratch import new_folder
+from birthroll.scratch import new_folder, write_temporarily
 from birthroll.session import local_table, map_concurrently
 from birthroll.sources.feed_files import write_feed_files
 from birthroll.sources.star_store import StarStore
@@ -36,8 +38,7 @@ def load_star_from_folders(
 ) -> DataFrame:
     """Lay delivered lines out as feed files, load those into a star, and return its facts."""
     lines, states = scan_tables(spark, data_dir, "feed_lines", "states")
-    deliveries = new_folder(spark, "deliveries")
-    write_feed_files(lines, deliveries)
+    deliveries = write_temporarily(spark, partial(write_feed_files, lines))
     store = StarStore.for_output(spark, out_dir)
     Loader(store, states, "replace").load_folders([deliveries])
     return _stored_facts(store)

@@ -8,6 +8,7 @@ finished by running it again under the same ``load_id``.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Literal, get_args
@@ -26,6 +27,8 @@ from birthroll.sources.feed_files import read_feed_files
 from birthroll.sources.star_store import StarStore
 from birthroll.sources.store import TableFiles
 
+log = logging.getLogger(__name__)
+
 IfPopulated = Literal["skip", "replace"]
 Outcome = Literal["loaded", "skipped"]
 
@@ -75,6 +78,7 @@ class Loader:
 
     def _load(self, screen: Callable[[DataFrame], Screened]) -> Outcome:
         if not self._is_due():
+            log.info("Skipping %s, which is already loaded", self.store.root)
             return "skipped"
         self._finish(self._prepare(screen))
         return "loaded"
@@ -96,7 +100,9 @@ class Loader:
             names = store.stage("first_names", build_names(screened.valid))
             return names, _stage_facts(store, state_facts(screened.valid.state, store.scan(names)))
 
-        if not self._is_recorded_as("pending_load"):
+        if self._is_recorded_as("pending_load"):
+            log.info("Resuming load %s from its stored names and state facts", self.load_id)
+        else:
             (names, facts), quarantine = run_concurrently(
                 store.spark, stage_encoded, partial(store.stage, "quarantine", screened.rejected)
             )

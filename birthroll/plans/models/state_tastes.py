@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from birthroll.functions.measures import mean_squared_log_error
 from birthroll.operators.facts import births
-from birthroll.operators.state_index import MAX_STATES, StateIndex, state_profiles
+from birthroll.operators.state_index import StateIndex, state_profiles
 from birthroll.operators.vectors import dense_matrix, map_batches, sum_arrays
-from birthroll.schemas import Star
+from birthroll.schemas import MAX_STATES, Star
 from birthroll.scratch import checkpoint
 from birthroll.session import collect_summary, local_table
 

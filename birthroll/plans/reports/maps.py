@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from birthroll.functions.formats import format_label, lower_state
 from birthroll.functions.measures import scale_fill, share_ratio
 from birthroll.operators.facts import exclude_state, sum_by_name, sum_totals
+from birthroll.operators.joins import lookup_join
 from birthroll.plans.reports.frequencies import abs_freq_by_state, rel_freq_by_state
-from birthroll.schemas import Star
+from birthroll.schemas import MAX_STATES, Star
 from birthroll.scratch import materialize
 
 SHARE_DECIMALS = 6
@@ -56,9 +57,8 @@ def maps_of_all_names(star: Star, outlines: DataFrame) -> DataFrame:
     per_state = materialize(all_births.join(states, "st_abbr"))
 
     totals = sum_by_name(facts, star.names, "sex_code", "st_abbr")
-    shares = totals.join(per_state, ["sex_code", "st_abbr"]).withColumn(
-        "prop", share_ratio(F.col("total"), F.col("all_births"))
-    )
+    sized = lookup_join(totals, per_state, ["sex_code", "st_abbr"], "inner", usual_rows=MAX_STATES)
+    shares = sized.withColumn("prop", share_ratio(F.col("total"), F.col("all_births")))
     one_map = Window.partitionBy("nm_code", "sex_code")
     fills = [
         scale_fill(F.when(F.col("drawn"), F.col(measure)), one_map).alias(f"{measure}_fill")

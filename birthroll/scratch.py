@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/birthroll/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_temporarily(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, which is removed when the application ends."""
+    folder = new_folder(spark, "intermediate")
+    write(folder)
+    storage, location = filesystem.locate(spark, folder)
+    storage.deleteOnExit(location)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -35,14 +45,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that is removed when the application ends.
+    """Compute ``rows`` once into a temporary Parquet table.
 
     Unlike a checkpoint, the table can be read column by column and has a true size, which lets
     Spark choose the joins that follow.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    storage, location = filesystem.locate(spark, folder)
-    storage.deleteOnExit(location)
+    folder = write_temporarily(spark, rows.write.parquet)
     return spark.read.schema(rows.schema).parquet(folder)

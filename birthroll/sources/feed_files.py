@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from birthroll.operators.parsing import parse_lines, route_feeds
 from birthroll.session import session_setting, shuffle_partitions
 from birthroll.sources import filesystem
 
@@ -51,6 +52,16 @@ def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select("folder", "file_name", F.col("value").alias("line_text"))
 
 
+def scan_national_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The typed rows of the national files in some folders, with their folder and file name."""
+    return route_feeds(parse_lines(read_feed_files(spark, paths)), "folder", "file_name").national
+
+
+def scan_state_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The typed rows of the state files in some folders, with their folder and file name."""
+    return route_feeds(parse_lines(read_feed_files(spark, paths)), "folder", "file_name").state
+
+
 def _read_laid_out(spark: SparkSession, root: str) -> DataFrame:
     reader = spark.read.schema("value string, folder string, file_name string")
     # Every feed file is a directory here, and by default Spark would start a task to list each.

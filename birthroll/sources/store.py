@@ -14,6 +14,7 @@ Nothing is overwritten or deleted; :meth:`TableStore.unused_folders` says what c
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from birthroll.scratch import new_folder
 from birthroll.session import map_concurrently
 from birthroll.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 
 
@@ -127,6 +130,7 @@ class TableStore:
         kept = {name: files for name, files in self.tables.items() if name not in unlist}
         written = dict(zip(tables, map_concurrently(self.spark, write, tables)))
         self._record({**kept, **written}, {**self.properties, **(properties or {})})
+        log.info("Committed version %d of %s: %s", self.version, self.root, ", ".join(tables))
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table and return its rows as stored."""

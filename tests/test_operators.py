@@ -10,9 +10,9 @@ from birthroll.operators import constraints
 from birthroll.operators.components import connected_components
 from birthroll.operators.joins import lookup_join, unmatched
 from birthroll.operators.ranking import number_rows, rank_by_total
-from birthroll.operators.state_index import MAX_STATES, StateIndex, count_members, members_matrix
+from birthroll.operators.state_index import StateIndex, count_members, members_matrix
 from birthroll.plans.quality.jobs import audit_star_constraints
-from birthroll.schemas import STATES
+from birthroll.schemas import MAX_STATES, STATES
 from birthroll.session import local_table
 from birthroll.sources.store import TableStore
 from tests.support import assert_same_rows, rows_of, write_tables
