@@ -67,7 +67,9 @@ def _connect_chunk(edges: pa.Table) -> pa.RecordBatch:
     )
     hashes = np.concatenate([edges["a_hash"], edges["b_hash"]])[first_seen]
     by_hash = np.argsort(hashes)
-    nodes, hashes, (a, b) = nodes[by_hash], hashes[by_hash], np.split(np.argsort(by_hash)[ends], 2)
+    nodes, hashes = nodes[by_hash], hashes[by_hash]
+    a, b = np.split(np.argsort(by_hash)[ends], 2)
+    # Union-find on all edges at once: hook each greater root to a lesser one, then flatten.
     root = np.arange(len(nodes))
     while not np.array_equal(root[a], root[b]):
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

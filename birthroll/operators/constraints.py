@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.functions.feed import any_null
-from birthroll.operators.joins import fits_broadcast, lookup_join
+from birthroll.operators.joins import FEW_KEYS, fits_broadcast, lookup_join
 from birthroll.schemas import FIRST_NAMES, MAX_LABEL_LENGTH, MAX_STATES, SEXES, STATES, Star
 from birthroll.scratch import materialize
 
@@ -38,7 +38,7 @@ def check_name_fk(registries: DataFrame, names: DataFrame) -> DataFrame:
         return lookup_join(coded, known, ["nm_code"], "left_anti")
     # Unknown codes are usually few, so finding them first saves shuffling the facts themselves.
     unknown = materialize(coded.select("nm_code").distinct().join(known, "nm_code", "left_anti"))
-    return lookup_join(coded, unknown, ["nm_code"], "left_semi")
+    return lookup_join(coded, unknown, ["nm_code"], "left_semi", usual_rows=FEW_KEYS)
 
 
 def check_state_fk(rows: DataFrame, states: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from birthroll.operators.skew import HotKeys, skew_sample
 
+# As many 64-bit keys as are safe to broadcast.
+FEW_KEYS = 1_000_000
 _SLICE = "_slice"
 
 

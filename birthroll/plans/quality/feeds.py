@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from birthroll.functions.spelling import fold_label
 from birthroll.operators.constraints import check_unique
 from birthroll.operators.dictionary import union_labels
-from birthroll.operators.joins import lookup_join
+from birthroll.operators.joins import FEW_KEYS, lookup_join
 from birthroll.operators.reconcile import sums_side_by_side
 from birthroll.operators.state_index import StateIndex
 from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, SEXES, STATE_KEY, Feeds
@@ -23,7 +23,7 @@ def repeated_keys(feeds: Feeds) -> DataFrame:
     # Most keys occur once. Shuffling only their hashes rules those out at a fraction of the cost.
     hashed = rows.withColumn("key_hash", F.xxhash64("feed", *STATE_KEY))
     repeated_hashes = materialize(check_unique(hashed, ["key_hash"]).select("key_hash"))
-    suspects = lookup_join(hashed, repeated_hashes, ["key_hash"], "left_semi")
+    suspects = lookup_join(hashed, repeated_hashes, ["key_hash"], "left_semi", usual_rows=FEW_KEYS)
     keys = suspects.groupBy("feed", *STATE_KEY).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("total").alias("n_totals"),

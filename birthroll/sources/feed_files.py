@@ -73,7 +73,8 @@ def _read_laid_out(spark: SparkSession, root: str) -> DataFrame:
 
 def _read_delivered(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     def decoded(uri_part: Column) -> Column:
-        return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+        unescaped = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+        return F.when(uri_part.contains("%"), unescaped).otherwise(uri_part)
 
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     folder = F.left(path, F.length(path) - F.length(name) - 1)

@@ -16,7 +16,7 @@ from birthroll.plans.load import jobs as load
 from birthroll.schemas import FEED_LINES
 from birthroll.session import local_table
 from birthroll.sources.archives import scan_zip
-from birthroll.sources.feed_files import write_feed_files
+from birthroll.sources.feed_files import scan_national_csv, write_feed_files
 from birthroll.sources.store import TableStore
 from birthroll.sources.tables import scan_table
 from tests.support import assert_same_rows, rows_of, run_sql, statement, write_tables, zipped
@@ -125,6 +125,13 @@ def test_fields_are_read_as_the_standard_library_writes_them(spark, tmp_path):
     )
 
 
+def test_reading_one_feed_does_not_open_the_files_of_the_other(spark, tmp_path):
+    (tmp_path / "yob2000.txt").write_text("Ada,F,5\n")
+    (tmp_path / "CA.TXT.gz").write_text("not compressed, so opening it would fail")
+    national = scan_national_csv(spark, [str(tmp_path)]).drop("folder")
+    assert rows_of(national) == [("yob2000.txt", "Ada", "F", 2000, 5)]
+
+
 def test_a_long_file_is_laid_out_in_ordered_parts(spark, tmp_path):
     lines = [("in", "CA.TXT", at, str(at)) for at in range(400, 0, -1)]
     write_feed_files(local_table(spark, lines, FEED_LINES), f"{tmp_path}/out")
