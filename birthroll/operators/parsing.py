@@ -63,10 +63,10 @@ def cast_fields(fields: DataFrame) -> DataFrame:
 
 def route_feeds(parsed: DataFrame, *extra_columns: str) -> Feeds:
     """Split parsed lines into the two typed feeds, each preceded by ``extra_columns``."""
-    national = is_national_file(F.col("file_name"))
+    feed = F.col("feed")
     return Feeds(
-        national=parsed.where(national).select(*extra_columns, *NATIONAL_COUNTS.names),
-        state=parsed.where(~national).select(*extra_columns, *STATE_COUNTS.names),
+        national=parsed.where(feed == "national").select(*extra_columns, *NATIONAL_COUNTS.names),
+        state=parsed.where(feed == "state").select(*extra_columns, *STATE_COUNTS.names),
     )
 
 

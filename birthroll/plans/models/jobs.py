@@ -90,7 +90,7 @@ def estimate_state_counts(
         {
             "estimates": estimates,
             "estimate_errors": state_tastes.estimate_errors(store.scan(estimates)),
-            "taste_model": model.coalesce(1),
+            "taste_model": model,
         }
     )
     return store.read("estimates")

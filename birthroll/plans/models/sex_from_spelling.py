@@ -52,7 +52,7 @@ def train(names: DataFrame, folds: int) -> tuple[PipelineModel, DataFrame]:
         [("", sex, -1) for sex in SEXES],
         "nm_label string, actual_sex string, fold int",
     )
-    examples = names.withColumn("fold", fold).union(blanks.coalesce(1))
+    examples = names.withColumn("fold", fold).union(blanks)
     labelled = examples.withColumn("label", (F.col("actual_sex") == "F").cast("double"))
     encoded = checkpoint(PipelineModel(encoder).transform(labelled).drop("ngrams"))
     penalty = _WEIGHT_PENALTY / encoded.count()

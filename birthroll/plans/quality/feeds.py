@@ -11,7 +11,15 @@ from birthroll.operators.dictionary import union_labels
 from birthroll.operators.joins import FEW_KEYS, lookup_join
 from birthroll.operators.reconcile import sums_side_by_side
 from birthroll.operators.state_index import StateIndex
-from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, SEXES, STATE_KEY, Feeds
+from birthroll.schemas import (
+    FIRST_STATE_YEAR,
+    NATIONAL_COUNTS,
+    NATIONAL_KEY,
+    SEXES,
+    SMALLEST_PUBLISHED_COUNT,
+    STATE_KEY,
+    Feeds,
+)
 from birthroll.scratch import materialize
 
 
@@ -50,6 +58,18 @@ def compare_feeds(feeds: Feeds) -> DataFrame:
     return sums.withColumn("outcome", outcome)
 
 
+def implausible_rows(feeds: Feeds) -> DataFrame:
+    """State rows that cannot be right although they break no constraint, with a ``reason``."""
+    nation = feeds.national.groupBy(*NATIONAL_KEY).agg(F.max("total").alias("national_total"))
+    reason = (
+        F.when(F.col("total") < SMALLEST_PUBLISHED_COUNT, "below_threshold")
+        .when(F.col("yob") < FIRST_STATE_YEAR, "too_early")
+        .when(F.col("total") > F.col("national_total"), "exceeds_nation")
+    )
+    compared = lookup_join(feeds.state, nation, NATIONAL_KEY)
+    return compared.withColumn("reason", reason).dropna(subset="reason")
+
+
 def coverage_gaps(state_counts: DataFrame, states: DataFrame) -> DataFrame:
     """The states that are silent on a sex and year which more than half of all states report."""
     index = StateIndex(states)

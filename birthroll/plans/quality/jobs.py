@@ -41,7 +41,7 @@ def audit_star_constraints(
         [(*rule, count) for rule, count in constraints.count_violations(every_rule).items()],
         "table_name string, rule_name string, n_violations bigint",
     )
-    store.commit({"faulty_facts": faulty_facts, "violation_counts": counts.coalesce(1)})
+    store.commit({"faulty_facts": faulty_facts, "violation_counts": counts})
     return store.read("faulty_facts")
 
 
@@ -95,6 +95,11 @@ def reconciliation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.compare_feeds(scan_feeds(spark, data_dir))
 
 
+def implausible_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find state rows that are too small or too early to be published, or exceed the nation."""
+    return feeds.implausible_rows(scan_feeds(spark, data_dir))
+
+
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the slices missing from the state feed, which a load would book as residuals."""
     return feeds.coverage_gaps(*scan_tables(spark, data_dir, "state_counts", "states"))

@@ -83,10 +83,11 @@ def map_concurrently(
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A few literal rows as a table whose size Spark knows."""
+    """A few literal rows as a table whose size Spark knows, and which is written as one file."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def collect_summary(summary: DataFrame, max_rows: int, what: str) -> list[Row]:

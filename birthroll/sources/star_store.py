@@ -40,7 +40,7 @@ class StarStore(TableStore):
         }
         if "states" not in self.tables:
             rows = seed_states(self.spark) if states is None else states
-            missing["states"] = conform(rows, STATES).coalesce(1)
+            missing["states"] = conform(rows, STATES)
         if missing:
             self.commit(missing)
 
