@@ -19,7 +19,11 @@ from birthroll.sources.tables import scan_table, scan_tables
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the text lines of all archives, and list the archives that cannot be read."""
+    """Store the text lines of all archives, and list the archives that cannot be read.
+
+    Members ending in ``.pdf`` are skipped. A damaged archive adds nothing to ``archive_lines``, not
+    even its sound members, and appears in ``unreadable_archives`` instead.
+    """
     unpacked = scan_zip(scan_table(spark, data_dir, "feed_archives"))
     table = F.when(F.col("error").isNull(), "archive_lines").otherwise("unreadable_archives")
     columns = {
@@ -32,7 +36,10 @@ def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def route_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each archive member with its feed, year and size, and each unreadable archive."""
+    """List each archive member with its feed, year and size, and each unreadable archive.
+
+    ``kind`` is ``national``, ``state``, ``skipped`` or ``unreadable``.
+    """
     name = F.col("member_name")
     kind = F.when(F.col("error").isNotNull(), "unreadable").otherwise(classify_filename(name))
     return list_members(scan_table(spark, data_dir, "feed_archives")).select(
@@ -45,12 +52,19 @@ def route_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_national_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the national files of all deliveries into typed rows, rejecting none."""
+    """Read the national files of all deliveries into typed rows, rejecting none.
+
+    The lines are laid out as files first. A missing or malformed value becomes null, and so does
+    the year of a file whose name has none.
+    """
     return feed_files.scan_national_csv(spark, [_lay_out_lines(spark, data_dir)])
 
 
 def read_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the state files of all deliveries into typed rows, rejecting none."""
+    """Read the state files of all deliveries into typed rows, rejecting none.
+
+    The lines are laid out as files first. The state comes from the line, not from the file's name.
+    """
     return feed_files.scan_state_csv(spark, [_lay_out_lines(spark, data_dir)])
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from birthroll.operators import constraints, dictionary, reconcile
 from birthroll.operators.screening import ROW_RULES, screen_feeds
 from birthroll.plans.load import assembly
-from birthroll.plans.load.loader import LOAD_SUMMARY, IfPopulated, Loader, append_years
+from birthroll.plans.load.incremental import append_years
+from birthroll.plans.load.loader import LOAD_SUMMARY, IfPopulated, Loader
 from birthroll.schemas import NATIONAL_KEY
 from birthroll.scratch import new_folder, write_temporarily
 from birthroll.session import local_table, map_concurrently
@@ -45,7 +46,10 @@ def load_star_from_folders(
 
 
 def refresh_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace a star's names and facts with a full load of the feeds; codes restart at 1."""
+    """Replace a star's names and facts with a full load of the feeds; codes restart at 1.
+
+    The states are kept, and the old tables stay readable until the new ones have passed all checks.
+    """
     store = _store_with_star(spark, data_dir, out_dir)
     Loader(store, if_populated="replace").load_feeds(scan_feeds(spark, data_dir))
     return _stored_facts(store)
@@ -57,7 +61,11 @@ def load_star_if_empty(
     out_dir: str | None = None,
     if_populated: IfPopulated = "skip",
 ) -> DataFrame:
-    """Offer the feeds to an existing and to a fresh store, and say what each holds afterwards."""
+    """Offer the feeds to an existing and to a fresh store, and say what each holds afterwards.
+
+    A store that holds any name is skipped unless ``if_populated`` is ``replace``. The stores are
+    ``<out_dir>/existing``, a copy of the data folder's star, and ``<out_dir>/fresh``.
+    """
     root = out_dir or new_folder(spark, "output")
     feeds, star = scan_feeds(spark, data_dir), scan_star(spark, data_dir)
 
@@ -75,7 +83,11 @@ def load_star_if_empty(
 def resume_star_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_id: str = "initial"
 ) -> DataFrame:
-    """Store names and state facts, then reopen the store and finish the load from there."""
+    """Store names and state facts, then reopen the store and finish the load from there.
+
+    Whatever an earlier run under the same ``load_id`` has completed is not done again, so this also
+    picks up a load that was cut short.
+    """
     feeds, states = scan_feeds(spark, data_dir), scan_table(spark, data_dir, "states")
     unfinished = StarStore.for_output(spark, out_dir)
     Loader(unfinished, states, load_id=load_id).prepare_feeds(feeds)
@@ -85,17 +97,17 @@ def resume_star_load(
 
 
 def gate_load_on_constraints(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, findings_dir: str | None = None
 ) -> DataFrame:
     """Reload a star only if no feed row breaks a rule, and count the violations per feed and rule.
 
-    The star is kept in ``<out_dir>/star`` and the offending rows in ``<out_dir>/findings``.
+    A refused load does not touch the star's store. The offending rows go to the table
+    ``violations`` of a second store, at ``findings_dir``.
     """
-    root = out_dir or new_folder(spark, "output")
-    store = _store_with_star(spark, data_dir, f"{root}/star")
+    store = _store_with_star(spark, data_dir, out_dir)
     feeds = scan_feeds(spark, data_dir)
     rejected = screen_feeds(feeds, store.read("states")).rejected
-    violations = TableStore(spark, f"{root}/findings").publish("violations", rejected)
+    violations = TableStore.for_output(spark, findings_dir).publish("violations", rejected)
     per_rule = violations.groupBy("feed", "reason").count().collect()
     n_rows = {(feed, rule): count for feed, rule, count in per_rule}
     published = not n_rows
@@ -113,7 +125,10 @@ def gate_load_on_constraints(
 
 
 def append_new_years(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the years that a star lacks without renumbering its names, and return the new facts."""
+    """Add the years that a star lacks without renumbering its names, and return the new facts.
+
+    New labels get the codes after the greatest stored one. A second run finds nothing to add.
+    """
     store = _store_with_star(spark, data_dir, out_dir)
     added = append_years(store, scan_feeds(spark, data_dir))
     return assembly.labelled_facts(added, store.read("first_names"))
@@ -156,7 +171,11 @@ def join_national_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the births counted nationally that no state accounts for."""
+    """Find the births counted nationally that no state accounts for.
+
+    Each national row that exceeds the sum of its state rows gives one row, with the excess as
+    ``diff``. Nothing is validated, and a null in the key matches no state row.
+    """
     return reconcile.residuals(join_national_state(spark, data_dir)).select(*NATIONAL_KEY, "diff")
 
 

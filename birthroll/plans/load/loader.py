@@ -16,11 +16,10 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 
 from birthroll.operators.constraints import enforce, fact_violations, key_violations
-from birthroll.operators.dictionary import build_names, new_names, one_code_per_label, union_labels
-from birthroll.operators.joins import lookup_join
+from birthroll.operators.dictionary import build_names
 from birthroll.operators.screening import Screened, screen_archive_lines, screen_feeds, screen_lines
 from birthroll.plans.load.assembly import residual_facts, state_facts
-from birthroll.schemas import QUARANTINE, Feeds, Star
+from birthroll.schemas import Feeds, Star
 from birthroll.session import run_concurrently
 from birthroll.sources.archives import scan_zip
 from birthroll.sources.feed_files import read_feed_files
@@ -98,7 +97,7 @@ class Loader:
 
         def stage_encoded() -> tuple[TableFiles, TableFiles]:
             names = store.stage("first_names", build_names(screened.valid))
-            return names, _stage_facts(store, state_facts(screened.valid.state, store.scan(names)))
+            return names, store.stage_facts(state_facts(screened.valid.state, store.scan(names)))
 
         if self._is_recorded_as("pending_load"):
             log.info("Resuming load %s from its stored names and state facts", self.load_id)
@@ -114,7 +113,7 @@ class Loader:
         store = self.store
         tables = {name: store.tables[pending] for name, pending in _PENDING.items()}
         names, by_state = store.scan(tables["first_names"]), store.scan(tables["registries"])
-        tables["registries"] += _stage_facts(store, residual_facts(valid.national, by_state, names))
+        tables["registries"] += store.stage_facts(residual_facts(valid.national, by_state, names))
         star = Star(names, store.read("states"), store.scan(tables["registries"]))
         enforce({**key_violations(star), **fact_violations(star)})
         store.commit(
@@ -122,45 +121,3 @@ class Loader:
             unlist=_PENDING.values(),
             properties={"pending_load": None, "published_load": self.load_id},
         )
-
-
-def append_years(store: StarStore, feeds: Feeds) -> DataFrame:
-    """Add the years that the store lacks, keeping all name codes, and return the new facts."""
-    star = store.star()
-    # A year is a 16-bit number, which bounds this list.
-    stored_years = [row.yob for row in star.registries.select("yob").distinct().collect()]
-
-    def unseen(rows: DataFrame) -> DataFrame:
-        return rows.where(rows["yob"].isNull() | ~rows["yob"].isin(stored_years))
-
-    screened = screen_feeds(Feeds(unseen(feeds.national), unseen(feeds.state)), star.states)
-    valid, rejected = screened.valid, screened.rejected
-    if "quarantine" in store.tables:
-        known = store.read("quarantine").distinct()
-        rejected = lookup_join(rejected, known, QUARANTINE.names, "left_anti", null_safe=True)
-
-    added_names = store.stage("first_names", new_names(union_labels(valid), star.names))
-    names = store.scan(store.extended("first_names", added_names))
-    codes = one_code_per_label(names)
-    added = _stage_facts(store, state_facts(valid.state, codes))
-    added += _stage_facts(store, residual_facts(valid.national, store.scan(added), codes))
-    enforce(fact_violations(Star(names, star.states, store.scan(added))))
-
-    additions = {
-        "first_names": added_names,
-        "registries": added,
-        "quarantine": store.stage("quarantine", rejected),
-    }
-    grown = {
-        name: store.extended(name, files)
-        for name, files in additions.items()
-        if not store.scan(files).isEmpty()
-    }
-    if grown:
-        store.commit(grown)
-    return store.scan(added)
-
-
-def _stage_facts(store: StarStore, facts: DataFrame) -> TableFiles:
-    # In code order, Parquet's statistics let a report on one name skip most of each file.
-    return store.stage("registries", facts.sortWithinPartitions("nm_code"))

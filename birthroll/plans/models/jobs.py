@@ -10,6 +10,7 @@ from birthroll.plans.models import generations, sex_from_spelling, similar_trend
 from birthroll.plans.models.forecast import Forecaster, forecast_errors
 from birthroll.plans.models.unlisted import unlisted_births
 from birthroll.schemas import SMALLEST_PUBLISHED_COUNT
+from birthroll.session import run_concurrently
 from birthroll.sources.store import TableStore
 from birthroll.sources.tables import scan_star, scan_table
 
@@ -17,7 +18,11 @@ from birthroll.sources.tables import scan_star, scan_table
 def similar_trend_names(
     spark: SparkSession, data_dir: str, n: int = 5, min_years: int = 10, recall: float = 0.98
 ) -> DataFrame:
-    """Find, for every name, the names of that sex whose popularity rose and fell most alike."""
+    """Find, for every name, the names of that sex whose popularity rose and fell most alike.
+
+    Only names with births in ``min_years`` years take part. Each ``similarity`` is an exact cosine,
+    but the search is approximate and aims at finding a share ``recall`` of the true neighbours.
+    """
     series = similar_trends.trend_series(scan_star(spark, data_dir), min_years)
     return similar_trends.nearest_series(series, similar_trends.Search(n, recall))
 
@@ -34,8 +39,11 @@ def predict_sex_from_spelling(
     model, held_out = sex_from_spelling.train(names, folds)
     store = TableStore.for_output(spark, out_dir)
     model_folder = f"sex_model/{uuid.uuid4().hex}"
-    model.save(f"{store.root}/{model_folder}")
-    predictions = store.stage("predictions", held_out)
+    predictions, _ = run_concurrently(
+        spark,
+        lambda: store.stage("predictions", held_out),
+        lambda: model.save(f"{store.root}/{model_folder}"),
+    )
     accuracy = sex_from_spelling.accuracy(store.scan(predictions))
     store.commit(
         {"predictions": predictions, "accuracy": accuracy}, properties={"sex_model": model_folder}
@@ -52,14 +60,13 @@ def forecast_name_counts(
     """
     forecaster = Forecaster(scan_star(spark, data_dir))
     store = TableStore.for_output(spark, out_dir)
-    backtest = store.stage("backtest", forecaster.backtest())
-    store.commit(
-        {
-            "backtest": backtest,
-            "forecast_errors": forecast_errors(store.scan(backtest)),
-            "outlook": forecaster.outlook(),
-        }
+    backtest, outlook = run_concurrently(
+        spark,
+        lambda: store.stage("backtest", forecaster.backtest()),
+        lambda: store.stage("outlook", forecaster.outlook()),
     )
+    errors = forecast_errors(store.scan(backtest))
+    store.commit({"backtest": backtest, "forecast_errors": errors, "outlook": outlook})
     return store.read("backtest")
 
 
@@ -99,5 +106,8 @@ def estimate_state_counts(
 def estimate_unlisted_births(
     spark: SparkSession, data_dir: str, threshold: int = SMALLEST_PUBLISHED_COUNT
 ) -> DataFrame:
-    """Estimate the names and births that the national feed withholds for being too rare."""
+    """Estimate the names and births that the national feed withholds for being too rare.
+
+    Per year and sex, the number of names with each count is extrapolated below ``threshold``.
+    """
     return unlisted_births(scan_table(spark, data_dir, "national_counts"), threshold)

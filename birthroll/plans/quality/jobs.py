@@ -86,12 +86,19 @@ def check_type_bounds(spark: SparkSession, data_dir: str, table: str = "state_co
 
 
 def repeated_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that a feed delivers more than once, which a load would count twice."""
+    """Find the keys that a feed delivers more than once, which a load would count twice.
+
+    ``n_totals`` is 1 for plain repeats and greater where the rows disagree. Null matches null.
+    """
     return feeds.repeated_keys(scan_feeds(spark, data_dir))
 
 
 def reconciliation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the feeds in both directions, showing over-counts and one-sided keys too."""
+    """Compare the feeds in both directions, showing over-counts and one-sided keys too.
+
+    ``outcome`` is ``residual``, ``balanced``, ``states_exceed``, ``national_only`` or
+    ``state_only``. Rows without a label, sex, year or total are ignored.
+    """
     return feeds.compare_feeds(scan_feeds(spark, data_dir))
 
 
@@ -101,20 +108,34 @@ def implausible_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the slices missing from the state feed, which a load would book as residuals."""
+    """Find the slices missing from the state feed, which a load would book as residuals.
+
+    A state is expected to report every sex and year that more than half of all states report.
+    """
     return feeds.coverage_gaps(*scan_tables(spark, data_dir, "state_counts", "states"))
 
 
 def label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find labels that differ only in case, outer spaces or Unicode form."""
+    """Find labels that differ only in case, outer spaces or Unicode form.
+
+    A load would give each of them its own code. ``usual_label`` is the one on the most feed rows.
+    """
     return feeds.colliding_labels(scan_feeds(spark, data_dir))
 
 
 def unattributed_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each year the reports by state miss."""
+    """Show how much of each year the reports by state miss.
+
+    ``share`` is the part of the births that are residuals; ``n_stateless_names`` counts the names
+    that no state reports at all.
+    """
     return residuals.unattributed_shares(scan_table(spark, data_dir, "registries"))
 
 
 def unexplained_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find residuals too large to come from withheld small counts."""
+    """Find residuals too large to come from withheld small counts.
+
+    A state that is silent on a name can have withheld four births at most. An ``excess`` over that
+    suggests lost state rows. Years before the first state reports are left out.
+    """
     return residuals.oversized_residuals(*scan_tables(spark, data_dir, "registries", "states"))

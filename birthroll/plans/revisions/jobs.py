@@ -16,7 +16,8 @@ def merge_count_revisions(
 ) -> DataFrame:
     """Upsert corrections and withdrawals into the stored state counts, and return the table.
 
-    A new store starts as a copy of the data folder's state counts.
+    A key's last issued revision replaces all its rows, or removes them if it has no total. A new
+    store starts as a copy of the data folder's state counts.
     """
     store = TableStore.for_output(spark, out_dir)
     if "revised_counts" not in store.tables:
@@ -54,7 +55,10 @@ def rebook_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which state counts the feed adds, removes or changes against the stored star."""
+    """Show which state counts the feed adds, removes or changes against the stored star.
+
+    Repeated rows are summed first. Residuals, and feed rows that hold a null, are left out.
+    """
     tables = scan_tables(spark, data_dir, "registries", "first_names", "state_counts")
     return changes.edition_changes(*tables)
 

@@ -13,19 +13,30 @@ from birthroll.sources.tables import scan_tables
 def approx_distinct_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per state and year, and estimate the names in use per state and decade."""
+    """Store a sketch per state and year, and estimate the names in use per state and decade.
+
+    All estimates come from the stored sketches and are typically within one percent. A null state
+    or decade stands for all of them.
+    """
     sketches = summaries.name_sketches(_known_state_counts(spark, data_dir))
     stored = TableStore.for_output(spark, out_dir).publish("name_sketches", sketches)
     return summaries.distinct_name_estimates(stored)
 
 
 def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of published counts per state and sex."""
+    """Estimate the distribution of published counts per state and sex.
+
+    ``p50``, ``p90`` and ``p99`` are counts that occur, each close in rank to the true quantile.
+    """
     return summaries.count_quantiles(_known_state_counts(spark, data_dir))
 
 
 def approx_heavy_names(spark: SparkSession, data_dir: str, counters: int = 100_000) -> DataFrame:
-    """Find the names that hold a noticeable share of a sex's births, in bounded memory."""
+    """Find the names that hold a noticeable share of a sex's births, in bounded memory.
+
+    An ``estimate`` is too low by ``sex_total / counters`` at most, and every name with twice that
+    many births is listed.
+    """
     return summaries.heavy_names(_known_state_counts(spark, data_dir), counters)
 
 

@@ -9,20 +9,33 @@ from birthroll.sources.tables import scan_star
 
 
 def letter_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how first letters, endings and lengths of names rise and fall."""
+    """Show how first letters, endings and lengths of names rise and fall.
+
+    Labels are compared in lower case and without outer spaces.
+    """
     return pooling.letter_shares(scan_star(spark, data_dir))
 
 
 def sound_alike_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank names per year and sex after pooling the spellings that are pronounced alike."""
+    """Rank names per year and sex after pooling the spellings that are pronounced alike.
+
+    Each row is one sound. ``usual_label`` is its most given spelling in that year, which alone has
+    ``usual_total`` of the pooled ``total``.
+    """
     return pooling.sound_ranks(scan_star(spark, data_dir))
 
 
 def spelling_variant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all pairs of names that are one edit apart, with the births of each spelling."""
+    """Find all pairs of names that are one edit apart, with the births of each spelling.
+
+    An edit inserts, deletes or replaces one character. Case, spaces and accents count.
+    """
     return variants.variant_pairs(scan_star(spark, data_dir))
 
 
 def spelling_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group names into families linked by chains of one-letter respellings."""
+    """Group names into families linked by chains of one-letter respellings.
+
+    A family is named after its most given member. A label without variants is a family of one.
+    """
     return variants.families(scan_star(spark, data_dir))

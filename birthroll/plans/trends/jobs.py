@@ -1,4 +1,8 @@
-"""Jobs that follow all names of a data folder's star through the years."""
+"""Jobs that follow all names of a data folder's star through the years.
+
+Unless a job says otherwise, only facts with a positive total count. Results per state leave out
+residuals and unknown states; nationwide results include them.
+"""
 
 from __future__ import annotations
 
@@ -9,39 +13,62 @@ from birthroll.sources.tables import scan_star
 
 
 def all_name_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every name's yearly births, with its share and rank in that year."""
+    """Give every name's yearly births, with its share and rank in that year.
+
+    Like ``name_trend``, it starts in 1880 and sums totals of any sign. Ties share a rank.
+    """
     return rankings.ranked_trends(scan_star(spark, data_dir))
 
 
 def top_names_per_state(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """List the most given names of each state and sex, per year and over all years."""
+    """List the most given names of each state and sex, per year and over all years.
+
+    The lists over all years have a null ``yob``. Ties go by label.
+    """
     return rankings.state_leaders(scan_star(spark, data_dir), n)
 
 
 def rank_movers(
     spark: SparkSession, data_dir: str, n: int = 10, leading_rank: int = 1000
 ) -> DataFrame:
-    """List each year's greatest climbers and fallers among the leading names."""
+    """List each year's greatest climbers and fallers among the leading names.
+
+    A name takes part if it is ranked in both a year and the one before, and in either of them at
+    ``leading_rank`` or better. ``gain`` is the number of places it rose.
+    """
     return rankings.movers(scan_star(spark, data_dir), n, leading_rank)
 
 
 def top_ten_streaks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Measure how long names stay among a state's most given names without a break."""
+    """Measure how long names stay among a state's most given names without a break.
+
+    Each run of consecutive years at rank ``n`` or better is one row. Ties share a rank.
+    """
     return rankings.leader_streaks(scan_star(spark, data_dir), n)
 
 
 def name_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how varied or concentrated naming is in each state, sex and year."""
+    """Measure how varied or concentrated naming is in each state, sex and year.
+
+    ``entropy`` is in bits, and ``names_for_half`` says how few names cover half of the births.
+    """
     return rankings.diversity(scan_star(spark, data_dir))
 
 
 def name_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every name: first and last use, peak, typical birth years and longest absence."""
+    """Profile every name: first and last use, peak, typical birth years and longest absence.
+
+    The quartile years are those by which a quarter, half and three quarters of its births occurred.
+    """
     return series.lifecycles(scan_star(spark, data_dir))
 
 
 def smoothed_name_trends(spark: SparkSession, data_dir: str, radius: int = 2) -> DataFrame:
-    """Give chart-ready series with the missing years filled and a moving mean."""
+    """Give chart-ready series with the missing years filled and a moving mean.
+
+    A series runs from a name's first year to its last, and the mean reaches ``radius`` years each
+    way within it.
+    """
     return series.smoothed(scan_star(spark, data_dir), radius)
 
 
@@ -55,10 +82,17 @@ def name_debuts_and_comebacks(
 def name_spikes(
     spark: SparkSession, data_dir: str, span: int = 5, factor: int = 3, min_total: int = 20
 ) -> DataFrame:
-    """Detect sudden fashions: years in which a name jumps far above its recent level."""
+    """Detect sudden fashions: years in which a name jumps far above its recent level.
+
+    A spike has at least ``min_total`` births and ``factor`` times the mean of the ``span`` years
+    before. ``mean_after`` shows whether it lasted. Years without births count as zero.
+    """
     return series.spikes(scan_star(spark, data_dir), span, factor, min_total)
 
 
 def name_sex_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how female each name is per decade, marking those whose majority changed sides."""
+    """Show how female each name is per decade, marking those whose majority changed sides.
+
+    A tied decade has no majority, and is passed over when looking for a change.
+    """
     return series.sex_balance(scan_star(spark, data_dir))

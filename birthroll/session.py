@@ -18,14 +18,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No job needs these for a right result; they suit the work.
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,11 +39,14 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; ``settings`` override them."""
+    """Start a session. Recommended settings yield to ``settings`` and to the cluster's own."""
     builder = SparkSession.builder.appName("birthroll")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in RECOMMENDED_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, RECOMMENDED_SETTINGS[key])
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -42,6 +42,7 @@ def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``(folder, file_name, line_text)`` for each line of each file in the folders ``paths``.
 
     Lines end with LF or CRLF. A filter on ``file_name`` keeps the other files from being opened.
+    As everywhere in Spark, delivered files whose names start with ``_`` or ``.`` are hidden.
     """
     laid_out = [path for path in paths if filesystem.last_match(spark, f"{path}/folder=*")]
     delivered = [path for path in paths if path not in laid_out]

@@ -44,6 +44,10 @@ class StarStore(TableStore):
         if missing:
             self.commit(missing)
 
+    def stage_facts(self, facts: DataFrame) -> TableFiles:
+        """Stage facts in code order, so that a report on one name can skip most of each file."""
+        return self.stage("registries", facts.sortWithinPartitions("nm_code"))
+
     def adopt(self, star: Star) -> None:
         """Start a new store as a copy of a star kept elsewhere. A store in use is left alone."""
         if not self.has_star():

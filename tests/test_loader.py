@@ -90,14 +90,16 @@ def test_another_delivery_does_not_reuse_a_stopped_load(spark, data, populated):
 def test_the_gate_publishes_clean_feeds(spark, data, out):
     counts = load.gate_load_on_constraints(spark, data, out)
     assert rows_of(counts.select("n_rows", "published")) == [(0, True)] * 8
-    assert content(spark, f"{out}/star") == (NEW_NAMES, STATES, NEW_FACTS)
+    assert content(spark, out) == (NEW_NAMES, STATES, NEW_FACTS)
 
 
-def test_the_gate_refuses_a_single_bad_row(spark, data, out):
+def test_the_gate_refuses_a_single_bad_row(spark, data, populated, tmp_path):
     add_file(data, "state_counts", [("Zoe", "X", 2000, "PR", 5)])
-    assert not load.gate_load_on_constraints(spark, data, out).first().published
-    assert content(spark, f"{out}/star") == (OLD_NAMES, STATES, OLD_FACTS)
-    violations = TableStore(spark, f"{out}/findings").read("violations")
+    before, findings = files_under(populated.root), f"{tmp_path}/findings"
+    counts = load.gate_load_on_constraints(spark, data, populated.root, findings)
+    assert not counts.first().published
+    assert files_under(populated.root) == before
+    violations = TableStore(spark, findings).read("violations")
     found = rows_of(violations.select("reason", "st_abbr"))
     assert found == [("sex_chk", "PR"), ("state_fk", "PR")]
 
