@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from birthroll.schemas import MAX_LABEL_LENGTH
+from birthroll.schemas import MAX_LABEL_LENGTH, SEXES
 
 # How deliveries name their files: notes end in ".pdf", national files start with "yob", and the
 # year is the last run of four digits that has a character on each side.
@@ -55,6 +55,11 @@ def label_fits(label: Column) -> Column:
     return F.length(label).between(1, MAX_LABEL_LENGTH)
 
 
+def is_known_sex() -> Column:
+    """Whether ``sex_code`` is F or M; null for a null code."""
+    return F.col("sex_code").isin(*SEXES)
+
+
 def any_null(*columns: str) -> Column:
     """Whether at least one of the columns is null."""
     return reduce(operator.or_, [F.col(name).isNull() for name in columns])

@@ -6,12 +6,12 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from birthroll.functions.feed import any_null
+from birthroll.functions.feed import any_null, is_known_sex
 from birthroll.operators.joins import FEW_KEYS, fits_broadcast, lookup_join
-from birthroll.schemas import FIRST_NAMES, MAX_LABEL_LENGTH, MAX_STATES, SEXES, STATES, Star
+from birthroll.schemas import FIRST_NAMES, MAX_LABEL_LENGTH, MAX_STATES, STATES, Star
 from birthroll.scratch import materialize
 
 # What each column of the star must fit: a number of characters, or an integer type.
@@ -24,6 +24,8 @@ COLUMN_BOUNDS = {
     "total": "int",
 }
 
+Bounds = Mapping[str, int | str]
+# The offending rows, by the names of the table and the rule.
 Violations = Mapping[tuple[str, str], DataFrame]
 
 
@@ -33,23 +35,17 @@ class ConstraintViolation(ValueError):
 
 def check_name_fk(registries: DataFrame, names: DataFrame) -> DataFrame:
     """Facts whose name code is given but not in the dimension."""
-    coded, known = registries.dropna(subset="nm_code"), names.select("nm_code")
-    if fits_broadcast(known):
-        return lookup_join(coded, known, ["nm_code"], "left_anti")
-    # Unknown codes are usually few, so finding them first saves shuffling the facts themselves.
-    unknown = materialize(coded.select("nm_code").distinct().join(known, "nm_code", "left_anti"))
-    return lookup_join(coded, unknown, ["nm_code"], "left_semi", usual_rows=FEW_KEYS)
+    return _flag_unknown_names(registries, names).where("unknown_name").drop("unknown_name")
 
 
 def check_state_fk(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Rows whose state is given but not in the dimension. A null state is legal."""
-    placed, known = rows.dropna(subset="st_abbr"), states.select("st_abbr")
-    return lookup_join(placed, known, ["st_abbr"], "left_anti", usual_rows=MAX_STATES)
+    return _flag_unknown_states(rows, states).where("unknown_state").drop("unknown_state")
 
 
 def check_sex_domain(rows: DataFrame) -> DataFrame:
     """Rows whose sex is given, but is neither F nor M."""
-    return rows.where(~F.col("sex_code").isin(*SEXES))
+    return rows.where(~is_known_sex())
 
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,18 +58,9 @@ def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def check_type_bounds(
-    rows: DataFrame, bounds: Mapping[str, int | str] = COLUMN_BOUNDS
-) -> DataFrame:
+def check_type_bounds(rows: DataFrame, bounds: Bounds = COLUMN_BOUNDS) -> DataFrame:
     """Rows with text that is too long, or a value that its integer type cannot hold."""
-    too_large = [
-        F.length(name) > bound
-        if isinstance(bound, int)
-        else F.col(name).isNotNull() & F.col(name).try_cast(bound).isNull()
-        for name, bound in bounds.items()
-        if name in rows.columns
-    ]
-    return rows.where(reduce(operator.or_, too_large, F.lit(False)))
+    return rows.where(_out_of_bounds(rows.columns, bounds))
 
 
 def name_violations(names: DataFrame) -> Violations:
@@ -85,34 +72,43 @@ def name_violations(names: DataFrame) -> Violations:
     }
 
 
-def fact_violations(star: Star) -> Violations:
-    """Every fact must have a known name, a known or null state, and a valid sex."""
+def fact_violations(star: Star, bounds: Bounds | None = None) -> Violations:
+    """A fact needs a known name, a valid sex, a year, a total, and a known state or none.
+
+    One pass over the facts serves all rules.
+    """
+    columns = star.registries.columns
+    faults = {
+        "name_fk": F.col("unknown_name"),
+        "state_fk": F.col("unknown_state"),
+        "sex_chk": ~is_known_sex(),
+        "not_null": any_null(*[column for column in columns if column != "st_abbr"]),
+    }
+    if bounds:
+        faults["width"] = _out_of_bounds(columns, bounds)
+    flagged = _flag_unknown_states(_flag_unknown_names(star.registries, star.names), star.states)
+    faulty = materialize(flagged.where(reduce(operator.or_, faults.values())))
     return {
-        ("registries", "name_fk"): check_name_fk(star.registries, star.names),
-        ("registries", "state_fk"): check_state_fk(star.registries, star.states),
-        ("registries", "sex_chk"): check_sex_domain(star.registries),
+        ("registries", rule): faulty.where(fault).select(*columns) for rule, fault in faults.items()
     }
 
 
-def key_violations(star: Star) -> Violations:
-    """The dimensions' keys must hold, and every column but a fact's state must be filled."""
-    required = [column for column in star.registries.columns if column != "st_abbr"]
-    return {
+def star_violations(star: Star, *, strict: bool = False) -> Violations:
+    """The keys of both dimensions and all rules on the facts.
+
+    ``strict`` adds what no job relies on: distinct state names and the :data:`COLUMN_BOUNDS`.
+    """
+    violations = {
         **name_violations(star.names),
         ("states", "not_null"): check_not_null(star.states, STATES.names),
         ("states", "st_abbr_unique"): check_unique(star.states, ["st_abbr"]),
-        ("registries", "not_null"): check_not_null(star.registries, required),
-    }
-
-
-def value_violations(star: Star) -> Violations:
-    """States must have different names, and all values must fit :data:`COLUMN_BOUNDS`."""
-    return {
-        ("states", "st_name_unique"): check_unique(star.states, ["st_name"]),
-        ("first_names", "width"): check_type_bounds(star.names),
-        ("states", "width"): check_type_bounds(star.states),
-        ("registries", "width"): check_type_bounds(star.registries),
+        **fact_violations(star, COLUMN_BOUNDS if strict else None),
     }
+    if strict:
+        violations["states", "st_name_unique"] = check_unique(star.states, ["st_name"])
+        violations["states", "width"] = check_type_bounds(star.states)
+        violations["first_names", "width"] = check_type_bounds(star.names)
+    return violations
 
 
 def count_violations(violations: Violations) -> dict[tuple[str, str], int]:
@@ -128,3 +124,36 @@ def enforce(violations: Violations) -> None:
     broken = [f"{table}.{rule}: {n}" for (table, rule), n in counts.items() if n]
     if broken:
         raise ConstraintViolation(", ".join(broken))
+
+
+def _flag_unknown_states(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Add ``unknown_state``: whether a row's state is given but not in the dimension."""
+    known = states.select("st_abbr", F.lit(False).alias("unknown_state")).distinct()
+    flagged = lookup_join(rows, known, ["st_abbr"], usual_rows=MAX_STATES)
+    is_unknown = F.coalesce("unknown_state", F.col("st_abbr").isNotNull())
+    return flagged.withColumn("unknown_state", is_unknown)
+
+
+def _flag_unknown_names(facts: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``unknown_name``: whether a fact's name code is given but not in the dimension."""
+    known, is_listed = names.select("nm_code"), F.col("listed").isNotNull()
+    if fits_broadcast(known):
+        codes, is_unknown = known.distinct(), F.col("nm_code").isNotNull() & ~is_listed
+    else:
+        # Unknown codes are usually few, so finding them first saves shuffling the facts themselves.
+        used = facts.select("nm_code").distinct()
+        codes, is_unknown = materialize(used.join(known, "nm_code", "left_anti")), is_listed
+    listed = codes.withColumn("listed", F.lit(True))
+    flagged = lookup_join(facts, listed, ["nm_code"], usual_rows=FEW_KEYS)
+    return flagged.withColumn("unknown_name", is_unknown).drop("listed")
+
+
+def _out_of_bounds(columns: Sequence[str], bounds: Bounds) -> Column:
+    too_large = [
+        F.length(name) > bound
+        if isinstance(bound, int)
+        else F.col(name).isNotNull() & F.col(name).try_cast(bound).isNull()
+        for name, bound in bounds.items()
+        if name in columns
+    ]
+    return reduce(operator.or_, too_large, F.lit(False))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from birthroll.functions.feed import is_known_sex
 from birthroll.functions.measures import decade_of
 from birthroll.operators.constraints import check_unique
 from birthroll.operators.dictionary import one_code_per_label
@@ -102,7 +103,7 @@ def yearly_births(star: Star) -> DataFrame:
 def births_by_sex(star: Star, *keys: str) -> DataFrame:
     """The ``female`` and ``male`` births per name and ``keys``; other sex codes are left out."""
     measures = dict(zip(("female", "male"), SEXES))
-    split = births(star).where(F.col("sex_code").isin(*SEXES))
+    split = births(star).where(is_known_sex())
     for measure, sex in measures.items():
         of_sex = F.when(F.col("sex_code") == sex, F.col("total")).otherwise(0)
         split = split.withColumn(measure, of_sex)

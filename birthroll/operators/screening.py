@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from birthroll.functions.feed import any_null, label_fits
+from birthroll.functions.feed import any_null, is_known_sex, label_fits
 from birthroll.operators.facts import join_states
 from birthroll.operators.parsing import parse_lines, route_feeds
-from birthroll.schemas import NATIONAL_COUNTS, QUARANTINE, SEXES, STATE_COUNTS, Feeds, conform
+from birthroll.schemas import NATIONAL_COUNTS, QUARANTINE, STATE_COUNTS, Feeds, conform
 from birthroll.scratch import materialize
 
 ROW_RULES = ("not_null", "label_length", "sex_chk", "state_fk")
@@ -90,7 +90,7 @@ def _row_faults() -> dict[str, Column]:
     return {
         "not_null": any_null("nm_label", "sex_code", "yob", "total"),
         "label_length": ~label_fits(F.col("nm_label")),
-        "sex_chk": ~F.col("sex_code").isin(*SEXES),
+        "sex_chk": ~is_known_sex(),
         "state_fk": F.col("st_abbr").isNotNull() & F.col("state_known").isNull(),
     }
 

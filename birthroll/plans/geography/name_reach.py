@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from birthroll.functions.feed import is_known_sex
 from birthroll.functions.measures import exact_fraction_key
 from birthroll.operators.facts import births, join_states, state_births, sum_by_name, sum_totals
 from birthroll.operators.ranking import top_per_group
@@ -81,7 +82,7 @@ def spatial_clustering(star: Star, outlines: DataFrame) -> DataFrame:
     index = StateIndex(star.states)
     borders = Borders(index, star.states, outlines)
     drawn_codes = [code for code, drawn in zip(index.codes, borders.drawn) if drawn]
-    counts = F.col("sex_code").isin(*SEXES) & F.col("st_abbr").isin(drawn_codes)
+    counts = is_known_sex() & F.col("st_abbr").isin(drawn_codes)
     profiles = checkpoint(state_profiles(births(star).where(counts), star.names, index, "sex_code"))
 
     all_births = np.zeros((len(SEXES), len(index)))

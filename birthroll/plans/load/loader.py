@@ -15,7 +15,7 @@ from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 
-from birthroll.operators.constraints import enforce, fact_violations, key_violations
+from birthroll.operators.constraints import enforce, star_violations
 from birthroll.operators.dictionary import build_names
 from birthroll.operators.screening import Screened, screen_archive_lines, screen_feeds, screen_lines
 from birthroll.plans.load.assembly import residual_facts, state_facts
@@ -115,7 +115,7 @@ class Loader:
         names, by_state = store.scan(tables["first_names"]), store.scan(tables["registries"])
         tables["registries"] += store.stage_facts(residual_facts(valid.national, by_state, names))
         star = Star(names, store.read("states"), store.scan(tables["registries"]))
-        enforce({**key_violations(star), **fact_violations(star)})
+        enforce(star_violations(star))
         store.commit(
             tables,
             unlist=_PENDING.values(),

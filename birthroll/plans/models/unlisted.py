@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from birthroll.functions.feed import label_fits
+from birthroll.functions.feed import is_known_sex, label_fits
 from birthroll.operators.facts import filter_positive
 from birthroll.operators.vectors import map_batches
-from birthroll.schemas import NATIONAL_KEY, SEXES
+from birthroll.schemas import NATIONAL_KEY
 
 # The fit uses counts up to this many times the threshold.
 _FIT_SPAN = 5
@@ -31,7 +31,7 @@ def unlisted_births(national: DataFrame, threshold: int) -> DataFrame:
     are listed after all are not estimated again.
     """
     usable = filter_positive(national).where(
-        label_fits(F.col("nm_label")) & F.col("sex_code").isin(*SEXES) & F.col("yob").isNotNull()
+        label_fits(F.col("nm_label")) & is_known_sex() & F.col("yob").isNotNull()
     )
     names = usable.groupBy(*NATIONAL_KEY).agg(F.max("total").alias("total"))
     total = F.col("total")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from birthroll.functions.feed import is_known_sex
 from birthroll.functions.spelling import fold_label
 from birthroll.operators.constraints import check_unique
 from birthroll.operators.dictionary import union_labels
@@ -15,7 +16,6 @@ from birthroll.schemas import (
     FIRST_STATE_YEAR,
     NATIONAL_COUNTS,
     NATIONAL_KEY,
-    SEXES,
     SMALLEST_PUBLISHED_COUNT,
     STATE_KEY,
     Feeds,
@@ -74,9 +74,7 @@ def coverage_gaps(state_counts: DataFrame, states: DataFrame) -> DataFrame:
     """The states that are silent on a sex and year which more than half of all states report."""
     index = StateIndex(states)
     reported = state_counts.where(
-        F.col("st_abbr").isin(index.codes)
-        & F.col("sex_code").isin(*SEXES)
-        & F.col("yob").isNotNull()
+        F.col("st_abbr").isin(index.codes) & is_known_sex() & F.col("yob").isNotNull()
     )
     slices = reported.select("sex_code", "yob", "st_abbr").distinct()
     reporters = slices.groupBy("sex_code", "yob").agg(F.collect_list("st_abbr").alias("reporters"))

@@ -23,25 +23,18 @@ def audit_star_constraints(
 
     The table ``violation_counts`` also covers the star's unique keys, required columns and widths.
     """
-    star = scan_star(spark, data_dir)
-    store = TableStore.for_output(spark, out_dir)
-    fact_rules = constraints.fact_violations(star)
-    named = [
-        rows.select(F.lit(rule).alias("rule_name"), "*") for (_, rule), rows in fact_rules.items()
+    violations = constraints.star_violations(scan_star(spark, data_dir), strict=True)
+    listed = [
+        violations["registries", rule].select(F.lit(rule).alias("rule_name"), "*")
+        for rule in ("name_fk", "state_fk", "sex_chk")
     ]
-    faulty_facts = store.stage("faulty_facts", reduce(DataFrame.unionByName, named))
-    listed = store.scan(faulty_facts)
-    every_rule = {
-        **{(table, rule): listed.where(F.col("rule_name") == rule) for table, rule in fact_rules},
-        **constraints.key_violations(star),
-        **constraints.value_violations(star),
-    }
     counts = local_table(
         spark,
-        [(*rule, count) for rule, count in constraints.count_violations(every_rule).items()],
+        [(*rule, count) for rule, count in constraints.count_violations(violations).items()],
         "table_name string, rule_name string, n_violations bigint",
     )
-    store.commit({"faulty_facts": faulty_facts, "violation_counts": counts})
+    store = TableStore.for_output(spark, out_dir)
+    store.commit({"faulty_facts": reduce(DataFrame.union, listed), "violation_counts": counts})
     return store.read("faulty_facts")
 
 

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from birthroll.functions.feed import is_known_sex
 from birthroll.functions.measures import decade_of
 from birthroll.operators.facts import filter_positive, sum_totals
 from birthroll.schemas import SEXES
@@ -41,7 +42,7 @@ def distinct_name_estimates(sketches: DataFrame) -> DataFrame:
 
 def count_quantiles(counts: DataFrame) -> DataFrame:
     """The median and upper quantiles of the published totals per state and sex."""
-    usable = counts.where(F.col("total").isNotNull() & F.col("sex_code").isin(*SEXES))
+    usable = counts.where(F.col("total").isNotNull() & is_known_sex())
     quantiles = F.percentile_approx("total", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return usable.groupBy("st_abbr", "sex_code").agg(
         F.count("*").alias("n_rows"),
@@ -56,9 +57,7 @@ def heavy_names(counts: DataFrame, counters: int) -> DataFrame:
     name with twice the tolerance is listed, and none below the tolerance is. Each task keeps a
     weighted Misra-Gries summary of ``counters`` names per sex, and the summaries add up.
     """
-    usable = filter_positive(counts).where(
-        F.col("nm_label").isNotNull() & F.col("sex_code").isin(*SEXES)
-    )
+    usable = filter_positive(counts).where(F.col("nm_label").isNotNull() & is_known_sex())
     weighted = usable.select("sex_code", "nm_label", F.col("total").cast("bigint"))
     summaries = checkpoint(
         weighted.mapInArrow(lambda batches: _summarize(batches, counters), weighted.schema)

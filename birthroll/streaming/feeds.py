@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from birthroll.functions.feed import is_known_sex
 from birthroll.operators.dictionary import new_names, one_code_per_label
 from birthroll.operators.facts import sum_totals
 from birthroll.operators.joins import lookup_join
 from birthroll.operators.ranking import top_per_group
 from birthroll.operators.screening import assess_lines
 from birthroll.operators.state_index import StateIndex
-from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, QUARANTINE, SEXES, STATE_COUNTS, Feeds
+from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, QUARANTINE, STATE_COUNTS, Feeds
 from birthroll.sources.store import TableStore
 from birthroll.streaming.change_logs import SumTable, UpsertTable
 from birthroll.streaming.runner import Changes, StreamedTables
@@ -133,7 +134,7 @@ class StateLeaders(StreamedTables):
 
     def __init__(self, store: TableStore, counts: DataFrame, states: DataFrame, n: int) -> None:
         usable = counts.dropna(subset=["nm_label", "total"]).where(
-            F.col("sex_code").isin(*SEXES) & F.col("st_abbr").isin(StateIndex(states).codes)
+            is_known_sex() & F.col("st_abbr").isin(StateIndex(states).codes)
         )
         super().__init__(store, sum_totals(usable, "st_abbr", "sex_code", "nm_label"))
         self.n = n
