@@ -122,7 +122,7 @@ def territories(star: Star, outlines: DataFrame) -> DataFrame:
         found = members.group_by(["row", "first"], use_threads=False).aggregate(
             [("total", "count"), ("total", "sum")]
         )
-        row, first, n_states, total = (column.combine_chunks() for column in found.columns)
+        row, first, n_states, total = found.columns
         return {
             **{key: batch[key].take(row) for key in ("nm_label", "sex_code", "decade")},
             "first_state": pa.array(index.codes).take(first),

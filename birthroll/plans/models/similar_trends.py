@@ -1,37 +1,42 @@
 """Nearest neighbours among the names' yearly series, by cosine.
 
-Comparing all series with all is out of the question, so they are sorted into cells around
-centroids, and each searches only the cells nearest to it. How many cells that takes depends on the
-data. It is measured: a sample of series is searched exactly, and the search is made as wide as is
-needed to find the wanted share of that sample's true neighbours.
+Comparing all series with all is out of the question. Instead they are sorted by which of some
+random pivot series they resemble most, in order (a permutation prefix; Esuli, 2012). That puts
+similar series close together, and each is compared only within its block of the sorted list. A
+block's size is bounded, however the series are distributed.
+
+One such ordering misses some neighbours, so the search is repeated with new pivots. A sample of
+series is searched exactly, which tells when enough of the true neighbours have been found.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.operators.facts import yearly_births
-from birthroll.operators.ranking import top_per_group
+from birthroll.operators.ranking import number_rows, top_per_group
 from birthroll.operators.vectors import map_batches, sparse_vector, vector_entries
 from birthroll.schemas import Star
 from birthroll.scratch import checkpoint
-from birthroll.session import collect_summary, local_table
+from birthroll.session import local_table
+
+log = logging.getLogger(__name__)
 
-_MAX_CELLS = 16_384
-_MAX_CELLS_OF_ALL_SEXES = 1_000_000
-_SAMPLE_PER_CELL = 16
-_CALIBRATION_SERIES = 400
-_CENTROID_ITERATIONS = 6
-_BATCH_ROWS = 1024
+_EXACT_SEARCHES = 400
+_PIVOTS = 256
+_PREFIX_LENGTH = 7
+_ORDERINGS_PER_PASS = 4
+_MAX_PASSES = 200
+_BATCH_ROWS = 2048
 
+_NAME = ["nm_label", "sex_code"]
 _SERIES = "nm_label string, sex_code string, by_year array<struct<at: int, value: bigint>>"
 _MATCHES = "nm_label string, sex_code string, other_label string, similarity double"
 
@@ -40,22 +45,17 @@ _Rows = pa.RecordBatch | pa.Table
 
 @dataclass(frozen=True)
 class Search:
-    """``n`` neighbours per series, of which a share of ``recall`` should be the true ones.
-
-    Cells hold ``cell_size`` series or more on average. One task compares about ``tile_size``
-    series with as many others at a time, however crowded a cell is.
-    """
+    """``n`` neighbours per series, of which a share of ``recall`` should be the true ones."""
 
     n: int = 5
     recall: float = 0.98
-    cell_size: int = 64
-    tile_size: int = 2048
+    block_size: int = 2048
 
 
 def trend_series(star: Star, min_years: int) -> DataFrame:
     """The names with births in at least ``min_years`` years, with a sparse vector ``by_year``."""
     by_year = F.sort_array(sparse_vector(F.col("yob"), F.col("total"))).alias("by_year")
-    series = yearly_births(star).groupBy("nm_code", "nm_label", "sex_code").agg(by_year)
+    series = yearly_births(star).groupBy("nm_code", *_NAME).agg(by_year)
     return series.where(F.size("by_year") >= min_years).drop("nm_code")
 
 
@@ -63,141 +63,98 @@ def nearest_series(series: DataFrame, search: Search) -> DataFrame:
     """For each series, the most similar others of the same sex, with their true cosine."""
     series = checkpoint(series)
     n_series = series.count()
+    best = local_table(series.sparkSession, [], _MATCHES)
     if n_series == 0:
-        return local_table(series.sparkSession, [], _MATCHES)
-    n_cells = max(1, min(n_series // search.cell_size, 2 * math.isqrt(n_series), _MAX_CELLS))
-    sample = _sample(series, n_series, _CALIBRATION_SERIES + _SAMPLE_PER_CELL * n_cells)
-    cells = _Cells(sample["by_year"][-_SAMPLE_PER_CELL * n_cells :], n_cells)
-
-    # Of series that are multiples of one another, n + 1 are enough to answer any search.
-    shape = F.expr("transform(by_year, entry -> struct(entry.at, entry.value / by_year[0].value))")
-    shaped = series.withColumn("shape", shape)
-    enough = top_per_group(shaped, ["sex_code", "shape"], ["nm_label"], search.n + 1)
-    candidates = enough.select(*series.columns)
-    members = checkpoint(cells.place(candidates, n_nearest=1))
-    cells.close_empty(members)
-    width = _needed_width(sample.slice(0, _CALIBRATION_SERIES), members, cells, search)
-    searchers = checkpoint(cells.place(series, n_nearest=width))
-
-    matches = _compare_in_tiles(searchers, members, search)
-    order = [F.desc("similarity"), "other_label"]
-    return top_per_group(matches, ["nm_label", "sex_code"], order, search.n).drop("place")
-
-
-class _Cells:
-    """Centroids from spherical k-means on a sample of series."""
-
-    def __init__(self, sample: pa.Array, n_cells: int) -> None:
-        self.years = _years_of(sample)
-        points = _unit_rows(sample, self.years).astype(np.float32)
-        self.centroids = np.unique(points[:n_cells], axis=0)
-        for _ in range(_CENTROID_ITERATIONS):
-            sums = self.centroids * 1e-6
-            for chunk in np.array_split(points, math.ceil(len(points) / _BATCH_ROWS)):
-                np.add.at(sums, (chunk @ self.centroids.T).argmax(axis=1), chunk)
-            self.centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        self.occupied: dict[str, list[int]] | None = None
-
-    def close_empty(self, members: DataFrame) -> None:
-        """From now on, let each sex search only the cells that hold a series of that sex."""
-        filled = members.select("sex_code", F.explode("cells")).distinct()
-        self.occupied = defaultdict(list)
-        for sex, cell in collect_summary(filled, _MAX_CELLS_OF_ALL_SEXES, "filled cells"):
-            self.occupied[sex].append(cell)
-
-    def closeness(self, series: _Rows) -> np.ndarray:
-        """A row per series and a column per cell; closed cells come after all others."""
-        cosines = _unit_rows(series["by_year"], self.years).astype(np.float32) @ self.centroids.T
-        if self.occupied is not None:
-            sexes = np.asarray(series["sex_code"])
-            for sex in set(sexes):
-                cosines[np.ix_(sexes == sex, self.occupied[sex])] += 2
-        return cosines
-
-    def place(self, series: DataFrame, n_nearest: int) -> DataFrame:
-        """Add the numbers of each series' nearest ``cells``."""
-
-        def nearest(batch: pa.RecordBatch) -> dict:
-            cells = _highest(self.closeness(batch), n_nearest)
-            offsets = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(offsets, cells.ravel())
-            return {**dict(zip(batch.schema.names, batch.columns)), "cells": lists}
-
-        return map_batches(series, nearest, f"{_SERIES}, cells array<int>", _BATCH_ROWS)
-
-
-def _sample(series: DataFrame, n_series: int, size: int) -> pa.Table:
+        return best
+    bars = checkpoint(_true_bars(_sample(series, n_series, _EXACT_SEARCHES, 0), series, search.n))
+    for seed in range(1, _MAX_PASSES + 1):
+        pivots = _sample(series, n_series, _ORDERINGS_PER_PASS * _PIVOTS, seed)
+        found = _compare_in_blocks(_with_sort_keys(series, pivots), search)
+        pairs = best.union(found).groupBy(*_NAME, "other_label")
+        best = checkpoint(_closest(pairs.agg(F.max("similarity").alias("similarity")), search.n))
+        recall = _recall(best, bars)
+        log.info("Pass %d has found %.1f%% of the sample's true neighbours", seed, 100 * recall)
+        if recall >= search.recall:
+            return best
+    raise RuntimeError(f"The search got no further than a recall of {recall:.3f}.")
+
+
+def _sample(series: DataFrame, n_series: int, size: int, seed: int) -> pa.Table:
     """At most ``size`` series, drawn at random but alike on every run."""
-    draw = F.pmod(F.xxhash64("nm_label", "sex_code"), F.lit(2**53)) / 2**53
+    draw = F.pmod(F.xxhash64(F.lit(seed), *_NAME), F.lit(2**53)) / 2**53
     return series.where(draw < 2 * size / n_series).orderBy(draw).limit(size).toArrow()
 
 
-def _needed_width(sample: pa.Table, members: DataFrame, cells: _Cells, search: Search) -> int:
-    """How many cells a series must search, judged from an exact search for ``sample``."""
-
-    def search_exactly(batch: pa.RecordBatch) -> dict:
-        rows, others, cosines = _best_matches(sample, batch, search.n)
-        cell = pc.list_flatten(batch["cells"]).take(others)
-        return {"sample_no": rows, "cell": cell, "similarity": cosines}
-
-    found = map_batches(members, search_exactly, "sample_no int, cell int, similarity double")
-    truth = top_per_group(found, ["sample_no"], [F.desc("similarity")], search.n).collect()
-    closeness = cells.closeness(sample)
-    widths = [(closeness[row] >= closeness[row, cell]).sum() for row, cell, _, _ in truth]
-    # Any n + 1 filled cells hold n other series, so nobody is left short of neighbours.
-    return max(search.n + 1, math.ceil(np.quantile(widths or [0], search.recall)))
-
-
-def _compare_in_tiles(searchers: DataFrame, members: DataFrame, search: Search) -> DataFrame:
-    """Compare searchers with the members of their cells, cutting crowded cells into tiles."""
-    entries = searchers.withColumn("searches", F.lit(True)).union(
-        members.withColumn("searches", F.lit(False))
-    )
-    entries = entries.withColumn("cell", F.explode("cells")).drop("cells")
-    searches = F.col("searches")
-    grids = entries.groupBy("sex_code", "cell").agg(
-        F.ceil(F.count_if(searches) / search.tile_size).alias("tile_rows"),
-        F.ceil(F.count_if(~searches) / search.tile_size).alias("tile_columns"),
+def _true_bars(sample: pa.Table, series: DataFrame, n: int) -> DataFrame:
+    """The similarity that a true neighbour of each sampled series has at least."""
+    found = map_batches(series, lambda batch: _best_matches(sample, batch, n), _MATCHES)
+    return _closest(found, n).groupBy(*_NAME).agg(F.min("similarity").alias("bar"))
+
+
+def _recall(best: DataFrame, bars: DataFrame) -> float:
+    is_hit = F.col("similarity") >= F.col("bar") - 1e-9
+    (share,) = best.join(F.broadcast(bars), _NAME).agg(F.avg(is_hit.cast("double"))).first()
+    return 1.0 if share is None else share
+
+
+def _closest(matches: DataFrame, n: int) -> DataFrame:
+    return top_per_group(matches, _NAME, [F.desc("similarity"), "other_label"], n).drop("place")
+
+
+def _with_sort_keys(series: DataFrame, pivots: pa.Table) -> DataFrame:
+    """Each series once per ``ordering``, with the ``prefix`` and ``closeness`` that place it."""
+    years = _years_of(pivots)
+    points = _unit_rows(pivots, years)
+    # Numbering the pivots by their era makes neighbouring prefixes similar too.
+    pivot_sets = [
+        own[np.argsort(own**2 @ years)]
+        for own in np.array_split(points, min(_ORDERINGS_PER_PASS, len(points)))
+    ]
+
+    def add_keys(batch: pa.RecordBatch) -> dict:
+        profiles, prefixes, closeness = _unit_rows(batch, years), [], []
+        for own in pivot_sets:
+            cosines = profiles @ own.T
+            nearest = np.argsort(-cosines, axis=1)[:, :_PREFIX_LENGTH]
+            prefixes.append(nearest @ _PIVOTS ** np.arange(nearest.shape[1])[::-1])
+            closeness.append(cosines.max(axis=1))
+        ordering, row = np.divmod(np.arange(len(pivot_sets) * len(batch)), len(batch))
+        return {
+            **{name: batch[name].take(row) for name in batch.schema.names},
+            "ordering": ordering,
+            "prefix": np.concatenate(prefixes),
+            "closeness": np.concatenate(closeness),
+        }
+
+    columns = f"{_SERIES}, ordering int, prefix bigint, closeness double"
+    return map_batches(series, add_keys, columns, _BATCH_ROWS)
+
+
+def _compare_in_blocks(keyed: DataFrame, search: Search) -> DataFrame:
+    order = ["ordering", "sex_code", "prefix", "closeness", "nm_label"]
+    numbered = number_rows(keyed, order, "position", first=0)
+    # Blocks overlap so that any n + 1 adjacent series share one: nobody is left short of matches.
+    first, last = (F.floor((F.col("position") + at) / search.block_size) for at in (0, search.n))
+    blocks = numbered.withColumn("block", F.explode(F.sequence(first, last)))
+    return blocks.groupBy("ordering", "sex_code", "block").applyInArrow(
+        lambda block: pa.table(_best_matches(block, block, search.n)), _MATCHES
     )
 
-    def tiles(own_axis: Column, count: str) -> Column:
-        own_tile = F.array(F.pmod(F.xxhash64("nm_label"), F.col(count)))
-        every_tile = F.sequence(F.lit(0), F.col(count) - 1)
-        return F.explode(F.when(own_axis, own_tile).otherwise(every_tile))
-
-    # The filled cells have been counted against their limit, which bounds this broadcast.
-    filled = F.broadcast(grids.where(F.least("tile_rows", "tile_columns") > 0))
-    tiled = (
-        entries.join(filled, ["sex_code", "cell"])
-        .withColumn("tile_row", tiles(searches, "tile_rows"))
-        .withColumn("tile_column", tiles(~searches, "tile_columns"))
-    )
 
-    def compare(tile: pa.Table) -> pa.Table:
-        asking, offered = tile.filter(tile["searches"]), tile.filter(pc.invert(tile["searches"]))
-        rows, others, cosines = _best_matches(asking, offered, search.n)
-        return pa.table(
-            {
-                "nm_label": asking["nm_label"].take(rows),
-                "sex_code": asking["sex_code"].take(rows),
-                "other_label": offered["nm_label"].take(others),
-                "similarity": cosines,
-            }
-        )
-
-    by_tile = tiled.groupBy("sex_code", "cell", "tile_row", "tile_column")
-    return by_tile.applyInArrow(compare, _MATCHES)
-
-
-def _best_matches(asking: _Rows, offered: _Rows, n: int) -> tuple[np.ndarray, ...]:
-    """Row numbers and cosine of each asking series' ``n`` best matches of the same sex."""
-    years = _years_of(offered["by_year"])
-    cosines = _unit_rows(asking["by_year"], years) @ _unit_rows(offered["by_year"], years).T
+def _best_matches(asking: _Rows, offered: _Rows, n: int) -> dict:
+    """Each asking series' ``n`` most similar among the other offered ones of its sex."""
+    years = _years_of(offered)
+    cosines = _unit_rows(asking, years) @ _unit_rows(offered, years).T
     cosines[~_equal(asking, offered, "sex_code") | _equal(asking, offered, "nm_label")] = -1
-    best = _highest(cosines, n)
+    n = min(n, len(offered))
+    best = np.argpartition(cosines, -n, axis=1)[:, -n:]
     rows, ranks = np.nonzero(np.take_along_axis(cosines, best, axis=1) >= 0)
     others = best[rows, ranks]
-    return rows, others, np.minimum(cosines[rows, others], 1)
+    return {
+        **{name: asking[name].take(rows) for name in _NAME},
+        "other_label": offered["nm_label"].take(others),
+        "similarity": np.minimum(cosines[rows, others], 1),
+    }
 
 
 def _equal(asking: _Rows, offered: _Rows, column: str) -> np.ndarray:
@@ -206,23 +163,16 @@ def _equal(asking: _Rows, offered: _Rows, column: str) -> np.ndarray:
     return np.equal.outer(np.asarray(left), np.asarray(right))
 
 
-def _highest(scores: np.ndarray, n: int) -> np.ndarray:
-    """The columns of each row's ``n`` highest scores, in no particular order."""
-    if scores.shape[1] <= n:
-        return np.broadcast_to(np.arange(scores.shape[1]), scores.shape)
-    return np.argpartition(scores, -n, axis=1)[:, -n:]
-
-
-def _years_of(vectors: pa.Array) -> np.ndarray:
-    return np.unique(vector_entries(vectors)[1])
+def _years_of(series: _Rows) -> np.ndarray:
+    return np.unique(vector_entries(series["by_year"])[1])
 
 
-def _unit_rows(vectors: pa.Array, years: np.ndarray) -> np.ndarray:
+def _unit_rows(series: _Rows, years: np.ndarray) -> np.ndarray:
     """Series scaled to length 1 and then cut down to the columns ``years``."""
-    rows, own_years, totals = vector_entries(vectors)
-    lengths = np.sqrt(np.bincount(rows, totals.astype(float) ** 2, len(vectors)))
+    rows, own_years, totals = vector_entries(series["by_year"])
+    lengths = np.sqrt(np.bincount(rows, totals.astype(float) ** 2, len(series)))
     shared = np.isin(own_years, years)
-    matrix = np.zeros((len(vectors), len(years)))
+    matrix = np.zeros((len(series), len(years)))
     columns = np.searchsorted(years, own_years[shared])
     matrix[rows[shared], columns] = totals[shared] / lengths[rows[shared]]
     return matrix

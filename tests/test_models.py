@@ -54,9 +54,9 @@ def test_similar_trends_are_exact_for_few_series(spark, awkward_data):
     assert hit_rate(models.similar_trend_names(spark, awkward_data).toPandas(), awkward_data) == 1
 
 
-def test_similar_trends_keep_their_recall_with_many_cells_and_tiles(spark, medium_data):
+def test_similar_trends_keep_their_recall_with_many_small_blocks(spark, medium_data):
     series = trend_series(scan_star(spark, medium_data), min_years=10)
-    found = nearest_series(series, Search(cell_size=4, tile_size=8))
+    found = nearest_series(series, Search(block_size=32))
     assert hit_rate(found.toPandas(), medium_data) >= 0.95
 
 
