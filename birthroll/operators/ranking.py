@@ -81,4 +81,5 @@ def rank_by_total(rows: DataFrame, groups: Sequence[str], column: str) -> DataFr
     ranks = total_histogram(rows, groups).select(
         *groups, "total", (F.col("rows_above") + 1).alias(column), "group_sum"
     )
+    # Both sides come straight from a shuffle, so adaptive execution broadcasts or splits this join.
     return rows.join(ranks, [*groups, "total"])

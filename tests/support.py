@@ -27,7 +27,10 @@ def add_file(folder: Path | str, table: str, rows: Sequence[tuple]) -> None:
     directory = Path(folder) / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), directory / f"{uuid.uuid4()}.parquet")
+    # A stream must not see the file before it is complete.
+    draft = directory / "_draft"
+    pq.write_table(pa.Table.from_pylist(records, schema), draft)
+    draft.rename(directory / f"{uuid.uuid4()}.parquet")
 
 
 def write_tables(folder: Path, n_files: int = 1, **tables: Sequence[tuple]) -> str:

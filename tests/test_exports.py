@@ -32,6 +32,18 @@ def test_a_second_exchange_replaces_the_rows_in_the_database(spark):
         assert_same_rows(jdbc_exchange(names, database, "first_names", split_by="nm_code"), rows)
 
 
+def test_exchanging_the_star_twice_with_one_address_gives_the_same_rows(spark, tmp_path):
+    facts = [(1, "F", 2000, "CA", 5), (1, "F", 2000, "CA", 5), (2, "M", 2001, None, 6)]
+    data = write_tables(tmp_path, 2, states=STATES, first_names=[(1, "O'Neil ")], registries=facts)
+    url = Database.embedded(spark).url
+    for _ in range(2):
+        assert rows_of(exports.exchange_star_with_database(spark, data, url)) == [
+            (1, "O'Neil ", "F", 2000, "CA", "California", 5),
+            (1, "O'Neil ", "F", 2000, "CA", "California", 5),
+            (2, None, "M", 2001, None, None, 6),
+        ]
+
+
 def test_flat_export_has_a_folder_per_state_and_is_replaced(spark, tmp_path):
     facts = [(1, "F", 2000, state, 5) for state in ("CA", "NY", None, "ca")]
     data = write_tables(tmp_path, states=STATES, first_names=[(1, "Ada")], registries=facts)

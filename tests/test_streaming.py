@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -97,6 +99,26 @@ def test_tables_exist_before_any_line_arrives_and_bad_lines_are_kept(spark, tmp_
     assert rows_of(quarantine.select("reason", "line_text")) == [("bad_sex", "CA,X,2000,Ada,5")]
 
 
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    data, out = f"{tmp_path}/data", f"{tmp_path}/out"
+    add_file(data, "states", STATES)
+    add_file(data, "state_counts", [("Ada", "F", 2000, "CA", 9), ("Eve", "F", 2000, "CA", 5)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streaming.stream_state_leaders, spark, data, out, None, "1 second", n=1)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert TableStore(spark, out).read("leaders").first().nm_label == "Ada"
+            add_file(data, "state_counts", [("Ada", "F", 2001, "CA", -5)])
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result()) == [("CA", "F", 1, "Eve", 5)]
+
+
 def test_a_store_that_lost_its_checkpoint_is_not_restarted(spark, awkward_data, tmp_path):
     TableStore(spark, str(tmp_path)).commit({}, properties={"lines_last_batch": 4})
     with pytest.raises(RuntimeError, match="what was applied"):
