@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -15,7 +16,7 @@ from birthroll.functions.spelling import plain_label
 from birthroll.operators.facts import births_by_sex
 from birthroll.schemas import SEXES, Star
 from birthroll.scratch import checkpoint
-from birthroll.session import local_table, map_concurrently
+from birthroll.session import local_table, map_concurrently, shuffle_partitions
 
 # Every run of two to four characters, with marks for the start and the end of the name.
 CHARACTER_NGRAMS = """
@@ -27,6 +28,7 @@ CHARACTER_NGRAMS = """
 _HASHED_FEATURES = 1 << 15
 _WEIGHT_PENALTY = 3.0
 _ITERATIONS = 12
+_NAMES_PER_TASK = 10_000
 
 
 def usual_sexes(star: Star) -> DataFrame:
@@ -45,22 +47,19 @@ def train(names: DataFrame, folds: int) -> tuple[PipelineModel, DataFrame]:
         SQLTransformer(statement=CHARACTER_NGRAMS),
         HashingTF(inputCol="ngrams", outputCol="features", numFeatures=_HASHED_FEATURES),
     ]
-    fold = F.pmod(F.hash(plain_label(F.col("nm_label"))), F.lit(folds))
-    # One blank name of each sex, in no fold, lets a model be fitted even where a sex is missing.
-    blanks = local_table(
-        names.sparkSession,
-        [("", sex, -1) for sex in SEXES],
-        "nm_label string, actual_sex string, fold int",
-    )
-    examples = names.withColumn("fold", fold).union(blanks)
-    labelled = examples.withColumn("label", (F.col("actual_sex") == "F").cast("double"))
-    encoded = checkpoint(PipelineModel(encoder).transform(labelled).drop("ngrams"))
-    penalty = _WEIGHT_PENALTY / encoded.count()
+    examples = checkpoint(_examples(names, folds))
+    n_examples = examples.count()
+    # Labels are small but costly to encode, so tasks are sized by their number, not by bytes.
+    n_tasks = min(math.ceil(n_examples / _NAMES_PER_TASK), shuffle_partitions(names.sparkSession))
+    spread = examples.repartition(n_tasks, "nm_label")
+    encoded = checkpoint(PipelineModel(encoder).transform(spread).drop("ngrams"))
+    penalty = _WEIGHT_PENALTY / n_examples
 
     def fit_without(left_out: int) -> LogisticRegressionModel:
         learner = LogisticRegression(maxIter=_ITERATIONS, regParam=penalty, standardization=False)
         return learner.fit(encoded.where(F.col("fold") != left_out))
 
+    # No name is in the fold after the last, so that model learns from all of them.
     *per_fold, final = map_concurrently(names.sparkSession, fit_without, range(folds + 1))
     held_out = [
         model.transform(encoded.where(F.col("fold") == at)) for at, model in enumerate(per_fold)
@@ -84,6 +83,18 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _examples(names: DataFrame, folds: int) -> DataFrame:
+    fold = F.pmod(F.hash(plain_label(F.col("nm_label"))), F.lit(folds))
+    # One blank name of each sex, in no fold, lets a model be fitted even where a sex is missing.
+    blanks = local_table(
+        names.sparkSession,
+        [("", sex, -1) for sex in SEXES],
+        "nm_label string, actual_sex string, fold int",
+    )
+    examples = names.withColumn("fold", fold).union(blanks)
+    return examples.withColumn("label", (F.col("actual_sex") == "F").cast("double"))
+
+
 def _as_prediction(scored: DataFrame, columns: list[str]) -> DataFrame:
     p_female = vector_to_array(F.col("probability"))[1].alias("p_female")
     predicted_sex = F.when(F.col("p_female") >= 0.5, "F").otherwise("M")

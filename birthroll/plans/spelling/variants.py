@@ -7,7 +7,7 @@ other. Both are joins on equality in which every match is a true variant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from birthroll.operators.components import connected_components
@@ -17,14 +17,14 @@ from birthroll.schemas import Star
 from birthroll.scratch import materialize
 from birthroll.session import shuffle_partitions
 
+_HOLE = ["stem", "position"]
 _LABELS_PER_SLICE = 128
 
 
 def variant_pairs(star: Star) -> DataFrame:
     """Each pair of labels one edit apart, once and in byte order, with the births of both."""
-    spellings = _spellings(star).select("nm_label", F.struct("nm_label", "total").alias("item"))
-    stems = _stems(spellings)
-    pairs = _replacements(stems).union(_insertions(spellings, stems))
+    stems = _shared_stems(_spellings(star), item=F.struct("nm_label", "total"))
+    pairs = _replacements(stems).union(_insertions(stems))
     first, second = F.least("a", "b"), F.greatest("a", "b")
     return pairs.select(
         first["nm_label"].alias("label_a"),
@@ -37,7 +37,7 @@ def variant_pairs(star: Star) -> DataFrame:
 def families(star: Star) -> DataFrame:
     """Each label with the size, births and most given spelling of its chain of variants."""
     spellings = _spellings(star)
-    linked = connected_components(_links(spellings))
+    linked = connected_components(_links(_shared_stems(spellings, item=F.col("nm_code"))))
     members = materialize(
         spellings.join(linked, F.col("nm_code") == F.col("node"), "left").select(
             "nm_label", "total", F.coalesce("component", "nm_code").alias("family")
@@ -61,50 +61,46 @@ def _spellings(star: Star) -> DataFrame:
     )
 
 
-def _stems(spellings: DataFrame) -> DataFrame:
-    """A row per label and position. Cutting either of a doubled letter ``repeats`` a stem."""
+def _shared_stems(spellings: DataFrame, item: Column) -> DataFrame:
+    """``(stem, position, repeats, item)`` for the stems that several labels have in common.
+
+    Position 0 stands for the uncut label. Cutting either of a doubled letter gives the same stem,
+    which ``repeats`` marks. A stem has at most one label per position and character.
+    """
     label, position = F.col("nm_label"), F.col("position")
-    cuts = spellings.where(label != "").withColumn(
-        "position", F.explode(F.sequence(F.lit(1), F.length(label)))
-    )
-    return cuts.select(
-        "item",
-        "position",
-        F.overlay(label, F.lit(""), position, 1).alias("stem"),
-        (F.substring(label, position, 1) == F.substring(label, position + 1, 1)).alias("repeats"),
-    )
+    cuts = spellings.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(label))))
+    stem = F.when(position > 0, F.overlay(label, F.lit(""), position, 1)).otherwise(label)
+    doubled = F.substring(label, position, 1) == F.substring(label, position + 1, 1)
+    repeats = (position > 0) & doubled
+    stems = cuts.select(stem.alias("stem"), position, repeats.alias("repeats"), item.alias("item"))
+    n_labels = F.count_if(~F.col("repeats")).over(Window.partitionBy("stem"))
+    return materialize(stems.withColumn("shared", n_labels > 1).where("shared").drop("shared"))
 
 
 def _replacements(stems: DataFrame) -> DataFrame:
     """The labels that share a stem and position, paired up.
 
-    There is at most one such label per character, but their pairs can be many, so each task pairs
-    only a slice of them with the rest.
+    Their pairs can be many, so each task pairs only a slice of them with the rest.
     """
-    hole = ["stem", "position"]
-    sized = stems.withColumn("n_labels", F.count("*").over(Window.partitionBy(*hole)))
-    shared = materialize(sized.where(F.col("n_labels") > 1))
+    sized = stems.withColumn("n_labels", F.count("*").over(Window.partitionBy(*_HOLE)))
     n_slices = F.ceil(F.col("n_labels") / _LABELS_PER_SLICE)
     own_slice = F.pmod(F.xxhash64("item"), n_slices)
     every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
-    left = shared.select(*hole, F.col("item").alias("a"), own_slice.alias("slice"))
-    right = shared.select(*hole, F.col("item").alias("b"), every_slice.alias("slice"))
-    spread = left.repartition(shuffle_partitions(stems.sparkSession), *hole, "slice")
-    paired = spread.join(right.hint("merge"), [*hole, "slice"])
+    left = sized.select(*_HOLE, F.col("item").alias("a"), own_slice.alias("slice"))
+    right = sized.select(*_HOLE, F.col("item").alias("b"), every_slice.alias("slice"))
+    spread = left.repartition(shuffle_partitions(stems.sparkSession), *_HOLE, "slice")
+    paired = spread.join(right.hint("merge"), [*_HOLE, "slice"])
     return paired.where(F.col("a") < F.col("b")).select("a", "b")
 
 
-def _insertions(spellings: DataFrame, stems: DataFrame) -> DataFrame:
-    shorter = spellings.select(F.col("nm_label").alias("stem"), F.col("item").alias("a"))
-    longer = stems.where(~F.col("repeats")).select("stem", F.col("item").alias("b"))
-    # Spark's size estimate ignores that a label has many stems, and would broadcast them.
-    return longer.hint("merge").join(shorter, "stem").select("a", "b")
+def _insertions(stems: DataFrame) -> DataFrame:
+    uncut = F.col("position") == 0
+    shorter = stems.where(uncut).select("stem", F.col("item").alias("a"))
+    longer = stems.where(~uncut & ~F.col("repeats")).select("stem", F.col("item").alias("b"))
+    return longer.join(shorter, "stem").select("a", "b")
 
 
-def _links(spellings: DataFrame) -> DataFrame:
-    """Edges that connect all variants. Labels with one stem link to one of them, not to all."""
-    coded = spellings.select("nm_label", F.col("nm_code").alias("item"))
-    stems = _stems(coded)
-    hubs = stems.groupBy("stem", "position").agg(F.min("item").alias("a"), F.count("*").alias("n"))
-    replaced = stems.join(hubs.where(F.col("n") > 1).hint("merge"), ["stem", "position"])
-    return replaced.select("a", F.col("item").alias("b")).union(_insertions(coded, stems))
+def _links(stems: DataFrame) -> DataFrame:
+    """Edges that connect all variants. Labels with one hole link to one of them, not to all."""
+    hub = F.min("item").over(Window.partitionBy(*_HOLE))
+    return stems.select(hub.alias("a"), F.col("item").alias("b")).union(_insertions(stems))
