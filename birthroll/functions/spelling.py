@@ -6,28 +6,57 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_VOWEL = "[aeiouyAEIOU]"
+_CONSONANT = "[^aeiouyAEIOU]"
+# A consonant and a silent e, which together make the vowel before them long.
+_LENGTHENS = "([^aeiouyAEIOUx])e"
+_LONG_VOWELS = {"a": "A", "e": "E", "[iy]": "I", "o": "O", "u": "U"}
+
 # Respellings that leave an English pronunciation (nearly) unchanged, applied in this order to a
-# lower-cased name without accents. A capital stands for a sound that has no letter of its own.
+# lower-cased name without accents. A capital is a long vowel or a sound that has no letter of its
+# own, ' marks a stressed last syllable, and @ is the vowel of an unstressed one.
 _SOUND_RULES = (
+    # Consonants.
     (r"^kn|^gn|^pn", "n"),
     (r"^wr|rh", "r"),
     (r"ph", "f"),
-    (r"(?<=[aeiouy])gh(?![aeiouy])", ""),
-    (r"ch(?=[rl])", "k"),
+    (rf"gh(?={_VOWEL})", "g"),
+    (rf"(?<={_VOWEL})gh", ""),
+    (rf"ch(?=[rl])|(?<={_VOWEL})ch(?=o|a(?!rd))", "k"),
     (r"sc?h", "S"),
     (r"t?ch", "C"),
     (r"th", "T"),
     (r"c(?=[eiy])|z", "s"),
     (r"qu", "kw"),
-    (r"[cq]", "k"),
-    (r"x", "ks"),
-    (r"(?<=[aeiouy])h(?![aeiouy])", ""),
+    (r"[cq]|kh", "k"),
+    (rf"(?<={_VOWEL})h(?!{_VOWEL})", ""),
+    # A vowel between th and r is swallowed, and an ending after that cluster has no stress.
+    (rf"T[ae]r(?={_VOWEL})", "Tr"),
+    (r"(?<=Tr)[iy]ne$", "in"),
+    # Endings from French, which take the stress.
+    (r"(?<=ar)(ie|ee)$", "E"),
+    (rf"({_VOWEL}.*)(?:ell?e)$", "$1'el"),
+    (rf"({_VOWEL}.*)ette$", "$1'et"),
+    (rf"({_VOWEL}.*)anne?$", "$1'an"),
+    (rf"({_VOWEL}{_CONSONANT}+)[ie]ne$", "$1En"),
+    # Vowels of two letters, and those that a silent e makes long.
     (r"(?<=.)(ee|ie|ey|ei)$", "i"),
     (r"a[eiy]|e[iy]", "A"),
-    (r"ee|ea(?!$)|y", "i"),
-    (r"oo|ou", "u"),
+    (r"ee|ea(?!$)", "E"),
+    (r"oo|ou", "U"),
+    (rf"a[uw](?!{_VOWEL})", "W"),
+    *[
+        (rf"^({_CONSONANT}*){short}{_LENGTHENS}(?=s?$|l[iy]n)", f"$1{long}$2")
+        for short, long in _LONG_VOWELS.items()
+    ],
+    *[(rf"{short}{_LENGTHENS}$", f"{short.upper()}$1") for short in "aou"],
+    (rf"^({_CONSONANT}*)a(?=[dkst][aeioy]n$)", "$1A"),
+    (rf"(?<=[AEIOU]{_CONSONANT}|ll|nn|tt)e(?=s?$)", ""),
+    (r"y", "i"),
+    (r"x", "ks"),
     (r"(.)\1+", "$1"),
-    (r"(?<=[aeiouA][^aeiouA])e$", ""),
+    # All vowels sound alike before a final n or l that has no stress.
+    (rf"({_VOWEL}[^aeiouAEIOU']+)[aeio](?=[nl]$)", "$1@"),
 )
 
 

@@ -12,5 +12,6 @@ drawn AS (
 )
 SELECT vertex_no, ring_id, lon, lat, region_name AS state, prop,
     if(prop IS NOT NULL AND lowest = highest, 0.5, (prop - lowest) / (highest - lowest)) AS fill,
-    translate(format('{:,.6f}', prop), ',.', '.,') AS legend
+    translate(format('{:,.6f}', round_even(prop::VARCHAR::DECIMAL(38, 22), 6)::DOUBLE), ',.', '.,')
+        AS legend
 FROM drawn

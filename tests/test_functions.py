@@ -54,6 +54,7 @@ def test_legends_use_a_decimal_comma_and_break_ties_to_even(spark):
     counts = {1234567: "1.234.567", -1000: "-1.000", 0: "0", None: None}
     assert evaluate(spark, lambda value: format_label(value, 0), counts, "int") == counts
     shares = {0.000125: "0,000125", 1 / 128: "0,007812", 3 / 128: "0,023438", 1e3: "1.000,000000"}
+    shares |= {1 / 3200: "0,000312", 3 / 80000: "0,000038", -1e-9: "0,000000"}
     assert evaluate(spark, lambda value: format_label(value, 6), shares, "double") == shares
 
 
@@ -107,3 +108,25 @@ def test_spellings_share_a_sound_key_only_if_they_sound_alike(spark):
     keys = evaluate(spark, sound_key, [label for labels in sounds for label in labels])
     assert [len({keys[label] for label in labels}) for labels in sounds] == [1] * len(sounds)
     assert len(set(keys.values())) == len(sounds)
+
+
+def test_common_names_are_pooled_by_their_sound(spark):
+    alike = """
+        Aiden/Aidan Aiden/Ayden Megan/Meghan Nicholas/Nicolas Zachary/Zackary Catherine/Kathryn
+        Katharine/Katherine Jason/Jayson Jaden/Jayden Caden/Kaiden Mason/Maison Katelyn/Caitlin
+        Jane/Jayne Kate/Cait James/Jaymes Brian/Bryan Alan/Allen Karen/Caryn Devin/Devon
+        Jackson/Jaxon Philip/Phillip Michelle/Michele Nicole/Nichole Chloe/Khloe Claire/Clare
+        Brooke/Brook Lynn/Lynne Kathleen/Cathlene Christine/Kristeen Kristin/Christen Hailey/Haylee
+        Shawn/Shaun Mark/Marc Jacob/Jakob Lucas/Lukas Isabel/Izabel Elaine/Elayne Joanne/Joann
+        Dylan/Dillon
+    """.split()
+    unlike = """
+        Jack/Jake Mary/Marie Rose/Ross Jan/Jane Dan/Dane Mick/Mike Kat/Kate Cal/Cale Pet/Pete
+        Dan/Don Jan/Jon Dean/Dan Dean/Din Jean/Jen Joan/Joanne Daniel/Danielle Gabriel/Gabrielle
+        Christine/Kristin Carolyn/Caroline Maria/Mario Julia/Julian Paul/Paula Eric/Erica Ella/Emma
+        Luke/Luck Kyle/Kill Miles/Mills Rob/Robe Charles/Carl Chad/Cade Richard/Ricardo Sam/Sal
+        Seth/Set Jason/Mason Alan/Ellen Martin/Marvin Michael/Michelle Tim/Tom
+    """.split()
+    keys = evaluate(spark, sound_key, sorted({*"/".join(alike + unlike).split("/")}))
+    pooled = [pair for pair in alike + unlike if len({keys[name] for name in pair.split("/")}) == 1]
+    assert pooled == alike
