@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.operators.facts import births, sum_by_name
@@ -13,9 +14,8 @@ from birthroll.operators.vectors import sparse_vector
 from birthroll.schemas import Star
 from birthroll.scratch import checkpoint
 
-_MAX_ITERATIONS = 100
 _SETTLED_DISTANCE = 2e-3
-_ATTEMPTS = 5
+_NO_STEP_LIMIT = 2**31 - 1
 
 
 def assign_generations(star: Star, n_clusters: int) -> DataFrame:
@@ -38,8 +38,34 @@ def assign_generations(star: Star, n_clusters: int) -> DataFrame:
     )
     if not found:
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    return _fit(profiles, n_clusters).transform(points).drop("features")
+    points = checkpoint(profiles.groupBy("profile").agg(F.count("*").alias("n_names")))
+    centres = fill_empty_clusters(points, _fit(points, n_clusters), n_clusters)
+    return profiles.withColumn("cluster_id", _nearest(centres)["cluster_id"])
+
+
+def fill_empty_clusters(points: DataFrame, centres: np.ndarray, n_clusters: int) -> np.ndarray:
+    """Centres that all have some of the ``points(profile, n_names)``, ``n_clusters`` if possible.
+
+    A centre without points starts anew at the point farthest from all others, and the means settle
+    again. Every such step lowers the sum of squared distances, so this comes to an end.
+    """
+    mean = Summarizer.mean(array_to_vector("profile"), F.col("n_names").cast("double"))
+    while True:
+        placed = points.withColumn("nearest", _nearest(centres)).select("*", "nearest.*")
+        clusters = placed.groupBy("cluster_id").agg(
+            vector_to_array(mean).alias("mean"),
+            F.max(F.struct("squared_distance", "profile")).alias("outlier"),
+        )
+        found = sorted(clusters.collect())
+        means, outlier = np.array([row.mean for row in found]), max(row.outlier for row in found)
+        if len(found) < n_clusters and points.limit(n_clusters).count() > len(found):
+            centres = np.vstack([centres[[row.cluster_id for row in found]], outlier.profile])
+        elif len(found) < len(centres):
+            centres = centres[[row.cluster_id for row in found]]
+        elif np.linalg.norm(means - centres, axis=1).max() > _SETTLED_DISTANCE:
+            centres = means
+        else:
+            return centres
 
 
 def describe_generations(assigned: DataFrame) -> DataFrame:
@@ -52,28 +78,30 @@ def describe_generations(assigned: DataFrame) -> DataFrame:
 
 def distances(assigned: DataFrame, generations: DataFrame) -> DataFrame:
     """How far each name's profile lies from the mean of its generation."""
-    squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(_squared_distance(F.col("mean_profile")))
     means = F.broadcast(generations.select("cluster_id", "mean_profile"))
     return assigned.join(means, "cluster_id").select(
         "nm_label", "sex_code", "total", "cluster_id", distance.alias("distance")
     )
 
 
-def _fit(profiles: DataFrame, n_clusters: int) -> KMeansModel:
-    """Fit on distinct profiles weighted by their names, starting over if a cluster ends empty."""
-    distinct = profiles.groupBy("profile").agg(F.count("*").alias("n_names"))
-    points = checkpoint(distinct.select(array_to_vector("profile").alias("features"), "n_names"))
-    for seed in range(_ATTEMPTS):
-        model = KMeans(
-            k=n_clusters,
-            weightCol="n_names",
-            predictionCol="cluster_id",
-            maxIter=_MAX_ITERATIONS,
-            tol=_SETTLED_DISTANCE,
-            seed=seed,
-        ).fit(points)
-        sizes = model.summary.clusterSizes
-        if sum(size > 0 for size in sizes) == min(n_clusters, sum(sizes)):
-            break
-    return model
+def _fit(points: DataFrame, n_clusters: int) -> np.ndarray:
+    learner = KMeans(
+        k=n_clusters, weightCol="n_names", maxIter=_NO_STEP_LIMIT, tol=_SETTLED_DISTANCE, seed=0
+    )
+    model = learner.fit(points.withColumn("features", array_to_vector("profile")))
+    return np.array(model.clusterCenters())
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    def measured(centre: Column, number: Column) -> Column:
+        return F.struct(
+            _squared_distance(centre).alias("squared_distance"), number.alias("cluster_id")
+        )
+
+    return F.array_min(F.transform(F.array(*map(F.lit, centres)), measured))
+
+
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda own, other: (own - other) ** 2)
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

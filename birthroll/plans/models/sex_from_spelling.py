@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from birthroll.functions.spelling import plain_label
 from birthroll.operators.facts import births_by_sex
 from birthroll.schemas import SEXES, Star
 from birthroll.scratch import checkpoint
-from birthroll.session import local_table, map_concurrently, shuffle_partitions
+from birthroll.session import map_concurrently, shuffle_partitions
 
 # Every run of two to four characters, with marks for the start and the end of the name.
 CHARACTER_NGRAMS = """
@@ -27,7 +27,9 @@ CHARACTER_NGRAMS = """
 """
 _HASHED_FEATURES = 1 << 15
 _WEIGHT_PENALTY = 3.0
-_ITERATIONS = 12
+# A fit ends when its objective changes by less than this share, however many steps that takes.
+_TOLERANCE = 1e-6
+_NO_STEP_LIMIT = 2**31 - 1
 _NAMES_PER_TASK = 10_000
 
 
@@ -41,31 +43,44 @@ def usual_sexes(star: Star) -> DataFrame:
 def train(names: DataFrame, folds: int) -> tuple[PipelineModel, DataFrame]:
     """A model of all ``names``, and a prediction for each by a model that has not seen it.
 
-    Labels that the model cannot tell apart fall in the same fold.
+    Labels that the model cannot tell apart fall in the same fold. A model that would see only one
+    sex, or no name at all, gives every name the smoothed share of girls' names instead.
     """
     encoder = [
         SQLTransformer(statement=CHARACTER_NGRAMS),
         HashingTF(inputCol="ngrams", outputCol="features", numFeatures=_HASHED_FEATURES),
     ]
     examples = checkpoint(_examples(names, folds))
-    n_examples = examples.count()
+    sizes = examples.groupBy("fold", "actual_sex").count().collect()
+    n_examples = max(sum(size for *_, size in sizes), 1)
     # Labels are small but costly to encode, so tasks are sized by their number, not by bytes.
     n_tasks = min(math.ceil(n_examples / _NAMES_PER_TASK), shuffle_partitions(names.sparkSession))
     spread = examples.repartition(n_tasks, "nm_label")
     encoded = checkpoint(PipelineModel(encoder).transform(spread).drop("ngrams"))
-    penalty = _WEIGHT_PENALTY / n_examples
 
-    def fit_without(left_out: int) -> LogisticRegressionModel:
-        learner = LogisticRegression(maxIter=_ITERATIONS, regParam=penalty, standardization=False)
+    def fit_without(left_out: int) -> Transformer:
+        female, male = (
+            sum(size for fold, sex, size in sizes if fold != left_out and sex == wanted)
+            for wanted in SEXES
+        )
+        if not female or not male:
+            share = f"{female + 1} / {female + male + 2}"
+            return SQLTransformer(statement=f"SELECT *, {share} AS probability FROM __THIS__")
+        learner = LogisticRegression(
+            tol=_TOLERANCE,
+            maxIter=_NO_STEP_LIMIT,
+            regParam=_WEIGHT_PENALTY / n_examples,
+            standardization=False,
+        )
         return learner.fit(encoded.where(F.col("fold") != left_out))
 
     # No name is in the fold after the last, so that model learns from all of them.
     *per_fold, final = map_concurrently(names.sparkSession, fit_without, range(folds + 1))
     held_out = [
-        model.transform(encoded.where(F.col("fold") == at)) for at, model in enumerate(per_fold)
+        _as_prediction(model.transform(encoded.where(F.col("fold") == at)), names.columns)
+        for at, model in enumerate(per_fold)
     ]
-    predictions = _as_prediction(reduce(DataFrame.union, held_out), names.columns)
-    return PipelineModel([*encoder, final]), predictions
+    return PipelineModel([*encoder, final]), reduce(DataFrame.union, held_out)
 
 
 def predict(model: PipelineModel, names: DataFrame) -> DataFrame:
@@ -85,17 +100,12 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 def _examples(names: DataFrame, folds: int) -> DataFrame:
     fold = F.pmod(F.hash(plain_label(F.col("nm_label"))), F.lit(folds))
-    # One blank name of each sex, in no fold, lets a model be fitted even where a sex is missing.
-    blanks = local_table(
-        names.sparkSession,
-        [("", sex, -1) for sex in SEXES],
-        "nm_label string, actual_sex string, fold int",
-    )
-    examples = names.withColumn("fold", fold).union(blanks)
-    return examples.withColumn("label", (F.col("actual_sex") == "F").cast("double"))
+    return names.withColumns({"fold": fold, "label": (F.col("actual_sex") == "F").cast("double")})
 
 
 def _as_prediction(scored: DataFrame, columns: list[str]) -> DataFrame:
-    p_female = vector_to_array(F.col("probability"))[1].alias("p_female")
-    predicted_sex = F.when(F.col("p_female") >= 0.5, "F").otherwise("M")
-    return scored.select(*columns, p_female).withColumn("predicted_sex", predicted_sex)
+    p_female = F.col("probability")
+    if dict(scored.dtypes)["probability"] == "vector":
+        p_female = vector_to_array(p_female)[1]
+    predicted_sex = F.when(p_female >= 0.5, "F").otherwise("M").alias("predicted_sex")
+    return scored.select(*columns, p_female.alias("p_female"), predicted_sex)

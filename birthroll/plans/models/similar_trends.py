@@ -6,12 +6,14 @@ similar series close together, and each is compared only within its block of the
 block's size is bounded, however the series are distributed.
 
 One such ordering misses some neighbours, so the search is repeated with new pivots. A sample of
-series is searched exactly, which tells when enough of the true neighbours have been found.
+series is searched exactly, which tells when enough of the true neighbours have been found. Should
+the passes never get there, all series are searched exactly, block against block.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +35,6 @@ _EXACT_SEARCHES = 400
 _PIVOTS = 256
 _PREFIX_LENGTH = 7
 _ORDERINGS_PER_PASS = 4
-_MAX_PASSES = 200
 _BATCH_ROWS = 2048
 
 _NAME = ["nm_label", "sex_code"]
@@ -45,11 +46,15 @@ _Rows = pa.RecordBatch | pa.Table
 
 @dataclass(frozen=True)
 class Search:
-    """``n`` neighbours per series, of which a share of ``recall`` should be the true ones."""
+    """``n`` neighbours per series, of which a share of ``recall`` should be the true ones.
+
+    After ``passes`` approximate passes that fall short, the exact search takes over.
+    """
 
     n: int = 5
     recall: float = 0.98
     block_size: int = 2048
+    passes: int = 200
 
 
 def trend_series(star: Star, min_years: int) -> DataFrame:
@@ -67,7 +72,7 @@ def nearest_series(series: DataFrame, search: Search) -> DataFrame:
     if n_series == 0:
         return best
     bars = checkpoint(_true_bars(_sample(series, n_series, _EXACT_SEARCHES, 0), series, search.n))
-    for seed in range(1, _MAX_PASSES + 1):
+    for seed in range(1, search.passes + 1):
         pivots = _sample(series, n_series, _ORDERINGS_PER_PASS * _PIVOTS, seed)
         found = _compare_in_blocks(_with_sort_keys(series, pivots), search)
         pairs = best.union(found).groupBy(*_NAME, "other_label")
@@ -76,7 +81,25 @@ def nearest_series(series: DataFrame, search: Search) -> DataFrame:
         log.info("Pass %d has found %.1f%% of the sample's true neighbours", seed, 100 * recall)
         if recall >= search.recall:
             return best
-    raise RuntimeError(f"The search got no further than a recall of {recall:.3f}.")
+    log.warning("%d passes were not enough; searching exactly", search.passes)
+    return _closest(_compare_all_blocks(series, n_series, search), search.n)
+
+
+def _compare_all_blocks(series: DataFrame, n_series: int, search: Search) -> DataFrame:
+    n_blocks = math.ceil(n_series / search.block_size)
+    own = F.pmod(F.hash("nm_label"), F.lit(n_blocks))
+    every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    asking = series.select("*", own.alias("row"), every.alias("column"), F.lit(True).alias("asks"))
+    offered = series.select("*", every, own, F.lit(False))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sides = tile.filter(pc.field("asks")), tile.filter(~pc.field("asks"))
+        if not all(map(len, sides)):
+            sides = tile[:1], tile[:1]
+        return pa.table(_best_matches(*sides, search.n))
+
+    tiles = asking.union(offered).groupBy("sex_code", "row", "column")
+    return tiles.applyInArrow(compare, _MATCHES)
 
 
 def _sample(series: DataFrame, n_series: int, size: int, seed: int) -> pa.Table:

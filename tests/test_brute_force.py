@@ -9,9 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from birthroll.plans.geography import jobs as geography
-from birthroll.plans.geography.allocation import allocate
 from birthroll.plans.spelling import jobs as spelling
-from birthroll.sources.tables import scan_star
 from tests.awkward import STATES, awkward_tables
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -23,7 +21,7 @@ def births() -> list[tuple]:
     return [fact for fact in awkward_tables()["registries"] if fact[-1] > 0]
 
 
-def test_allocation_equals_fitting_every_cell(spark, awkward_data, births):
+def test_allocation_equals_fitting_every_cell(spark, awkward_data, births, many_tasks):
     residuals, weights, reported = Counter(), Counter(), set()
     for code, sex, year, state, total in births:
         if state is None:
@@ -50,8 +48,6 @@ def test_allocation_equals_fitting_every_cell(spark, awkward_data, births):
 
     expected = [(*key, len(values), sum(values)) for key, values in per_state.items()]
     assert_same_rows(geography.allocate_residuals(spark, awkward_data), expected)
-    across_tasks = allocate(scan_star(spark, awkward_data), sweeps=10, patterns_per_task=1)
-    assert_same_rows(across_tasks, expected)
 
 
 def test_trendsetter_scores_equal_iterated_page_rank(spark, awkward_data, births):

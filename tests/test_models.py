@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 
 from birthroll.plans.models import jobs as models
 from birthroll.plans.models import sex_from_spelling, state_tastes
+from birthroll.plans.models.generations import fill_empty_clusters
 from birthroll.plans.models.similar_trends import Search, nearest_series, trend_series
 from birthroll.session import local_table
 from birthroll.sources.store import TableStore
@@ -60,6 +61,12 @@ def test_similar_trends_keep_their_recall_with_many_small_blocks(spark, medium_d
     assert hit_rate(found.toPandas(), medium_data) >= 0.95
 
 
+def test_the_exact_search_takes_over_when_the_passes_fall_short(spark, awkward_data):
+    series = trend_series(scan_star(spark, awkward_data), min_years=10)
+    found = nearest_series(series, Search(recall=1.1, block_size=6, passes=1))
+    assert hit_rate(found.toPandas(), awkward_data) == 1
+
+
 def test_equal_series_find_one_another(spark, tmp_path):
     shapes = [[5] * 10] * 300 + [[5 + code * year for year in range(10)] for code in range(1, 4)]
     facts = [
@@ -90,6 +97,24 @@ def test_spelling_predicts_the_sex_of_unseen_names(spark, medium_data, tmp_path)
     assert rows_of(predicted) == [("Qwopard", "M"), ("Qwopette", "F")]
 
 
+def test_the_sex_model_converges_on_the_given_names_alone(spark, small_data):
+    names = sex_from_spelling.usual_sexes(scan_star(spark, small_data))
+    summary = sex_from_spelling.train(names, folds=1)[0].stages[-1].summary
+    *_, before, last = summary.objectiveHistory
+    assert before - last < 1e-5 * last
+    assert summary.predictions.count() == names.count()
+
+
+def test_names_of_one_sex_give_a_model_that_leans_to_it(spark, tmp_path):
+    names = local_table(spark, [("Ada", "F"), ("Eva", "F")], "nm_label string, actual_sex string")
+    model, held_out = sex_from_spelling.train(names, folds=2)
+    assert [row.predicted_sex for row in held_out.collect()] == ["F", "F"]
+    model.save(f"{tmp_path}/model")
+    unseen = local_table(spark, [("Bob",)], "nm_label string")
+    predicted = sex_from_spelling.predict(PipelineModel.load(f"{tmp_path}/model"), unseen)
+    assert rows_of(predicted) == [("Bob", 0.75, "F")]
+
+
 def test_a_name_does_not_inform_its_own_sex_prediction(spark, tmp_path):
     labels = ["Ada", "Eva", "Mia", "Bob", "Rob", "", "A"]
     found = []
@@ -150,6 +175,14 @@ def test_names_lie_nearest_to_their_own_generation(spark, tmp_path, request, dat
     assert stored.n_names.tolist() == np.bincount(found.cluster_id).tolist()
 
 
+@pytest.mark.parametrize(("n_clusters", "expected"), [(3, [0.5, 10, 20]), (9, [0, 1, 10, 20])])
+def test_empty_clusters_are_seeded_again(spark, n_clusters, expected):
+    points = [([position], 1) for position in (0.0, 1.0, 10.0, 20.0)]
+    points = local_table(spark, points, "profile array<double>, n_names bigint")
+    centres = fill_empty_clusters(points, np.array([[-500.0], [0.0], [500.0]]), n_clusters)
+    assert sorted(centres.ravel()) == expected
+
+
 def test_state_tastes_beat_the_state_means(spark, medium_data, tmp_path):
     result = models.estimate_state_counts(spark, medium_data, str(tmp_path))
     in_states = f"{BIRTHS} AND st_abbr IN (SELECT st_abbr FROM states)"
