@@ -7,6 +7,7 @@ rules out joins against an aggregate on the same key. :func:`lookup_join` does n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,37 @@ def unmatched(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return _join(rows, table.select(key), [key], "left_anti", null_safe=False)
 
 
+def split_by_bloom_filter(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be in ``table``, and those whose key is not, without a shuffle.
+
+    The broadcast filter has a million words at most, however large the table; the more keys it
+    holds, the more rows pass. Both sides' keys must have the same types.
+    """
+    # A key sets three bits of one 64-bit word.
+    word = F.pmod(F.xxhash64(*keys), F.lit(FEW_KEYS))
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, F.hash(F.lit(seed), *keys)) for seed in range(3)]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of many ``rows`` whose key is not in ``table``, where null matches null.
+
+    If the table is too large to broadcast, only the rows that pass its Bloom filter are shuffled.
+    """
+    table = table.select(*keys)
+    if fits_broadcast(table):
+        return _join(rows, table, keys, "left_anti", null_safe=True)
+    suspects, others = split_by_bloom_filter(rows, table, keys)
+    return others.union(lookup_join(suspects, table, keys, "left_anti", null_safe=True))
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from birthroll.scratch import checkpoint
+from birthroll.operators.joins import lookup_join
+from birthroll.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -78,8 +79,9 @@ def total_histogram(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def rank_by_total(rows: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """Add each row's rank by descending ``total``, which ties share, and its ``group_sum``."""
+    rows = materialize(rows)
     ranks = total_histogram(rows, groups).select(
         *groups, "total", (F.col("rows_above") + 1).alias(column), "group_sum"
     )
-    # Both sides come straight from a shuffle, so adaptive execution broadcasts or splits this join.
-    return rows.join(ranks, [*groups, "total"])
+    # Very many names share the smallest totals.
+    return lookup_join(rows, ranks, [*groups, "total"], "inner")

@@ -14,6 +14,7 @@ from birthroll.session import shuffle_partitions
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _SLICES_PER_TASK = 4
+_WEIGHT = "_sampled_rows"
 
 
 def skew_sample(rows: DataFrame) -> DataFrame:
@@ -21,6 +22,11 @@ def skew_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(_SAMPLE_FRACTION, seed=0)
 
 
+def counted_sample(keys: DataFrame, n_rows: str) -> DataFrame:
+    """What stands in for a :func:`skew_sample` where each key's ``n_rows`` are already known."""
+    return keys.withColumn(_WEIGHT, F.col(n_rows))
+
+
 class HotKeys:
     """The keys that would fill more than a quarter of a task, judged from a :func:`skew_sample`.
 
@@ -32,9 +38,10 @@ class HotKeys:
         key_types = dict(sample.dtypes)
         key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in keys])
         all_slices = _SLICES_PER_TASK * shuffle_partitions(sample.sparkSession)
-        hashes = sample.select(key_hash.alias("key_hash"))
+        weight = F.col(_WEIGHT) if _WEIGHT in sample.columns else F.lit(1)
+        hashes = sample.select(key_hash.alias("key_hash"), weight.alias("n"))
         # The rollup adds the size of the whole sample, which sorts first.
-        counts = hashes.rollup("key_hash").agg(F.count("*").alias("n"))
+        counts = hashes.rollup("key_hash").agg(F.sum("n").alias("n"))
         largest = counts.orderBy(F.desc("n")).limit(all_slices + 1).collect()
 
         hashes_by_slices = defaultdict(list)

@@ -12,7 +12,6 @@ from birthroll.functions.spelling import plain_label, sound_key
 from birthroll.operators.facts import births, sum_totals, yearly_births
 from birthroll.operators.ranking import rank_by_total
 from birthroll.schemas import Star
-from birthroll.scratch import checkpoint
 
 
 def letter_shares(star: Star) -> DataFrame:
@@ -44,6 +43,6 @@ def sound_ranks(star: Star) -> DataFrame:
         F.max("total").alias("usual_total"),
         F.sum("total").alias("total"),
     )
-    ranked = rank_by_total(checkpoint(pooled), ["sex_code", "yob"], "sound_rank")
+    ranked = rank_by_total(pooled, ["sex_code", "yob"], "sound_rank")
     share = (F.col("total") / F.col("group_sum")).alias("share")
     return ranked.select(*pooled.columns, share, "sound_rank")

@@ -47,10 +47,8 @@ def movers(star: Star, n: int, leading_rank: int) -> DataFrame:
 
 def state_leaders(star: Star, n: int) -> DataFrame:
     """The ``n`` most given names per state and sex: in each year, and overall with a null year."""
-    facts = state_births(star)
-    yearly = sum_by_name(facts, star.names, *_STATE_YEAR)
-    overall = sum_by_name(facts, star.names, "st_abbr", "sex_code")
-    both = yearly.unionByName(overall, allowMissingColumns=True)
+    periods = state_births(star).withColumn("yob", F.explode(F.array("yob", F.lit(None))))
+    both = sum_by_name(periods, star.names, *_STATE_YEAR)
     leaders = top_per_group(both, _STATE_YEAR, [F.desc("total"), "nm_label"], n)
     return leaders.select(*_STATE_YEAR, "place", "nm_label", "total")
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 import uuid
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from importlib.resources import files
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from birthroll.schemas import INPUT_TABLES
@@ -92,6 +94,36 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Gives a list that, after the block, holds the metrics of its tasks from an event log."""
+    java, context, metrics = spark._jvm, spark.sparkContext._jsc.sc(), []
+    folder.mkdir()
+    plain = java.org.apache.spark.SparkConf(False).set("spark.eventLog.compress", "false")
+    logger = java.org.apache.spark.scheduler.EventLoggingListener(
+        "log",
+        java.scala.Option.empty(),
+        java.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    context.listenerBus().waitUntilEmpty()
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(logger)
+        logger.stop()
+    events = map(json.loads, (folder / "log").read_bytes().splitlines())
+    metrics += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def rows_scanned(metrics: list[dict]) -> int:
+    """The rows that the tasks of :func:`task_metrics` read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in metrics)
+
+
 def files_under(folder: Path | str) -> set[Path]:
     """All files in a folder and its subfolders."""
     return {path for path in Path(folder).rglob("*") if path.is_file()}
