@@ -18,6 +18,8 @@ from birthroll.operators.dictionary import one_code_per_label
 from birthroll.operators.joins import lookup_join
 from birthroll.schemas import CAPITAL_DISTRICT, FIRST_NATIONAL_YEAR, MAX_STATES, SEXES, Star
 
+_LITERAL_CODES = 100
+
 
 def filter_name_sex(star: Star, name: str | None = None, sex: str | None = None) -> DataFrame:
     """The facts of one name, one sex, or both. Text is compared exactly."""
@@ -33,6 +35,15 @@ def filter_name_sex(star: Star, name: str | None = None, sex: str | None = None)
     return facts if lowest == highest else lookup_join(facts, codes, ["nm_code"], "left_semi")
 
 
+def mark_name(facts: DataFrame, names: DataFrame, name: str, column: str) -> DataFrame:
+    """Add a ``column`` that is true for the facts of one name, and false or null for the others."""
+    codes = names.where(F.col("nm_label") == name).select("nm_code")
+    found = [code for (code,) in codes.orderBy("nm_code").take(_LITERAL_CODES + 1)]
+    if len(found) <= _LITERAL_CODES:
+        return facts.withColumn(column, F.col("nm_code").isin(found))
+    return lookup_join(facts, codes.withColumn(column, F.lit(True)), ["nm_code"])
+
+
 def exclude_state(rows: DataFrame, st_abbr: str = CAPITAL_DISTRICT) -> DataFrame:
     """Rows of any other state. Residuals, which have none, are dropped too."""
     return rows.where(F.col("st_abbr") != st_abbr)

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from birthroll.functions.formats import format_label, lower_state
-from birthroll.functions.measures import scale_fill, share_ratio
+from birthroll.functions.measures import narrow_total, scale_fill, share_ratio
 from birthroll.operators.facts import exclude_state, sum_by_name, sum_totals
 from birthroll.operators.joins import lookup_join
-from birthroll.plans.reports.frequencies import abs_freq_by_state, rel_freq_by_state
+from birthroll.operators.ranking import number_rows
+from birthroll.plans.reports.frequencies import (
+    abs_freq_by_state,
+    count_and_share,
+    rel_freq_by_state,
+)
 from birthroll.schemas import MAX_STATES, Star
 from birthroll.scratch import materialize
 
@@ -30,7 +35,7 @@ def join_geometry(by_state: DataFrame, outlines: DataFrame, measure: str, digits
     """Give every vertex its state's ``measure``, with a ``fill`` from 0 to 1 and ``legend`` text.
 
     ``by_state`` has one row per state. States without an outline are not drawn, so they do not
-    stretch the scale either. Draw each ``ring_id`` in the order of ``vertex_no``.
+    stretch the scale either. The rows come in drawing order, that of ``vertex_no``.
     """
     vertices = outlines.select(
         "vertex_no", "ring_id", "lon", "lat", F.col("region_name").alias("state")
@@ -43,7 +48,23 @@ def join_geometry(by_state: DataFrame, outlines: DataFrame, measure: str, digits
         }
     )
     frame = vertices.join(shaded, "state", "left")
-    return frame.select(*vertices.columns, measure, "fill", "legend")
+    return frame.select(*vertices.columns, measure, "fill", "legend").orderBy("vertex_no")
+
+
+def polygon_layer(star: Star, outlines: DataFrame, name: str, sex: str) -> DataFrame:
+    """A row per polygon, in ``draw_order``, with its vertices and the values of both maps."""
+    vertices = F.sort_array(F.collect_list(F.struct("vertex_no", "lon", "lat"))).alias("vertices")
+    rings = outlines.groupBy("ring_id", F.col("region_name").alias("state")).agg(vertices)
+    valued = rings.join(count_and_share(star, name, sex), "state", "left")
+    return number_rows(valued, [F.col("vertices")[0]["vertex_no"]], "draw_order").select(
+        "ring_id",
+        "state",
+        F.col("draw_order").cast("int"),
+        F.col("vertices.lon").alias("lons"),
+        F.col("vertices.lat").alias("lats"),
+        narrow_total(F.col("total")).alias("total"),
+        "prop",
+    )
 
 
 def maps_of_all_names(star: Star, outlines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from birthroll.plans.ingest import jobs as ingest
 from birthroll.plans.load import jobs as load
 from birthroll.plans.reports import jobs as reports
 from birthroll.plans.trends import jobs as trends
+from tests.support import rows_scanned, task_metrics
 
 
 @pytest.fixture
@@ -29,6 +30,16 @@ def test_a_report_on_one_name_pushes_its_code_into_the_scan(plan_of):
     assert "st_abbr" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [reports.name_share_map, trends.top_names_per_state], ids=lambda job: job.__name__
+)
+def test_the_facts_are_scanned_once(spark, medium_data, tmp_path, job):
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        job(spark, medium_data).collect()
+    n_facts = pq.read_metadata(f"{medium_data}/registries.parquet").num_rows
+    assert n_facts / 2 < rows_scanned(tasks) < 1.3 * n_facts
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(trends.top_names_per_state))
 
