@@ -64,14 +64,27 @@ def check_type_bounds(rows: DataFrame, bounds: Bounds = COLUMN_BOUNDS) -> DataFr
 
 
 def name_violations(names: DataFrame) -> Violations:
-    """Codes and labels are both keys: filled and unique."""
+    """Codes and labels are both keys: filled and unique. A label must fit its column."""
     return {
         ("first_names", "not_null"): check_not_null(names, FIRST_NAMES.names),
         ("first_names", "nm_code_unique"): check_unique(names, ["nm_code"]),
         ("first_names", "nm_label_unique"): check_unique(names, ["nm_label"]),
+        ("first_names", "width"): check_type_bounds(names),
     }
 
 
+def state_violations(states: DataFrame, *, strict: bool = True) -> Violations:
+    """Codes are a key. If ``strict``, so are names, and both must fit their columns."""
+    violations = {
+        ("states", "not_null"): check_not_null(states, STATES.names),
+        ("states", "st_abbr_unique"): check_unique(states, ["st_abbr"]),
+    }
+    if strict:
+        violations["states", "st_name_unique"] = check_unique(states, ["st_name"])
+        violations["states", "width"] = check_type_bounds(states)
+    return violations
+
+
 def fact_violations(star: Star, bounds: Bounds | None = None) -> Violations:
     """A fact needs a known name, a valid sex, a year, a total, and a known state or none.
 
@@ -96,19 +109,15 @@ def fact_violations(star: Star, bounds: Bounds | None = None) -> Violations:
 def star_violations(star: Star, *, strict: bool = False) -> Violations:
     """The keys of both dimensions and all rules on the facts.
 
-    ``strict`` adds what no job relies on: distinct state names and the :data:`COLUMN_BOUNDS`.
+    ``strict`` adds the rules that a load cannot vouch for: those on the states it was given, and
+    totals of 32 bits, which a residual may pass.
     """
-    violations = {
+    loaded_bounds = {column: COLUMN_BOUNDS[column] for column in ("sex_code", "yob")}
+    return {
         **name_violations(star.names),
-        ("states", "not_null"): check_not_null(star.states, STATES.names),
-        ("states", "st_abbr_unique"): check_unique(star.states, ["st_abbr"]),
-        **fact_violations(star, COLUMN_BOUNDS if strict else None),
+        **state_violations(star.states, strict=strict),
+        **fact_violations(star, COLUMN_BOUNDS if strict else loaded_bounds),
     }
-    if strict:
-        violations["states", "st_name_unique"] = check_unique(star.states, ["st_name"])
-        violations["states", "width"] = check_type_bounds(star.states)
-        violations["first_names", "width"] = check_type_bounds(star.names)
-    return violations
 
 
 def count_violations(violations: Violations) -> dict[tuple[str, str], int]:

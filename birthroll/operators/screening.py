@@ -11,41 +11,60 @@ from pyspark.sql import functions as F
 from birthroll.functions.feed import any_null, is_known_sex, label_fits
 from birthroll.operators.facts import join_states
 from birthroll.operators.parsing import parse_lines, route_feeds
-from birthroll.schemas import NATIONAL_COUNTS, QUARANTINE, STATE_COUNTS, Feeds, conform
+from birthroll.schemas import (
+    NATIONAL_COUNTS,
+    NATIONAL_KEY,
+    QUARANTINE,
+    STATE_COUNTS,
+    Feeds,
+    conform,
+)
 from birthroll.scratch import materialize
 
 ROW_RULES = ("not_null", "label_length", "sex_chk", "state_fk")
 UNREADABLE_ARCHIVE = "unreadable_archive"
+HIDDEN_FILE = "hidden_file"
 
 
 @dataclass(frozen=True)
 class Screened:
-    """The valid rows of a delivery, and the rest in the columns of the quarantine."""
+    """A delivery's ``rows`` in the columns of the quarantine. Valid ones have no ``reason``."""
 
+    rows: DataFrame
     valid: Feeds
-    rejected: DataFrame
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.rows.dropna(subset="reason")
 
 
 def screen_feeds(feeds: Feeds, states: DataFrame) -> Screened:
     """Screen parsed feeds. A row is rejected once for each of :data:`ROW_RULES` that it breaks."""
     faults = _row_faults()
     valid = _first_reason(faults).isNull()
-    every_reason = F.array(*[F.when(fault, reason) for reason, fault in faults.items()])
+    broken = [F.when(fault, rule).otherwise("") for rule, fault in faults.items()]
+    reasons = F.array_remove(F.array(*broken), "")
 
     def flagged(rows: DataFrame, feed: str) -> DataFrame:
         return _flag_states(conform(rows, STATE_COUNTS), states).withColumn("feed", F.lit(feed))
 
     national, state = flagged(feeds.national, "national"), flagged(feeds.state, "state")
-    rejected = national.union(state).where(~valid).withColumn("reason", F.explode(every_reason))
+    rows = national.union(state).withColumn("reason", F.explode_outer(F.when(~valid, reasons)))
     return Screened(
-        valid=Feeds(
+        conform(rows, QUARANTINE),
+        Feeds(
             national.where(valid).select(*NATIONAL_COUNTS.names),
             state.where(valid).select(*STATE_COUNTS.names),
         ),
-        rejected=conform(rejected.dropna(subset="reason"), QUARANTINE),
     )
 
 
+def assess_keys(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Add the first of :data:`ROW_RULES` that a row's key breaks as its ``reason``, or null."""
+    faults = {**_row_faults(), "not_null": any_null(*NATIONAL_KEY)}
+    return _flag_states(rows, states).select(*rows.columns, _first_reason(faults).alias("reason"))
+
+
 def assess_lines(lines: DataFrame, states: DataFrame) -> DataFrame:
     """Parse lines and add the first ``reason`` to reject each, which is null for a valid line.
 
@@ -57,9 +76,10 @@ def assess_lines(lines: DataFrame, states: DataFrame) -> DataFrame:
     return assessed.withColumn("line_text", evidence).drop("yob_text", "total_text", "state_known")
 
 
-def screen_lines(lines: DataFrame, states: DataFrame) -> Screened:
-    """Screen the lines of feed files, parsing each only once."""
-    return _split(assess_lines(lines, states))
+def screen_lines(lines: DataFrame, unread_files: DataFrame, states: DataFrame) -> Screened:
+    """Screen the lines of feed files, parsing each only once. Unread files are rejected whole."""
+    hidden = conform(unread_files.withColumn("reason", F.lit(HIDDEN_FILE)), QUARANTINE)
+    return _split(conform(assess_lines(lines, states), QUARANTINE).union(hidden))
 
 
 def screen_archive_lines(lines: DataFrame, states: DataFrame) -> Screened:
@@ -77,9 +97,8 @@ def screen_archive_lines(lines: DataFrame, states: DataFrame) -> Screened:
 
 
 def _split(assessed: DataFrame) -> Screened:
-    rejected = F.col("reason").isNotNull()
     stored = materialize(conform(assessed, QUARANTINE))
-    return Screened(route_feeds(stored.where(~rejected)), stored.where(rejected))
+    return Screened(stored, route_feeds(stored.where(F.col("reason").isNull())))
 
 
 def _flag_states(rows: DataFrame, states: DataFrame) -> DataFrame:

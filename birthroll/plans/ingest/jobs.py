@@ -15,7 +15,7 @@ from birthroll.scratch import materialize, write_temporarily
 from birthroll.sources import feed_files
 from birthroll.sources.archives import list_members, scan_zip
 from birthroll.sources.store import TableStore
-from birthroll.sources.tables import scan_table, scan_tables
+from birthroll.sources.tables import scan_archives, scan_table, scan_tables
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Members ending in ``.pdf`` are skipped. A damaged archive adds nothing to ``archive_lines``, not
     even its sound members, and appears in ``unreadable_archives`` instead.
     """
-    unpacked = scan_zip(scan_table(spark, data_dir, "feed_archives"))
+    unpacked = scan_zip(scan_archives(spark, data_dir))
     table = F.when(F.col("error").isNull(), "archive_lines").otherwise("unreadable_archives")
     columns = {
         "archive_lines": ["archive_id", "member_name", "line_no", "line_text"],
@@ -42,7 +42,7 @@ def route_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     name = F.col("member_name")
     kind = F.when(F.col("error").isNotNull(), "unreadable").otherwise(classify_filename(name))
-    return list_members(scan_table(spark, data_dir, "feed_archives")).select(
+    return list_members(scan_archives(spark, data_dir)).select(
         "archive_id",
         "member_name",
         kind.alias("kind"),

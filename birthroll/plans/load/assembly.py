@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from birthroll.operators.dictionary import build_names
+from birthroll.operators.dictionary import assign_codes, build_names
 from birthroll.operators.facts import join_names
 from birthroll.operators.joins import lookup_join
 from birthroll.operators.reconcile import join_national_state, project_null_state, residuals
-from birthroll.operators.skew import skew_sample
-from birthroll.schemas import FACTS, Feeds, Star, conform
+from birthroll.operators.screening import Screened
+from birthroll.operators.skew import counted_sample, skew_sample
+from birthroll.schemas import CODED_NATIONAL_KEY, FACTS, Feeds, Star, conform
 from birthroll.scratch import materialize
 
-_CODED_KEY = ("nm_code", "sex_code", "yob")
-
 
 def build_star(feeds: Feeds, states: DataFrame) -> Star:
     """The star of two valid feeds, without publishing it."""
@@ -23,6 +23,22 @@ def build_star(feeds: Feeds, states: DataFrame) -> Star:
     return Star(names, states, by_state.unionByName(unattributed))
 
 
+def encode_delivery(screened: Screened) -> tuple[DataFrame, DataFrame]:
+    """A delivery's name dimension, and all its rows with a code in place of each valid label.
+
+    The pass that finds the names also counts each label's rows, which shows the hot ones.
+    """
+    valid = F.col("reason").isNull()
+    labels = materialize(
+        screened.rows.groupBy("nm_label").agg(
+            F.count("*").alias("n_rows"), F.bool_or(valid).alias("is_name")
+        )
+    )
+    names = assign_codes(labels.where("is_name").select("nm_label"))
+    coded = lookup_join(screened.rows, names, ["nm_label"], sample=counted_sample(labels, "n_rows"))
+    return names, coded.withColumn("nm_label", F.when(~valid, F.col("nm_label")))
+
+
 def state_facts(state: DataFrame, names: DataFrame) -> DataFrame:
     """One fact per state row, repeats included."""
     return conform(lookup_join(state, names, ["nm_label"]), FACTS)
@@ -31,8 +47,12 @@ def state_facts(state: DataFrame, names: DataFrame) -> DataFrame:
 def residual_facts(national: DataFrame, by_state: DataFrame, names: DataFrame) -> DataFrame:
     """One fact without a state for each national row that the facts ``by_state`` fall short of."""
     coded = lookup_join(national, names, ["nm_label"]).drop("nm_label")
-    coded_sample = skew_sample(national).join(names, "nm_label")
-    compared = join_national_state(Feeds(coded, by_state), _CODED_KEY, coded_sample)
+    return coded_residuals(Feeds(coded, by_state), skew_sample(national).join(names, "nm_label"))
+
+
+def coded_residuals(coded: Feeds, sample: DataFrame | None = None) -> DataFrame:
+    """:func:`residual_facts` of feeds that have their name codes already."""
+    compared = join_national_state(coded, CODED_NATIONAL_KEY, sample)
     return conform(project_null_state(residuals(compared)), FACTS)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from birthroll.operators.constraints import enforce, state_violations
 from birthroll.plans.load.loader import LOAD_SUMMARY, IfPopulated, Loader
 from birthroll.schemas import STATES
 from birthroll.session import local_table
@@ -24,7 +25,8 @@ def load_archives(
 ) -> DataFrame:
     """Load ZIP files into a store, and say what it holds afterwards.
 
-    A new store gets the US states, or those in the Parquet or headed CSV file ``states``.
+    A new store gets the US states, or those in the Parquet or headed CSV file ``states``. That file
+    is refused unless its codes and names are unique and fit their columns.
     """
     loader = _loader(spark, store_dir, states, if_populated, load_id)
     outcome = loader.load_archives(read_archive_files(spark, paths))
@@ -41,7 +43,8 @@ def load_folders(
 ) -> DataFrame:
     """Load folders of national and state files into a store, and say what it holds afterwards.
 
-    A new store gets the US states, or those in the Parquet or headed CSV file ``states``.
+    A new store gets the US states, or those in the Parquet or headed CSV file ``states``. That file
+    is refused unless its codes and names are unique and fit their columns.
     """
     loader = _loader(spark, store_dir, states, if_populated, load_id)
     outcome = loader.load_folders(paths)
@@ -56,4 +59,6 @@ def _loader(
     load_id: str | None,
 ) -> Loader:
     dimension = read_file(spark, states, STATES) if states else None
+    if dimension is not None:
+        enforce(state_violations(dimension))
     return Loader(StarStore(spark, store_dir), dimension, if_populated, load_id)

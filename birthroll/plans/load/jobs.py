@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from birthroll.operators import constraints, dictionary, reconcile
 from birthroll.operators.screening import ROW_RULES, screen_feeds
-from birthroll.plans.load import assembly
+from birthroll.plans.load import assembly, upkeep
 from birthroll.plans.load.incremental import append_years
 from birthroll.plans.load.loader import LOAD_SUMMARY, IfPopulated, Loader
 from birthroll.schemas import NATIONAL_KEY
@@ -21,14 +21,14 @@ from birthroll.session import local_table, map_concurrently
 from birthroll.sources.feed_files import write_feed_files
 from birthroll.sources.star_store import StarStore
 from birthroll.sources.store import TableStore
-from birthroll.sources.tables import scan_feeds, scan_star, scan_table, scan_tables
+from birthroll.sources.tables import scan_archives, scan_feeds, scan_star, scan_table, scan_tables
 
 
 def load_star_from_archives(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load ZIP archives into a validated, reconciled star, and return its facts."""
-    archives, states = scan_tables(spark, data_dir, "feed_archives", "states")
+    archives, states = scan_archives(spark, data_dir), scan_table(spark, data_dir, "states")
     store = StarStore.for_output(spark, out_dir)
     Loader(store, states, "replace").load_archives(archives)
     return _stored_facts(store)
@@ -134,6 +134,43 @@ def append_new_years(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return assembly.labelled_facts(added, store.read("first_names"))
 
 
+def catalog_star_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "births"
+) -> DataFrame:
+    """Publish a star in the catalog as ``names``, ``states`` and ``registries``, and profile it.
+
+    The result is a data dictionary with a row per column, as another session sees it.
+    """
+    return register_store(spark, _store_with_star(spark, data_dir, out_dir).root, database)
+
+
+def register_store(spark: SparkSession, store_dir: str, database: str) -> DataFrame:
+    """Let SQL users query a store's star by name, now and after every later load."""
+    StarStore(spark, store_dir).register(database)
+    return upkeep.data_dictionary(spark, database)
+
+
+def reclaim_store_space(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Refresh a star, free what this run wrote and then superseded, and account for the rows.
+
+    In a new store that is all superseded data. What earlier runs wrote is never deleted: it counts
+    in ``rows_on_disk``, and ``list_superseded_data`` names it.
+    """
+    store = _store_with_star(spark, data_dir, out_dir)
+    Loader(store, if_populated="replace").load_feeds(scan_feeds(spark, data_dir))
+    return upkeep.reclaim(store)
+
+
+def list_superseded_data(spark: SparkSession, store_dir: str) -> DataFrame:
+    """List the folders of any store that can be expired, old exports and models included.
+
+    Current data and a load that can still be resumed are not listed. Nothing is deleted.
+    """
+    return upkeep.superseded_data(TableStore(spark, store_dir))
+
+
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the facts that a full load of the feeds would store, without publishing anything."""
     states = scan_table(spark, data_dir, "states")
@@ -148,7 +185,7 @@ def distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_name_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a name dimension with dense codes, in label order, for the labels of both feeds."""
-    store = TableStore.for_output(spark, out_dir)
+    store = StarStore.for_output(spark, out_dir)
     names = store.stage("first_names", dictionary.build_names(scan_feeds(spark, data_dir)))
     constraints.enforce(constraints.name_violations(store.scan(names)))
     store.commit({"first_names": names})

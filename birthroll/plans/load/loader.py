@@ -1,9 +1,13 @@
 """Loading deliveries into a store.
 
-A full load has two phases. The first stores the names, the state facts and the quarantine as
-pending tables. The second adds the residuals, checks the constraints and publishes everything in
-one commit. Readers see the old star until then, and a load that stops after the first phase can be
-finished by running it again under the same ``load_id``.
+A full load has two phases. The first reads the delivery twice, for its names and for its rows, and
+stores both feeds and the quarantine as pending tables. The second reads only those. It adds the
+residuals, checks the constraints and publishes everything in one commit. Readers see the old star
+until then, and a load that stops after the first phase can be finished by running it again under
+the same ``load_id``.
+
+``registries`` is made of the tables ``state_facts`` and ``residual_facts``. They are published too,
+with the ``national_facts``, because corrections cannot be applied without them.
 """
 
 from __future__ import annotations
@@ -14,17 +18,16 @@ from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from birthroll.operators.constraints import enforce, star_violations
-from birthroll.operators.dictionary import build_names
 from birthroll.operators.screening import Screened, screen_archive_lines, screen_feeds, screen_lines
-from birthroll.plans.load.assembly import residual_facts, state_facts
-from birthroll.schemas import Feeds, Star
+from birthroll.plans.load.assembly import coded_residuals, encode_delivery
+from birthroll.schemas import CODED_NATIONAL_KEY, FACTS, QUARANTINE, Feeds, Star
 from birthroll.session import run_concurrently
 from birthroll.sources.archives import scan_zip
-from birthroll.sources.feed_files import read_feed_files
+from birthroll.sources.feed_files import hidden_feed_files, read_feed_files
 from birthroll.sources.star_store import StarStore
-from birthroll.sources.store import TableFiles
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +36,15 @@ Outcome = Literal["loaded", "skipped"]
 
 LOAD_SUMMARY = "outcome string, n_names bigint, n_states bigint, n_facts bigint, sum_total bigint"
 
-_PENDING = {name: f"pending_{name}" for name in ("first_names", "registries", "quarantine")}
+# The corrections that a star has taken in since its last full load.
+STAR_REVISIONS = "star_revisions"
+
+_DELIVERY_COLUMNS = {
+    "registries": FACTS.names,
+    "national_facts": [*CODED_NATIONAL_KEY, "total"],
+    "quarantine": QUARANTINE.names,
+}
+_PENDING = {name: f"pending_{name}" for name in ("first_names", *_DELIVERY_COLUMNS)}
 
 
 class Loader:
@@ -63,8 +74,13 @@ class Loader:
         return self._load(lambda states: screen_archive_lines(scan_zip(archives), states))
 
     def load_folders(self, paths: Sequence[str]) -> Outcome:
-        """Load folders that mix national and state files."""
-        return self._load(partial(screen_lines, read_feed_files(self.store.spark, paths)))
+        """Load folders that mix national and state files. Hidden files go to the quarantine."""
+
+        def screen(states: DataFrame) -> Screened:
+            lines = read_feed_files(self.store.spark, paths)
+            return screen_lines(lines, hidden_feed_files(self.store.spark, paths), states)
+
+        return self._load(screen)
 
     def load_feeds(self, feeds: Feeds) -> Outcome:
         """Load feeds that are already parsed."""
@@ -79,7 +95,8 @@ class Loader:
         if not self._is_due():
             log.info("Skipping %s, which is already loaded", self.store.root)
             return "skipped"
-        self._finish(self._prepare(screen))
+        self._prepare(screen)
+        self._finish()
         return "loaded"
 
     def _is_due(self) -> bool:
@@ -90,34 +107,38 @@ class Loader:
     def _is_recorded_as(self, stage: str) -> bool:
         return self.load_id is not None and self.store.properties.get(stage) == self.load_id
 
-    def _prepare(self, screen: Callable[[DataFrame], Screened]) -> Feeds:
+    def _prepare(self, screen: Callable[[DataFrame], Screened]) -> None:
         store = self.store
+        if self._is_recorded_as("pending_load"):
+            log.info("Resuming load %s from its stored names and feeds", self.load_id)
+            return
         store.create_tables(self.states)
-        screened = screen(store.read("states"))
-
-        def stage_encoded() -> tuple[TableFiles, TableFiles]:
-            names = store.stage("first_names", build_names(screened.valid))
-            return names, store.stage_facts(state_facts(screened.valid.state, store.scan(names)))
+        names, rows = encode_delivery(screen(store.read("states")))
+        table = (
+            F.when(F.col("reason").isNotNull(), "quarantine")
+            .when(F.col("feed") == "national", "national_facts")
+            .otherwise("registries")
+        )
+        staged_names, staged = run_concurrently(
+            store.spark,
+            partial(store.stage, "first_names", names),
+            partial(store.stage_split, rows, table, _DELIVERY_COLUMNS, sort_by=["nm_code"]),
+        )
+        staged["first_names"] = staged_names
+        pending = {_PENDING[name]: files for name, files in staged.items()}
+        store.commit(pending, properties={"pending_load": self.load_id})
 
-        if self._is_recorded_as("pending_load"):
-            log.info("Resuming load %s from its stored names and state facts", self.load_id)
-        else:
-            (names, facts), quarantine = run_concurrently(
-                store.spark, stage_encoded, partial(store.stage, "quarantine", screened.rejected)
-            )
-            pending = dict(zip(_PENDING.values(), (names, facts, quarantine)))
-            store.commit(pending, properties={"pending_load": self.load_id})
-        return screened.valid
-
-    def _finish(self, valid: Feeds) -> None:
+    def _finish(self) -> None:
         store = self.store
         tables = {name: store.tables[pending] for name, pending in _PENDING.items()}
-        names, by_state = store.scan(tables["first_names"]), store.scan(tables["registries"])
-        tables["registries"] += store.stage_facts(residual_facts(valid.national, by_state, names))
-        star = Star(names, store.read("states"), store.scan(tables["registries"]))
-        enforce(star_violations(star))
+        feeds = Feeds(store.scan(tables["national_facts"]), store.scan(tables["registries"]))
+        tables["state_facts"] = tables["registries"]
+        tables["residual_facts"] = store.stage_facts(coded_residuals(feeds))
+        tables["registries"] += tables["residual_facts"]
+        names, facts = store.scan(tables["first_names"]), store.scan(tables["registries"])
+        enforce(star_violations(Star(names, store.read("states"), facts)))
         store.commit(
             tables,
-            unlist=_PENDING.values(),
+            unlist=[*_PENDING.values(), STAR_REVISIONS],
             properties={"pending_load": None, "published_load": self.load_id},
         )

@@ -59,7 +59,7 @@ def compare_feeds(feeds: Feeds) -> DataFrame:
 
 
 def implausible_rows(feeds: Feeds) -> DataFrame:
-    """State rows that cannot be right although they break no constraint, with a ``reason``."""
+    """The state rows of valid ``feeds`` that cannot be right all the same, with a ``reason``."""
     nation = feeds.national.groupBy(*NATIONAL_KEY).agg(F.max("total").alias("national_total"))
     reason = (
         F.when(F.col("total") < SMALLEST_PUBLISHED_COUNT, "below_threshold")

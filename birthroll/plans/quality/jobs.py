@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthroll.operators import constraints
+from birthroll.operators.screening import screen_feeds
 from birthroll.plans.quality import feeds, residuals
-from birthroll.schemas import NATIONAL_COUNTS
+from birthroll.schemas import TABLE_KEYS, required_columns
 from birthroll.session import local_table
 from birthroll.sources.store import TableStore
 from birthroll.sources.tables import scan_feeds, scan_star, scan_table, scan_tables
@@ -57,20 +58,18 @@ def check_not_null(
     spark: SparkSession,
     data_dir: str,
     table: str = "state_counts",
-    columns: Sequence[str] = tuple(NATIONAL_COUNTS.names),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """List a table's rows that lack a required value."""
-    return constraints.check_not_null(scan_table(spark, data_dir, table), columns)
+    """List a table's rows that lack a value in ``columns``, by default its required ones."""
+    rows = scan_table(spark, data_dir, table)
+    return constraints.check_not_null(rows, columns or required_columns(table))
 
 
 def check_unique(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = "registries",
-    key: Sequence[str] = ("nm_code", "sex_code", "yob", "st_abbr"),
+    spark: SparkSession, data_dir: str, table: str = "registries", key: Sequence[str] | None = None
 ) -> DataFrame:
-    """List the values of a key that a table holds more than once."""
-    return constraints.check_unique(scan_table(spark, data_dir, table), key)
+    """List the values of a key, by default the table's own, that it holds more than once."""
+    return constraints.check_unique(scan_table(spark, data_dir, table), key or TABLE_KEYS[table])
 
 
 def check_type_bounds(spark: SparkSession, data_dir: str, table: str = "state_counts") -> DataFrame:
@@ -96,8 +95,12 @@ def reconciliation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def implausible_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find state rows that are too small or too early to be published, or exceed the nation."""
-    return feeds.implausible_rows(scan_feeds(spark, data_dir))
+    """Find state rows that are too small or too early to be published, or exceed the nation.
+
+    Only rows that a load would accept are judged, and only such rows of the nation count.
+    """
+    states = scan_table(spark, data_dir, "states")
+    return feeds.implausible_rows(screen_feeds(scan_feeds(spark, data_dir), states).valid)
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ MAX_STATES = 26 * 26
 
 NATIONAL_KEY = ("nm_label", "sex_code", "yob")
 STATE_KEY = (*NATIONAL_KEY, "st_abbr")
+CODED_NATIONAL_KEY = ("nm_code", "sex_code", "yob")
+FACT_KEY = (*CODED_NATIONAL_KEY, "st_abbr")
 
 _TEXT = T.StringType()
 _SMALLINT = T.ShortType()
@@ -77,7 +79,7 @@ QUARANTINE = _schema(
     sex_code=_TEXT,
     yob=_SMALLINT,
     st_abbr=_TEXT,
-    total=_INT,
+    total=_BIGINT,
 )
 
 INPUT_TABLES = {
@@ -91,6 +93,24 @@ INPUT_TABLES = {
     "registries": REGISTRIES,
     "state_outlines": STATE_OUTLINES,
 }
+# What should identify a row of each table, and the columns in which a null has a meaning.
+TABLE_KEYS = {
+    "feed_archives": ("archive_id",),
+    "feed_lines": ("folder", "file_name", "line_no"),
+    "national_counts": NATIONAL_KEY,
+    "state_counts": STATE_KEY,
+    "count_revisions": ("revision_id",),
+    "first_names": ("nm_code",),
+    "states": ("st_abbr",),
+    "registries": FACT_KEY,
+    "state_outlines": ("vertex_no",),
+}
+_OPTIONAL_COLUMNS = {
+    "state_counts": ("st_abbr",),
+    "count_revisions": ("st_abbr", "total"),
+    "registries": ("st_abbr",),
+    "state_outlines": ("subregion",),
+}
 
 
 @dataclass(frozen=True)
@@ -110,6 +130,12 @@ class Star:
     registries: DataFrame
 
 
+def required_columns(table: str) -> list[str]:
+    """The columns of an input table that must not be null."""
+    optional = _OPTIONAL_COLUMNS.get(table, ())
+    return [name for name in INPUT_TABLES[table].names if name not in optional]
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``rows`` the columns, order and types of ``schema``; absent columns become null."""
     if rows.schema == schema:

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthroll.operators.parsing import parse_lines, route_feeds
-from birthroll.session import session_setting, shuffle_partitions
+from birthroll.scratch import materialize
+from birthroll.session import local_table, session_setting, shuffle_partitions
 from birthroll.sources import filesystem
 
 _CRLF = "\r\n"
+_BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zstd?)$"
 _PLACE = ("folder", "file_name", "line_no")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -26,14 +29,19 @@ def write_feed_files(lines: DataFrame, root: str) -> None:
     """Lay a table of lines out as feed files under the new folder ``root``.
 
     A long file is cut into consecutive parts, which are written in parallel. A line that holds a
-    CRLF would come back as two, so it fails the job.
+    CRLF would come back as two, so it fails the job. One that starts with a byte order mark gets a
+    blank line before it, because Spark's reader drops that mark at the start of a part.
     """
     # Creating files takes time however small they are, so the tasks must not be merged by size.
     n_tasks = shuffle_partitions(lines.sparkSession)
     in_order = lines.repartitionByRange(n_tasks, *_PLACE).sortWithinPartitions(*_PLACE)
     line = F.col("line_text")
     complaint = F.concat_ws(" ", F.lit("A line end lies inside the line at"), *_PLACE)
-    checked = F.when(line.contains(_CRLF), F.raise_error(complaint)).otherwise(line)
+    checked = (
+        F.when(line.contains(_CRLF), F.raise_error(complaint))
+        .when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_CRLF), line))
+        .otherwise(line)
+    )
     writer = in_order.select("folder", "file_name", checked).write
     writer.partitionBy("folder", "file_name").text(root, lineSep=_CRLF)
 
@@ -42,9 +50,9 @@ def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``(folder, file_name, line_text)`` for each line of each file in the folders ``paths``.
 
     Lines end with LF or CRLF. A filter on ``file_name`` keeps the other files from being opened.
-    As everywhere in Spark, delivered files whose names start with ``_`` or ``.`` are hidden.
+    Spark cannot read the files that :func:`hidden_feed_files` lists.
     """
-    laid_out = [path for path in paths if filesystem.last_match(spark, f"{path}/folder=*")]
+    laid_out = [path for path in paths if _is_laid_out(spark, path)]
     delivered = [path for path in paths if path not in laid_out]
     scans = [_read_laid_out(spark, root) for root in laid_out]
     if delivered:
@@ -53,6 +61,13 @@ def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select("folder", "file_name", F.col("value").alias("line_text"))
 
 
+def hidden_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(folder, file_name)`` of what was delivered under a name starting with ``_`` or ``.``."""
+    delivered = [path for path in paths if not _is_laid_out(spark, path)]
+    entries = [entry for path in delivered for entry in filesystem.hidden_entries(spark, path)]
+    return local_table(spark, entries, "folder string, file_name string")
+
+
 def scan_national_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The typed rows of the national files in some folders, with their folder and file name."""
     return route_feeds(parse_lines(read_feed_files(spark, paths)), "folder", "file_name").national
@@ -63,6 +78,10 @@ def scan_state_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return route_feeds(parse_lines(read_feed_files(spark, paths)), "folder", "file_name").state
 
 
+def _is_laid_out(spark: SparkSession, path: str) -> bool:
+    return filesystem.last_match(spark, f"{path}/folder=*") is not None
+
+
 def _read_laid_out(spark: SparkSession, root: str) -> DataFrame:
     reader = spark.read.schema("value string, folder string, file_name string")
     # Every feed file is a directory here, and by default Spark would start a task to list each.
@@ -77,11 +96,31 @@ def _read_delivered(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         unescaped = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
         return F.when(uri_part.contains("%"), unescaped).otherwise(uri_part)
 
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    path, name = F.col("file.file_path"), F.col("file.file_name")
     folder = F.left(path, F.length(path) - F.length(name) - 1)
-    lines = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)
+    scan = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)
+    lines = _restore_byte_order_marks(scan.select("value", F.col("_metadata").alias("file")))
     line = F.col("value")
     without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.select(
         without_cr.alias("value"), decoded(folder).alias("folder"), decoded(name).alias("file_name")
     )
+
+
+def _restore_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """Put back the mark that Spark drops from the start of a file, as archives keep theirs.
+
+    Such a file is three bytes longer than its lines, or two if the last line has no end.
+    """
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
+    files = numbered.groupBy("file.file_path", "file.file_size").agg(
+        F.sum(F.octet_length("value") + 1).alias("n_bytes"),
+        F.min(F.when(F.col("file.file_block_start") == 0, F.col("line_id"))).alias("line_id"),
+    )
+    is_short = (F.col("file_size") - F.col("n_bytes")).isin(2, 3)
+    marked = files.where(is_short & ~F.col("file_path").rlike(_COMPRESSED))
+    first_lines = materialize(marked.select("line_id", F.lit(_BYTE_ORDER_MARK).alias("mark")))
+    if first_lines.isEmpty():
+        return lines
+    restored = numbered.join(first_lines, "line_id", "left")
+    return restored.withColumn("value", F.concat_ws("", "mark", "value"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,6 +30,25 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    storage, location = locate(spark, path)
+    return storage.exists(location)
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, str]]:
+    """The parent and name of what Spark's readers skip in a folder, at any depth, unless empty."""
+    while last_match(spark, f"{folder}/*"):
+        storage, pattern = locate(spark, f"{folder}/{{[_.]*,*._COPYING_}}")
+        for entry in storage.globStatus(pattern) or ():
+            path = entry.getPath()
+            name = path.getName()
+            is_partition = name.startswith("_") and "=" in name
+            if not is_partition and storage.getContentSummary(path).getLength():
+                yield path.getParent().toString(), name
+        folder += "/[^_.]*"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole content of a small UTF-8 file."""
     storage, location = locate(spark, path)

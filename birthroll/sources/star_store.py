@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.schemas import FACTS, FIRST_NAMES, STATES, Star, conform
+from birthroll.sources import catalog
 from birthroll.sources.seed import seed_states
-from birthroll.sources.store import TableFiles, TableStore
+from birthroll.sources.store import Content, TableFiles, TableStore
+
+_CATALOG_DATABASES = "catalog_databases"
 
 
 class StarStore(TableStore):
@@ -46,7 +52,25 @@ class StarStore(TableStore):
 
     def stage_facts(self, facts: DataFrame) -> TableFiles:
         """Stage facts in code order, so that a report on one name can skip most of each file."""
-        return self.stage("registries", facts.sortWithinPartitions("nm_code"))
+        return self.stage("registries", facts, sort_by=["nm_code"])
+
+    def register(self, database: str) -> None:
+        """Publish the star in a database of the catalog, which follows all later commits too."""
+        databases = sorted({*self.properties.get(_CATALOG_DATABASES, ()), database})
+        catalog.define_star(self, database)
+        if databases != self.properties.get(_CATALOG_DATABASES):
+            self.commit({}, properties={_CATALOG_DATABASES: databases})
+
+    def commit(
+        self,
+        tables: Mapping[str, Content],
+        unlist: Collection[str] = (),
+        properties: Mapping[str, Any] | None = None,
+    ) -> None:
+        super().commit(tables, unlist, properties)
+        if tables.keys() & catalog.STORED_NAMES.values():
+            for database in self.properties.get(_CATALOG_DATABASES, ()):
+                catalog.define_star(self, database)
 
     def adopt(self, star: Star) -> None:
         """Start a new store as a copy of a star kept elsewhere. A store in use is left alone."""

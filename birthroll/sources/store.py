@@ -8,13 +8,15 @@ small file that lists the current subfolders of every table::
     <root>/first_names/<id>/part-*.parquet
     <root>/registries/<id>/part-*.parquet
 
-Nothing is overwritten or deleted; :meth:`TableStore.unused_folders` says what can be expired.
+Nothing is overwritten, and no job deletes what another wrote. :meth:`TableStore.unused_folders`
+says what can be expired.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -31,6 +33,9 @@ from birthroll.sources import filesystem
 log = logging.getLogger(__name__)
 
 _COMMITS = "_commits"
+_FOLDER_ID = re.compile("[0-9a-f]{32}")
+_SPLIT = "table="
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 
 
 class ConcurrentCommit(RuntimeError):
@@ -62,6 +67,7 @@ class TableStore:
         self.root = root.rstrip("/")
         latest = filesystem.last_match(spark, f"{self.root}/{_COMMITS}/*.json")
         commit = json.loads(filesystem.read_text(spark, latest)) if latest else {}
+        self._own_folders: set[str] = set()
         self.version: int = commit.get("version", 0)
         self.properties: dict[str, Any] = commit.get("properties", {})
         self.tables = {
@@ -87,26 +93,44 @@ class TableStore:
         paths = [f"{self.root}/{folder}" for folder in files.folders]
         return self.spark.read.schema(files.schema).parquet(*paths).select(*files.schema.names)
 
-    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableFiles:
-        """Write rows to a new subfolder, which readers do not see until it is committed."""
+    def stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> TableFiles:
+        """Write rows to a new subfolder, which readers do not see until it is committed.
+
+        A filter on the first column of ``sort_by`` can then skip most of each file.
+        """
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
+        writer = rows.write
+        if sort_by:
+            in_order = rows.sortWithinPartitions(*partition_by, *sort_by)
+            writer = in_order.write.options(**_SMALL_PAGES)
+        writer.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
+        self._own_folders.add(folder)
         return TableFiles(rows.schema, (folder,))
 
     def stage_split(
-        self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]
+        self,
+        rows: DataFrame,
+        table: Column,
+        columns: Mapping[str, Sequence[str]],
+        sort_by: Sequence[str] = (),
     ) -> dict[str, TableFiles]:
         """Stage several tables in one pass.
 
         Each row goes to the ``table`` that it names, and ``columns`` lists each table's columns.
         """
-        routed = self.stage(next(iter(columns)), rows.withColumn("table", table), ["table"])
-        (folder,) = routed.folders
-        written = filesystem.list_names(self.spark, f"{self.root}/{folder}")
+        routed = rows.withColumn("table", table)
+        (folder,) = self.stage(next(iter(columns)), routed, ["table"], sort_by).folders
+        written = self._list(folder)
         return {
             name: TableFiles(
                 StructType([rows.schema[column] for column in kept]),
-                (f"{folder}/table={name}",) if f"table={name}" in written else (),
+                (f"{folder}/{_SPLIT}{name}",) if f"{_SPLIT}{name}" in written else (),
             )
             for name, kept in columns.items()
         }
@@ -137,19 +161,45 @@ class TableStore:
         self.commit({name: self.stage(name, rows, partition_by)})
         return self.read(name)
 
-    def unused_folders(self) -> list[str]:
-        """Table subfolders left by earlier commits and failed jobs.
-
-        They can be expired once no job that started before the latest commit is still running.
+    def stored_folders(self) -> dict[str, str]:
+        """Every subfolder that a job wrote, current or not, and the name it was written under."""
+        found = {}
+        for name in self._list(""):
+            for folder_id in filter(_FOLDER_ID.fullmatch, self._list(name)):
+                folder = f"{name}/{folder_id}"
+                parts = [part for part in self._list(folder) if part.startswith(_SPLIT)]
+                tables = {f"{folder}/{part}": part.removeprefix(_SPLIT) for part in parts}
+                found |= tables or {folder: name}
+        return found
+
+    def unused_folders(self) -> dict[str, str]:
+        """Those :meth:`stored_folders` that no table lists and no property names.
+
+        Earlier commits and failed jobs left them. They can be expired while no job is writing, once
+        none that started before the latest commit is still reading.
         """
-        listed = [folder for files in self.tables.values() for folder in files.folders]
-        in_use = {tuple(folder.split("/")[:2]) for folder in listed}
-        return [
-            f"{self.root}/{name}/{subfolder}"
-            for name in sorted(self.tables)
-            for subfolder in filesystem.list_names(self.spark, f"{self.root}/{name}")
-            if (name, subfolder) not in in_use
-        ]
+        in_use = [folder for files in self.tables.values() for folder in files.folders]
+        for value in self.properties.values():
+            in_use += value if isinstance(value, list) else [value]
+        stored = self.stored_folders()
+        return {folder: name for folder, name in stored.items() if folder not in in_use}
+
+    def size_of(self, folder: str) -> int:
+        """The bytes of all files in a subfolder."""
+        storage, location = filesystem.locate(self.spark, f"{self.root}/{folder}")
+        return storage.getContentSummary(location).getLength()
+
+    def discard_own_unused(self) -> list[str]:
+        """Delete those :meth:`unused_folders` that this very object wrote, and name them."""
+        unused = self.unused_folders()
+        own = [folder for folder in unused if folder.split(f"/{_SPLIT}")[0] in self._own_folders]
+        for folder in own:
+            storage, location = filesystem.locate(self.spark, f"{self.root}/{folder}")
+            storage.delete(location, True)
+        return own
+
+    def _list(self, folder: str) -> list[str]:
+        return filesystem.list_names(self.spark, f"{self.root}/{folder}")
 
     def _record(self, tables: dict[str, TableFiles], properties: dict[str, Any]) -> None:
         version = self.version + 1

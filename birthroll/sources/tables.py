@@ -39,6 +39,11 @@ def scan_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(*scan_tables(spark, data_dir, "national_counts", "state_counts"))
 
 
+def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives, dealt out by id so that those of one row group are inflated in parallel."""
+    return scan_table(spark, data_dir, "feed_archives").repartition("archive_id")
+
+
 def scan_geometry(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Outline vertices: the data folder's own, or those of the file at ``path``."""
     if path is None:

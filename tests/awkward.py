@@ -51,6 +51,8 @@ ODD_LINES = {
     **{name: ["Eve,F,5", ""] for name in ("yob.txt", "yob1984", "yob01984.csv", "YOB1984.txt")},
     **{name: ["NY,M,2001,Liam,5"] for name in ("NOTES.PDF", "_late %41+b=c.csv", "007")},
     "yob1900_1984.txt": ["Eve,F,6"],
+    "yob2001.txt": ["\ufeffEve,F,7", "\ufeff"],
+    "NY.TXT": ["\ufeffNY,F,2000,Eve,5", "NY,F,2000,Eve,6"],
 }
 
 

@@ -1,14 +1,18 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from birthroll.operators.constraints import ConstraintViolation
+from birthroll.plans.exports.jobs import copy_registries_delimited
 from birthroll.plans.load import jobs as load
+from birthroll.plans.load.deliveries import load_folders
 from birthroll.plans.load.loader import Loader
 from birthroll.plans.reports.jobs import publish_reports_from_feeds
+from birthroll.schemas import Feeds
 from birthroll.sources.star_store import StarStore
 from birthroll.sources.store import TableStore
-from birthroll.sources.tables import scan_feeds, scan_star
+from birthroll.sources.tables import scan_archives, scan_feeds, scan_star
 from tests.support import STATES, add_file, files_under, rows_of, write_tables
 
 OLD_NAMES = [(40, "Old"), (2**33, "Zoe")]
@@ -61,8 +65,9 @@ def test_a_skipped_store_is_not_written_to(spark, data, populated):
 def test_a_load_that_breaks_a_constraint_leaves_the_old_star(spark, data, populated):
     loader = Loader(populated, if_populated="replace", load_id="march")
     loader.prepare_feeds(scan_feeds(spark, data))
-    add_file(data, "national_counts", [("Latecomer", "M", 2000, 5)])
-    with pytest.raises(ConstraintViolation, match="registries.not_null: 1"):
+    damaged = populated.read("pending_first_names").where("nm_label != 'Zoe'")
+    populated.commit({"pending_first_names": damaged})
+    with pytest.raises(ConstraintViolation, match="registries.name_fk: 1"):
         loader.load_feeds(scan_feeds(spark, data))
     assert content(spark, populated.root) == (OLD_NAMES, STATES, OLD_FACTS)
 
@@ -80,6 +85,100 @@ def test_a_stopped_load_is_finished_from_what_it_stored(spark, data, out):
     assert content(spark, out) == (NEW_NAMES, STATES, NEW_FACTS)
 
 
+def test_a_load_reads_each_feed_twice(spark, awkward_data, without_broadcasts, out):
+    feeds, n_read = scan_feeds(spark, awkward_data), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = [rows.mapInArrow(count_rows, rows.schema) for rows in (feeds.national, feeds.state)]
+    Loader(StarStore(spark, out)).load_feeds(Feeds(*counted))
+    assert n_read.value == 2 * (feeds.national.count() + feeds.state.count())
+
+
+def test_a_resumed_load_does_not_open_the_archives_again(spark, awkward_data, out, monkeypatch):
+    archives = scan_archives(spark, awkward_data)
+    with monkeypatch.context() as patch:
+        patch.setattr(Loader, "_finish", lambda loader: None)
+        Loader(StarStore(spark, out), load_id="march").load_archives(archives)
+    unreadable = archives.withColumn("zip_bytes", F.raise_error("opened again").cast("binary"))
+    store = StarStore(spark, out)
+    assert Loader(store, load_id="march").load_archives(unreadable) == "loaded"
+    assert not store.read("residual_facts").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("lines", "broken"), [("CA,Twin\nNY,Twin", "st_name_unique"), ("CAL,California", "width")]
+)
+def test_a_faulty_states_file_is_refused_before_anything_is_stored(
+    spark, tmp_path, out, lines, broken
+):
+    (tmp_path / "states.csv").write_text(f"st_abbr,st_name\n{lines}")
+    with pytest.raises(ConstraintViolation, match=f"states.{broken}: 1"):
+        load_folders(spark, out, [f"{tmp_path}/in"], f"{tmp_path}/states.csv")
+    assert not files_under(out)
+
+
+def test_the_catalog_follows_a_refresh(spark, data, out):
+    for _ in range(2):
+        profile = load.catalog_star_tables(spark, data, out, "roll")
+        assert rows_of(profile.drop("description")) == [
+            ("names", "nm_code", 1, "bigint", 2, 0, 2, "40", str(2**33)),
+            ("names", "nm_label", 2, "string", 2, 0, 2, "Old", "Zoe"),
+            ("registries", "nm_code", 1, "bigint", 1, 0, 1, "40", "40"),
+            ("registries", "sex_code", 2, "string", 1, 0, 1, "M", "M"),
+            ("registries", "st_abbr", 4, "string", 1, 0, 1, "NY", "NY"),
+            ("registries", "total", 5, "int", 1, 0, 1, "9", "9"),
+            ("registries", "yob", 3, "smallint", 1, 0, 1, "2000", "2000"),
+            ("states", "st_abbr", 1, "string", 3, 0, 3, "CA", "NY"),
+            ("states", "st_name", 2, "string", 3, 0, 3, "California", "New York"),
+        ]
+    assert all(row.description for row in profile.collect())
+
+    visitor = spark.newSession()
+    assert rows_of(visitor.table("roll.registries")) == OLD_FACTS
+    add_file(data, "state_counts", [("Zoe", "F", 2001, "NY", -(2**31))])
+    load.refresh_star(spark, data, out)
+    assert rows_of(visitor.table("roll.names")) == NEW_NAMES
+    assert rows_of(visitor.sql("SELECT count(*), max(total) FROM roll.registries")) == [
+        (4, 2**31 + 7)
+    ]
+
+
+def test_an_empty_star_can_be_registered(spark, out):
+    StarStore(spark, out).create_tables()
+    profile = load.register_store(spark, out, "empty_roll").select("table_name", "n_rows")
+    assert rows_of(profile.distinct()) == [("names", 0), ("registries", 0), ("states", 51)]
+
+
+def test_a_run_frees_what_it_superseded_but_nothing_older(spark, data, out):
+    account = load.reclaim_store_space(spark, data, out)
+    assert rows_of(account.withColumn("bytes_freed", F.col("bytes_freed") > 0)) == [
+        ("names", 2, 2, 2, True),
+        ("registries", 1, 3, 3, True),
+        ("states", 0, 3, 3, False),
+    ]
+    assert content(spark, out) == (NEW_NAMES, STATES, NEW_FACTS)
+    assert load.list_superseded_data(spark, out).isEmpty()
+
+    earlier_files = files_under(out)
+    assert rows_of(load.reclaim_store_space(spark, data, out))[1] == ("registries", 0, 3, 6, 0)
+    assert earlier_files < files_under(out)
+    listed = load.list_superseded_data(spark, out).groupBy("table_name").count()
+    assert rows_of(listed) == [("first_names", 1), ("national_facts", 1), ("registries", 2)]
+
+
+def test_old_exports_are_superseded_but_a_stopped_load_is_not(spark, data, out):
+    Loader(StarStore(spark, out), load_id="march").prepare_feeds(scan_feeds(spark, data))
+    for _ in range(2):
+        copy_registries_delimited(spark, data, out, ["NULL"])
+    old, its_index = sorted(load.list_superseded_data(spark, out).where("n_bytes > 0").collect())
+    assert (old.table_name, its_index.table_name) == ("delimited", "delimited_exports")
+    assert old.folder != TableStore(spark, out).read("delimited_exports").first().folder
+
+
 def test_another_delivery_does_not_reuse_a_stopped_load(spark, data, populated):
     Loader(populated, None, "replace", "march").prepare_feeds(scan_feeds(spark, data))
     add_file(data, "state_counts", [("Aaron", "M", 2000, "NY", 5)])

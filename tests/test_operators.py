@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from birthroll.operators import constraints
 from birthroll.operators.components import connected_components
-from birthroll.operators.joins import lookup_join, unmatched
+from birthroll.operators.joins import lookup_join, unmatched, without_keys
 from birthroll.operators.ranking import number_rows, rank_by_total
 from birthroll.operators.state_index import StateIndex, count_members, members_matrix
-from birthroll.plans.quality.jobs import audit_star_constraints
+from birthroll.plans.quality import jobs as quality
 from birthroll.schemas import MAX_STATES, STATES
 from birthroll.session import local_table
 from birthroll.sources.store import TableStore
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, rows_of, task_metrics, write_tables
 
 
 def skewed_rows(spark):
@@ -67,6 +67,51 @@ def test_ranks_from_a_histogram_equal_window_ranks(spark):
     assert_same_rows(rank_by_total(rows, ["part"], "rank"), expected)
 
 
+def test_ranking_spreads_a_total_that_most_names_share(spark, without_broadcasts, many_tasks):
+    rows = spark.range(60_000).selectExpr("0 AS part", "IF(id % 2 = 0, 5, id % 99) AS total", "id")
+    ranked = rank_by_total(rows, ["part"], "rank")
+    per_task = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("rank"))
+    assert max(row[1] for row in per_task.collect()) < 60_000 / 6
+
+
+def test_only_rows_that_may_be_listed_are_shuffled(spark, without_broadcasts, tmp_path):
+    rows = spark.range(50_000).selectExpr("nullif(id, 7) AS key", "id")
+    listed = local_table(spark, [(None,), (5,), (-1,)], "key bigint")
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        kept = without_keys(rows, listed, ["key"]).toArrow()
+    assert sorted(kept["id"].to_pylist()) == [at for at in range(50_000) if at not in (5, 7)]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 100
+
+
+@pytest.mark.parametrize("table", ["first_names", "states", "registries"])
+def test_single_checks_know_the_columns_of_each_table(spark, tmp_path, table):
+    tables = {
+        "first_names": [(1, None), (1, "Ada"), (2, "Eve")],
+        "states": [("CA", None), ("CA", "California"), ("NY", "New York")],
+        "registries": [(1, "F", 2000, None, None), (1, "F", 2000, None, 5), (2, "F", 1, "CA", 5)],
+    }
+    data = write_tables(tmp_path, **tables)
+    assert rows_of(quality.check_not_null(spark, data, table)) == tables[table][:1]
+    assert rows_of(quality.check_unique(spark, data, table)) == [(*tables[table][0][:-1], 2)]
+
+
+def test_only_rows_that_pass_the_constraints_can_be_implausible(spark, tmp_path):
+    valid = [("Ada", "F", 2000, "CA", total) for total in (4, 10, 11)]
+    valid.append(("Bo", "M", 1900, None, 5))
+    invalid = [("Ada", "X", 2000, "CA", 1), ("Ada", "F", 2000, "PR", 1), ("", "F", 2000, "CA", 1)]
+    data = write_tables(
+        tmp_path,
+        states=[("CA", "California")],
+        national_counts=[("Ada", "F", 2000, 10)],
+        state_counts=[*valid, *invalid, ("Ada", "F", None, "CA", 1)],
+    )
+    assert rows_of(quality.implausible_state_counts(spark, data)) == [
+        ("Ada", "F", 2000, "CA", 4, 10, "below_threshold"),
+        ("Ada", "F", 2000, "CA", 11, 10, "exceeds_nation"),
+        ("Bo", "M", 1900, None, 5, None, "too_early"),
+    ]
+
+
 def test_components_of_a_long_chain_and_a_hub_that_no_task_sees_whole(spark):
     rng = random.Random(1)
     chain, spokes = rng.sample(range(600), 600), list(range(1000, 1300))
@@ -104,7 +149,7 @@ def test_the_audit_counts_every_rule(spark, tmp_path):
         states=[("DC", "District of Columbia"), ("CAL", "Twin"), ("NY", "Twin")],
         registries=[(1, "F", 2000, None, 5), (9, "FF", 2000, "PR", 5), (9, "M", None, "DC", 5)],
     )
-    audit_star_constraints(spark, data, f"{tmp_path}/out")
+    quality.audit_star_constraints(spark, data, f"{tmp_path}/out")
     assert rows_of(TableStore(spark, f"{tmp_path}/out").read("violation_counts")) == [
         ("first_names", "nm_code_unique", 1),
         ("first_names", "nm_label_unique", 1),

@@ -32,7 +32,7 @@ def test_replacing_a_table_removes_no_file(spark, store):
     assert rows_of(store.publish("a", spark.range(5, 6))) == [(5,)]
     assert rows_of(earlier_read) == [(0,)]
     assert earlier_files < files_under(store.root)
-    assert store.unused_folders() == [f"{store.root}/{earlier_folder}"]
+    assert store.unused_folders() == {earlier_folder: "a"}
 
 
 def test_appended_rows_must_have_the_same_schema(spark, store):
