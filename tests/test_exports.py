@@ -1,13 +1,17 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from birthroll.plans.exports import jobs as exports
-from birthroll.schemas import FIRST_NAMES
+from birthroll.plans.exports import relational
+from birthroll.schemas import FIRST_NAMES, REGISTRIES
 from birthroll.session import local_table
-from birthroll.sources.database import Database, jdbc_exchange
+from birthroll.sources.database import Database
 from birthroll.sources.delimited import copy_delimited
-from tests.support import STATES, add_file, assert_same_rows, rows_of, write_tables
+from birthroll.sources.store import TableStore
+from tests.support import STATES, add_file, assert_same_rows, rows_of, task_metrics, write_tables
 
 TEXTS = [None, "", " ", "NULL", '"', "é", "a\tb", "a\r\nb"]
 TEXTS += ["\\", "\\\\t", "\\t", "\\134", "\\N"]
@@ -26,16 +30,68 @@ def test_a_backslash_null_marker_loses_nothing(spark, tmp_path):
 
 
 def test_a_second_exchange_replaces_the_rows_in_the_database(spark):
-    database = Database.embedded(spark)
-    for rows in (list(enumerate(TEXTS)), [(2**40, "only")], []):
-        names = local_table(spark, rows, FIRST_NAMES)
-        assert_same_rows(jdbc_exchange(names, database, "first_names", split_by="nm_code"), rows)
+    database = Database.open(spark)
+    for rows in (list(enumerate(TEXTS)), [(-(2**40) - 1, "only"), (None, "no code")], []):
+        database.drop("first_names")
+        database.fill("first_names", local_table(spark, rows, FIRST_NAMES))
+        assert_same_rows(database.read("first_names", FIRST_NAMES.names, ["nm_code"]), rows)
+
+
+def test_writers_and_readers_share_the_facts_of_one_name_and_year(spark, tmp_path):
+    options = ["driver=org.apache.derby.jdbc.EmbeddedDriver", "user=tester", "batchsize=100"]
+    database = Database.open(spark, None, options, writers=3, readers=2)
+    facts = local_table(spark, [(1, "F", 2000, None, total) for total in range(600)], REGISTRIES)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        database.fill("registries", facts)
+    assert [task["Output Metrics"]["Records Written"] for task in tasks].count(200) == 3
+    per_reader = relational.read_facts(database).groupBy(F.spark_partition_id()).count()
+    assert rows_of(per_reader) == [(0, 300), (1, 300)]
+
+
+def test_the_database_enforces_the_constraints_after_every_delivery(spark, tmp_path):
+    facts = [(1, "F", 2000, None, 5), (2, "M", 2000, "C ", 5), (3, "F", 2000, "CA", 5)]
+    facts += [(1, "F", 2000, "CAL", 5), (1, "F ", 2000, "CA", 5)]
+    data = write_tables(
+        tmp_path,
+        first_names=[(1, "Ada"), (2, "Ada "), (3, "Ada"), (4, "\U00020000" * 20)],
+        states=[*STATES, ("C", "See"), ("C ", "See "), ("CAL", "Cal")],
+        registries=facts,
+    )
+    outcomes = ["loaded", "loaded", "name_fk", "state_fk", "sex_chk"]
+    database = Database.open(spark)
+    for _ in range(2):
+        result = exports.export_star_with_constraints(spark, data, f"{tmp_path}/out", database.url)
+        assert_same_rows(result, [(*fact, outcome) for fact, outcome in zip(facts, outcomes)])
+    store = TableStore(spark, f"{tmp_path}/out")
+    assert rows_of(store.read("left_out_first_names")) == [(3, "Ada", "nm_label_unique")]
+    assert rows_of(store.read("left_out_states")) == [("CAL", "Cal", "width")]
+
+    refused = {
+        "first_names VALUES (1, 'Eve', DEFAULT)": "NAME_PK",
+        "first_names VALUES (5, 'Ada ', DEFAULT)": "LABEL_UNIQUE",
+        "states VALUES ('CA', 'Other', DEFAULT, DEFAULT)": "STATE_PK",
+        "states VALUES ('ZZ', 'See', DEFAULT, DEFAULT)": "STATE_NAME_UNIQUE",
+        "registries VALUES (9, 'F', 2000, NULL, 5, DEFAULT)": "NAME_FK",
+        "registries VALUES (1, 'F', 2000, 'CA ', 5, DEFAULT)": "STATE_FK",
+        "registries VALUES (1, 'F ', 2000, NULL, 5, DEFAULT)": "SEX_CHK",
+        "registries VALUES (1, 'F', NULL, NULL, 5, DEFAULT)": "NULL value",
+    }
+    for row, complaint in refused.items():
+        with pytest.raises(Py4JJavaError, match=complaint):
+            database.execute(f"INSERT INTO {row}")
+    reports = exports.report_on_database(spark, database.url, name="Ada ", sex="M")
+    assert rows_of(reports) == [
+        ("count", "C ", "M", 5.0),
+        ("listing", "C ", "Ada ", 5.0),
+        ("share", "C ", "M", 1.0),
+        ("trend", "2000", "M", 5.0),
+    ]
 
 
 def test_exchanging_the_star_twice_with_one_address_gives_the_same_rows(spark, tmp_path):
     facts = [(1, "F", 2000, "CA", 5), (1, "F", 2000, "CA", 5), (2, "M", 2001, None, 6)]
     data = write_tables(tmp_path, 2, states=STATES, first_names=[(1, "O'Neil ")], registries=facts)
-    url = Database.embedded(spark).url
+    url = Database.open(spark).url
     for _ in range(2):
         assert rows_of(exports.exchange_star_with_database(spark, data, url)) == [
             (1, "O'Neil ", "F", 2000, "CA", "California", 5),
