@@ -5,11 +5,13 @@ A revision gives a key's new total; a null total withdraws the key. In a key, nu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.operators.facts import join_names
-from birthroll.operators.joins import lookup_join
+from birthroll.operators.joins import lookup_join, without_keys
 from birthroll.operators.reconcile import residuals_per_key, sums_side_by_side
 from birthroll.schemas import NATIONAL_KEY, STATE_KEY, Feeds
 from birthroll.scratch import materialize
@@ -26,10 +28,11 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return per_key.select(*STATE_KEY, "latest.total", "latest.revision_id", "latest.issued_at")
 
 
-def apply_revisions(counts: DataFrame, latest: DataFrame) -> DataFrame:
+def apply_revisions(
+    counts: DataFrame, latest: DataFrame, key: Sequence[str] = STATE_KEY
+) -> DataFrame:
     """``counts`` with all rows of each revised key replaced by its one ``latest`` revision."""
-    revised_keys = latest.select(*STATE_KEY)
-    untouched = lookup_join(counts, revised_keys, STATE_KEY, "left_anti", null_safe=True)
+    untouched = without_keys(counts, latest, key)
     return untouched.union(latest.dropna(subset="total").select(*counts.columns))
 
 

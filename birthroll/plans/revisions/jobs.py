@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthroll.operators.reconcile import residuals_per_key
+from birthroll.plans.load.assembly import labelled_facts
+from birthroll.plans.load.loader import Loader
 from birthroll.plans.revisions import changes
+from birthroll.plans.revisions.star import correct_star
+from birthroll.sources.star_store import StarStore
 from birthroll.sources.store import TableFiles, TableStore
 from birthroll.sources.tables import scan_feeds, scan_table, scan_tables
 
@@ -17,17 +21,32 @@ def merge_count_revisions(
     """Upsert corrections and withdrawals into the stored state counts, and return the table.
 
     A key's last issued revision replaces all its rows, or removes them if it has no total. A new
-    store starts as a copy of the data folder's state counts.
+    store starts as a copy of the data folder's state counts, and can take its place in other jobs.
     """
     store = TableStore.for_output(spark, out_dir)
-    if "revised_counts" not in store.tables:
+    if "state_counts" not in store.tables:
         counts = scan_table(spark, data_dir, "state_counts")
         unrevised = counts.withColumn("revision_id", F.lit(None).cast("bigint"))
-        store.commit({"revised_counts": unrevised})
+        store.commit({"state_counts": unrevised})
     latest = _stage_latest(store, scan_table(spark, data_dir, "count_revisions"))
-    merged = changes.apply_revisions(store.read("revised_counts"), store.scan(latest))
-    store.commit({"revised_counts": merged, "applied_revisions": latest})
-    return store.read("revised_counts")
+    merged = changes.apply_revisions(store.read("state_counts"), store.scan(latest))
+    store.commit({"state_counts": merged, "applied_revisions": latest})
+    return store.read("state_counts")
+
+
+def apply_revisions_to_star(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Carry corrections through to a loaded star, without a reload, and return its facts.
+
+    State facts, their residuals and new names change in one commit, and all codes are kept. A new
+    store starts as a load of the data folder's uncorrected feeds.
+    """
+    store = StarStore.for_output(spark, out_dir)
+    if "state_facts" not in store.tables:
+        Loader(store, scan_table(spark, data_dir, "states")).load_feeds(scan_feeds(spark, data_dir))
+    correct_star(store, scan_table(spark, data_dir, "count_revisions"))
+    return labelled_facts(store.read("registries"), store.read("first_names"))
 
 
 def rebook_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

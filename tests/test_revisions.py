@@ -4,9 +4,12 @@ from datetime import UTC, datetime
 
 import pytest
 
+from birthroll.plans.load import jobs as load
+from birthroll.plans.reports import jobs as reports
 from birthroll.plans.revisions import jobs as revisions
+from birthroll.plans.revisions import star
 from birthroll.sources.store import TableStore
-from tests.support import add_file, rows_of, write_tables
+from tests.support import STATES, add_file, rows_of, write_tables
 
 
 def revision(revision_id: int, day: int, label: str, total: int | None) -> tuple:
@@ -18,6 +21,7 @@ def revision(revision_id: int, day: int, label: str, total: int | None) -> tuple
 def data(tmp_path) -> str:
     return write_tables(
         tmp_path / "data",
+        states=STATES,
         national_counts=[(label, "F", 2000, 20) for label in ("Ada", "Eve", "Mia")],
         state_counts=[(label, "F", 2000, "CA", 5) for label in ("Ada", "Ada", "Eve", "Mia")],
         count_revisions=[revision(1, 10, "Ada", 20), revision(2, 10, "Eve", None)],
@@ -47,3 +51,35 @@ def test_rebooking_updates_and_removes_stored_residuals(spark, data, tmp_path):
     assert revisions.rebook_residuals(spark, data, out).isEmpty()
     stored = TableStore(spark, out).read("residuals")
     assert rows_of(stored) == [("Eve", "F", 2000, 20), ("Mia", "F", 2000, 15)]
+
+
+def test_other_jobs_see_the_merged_counts(spark, data, tmp_path):
+    revisions.merge_count_revisions(spark, data, f"{tmp_path}/out")
+    sums = load.sum_over_states(spark, f"{tmp_path}/out")
+    assert rows_of(sums) == [("Ada", "F", 2000, 20), ("Mia", "F", 2000, 5)]
+
+
+def test_corrections_reach_the_star_once_and_all_together(spark, data, tmp_path, monkeypatch):
+    out, late = f"{tmp_path}/out", f"{tmp_path}/late"
+    corrected = [
+        (1, "Ada", "F", 2000, "CA", 20),
+        (2, "Eve", "F", 2000, None, 20),
+        (3, "Mia", "F", 2000, None, 15),
+        (3, "Mia", "F", 2000, "CA", 5),
+    ]
+    assert rows_of(revisions.apply_revisions_to_star(spark, data, out)) == corrected
+    assert rows_of(reports.abs_freq_by_state(spark, out, "Ada")) == [("california", 20)]
+    version = TableStore(spark, out).version
+    assert rows_of(revisions.apply_revisions_to_star(spark, data, out)) == corrected
+
+    totals = [("Ada", 1), ("Abi", 8), ("Withdrawn", None), ("", 5)]
+    add_file(late, "count_revisions", [revision(at, 9, *row) for at, row in enumerate(totals, 3)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(star, "enforce", lambda violations: 1 / 0)
+        revisions.apply_revisions_to_star(spark, late, out)
+    assert TableStore(spark, out).version == version
+
+    with_late = rows_of(revisions.apply_revisions_to_star(spark, late, out))
+    assert with_late == [*corrected, (4, "Abi", "F", 2000, "CA", 8)]
+    rejected = TableStore(spark, out).read("quarantined_revisions")
+    assert rows_of(rejected.select("revision_id", "reason")) == [(6, "label_length")]
