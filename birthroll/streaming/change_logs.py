@@ -1,61 +1,90 @@
-"""Tables that take a batch's changes without being rewritten.
+"""Tables that take a batch's changes without being rewritten or read in full.
 
-Changes are appended, and folded together when the table is read. Once enough have piled up, the
-folded table takes their place.
+Changes are appended, sorted by their key, and folded together when the table is read. Once enough
+have piled up the newest are merged. An older folder joins them only when they have grown as large,
+so a row is rewritten only logarithmically often.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.operators.facts import sum_totals
+from birthroll.operators.joins import lookup_join
 from birthroll.operators.ranking import top_per_group
 from birthroll.sources.store import TableFiles, TableStore
 
+_PUSHED_VALUES = 5_000
+
+
+class ChangeLog:
+    """A table that only gains rows, in at most ``max_folders`` folders."""
 
-class _ChangeLog(ABC):
     def __init__(
-        self, store: TableStore, name: str, key: Sequence[str], max_folders: int = 16
+        self, store: TableStore, name: str, key: Sequence[str] = (), max_folders: int = 16
     ) -> None:
         self.store = store
         self.name = name
         self.key = tuple(key)
         self.max_folders = max_folders
 
+    def stage(self, rows: DataFrame) -> TableFiles:
+        """Write the rows of a batch."""
+        return self.store.stage(self.name, rows, sort_by=self.key)
+
     def add(self, staged: TableFiles) -> dict[str, TableFiles]:
         """What to commit so that the ``staged`` changes take effect."""
-        files = self.store.extended(self.name, staged)
-        if len(files.folders) > self.max_folders:
-            files = self.store.stage(self.name, self._fold(self.store.scan(files)))
-        return {self.name: files}
+        store, files = self.store, self.store.extended(self.name, staged)
+        if len(files.folders) <= self.max_folders:
+            return {self.name: files}
+        sizes = [store.size_of(folder) for folder in files.folders]
+        outgrown = [at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])]
+        n_kept = min(outgrown, default=len(sizes) - 2)
+        newest = store.scan(TableFiles(files.schema, files.folders[n_kept:]))
+        merged = store.stage(self.name, self._fold(newest, whole=not n_kept), sort_by=self.key)
+        return {self.name: TableFiles(files.schema, files.folders[:n_kept]) + merged}
 
     def read(self) -> DataFrame:
-        """The committed table, with one row per key."""
+        """The committed table."""
         log = self.store.read(self.name)
         return log if len(self.store.tables[self.name].folders) == 1 else self._fold(log)
 
-    @abstractmethod
-    def _fold(self, log: DataFrame) -> DataFrame:
-        """Reduce the log to at most one row per key."""
+    def entries_for(self, keys: DataFrame) -> DataFrame:
+        """The unfolded rows that match distinct ``keys``, which are the first columns of the key.
+
+        The scan gets their first column's values, or its range if there are many, and skips the
+        pages that hold none of them.
+        """
+        column = F.col(self.key[0])
+        values = [value for (value,) in keys.select(column).distinct().take(_PUSHED_VALUES + 1)]
+        if len(values) <= _PUSHED_VALUES:
+            wanted = column.isin(values)
+        else:
+            wanted = column.between(*keys.agg(F.min(column), F.max(column)).first())
+        nearby = self.store.read(self.name).where(wanted)
+        return lookup_join(nearby, keys, keys.columns, "left_semi")
+
+    def _fold(self, log: DataFrame, whole: bool = True) -> DataFrame:
+        """The fewest rows that say the same as ``log``, which is the ``whole`` log or its end."""
+        return log
 
 
-class SumTable(_ChangeLog):
+class SumTable(ChangeLog):
     """Running sums, per key, of all other columns."""
 
     def stage(self, rows: DataFrame) -> TableFiles:
         """Write the sums of a batch."""
-        return self.store.stage(self.name, self._fold(rows))
+        return super().stage(self._fold(rows))
 
-    def _fold(self, log: DataFrame) -> DataFrame:
+    def _fold(self, log: DataFrame, whole: bool = True) -> DataFrame:
         measures = [column for column in log.columns if column not in self.key]
         return sum_totals(log, *self.key, measures=measures)
 
 
-class UpsertTable(_ChangeLog):
+class UpsertTable(ChangeLog):
     """The latest row of each key that has not been deleted. In a key, null matches null."""
 
     def stage(self, rows: DataFrame, delete_if: Column | None = None) -> TableFiles:
@@ -64,7 +93,7 @@ class UpsertTable(_ChangeLog):
             "_version": F.lit(self.store.version + 1).cast("bigint"),
             "_deleted": F.lit(False) if delete_if is None else delete_if,
         }
-        return self.store.stage(self.name, rows.withColumns(marks))
+        return super().stage(rows.withColumns(marks))
 
     def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> dict[str, TableFiles]:
         """Stage a batch, and return what to commit."""
@@ -73,6 +102,6 @@ class UpsertTable(_ChangeLog):
     def read(self) -> DataFrame:
         return super().read().where(~F.col("_deleted")).drop("_version", "_deleted")
 
-    def _fold(self, log: DataFrame) -> DataFrame:
+    def _fold(self, log: DataFrame, whole: bool = True) -> DataFrame:
         latest = top_per_group(log, self.key, [F.desc("_version")], 1).drop("place")
-        return latest.where(~F.col("_deleted"))
+        return latest.where(~F.col("_deleted")) if whole else latest

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import operator
+from collections import ChainMap
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from birthroll.functions.feed import is_known_sex
-from birthroll.operators.dictionary import new_names, one_code_per_label
+from birthroll.functions.feed import is_known_sex, label_fits
+from birthroll.operators.dictionary import assign_codes, one_code_per_label
 from birthroll.operators.facts import sum_totals
-from birthroll.operators.joins import lookup_join
 from birthroll.operators.ranking import top_per_group
 from birthroll.operators.screening import assess_lines
 from birthroll.operators.state_index import StateIndex
 from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, QUARANTINE, STATE_COUNTS, Feeds
 from birthroll.sources.store import TableStore
-from birthroll.streaming.change_logs import SumTable, UpsertTable
-from birthroll.streaming.runner import Changes, StreamedTables
+from birthroll.streaming.change_logs import ChangeLog, SumTable, UpsertTable
+from birthroll.streaming.runner import Changes, StreamedTables, count_arrivals
 
 _PLACE = ("folder", "file_name", "line_no")
+_RANKING = ["st_abbr", "sex_code"]
+_RANKED_NAME = [*_RANKING, "nm_label"]
 
 
 class FeedTables(StreamedTables):
@@ -38,7 +43,7 @@ class FeedTables(StreamedTables):
             "quarantine": QUARANTINE.names,
         }
         staged = self.store.stage_split(assess_lines(batch, self.states), table, columns)
-        return {name: self.store.extended(name, files) for name, files in staged.items()}
+        return ChainMap(*[ChangeLog(self.store, name).add(files) for name, files in staged.items()])
 
     def read(self) -> DataFrame:
         """The accepted rows of both feeds, with the place of their line."""
@@ -51,7 +56,7 @@ class LiveResiduals(StreamedTables):
 
     Each national row is compared with the whole state sum, so a key needs all its national totals.
     The table ``tallies`` counts equal ones together, which keeps a key small however often it is
-    repeated. A batch recomputes only the keys that it touches.
+    repeated. A batch reads and recomputes only the keys that it touches.
     """
 
     name = "residuals"
@@ -72,8 +77,8 @@ class LiveResiduals(StreamedTables):
         staged = self.tallies.stage(batch)
         tallies = self.store.scan(staged)
         if "tallies" in self.store.tables:
-            touched, earlier = tallies.select(*NATIONAL_KEY).distinct(), self.store.read("tallies")
-            tallies = tallies.union(lookup_join(earlier, touched, NATIONAL_KEY, "left_semi"))
+            touched = tallies.select(*NATIONAL_KEY).distinct()
+            tallies = tallies.union(self.tallies.entries_for(touched))
         state_total = F.sum("state_total").over(Window.partitionBy(*NATIONAL_KEY))
         excess = F.greatest(F.col("national_total") - F.col("state_total"), F.lit(0))
         current = (
@@ -98,23 +103,28 @@ class GrowingDictionary(StreamedTables):
     output_mode = "update"
 
     def __init__(self, store: TableStore, counts: DataFrame, initial_names: DataFrame) -> None:
-        labelled = counts.dropna(subset="nm_label")
-        super().__init__(store, labelled.groupBy("nm_label").agg(F.count("*").alias("n_rows")))
+        super().__init__(store, count_arrivals(counts.dropna(subset="nm_label"), "nm_label"))
         self.sightings = UpsertTable(store, "sightings", ["nm_label"])
-        if "first_names" not in store.tables:
-            (greatest,) = initial_names.agg(F.max("nm_code")).first()
-            store.commit({"first_names": initial_names}, properties={"last_initial_code": greatest})
+        self.names = ChangeLog(store, "first_names", ["nm_label"])
+        if "last_code" not in store.properties:
+            names = store.read("first_names") if "first_names" in store.tables else initial_names
+            greatest = names.agg(F.max("nm_code")).first()[0] or 0
+            codes = {"last_initial_code": greatest, "last_code": greatest}
+            store.commit({"first_names": self.names.stage(names)}, properties=codes)
 
     def apply(self, batch: DataFrame) -> Changes:
-        store = self.store
-        seen = self.sightings.stage(batch)
-        added = store.stage("first_names", new_names(store.scan(seen), store.read("first_names")))
-        return {**self.sightings.add(seen), "first_names": store.extended("first_names", added)}
+        store, seen = self.store, self.sightings.stage(batch)
+        may_be_unknown = F.col("is_new") & label_fits(F.col("nm_label"))
+        labels = store.scan(seen).where(may_be_unknown).select("nm_label")
+        unknown = labels.join(self.names.entries_for(labels), "nm_label", "left_anti")
+        added = self.names.stage(assign_codes(unknown, store.properties["last_code"] + 1))
+        self.properties["last_code"] = store.properties["last_code"] + store.scan(added).count()
+        return {**self.sightings.add(seen), **self.names.add(added)}
 
     def read(self) -> DataFrame:
         """Every label with its code, whether the stream added it, and how often it was seen."""
         names = one_code_per_label(self.store.read("first_names"))
-        is_new = F.col("nm_code") > (self.store.properties["last_initial_code"] or 0)
+        is_new = F.col("nm_code") > self.store.properties["last_initial_code"]
         return names.join(self.sightings.read(), "nm_label", "left").select(
             "nm_label",
             "nm_code",
@@ -126,24 +136,45 @@ class GrowingDictionary(StreamedTables):
 class StateLeaders(StreamedTables):
     """``leaders``: the most given names per state and sex, published after each batch.
 
-    A negative count can drop a leader below any other name, so each batch ranks all running sums.
+    A batch ranks the sums that it changed together with the old leaders. Only a negative count can
+    let any other name pass a leader, and only then are the stored ``sums`` of that group read.
     """
 
     name = "leaders"
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, store: TableStore, counts: DataFrame, states: DataFrame, n: int) -> None:
         usable = counts.dropna(subset=["nm_label", "total"]).where(
             is_known_sex() & F.col("st_abbr").isin(StateIndex(states).codes)
         )
-        super().__init__(store, sum_totals(usable, "st_abbr", "sex_code", "nm_label"))
-        self.n = n
+        super().__init__(store, sum_totals(usable, *_RANKED_NAME))
+        self.sums = UpsertTable(store, "sums", _RANKED_NAME)
+        self.n = self.properties["n_leaders"] = n
 
     def apply(self, batch: DataFrame) -> Changes:
-        order = [F.desc("total"), "nm_label"]
-        leaders = top_per_group(batch, ["st_abbr", "sex_code"], order, self.n)
-        return {"leaders": leaders.select("st_abbr", "sex_code", "place", "nm_label", "total")}
+        staged = self.sums.stage(batch)
+        contenders = self.store.scan(staged).select(*batch.columns)
+        if "leaders" in self.store.tables:
+            unchanged = self._earlier_contenders(contenders).join(contenders, _RANKED_NAME, "anti")
+            contenders = contenders.unionByName(unchanged)
+        leaders = top_per_group(contenders, _RANKING, [F.desc("total"), "nm_label"], self.n)
+        ranking = leaders.select(*_RANKING, "place", "nm_label", "total")
+        return {**self.sums.add(staged), "leaders": ranking}
 
     def read(self) -> DataFrame:
         """The latest ranking."""
         return self.store.read("leaders")
+
+    def _earlier_contenders(self, changed: DataFrame) -> DataFrame:
+        if self.n > self.store.properties["n_leaders"]:
+            return self.sums.read()
+        leaders = self.read().drop("place")
+        compared = changed.withColumnRenamed("total", "new_total").join(leaders, _RANKED_NAME)
+        fallen = compared.where(F.col("new_total") < F.col("total"))
+        # There are two rankings per state at most.
+        shaken = [
+            (F.col("st_abbr") == st_abbr) & (F.col("sex_code") == sex_code)
+            for st_abbr, sex_code in fallen.select(*_RANKING).distinct().collect()
+        ]
+        is_shaken = reduce(operator.or_, shaken, F.lit(False))
+        return leaders.where(~is_shaken).unionByName(self.sums.read().where(is_shaken))

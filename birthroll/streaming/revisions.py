@@ -1,7 +1,7 @@
 """Upkeep of tables that follow the stream of corrections.
 
 No revision may be dropped for being late, so these streams have no watermark, and Spark's state
-grows with the number of revised keys. Keep it in RocksDB, as the recommended settings do.
+grows with the number of revisions. Keep it in RocksDB, as the recommended settings do.
 """
 
 from __future__ import annotations
@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.functions.measures import MICROSECONDS_PER_DAY, utc_date
-from birthroll.operators.joins import unmatched
 from birthroll.plans.revisions.changes import latest_revisions
 from birthroll.schemas import STATE_KEY
 from birthroll.sources.store import TableStore
 from birthroll.streaming.change_logs import SumTable, UpsertTable
-from birthroll.streaming.runner import Changes, StreamedTables
+from birthroll.streaming.runner import Changes, StreamedTables, count_arrivals
 
 
 class CorrectedCounts(StreamedTables):
@@ -39,11 +38,11 @@ class CorrectedCounts(StreamedTables):
 class RevisionActivity(StreamedTables):
     """``revision_activity``: revisions, withdrawals and late arrivals per day and state.
 
-    Spark's streaming ``dropDuplicates`` sends every copy of a revision to one task. Here the
-    copies in a batch merge before the shuffle, and the table ``counted`` keeps out later ones.
+    Spark's keyed state remembers each revision once, and a batch counts only those new to it.
     """
 
     name = "activity"
+    output_mode = "update"
 
     def __init__(self, store: TableStore, revisions: DataFrame) -> None:
         delay = F.unix_micros("received_at") - F.unix_micros("issued_at")
@@ -55,17 +54,12 @@ class RevisionActivity(StreamedTables):
             F.col("total").isNull().cast("int").alias("n_withdrawals"),
             (delay > MICROSECONDS_PER_DAY).cast("int").alias("n_late"),
         )
-        super().__init__(store, events)
+        super().__init__(store, count_arrivals(events, *events.columns))
         self.activity = SumTable(store, "revision_activity", ["issue_day", "st_abbr"])
 
     def apply(self, batch: DataFrame) -> Changes:
-        store = self.store
-        arrived = store.stage("counted", batch.distinct())
-        unseen = store.scan(arrived)
-        if "counted" in store.tables:
-            unseen = unmatched(unseen, store.read("counted"), "revision_id")
-        sums = self.activity.stage(unseen.drop("revision_id"))
-        return {**self.activity.add(sums), "counted": store.extended("counted", arrived)}
+        unseen = batch.where("is_new").drop("revision_id", "n_rows", "is_new")
+        return self.activity.add(self.activity.stage(unseen))
 
     def read(self) -> DataFrame:
         """The daily counts so far."""

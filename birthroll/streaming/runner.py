@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from birthroll.schemas import INPUT_TABLES
 from birthroll.sources import filesystem
@@ -20,7 +21,14 @@ _BATCH_BYTES = 512 << 30
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table of a data folder as a stream, which grows as files are added to its directory."""
+    """A table of a data folder as a stream, which grows as files are added to its directory.
+
+    A store is refused: its folders get merged and replaced, which a stream would take for new rows.
+    """
+    if name in TableStore(spark, data_dir).tables:
+        raise ValueError(f"Cannot stream {name} from the store {data_dir}; use a batch job on it.")
+    if not filesystem.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"There is no {name}.parquet to stream in {data_dir}.")
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -30,6 +38,17 @@ def stream_table(
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
+def count_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """Each key's ``n_rows`` so far and, in update mode, whether it ``is_new`` in this batch.
+
+    Unlike ``dropDuplicates``, this merges the copies of a hot key before the shuffle.
+    """
+    # A batch has one timestamp of its own, and keeps it when it is repeated.
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(*key).agg(F.count("*").alias("n_rows"), is_new)
+
+
 class StreamedTables(ABC):
     """Tables of a store that one stream keeps current.
 
@@ -45,6 +64,8 @@ class StreamedTables(ABC):
         self.store = store
         self.stream = stream
         self.checkpoint_folder = f"{store.root}/_streams/{self.name}"
+        # What :meth:`apply` puts here is committed with its changes.
+        self.properties: dict[str, int] = {}
 
     @property
     def last_batch(self) -> int | None:
@@ -92,4 +113,5 @@ class StreamedTables(ABC):
             batch.write.format("noop").mode("append").save()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.commit(self.apply(batch), properties={f"{self.name}_last_batch": batch_id})
+        changes, progress = self.apply(batch), {f"{self.name}_last_batch": batch_id}
+        self.store.commit(changes, properties=self.properties | progress)

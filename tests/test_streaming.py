@@ -3,6 +3,7 @@ from __future__ import annotations
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from itertools import count
 
 import pytest
@@ -12,9 +13,21 @@ from pyspark.sql import functions as F
 from birthroll.session import local_table
 from birthroll.sources.store import TableStore
 from birthroll.streaming import jobs as streaming
-from birthroll.streaming.change_logs import SumTable, UpsertTable
+from birthroll.streaming.change_logs import ChangeLog, SumTable, UpsertTable
 from tests.awkward import awkward_tables
-from tests.support import STATES, add_file, assert_same_rows, rows_of, run_sql, statement
+from tests.support import (
+    STATES,
+    add_file,
+    assert_same_rows,
+    rows_of,
+    rows_scanned,
+    run_sql,
+    statement,
+    task_metrics,
+    write_tables,
+)
+
+MARCH = datetime(2025, 3, 1, tzinfo=UTC)
 
 
 def run_with_crashes(spark, monkeypatch, job, data: str, out: str):
@@ -48,7 +61,8 @@ def run_with_crashes(spark, monkeypatch, job, data: str, out: str):
 def test_crashes_lose_and_double_nothing(spark, awkward_data, tmp_path, monkeypatch, job, expected):
     result = run_with_crashes(spark, monkeypatch, job, awkward_data, str(tmp_path))
     assert_same_rows(result, run_sql(awkward_data, statement(job, expected)))
-    assert list(TableStore(spark, str(tmp_path)).properties.values()) == [2]
+    properties = TableStore(spark, str(tmp_path)).properties
+    assert [value for key, value in properties.items() if key.endswith("last_batch")] == [2]
 
 
 def test_the_dictionary_grows_without_gaps_or_repeats(spark, awkward_data, tmp_path, monkeypatch):
@@ -136,3 +150,50 @@ def test_change_logs_read_the_same_after_compaction(spark, tmp_path):
     assert rows_of(sums.read()) == [(None, 7), ("a", 1), ("b", 10)]
     assert rows_of(latest.read()) == [(None, 5), ("b", 7)]
     assert len(store.tables["latest"].folders) == 2
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_history(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    appended = ChangeLog(store, "appended", max_folders=3)
+    latest = UpsertTable(store, "latest", ["id"], max_folders=3)
+    history = spark.range(50_000)
+    store.commit({**appended.add(appended.stage(history)), **latest.upsert(history)})
+    oldest = {name: files.folders[0] for name, files in store.tables.items()}
+    for at in range(6):
+        batch = spark.range(at, at + 1)
+        store.commit({**appended.add(appended.stage(batch)), **latest.upsert(batch, F.lit(True))})
+        assert all(len(files.folders) <= 3 for files in store.tables.values())
+    assert {name: files.folders[0] for name, files in store.tables.items()} == oldest
+    assert (appended.read().count(), latest.read().count()) == (50_006, 49_994)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (streaming.stream_residuals, "national_counts", lambda at: (f"N{at}", "F", 2000, 5)),
+        (streaming.stream_name_dictionary, "national_counts", lambda at: (f"N{at}", "F", 2000, 5)),
+        (streaming.stream_state_leaders, "state_counts", lambda at: (str(at), "F", 2000, "CA", at)),
+        (
+            streaming.stream_revision_activity,
+            "count_revisions",
+            lambda at: (at, MARCH, MARCH, "Ada", "F", 2000, "CA", 5),
+        ),
+    ],
+)
+def test_a_batch_of_one_row_reads_little_of_a_large_history(spark, tmp_path, job, table, row):
+    history = [row(at) for at in range(0, 100_000, 2)]
+    data = write_tables(tmp_path / "data", states=STATES, **{table: history})
+    before = rows_of(job(spark, data, f"{tmp_path}/out"))
+    add_file(data, table, [row(99_991)])
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        result = job(spark, data, f"{tmp_path}/out")
+    assert 0 < rows_scanned(tasks) < len(history) / 5
+    assert rows_of(result) != before
+
+
+def test_a_store_or_a_missing_table_is_no_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="count_revisions"):
+        streaming.stream_apply_revisions(spark, f"{tmp_path}/nowhere")
+    TableStore(spark, str(tmp_path)).commit({"national_counts": spark.range(1)})
+    with pytest.raises(ValueError, match="from the store"):
+        streaming.stream_residuals(spark, str(tmp_path))
