@@ -42,7 +42,7 @@ _ROUNDING = 1e-10
 
 
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
-    """Turn each component ``x`` into ``floor(scale * x)``; vectors that are not finite into null."""
+    """Turn each component ``x`` into ``floor(scale * x)``. Non-finite vectors become null."""
     whole = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")))
     return vectors.withColumn("embedding", F.when(is_finite("embedding"), whole))
 

@@ -60,7 +60,7 @@ class SmallWorld:
             layer[:] = neighbours[self._flat_places(bounds, number)]
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """A row per query of the ``beam`` nearest nodes found, in no order and filled up with -1."""
+        """A row per query of the ``beam`` nearest nodes found, in no order, filled up with -1."""
         queries = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
         return self._explore(queries, self._descend(queries, 0), 0, beam)[0]
 
