@@ -6,9 +6,6 @@ The folder holds ``documents(doc_id, text, source, ...)``, ``labels(doc_id, toxi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import cycle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +13,7 @@ from birthroll.llm.corpus import scan, write_table
 from birthroll.llm.exact_search import exact_top_k, quantize
 from birthroll.llm.graph_search import build_graph_index, search_graph_index
 from birthroll.llm.jaccard_join import near_duplicate_groups
-from birthroll.llm.mixing import Source, plan_mix
+from birthroll.llm.mixing import cycling_weights, plan_mix
 from birthroll.llm.packing import cut_into_pieces, pack_pieces
 from birthroll.llm.substring_dedup import find_repeats
 from birthroll.llm.token_counts import count_tokens
@@ -30,6 +27,7 @@ TRAINING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
 SEQUENCE_LENGTH = 1024
+SOURCE_WEIGHTS = cycling_weights(1, 2, 3)
 URL_RULES = (
     UrlRule("allow", "org", "/"),
     UrlRule("block", "example.org", "/es/"),
@@ -39,11 +37,6 @@ URL_RULES = (
 )
 
 
-def source_weights(sources: Sequence[Source]) -> dict[Source, float]:
-    """The weights of the production mix: 1, 2, 3, 1, ... in the order of the sources."""
-    return dict(zip(sources, cycle([1, 2, 3])))
-
-
 def store_token_ids(
     spark: SparkSession,
     data_dir: str,

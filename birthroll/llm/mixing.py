@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,11 @@ MAX_SOURCES = 1_000_000
 _SOURCE_PLAN = "source string, source_size long, target double, first_place long, shift double"
 
 
+def cycling_weights(*weights: float) -> Weights:
+    """Give the sources these ``weights`` in turn, starting over after the last."""
+    return lambda sources: dict(zip(sources, cycle(weights)))
+
+
 def share_out(
     total: float, sizes: Sequence[int], weights: Sequence[float], max_repeats: float
 ) -> list[float]:

@@ -44,7 +44,7 @@ def test_excess_is_reshared_until_no_target_is_above_its_limit(sources):
 
 def test_each_source_comes_within_one_document_of_its_target(spark, many_tasks):
     rows = corpus()
-    plan = plan_mix(local_table(spark, rows, COLUMNS).repartition(3), jobs.source_weights).collect()
+    plan = plan_mix(local_table(spark, rows, COLUMNS).repartition(3), jobs.SOURCE_WEIGHTS).collect()
     assert {row.doc_id: row.size for row in plan} == {row[0]: len(words_of(row[1])) for row in rows}
 
     by_source = defaultdict(list)
@@ -65,10 +65,10 @@ def test_each_source_comes_within_one_document_of_its_target(spark, many_tasks):
 def test_the_mix_depends_on_the_seed_alone(spark):
     rows = corpus()
     docs = local_table(spark, rows, COLUMNS)
-    plan = plan_mix(docs, jobs.source_weights).collect()
+    plan = plan_mix(docs, jobs.SOURCE_WEIGHTS).collect()
     odd = local_table(spark, [*rows[::-1], *rows[::2], (None, "no id", "hot")], COLUMNS)
-    assert_same_rows(plan_mix(odd.repartition(5), jobs.source_weights), plan)
-    assert set(plan_mix(docs, jobs.source_weights, seed=1).collect()) != set(plan)
+    assert_same_rows(plan_mix(odd.repartition(5), jobs.SOURCE_WEIGHTS), plan)
+    assert set(plan_mix(docs, jobs.SOURCE_WEIGHTS, seed=1).collect()) != set(plan)
 
 
 def test_documents_are_emitted_as_often_as_planned(spark):
@@ -83,7 +83,7 @@ def test_documents_are_emitted_as_often_as_planned(spark):
 
 
 def test_no_documents_and_negative_weights(spark):
-    assert mix_sources(local_table(spark, [], COLUMNS), jobs.source_weights).isEmpty()
+    assert mix_sources(local_table(spark, [], COLUMNS), jobs.SOURCE_WEIGHTS).isEmpty()
     with pytest.raises(ValueError, match="negative"):
         share_out(1, [1], [-1], 3)
 
