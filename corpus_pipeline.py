@@ -42,7 +42,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that each source gets its weight. Repeats keep their id."""
-    return mix_sources(docs, jobs.source_weights)
+    return mix_sources(docs, jobs.SOURCE_WEIGHTS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
