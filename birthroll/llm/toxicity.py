@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthroll.llm.batches import map_texts
@@ -40,14 +42,10 @@ def train_toxicity_model(
     with Workspace(docs.sparkSession) as work:
         drawn = id_and_text(docs).dropna().join(F.broadcast(clean.union(toxic)), "doc_id")
         drawn = work.table(drawn.select("toxic", lot, "text").distinct())
-        so_far = Window.partitionBy("toxic").orderBy("lot")
-        fits = (F.sum("n_bytes").over(so_far) <= bytes_per_label) & (
-            F.count("*").over(so_far) <= rows_per_label
+        sample = pa.concat_tables(
+            _first_lots(drawn.where(F.col("toxic") == label), rows_per_label, bytes_per_label)
+            for label in (0, 1)
         )
-        sizes = drawn.select("toxic", "lot", F.octet_length("text").alias("n_bytes"))
-        kept = F.broadcast(sizes.withColumn("fits", fits).where("fits"))
-        sample = drawn.join(kept, ["toxic", "lot"], "left_semi").toArrow()
-    sample = sample.sort_by([("toxic", "ascending"), ("lot", "ascending")])
     return fit_subword_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), seed=seed)
 
 
@@ -66,6 +64,15 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOL
     return docs.where(_score(docs.sparkSession, model) < threshold)
 
 
+def _first_lots(drawn: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """The texts with the lowest lots, in that order, as far as both bounds allow."""
+    sized = drawn.withColumn("size", F.octet_length("text")).where(F.col("size") <= max_bytes)
+    firsts = sized.select("lot", "size").orderBy("lot").take(max_rows)
+    totals = accumulate(row.size for row in firsts)
+    lots = [row.lot for row, total in zip(firsts, totals) if total <= max_bytes]
+    return sized.where(F.col("lot") <= max(lots, default=None)).toArrow().sort_by("lot")
+
+
 def _score(spark: SparkSession, model: SubwordModel) -> Column:
     shipped = Shipped(spark, model)
 
