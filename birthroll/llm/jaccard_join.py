@@ -31,7 +31,7 @@ from birthroll.llm.corpus import Workspace, id_and_text, one_row_per_id, write_t
 from birthroll.llm.shared_grams import shared_grams
 from birthroll.llm.words import Words, gram_hashes
 from birthroll.operators.components import connected_components
-from birthroll.operators.joins import lookup_join
+from birthroll.operators.joins import lookup_join, split_by_bloom_filter
 from birthroll.operators.skew import skew_sample
 
 _BYTES_PER_WORD = 6
@@ -129,9 +129,10 @@ class _Join:
         open_to_others = classes.where(
             (F.col("doc_id") == F.col("representative"))
             & (F.col("prefix_holders") > F.col("copies"))
-        )
+        ).select("doc_id")
+        likely, _ = split_by_bloom_filter(profiles, open_to_others, ["doc_id"])
         self.sets = work.table(
-            profiles.join(open_to_others.select("doc_id"), "doc_id", "left_semi").select(
+            likely.join(open_to_others, "doc_id", "left_semi").select(
                 "doc_id",
                 "size",
                 F.size("grams").alias("n_shared"),
@@ -182,11 +183,13 @@ class _Join:
     def links(self, pairs: DataFrame) -> DataFrame:
         """Count the overlap of ``pairs`` per fragment, sum it, and keep the similar ones."""
         fragment = F.explode(F.sequence(F.lit(0), F.lit(self.fragments - 1)))
-        parts = self.work.table(pairs).withColumn("fragment", fragment)
+        pairs = self.work.table(pairs)
+        parts = pairs.withColumn("fragment", fragment)
         sample = skew_sample(parts)
         for side in "ab":
-            segment = F.posexplode("segments").alias("fragment", f"of_{side}")
-            segments = self.sets.select(F.col("doc_id").alias(side), segment)
+            sets = self.sets.select(F.col("doc_id").alias(side), "segments")
+            needed, _ = split_by_bloom_filter(sets, pairs, [side])
+            segments = needed.select(side, F.posexplode("segments").alias("fragment", f"of_{side}"))
             parts = lookup_join(parts, segments, [side, "fragment"], "inner", sample=sample)
         partial_overlap = F.size(F.array_intersect("of_a", "of_b"))
         summed = parts.groupBy("a", "b", "sizes").agg(F.sum(partial_overlap).alias("overlap"))
