@@ -32,7 +32,7 @@ from birthroll.llm.shared_grams import shared_grams
 from birthroll.llm.words import Words, gram_hashes
 from birthroll.operators.components import connected_components
 from birthroll.operators.joins import lookup_join, split_by_bloom_filter
-from birthroll.operators.skew import skew_sample
+from birthroll.operators.skew import counted_sample, skew_sample
 
 _BYTES_PER_WORD = 6
 _FEW_PAIRS_PER_POSTING = 8
@@ -173,12 +173,14 @@ class _Join:
         other = F.struct("doc_id", "size", "rest", "group")
         hub = F.max_by(other, F.struct(merit, F.bitwise_not("doc_id")))
         hubs = postings.groupBy("gram").agg(hub.alias("other"), F.count("*").alias("n"))
-        return self._candidates(postings, hubs.where(F.col("n") > 1).drop("n"))
+        hubs = self.work.table(hubs.where(F.col("n") > 1))
+        return self._candidates(postings, hubs.drop("n"), hubs)
 
     def open_pairs(self, postings: DataFrame) -> DataFrame:
         """All candidates in different groups. One of any two such postings is an ``outsider``."""
         other = F.struct("doc_id", "size", "rest", "group").alias("other")
-        return self._candidates(postings, postings.where("outsider").select("gram", other))
+        counts = postings.groupBy("gram").agg(F.count("*").alias("n"))
+        return self._candidates(postings, postings.where("outsider").select("gram", other), counts)
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Count the overlap of ``pairs`` per fragment, sum it, and keep the similar ones."""
@@ -225,8 +227,8 @@ class _Join:
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         return 100 * overlap.cast("long") >= self.percent * (sizes - overlap)
 
-    def _candidates(self, postings: DataFrame, others: DataFrame) -> DataFrame:
-        met = lookup_join(postings, others, ["gram"], "inner")
+    def _candidates(self, postings: DataFrame, others: DataFrame, counts: DataFrame) -> DataFrame:
+        met = lookup_join(postings, others, ["gram"], "inner", sample=counted_sample(counts, "n"))
         sizes = F.col("size") + F.col("other.size")
         may_link = self._suffices(F.least("rest", "other.rest"), sizes)
         ends = "doc_id", "other.doc_id"
@@ -254,7 +256,7 @@ class _Join:
         pairs = F.col("n").cast("double") * F.col("n_outsiders")
         n_postings, n_pairs = grams.agg(F.sum("n"), F.sum(pairs)).fillna(0).first()
         contested = (
-            lookup_join(postings, grams.select("gram", "largest", "least_size"), ["gram"], "inner")
+            lookup_join(postings, grams, ["gram"], "inner", sample=counted_sample(grams, "n"))
             .where(self._suffices(F.col("rest"), F.col("size") + F.col("least_size")))
             .withColumn("outsider", F.col("group") != F.col("largest"))
         )
