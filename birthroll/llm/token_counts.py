@@ -75,8 +75,7 @@ def _vocabulary(docs: DataFrame, tokenizer: Shipped[Tokenizer]) -> DataFrame:
 
     @F.arrow_udf("long")
     def count_pieces(pretokens: pa.Array) -> pa.Array:
-        texts = pretokens.to_numpy(zero_copy_only=False).tolist()
-        return pa.array(map(len, tokenizer.value.encode_pretokens(texts)), pa.int64())
+        return pa.array(np.diff(tokenizer.value.encode_pretokens(pretokens)[1]))
 
     tallies = docs.select("text").mapInArrow(tally, "pretoken string, n long")
     distinct = tallies.groupBy("pretoken").agg(F.sum("n").alias("occurrences"))

@@ -6,11 +6,12 @@ before it. A text's tokens are those of its pre-tokens, and a corpus has few dis
 
 from __future__ import annotations
 
+import json
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
-from itertools import chain, repeat
+from functools import cached_property, reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +21,13 @@ import sentencepiece
 import tokenizers
 
 from birthroll.llm.batches import bounds_of, ranges, text_bytes, to_texts
+from birthroll.llm.words import eight_bytes, scramble
 
-_CALL_SIZE = 10_000
-_REMEMBERED_PRETOKENS = 600_000
-_REMEMBERED_IDS = 8_000_000
-_PROBE = "  Two words,\nit's 1.5  été;\r\n\n ▁ a  \t b。 \n"
+_SLOT_BITS = 21
+_KEY_WORDS = 3
+_REMEMBERED_IDS = 1 << 24
+_JOINED_PRETOKENS = 32
+_PROBE = "  Two words,\nit's 1.5  été.\r\n\n \u2581 a\u00a0 \t b\u3002 \n"
 
 
 class Tokenizer(ABC):
@@ -44,9 +47,9 @@ class Tokenizer(ABC):
         starts = np.flatnonzero(cuts)
         return to_texts(data, starts), np.searchsorted(starts, bounds)
 
-    def encode_pretokens(self, pretokens: Sequence[str]) -> list[list[int]]:
-        """The ids that each pre-token has inside a text."""
-        return self.encode_texts(pretokens)
+    def encode_pretokens(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that the pre-tokens have inside a text, and the bounds of each."""
+        return _ragged(self.encode_texts(_strings(pretokens)))
 
     @abstractmethod
     def encode_texts(self, texts: Sequence[str]) -> list[list[int]]:
@@ -76,9 +79,38 @@ class _JsonTokenizer(Tokenizer):
         encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+
+class _ByteLevelTokenizer(_JsonTokenizer):
+    """Its tokens spell out the text's bytes, and never mix letters with anything after them."""
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        sizes = {number: len(token) for token, number in self._library.get_vocab().items()}
+        for number, added in self._library.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def encode_pretokens(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Each text costs the library time of its own, so neighbours that stay apart share one.
+        data, bounds = text_bytes(pretokens)
+        needs_break = ~np.append(self._cuts(data), False)[bounds]
+        needs_break[::_JOINED_PRETOKENS] = True
+        ids, _ = _ragged(self.encode_texts(_strings(to_texts(data, bounds[needs_break]))))
+        token_bounds = bounds_of(self._token_bytes[ids])
+        if token_bounds[-1] != len(data):
+            raise ValueError("A byte-level vocabulary must have a token for every byte.")
+        return ids, np.searchsorted(token_bounds, bounds)
+
     def _cuts(self, data: np.ndarray) -> np.ndarray:
-        follows_letter = (np.pad(data, (1, 0))[:-1] | 32) - np.uint8(ord("a")) < 26
-        return super()._cuts(data) | (follows_letter & ((data == ord(",")) | (data == ord("."))))
+        """Also between a Latin letter and a comma or full stop, or a lone line feed before it."""
+        cuts, letter = super()._cuts(data), (data | 32) - np.uint8(ord("a")) < 26
+        # Of the characters that start with C3, only the signs for times and divide are no letters.
+        accented = (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
+        letter[:-1] |= accented
+        letter[1:] |= accented
+        after_line_feed = cuts[:-1] & (data[:-1] == 10) & letter[1:]
+        cuts[1:] |= after_line_feed | letter[:-1] & ((data[1:] == 44) | (data[1:] == 46))
+        return cuts
 
 
 class _SentencePieceTokenizer(Tokenizer):
@@ -91,10 +123,11 @@ class _SentencePieceTokenizer(Tokenizer):
         spaced = pc.binary_replace_slice(texts, 0, 0, " ")
         return super().split(pc.if_else(pc.equal(texts, ""), texts, spaced))
 
-    def encode_pretokens(self, pretokens: Sequence[str]) -> list[list[int]]:
+    def encode_pretokens(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # A line feed joins no piece, so it keeps that space away from the pre-token.
         lead = len(self._library.encode("\n"))
-        return [ids[lead:] for ids in self.encode_texts(["\n" + text for text in pretokens])]
+        encoded = self.encode_texts(_strings(pc.binary_replace_slice(pretokens, 0, 0, "\n")))
+        return _ragged([ids[lead:] for ids in encoded])
 
     def encode_texts(self, texts: Sequence[str]) -> list[list[int]]:
         return self._library.encode(list(texts), num_threads=1)
@@ -107,8 +140,13 @@ def load_tokenizer(file: str, folder: str | None = None) -> Tokenizer:
     starts the job needs it. A vocabulary whose tokens reach across pre-tokens is refused.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", "")) / file
-    kind = _SentencePieceTokenizer if path.suffix == ".model" else _JsonTokenizer
-    tokenizer = kind(path.read_bytes())
+    content = path.read_bytes()
+    if path.suffix == ".model":
+        tokenizer = _SentencePieceTokenizer(content)
+    else:
+        steps = json.loads(content)
+        splitter = None if steps["normalizer"] else (steps["pre_tokenizer"] or {}).get("type")
+        tokenizer = (_ByteLevelTokenizer if splitter == "ByteLevel" else _JsonTokenizer)(content)
     ids, _ = Encoder(tokenizer).encode(pa.array([_PROBE]))
     if [ids.tolist()] != tokenizer.encode_texts([_PROBE]):
         raise ValueError(f"The tokens of {path} do not keep to the boundaries of words.")
@@ -116,49 +154,71 @@ def load_tokenizer(file: str, folder: str | None = None) -> Tokenizer:
 
 
 class Encoder:
-    """Encodes batches of texts, remembering the ids of a bounded number of pre-tokens."""
+    """Encodes batches of texts, remembering the ids of short pre-tokens in a table of fixed size.
+
+    A slot of the table holds all bytes of the last pre-token that hashed to it, and where its ids
+    lie as ``start << 32 | length``.
+    """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int | None = None) -> None:
         self.tokenizer = tokenizer
         self.end_id = end_id
         self._forget()
 
+    def __reduce__(self) -> tuple:
+        return Encoder, (self.tokenizer, self.end_id)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, each followed by the end id if there is one, and bounds."""
         pretokens, bounds = self.tokenizer.split(texts)
-        coded = pretokens.dictionary_encode()
-        slots = self._slots_of(coded.dictionary)[coded.indices.to_numpy()]
-        starts = self._bounds[slots]
-        lengths = self._bounds[slots + 1] - starts
-        ids, bounds = self._ids[ranges(starts, lengths)], bounds_of(lengths)[bounds]
+        places = self._places_of(pretokens)
+        lengths = places & 0xFFFFFFFF
+        ids, bounds = self._ids[ranges(places >> 32, lengths)], bounds_of(lengths)[bounds]
         if self.end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _forget(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._ids = np.empty(0, "<u4")
-        self._bounds = np.zeros(1, np.int32)
+        self._table = np.zeros((1 << _SLOT_BITS, _KEY_WORDS + 1), np.uint64)
+        self._ids, self._n_ids = np.empty(_REMEMBERED_IDS, "<u4"), 0
 
-    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
-        if len(self._slots) > _REMEMBERED_PRETOKENS or len(self._ids) > _REMEMBERED_IDS:
+    def _places_of(self, pretokens: pa.Array) -> np.ndarray:
+        data, bounds = text_bytes(pretokens)
+        if self._n_ids + len(data) > len(self._ids):
             self._forget()
-        pretokens = distinct.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, pretokens, repeat(-1)), np.int64, len(pretokens))
-        unseen = np.flatnonzero(slots < 0)
-        slots[unseen] = len(self._slots) + np.arange(len(unseen))
-        for start in range(0, len(unseen), _CALL_SIZE):
-            self._learn(pretokens[unseen[start : start + _CALL_SIZE]].tolist())
-        return slots
-
-    def _learn(self, pretokens: list[str]) -> None:
-        encoded = self.tokenizer.encode_pretokens(pretokens)
-        stops = len(self._ids) + np.cumsum(list(map(len, encoded)), dtype=np.int32)
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), "<u4"))
-        self._bounds = np.append(self._bounds, stops)
-        self._slots.update(zip(pretokens, range(len(self._slots), len(self._bounds) - 1)))
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        key = [eight_bytes(data, starts, sizes, 8 * word) for word in range(_KEY_WORDS)]
+        key[-1] |= sizes.astype(np.uint64) << 56
+        slots = scramble(reduce(lambda mixed, word: 1_000_003 * mixed ^ word, key))
+        slots = (slots >> 64 - _SLOT_BITS).view(np.int64)
+
+        *held_key, places = self._table.take(slots, axis=0).T
+        differs = np.logical_or.reduce([held != word for held, word in zip(held_key, key)])
+        missed = np.flatnonzero(differs | (sizes >= 8 * _KEY_WORDS))
+        places[missed] = self._learn(pretokens.take(missed))
+        short = missed[sizes[missed] < 8 * _KEY_WORDS]
+        self._table[slots[short]] = np.column_stack([column[short] for column in (*key, places)])
+        return places.astype(np.int64)
+
+    def _learn(self, pretokens: pa.Array) -> np.ndarray:
+        coded = pretokens.dictionary_encode()
+        ids, bounds = self.tokenizer.encode_pretokens(coded.dictionary)
+        first, self._n_ids = self._n_ids, self._n_ids + len(ids)
+        if self._n_ids > len(self._ids):
+            self._ids = np.resize(self._ids, self._n_ids)
+        self._ids[first : self._n_ids] = ids
+        return ((first + bounds[:-1]) << 32 | np.diff(bounds))[coded.indices.to_numpy()]
 
 
 def to_id_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Rows of ids as a binary column of little-endian unsigned 32-bit integers."""
     return to_texts(ids.astype("<u4", copy=False).view(np.uint8), 4 * bounds).view(pa.binary())
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _ragged(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    bounds = bounds_of(np.fromiter(map(len, rows), np.int64, len(rows)))
+    return np.fromiter(chain.from_iterable(rows), "<u4", bounds[-1]), bounds

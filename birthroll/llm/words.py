@@ -32,6 +32,12 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
+def eight_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, skip: int) -> np.ndarray:
+    """Bytes ``skip`` to ``skip + 8`` of stretches of ``data`` as integers, filled with zeros."""
+    from_each_byte = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, skip + 8)), skip, (1,))
+    return from_each_byte[starts] & _LOW_BYTES.take(sizes - skip, mode="clip")
+
+
 class Words:
     """Where the words of some texts lie. Null texts have none.
 
@@ -58,14 +64,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A hash of every word, taken eight bytes at a time."""
-        padded = np.pad(self.data, (0, 8))
-        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         lengths = self.stops - self.starts
         hashes = lengths.astype(np.uint64) * _GOLDEN
         unread = slice(None)
         for done in range(0, _LONG_WORD_BYTES, 8):
-            mask = _LOW_BYTES[np.minimum(lengths[unread] - done, 8)]
-            part = eight_bytes_at[self.starts[unread] + done] & mask
+            part = eight_bytes(self.data, self.starts[unread], lengths[unread], done)
             hashes[unread] = scramble(hashes[unread] ^ part)
             unread = np.flatnonzero(lengths > done + 8)
         for word in unread:

@@ -31,7 +31,7 @@ from tests.llm.corpora import (
 )
 from tests.support import assert_same_rows
 
-PARTS = [*"aZé1.,;'s \n\r\t\x85\xa0 　▁。", "  ", "the", "<|endoftext|>", "</s>"]
+PARTS = [*"aZé×1.,;'s \n\r\t\x85\xa0 　▁。", "  ", "the", "<|endoftext|>", "</s>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=25).map("".join), max_size=5)
 
 
@@ -50,7 +50,8 @@ def test_pretokens_give_the_ids_of_whole_texts(byte_tokenizer, piece_tokenizer,
 
 
 def test_an_encoder_stays_right_when_it_has_to_forget(byte_tokenizer, monkeypatch):
-    monkeypatch.setattr(tokenizer, "_REMEMBERED_PRETOKENS", 150)
+    monkeypatch.setattr(tokenizer, "_REMEMBERED_IDS", 3_000)
+    monkeypatch.setattr(tokenizer, "_SLOT_BITS", 5)
     encoder = Encoder(byte_tokenizer, end_id=2)
     for text in corpus().values():
         ids, _ = encoder.encode(pa.array([text], pa.string()))
