@@ -51,7 +51,8 @@ def test_each_stage_takes_effect_although_every_first_attempt_fails(
 ):
     results = [with_clashing_columns(scan(spark, data, "documents"))]
     for _, stage in corpus_pipeline.STAGES:
-        results.append(write_table(stage(spark, failing_once(results[-1]), data)))
+        docs = failing_once(results[-1].select(F.struct("*").alias("row"))).select("row.*")
+        results.append(write_table(stage(spark, docs, data)))
     *tables, pieces = results
     assert all(table.dtypes == tables[0].dtypes for table in tables)
     _, harmless, distinct, cut, mixed = (table.collect() for table in tables)
