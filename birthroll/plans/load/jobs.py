@@ -135,7 +135,7 @@ def append_new_years(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def catalog_star_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "births"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "births_copy"
 ) -> DataFrame:
     """Publish a star in the catalog as ``names``, ``states`` and ``registries``, and profile it.
 
