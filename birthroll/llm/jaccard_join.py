@@ -85,7 +85,9 @@ def drop_near_duplicates(
     docs = one_row_per_id(docs)
     groups = _groups(id_and_text(docs), n, percent, fragments)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs["*"])
+    keyed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    suspects, others = split_by_bloom_filter(keyed, later, ["doc_id"])
+    return others.union(suspects.join(later, "doc_id", "left_anti")).select("row.*")
 
 
 def _groups(docs: DataFrame, n: int, percent: int, fragments: int) -> DataFrame:
