@@ -150,7 +150,8 @@ class _Join:
         for attempt in count():
             links = links.union(self._new_links(self.hub_pairs(postings, attempt)))
             components = connected_components(links)
-            postings, n_postings, n_pairs = self._contested(self.postings(components))
+            grouped = _regroup(postings, components) if attempt else self.postings(components)
+            postings, n_postings, n_pairs = self._contested(grouped)
             if n_pairs <= _FEW_PAIRS_PER_POSTING * n_postings or 2 * n_pairs > pairs_before:
                 break
             pairs_before = n_pairs
@@ -163,8 +164,7 @@ class _Join:
         """A row per set and prefix ``gram``; ``rest`` counts the set's shingles from there on."""
         sets = self.sets.drop("segments").withColumn("group", F.col("doc_id"))
         if components is not None:
-            known = sets.join(components, F.col("doc_id") == F.col("node"), "left")
-            sets = known.withColumn("group", F.coalesce("component", "doc_id"))
+            sets = _regroup(sets, components)
         listed = sets.select("*", F.posexplode("prefix").alias("place", "gram"))
         rest = (F.col("n_shared") - F.col("place")).alias("rest")
         return listed.select("gram", "doc_id", "size", rest, "group", F.lit(True).alias("outsider"))
@@ -265,6 +265,11 @@ class _Join:
         return self.work.table(contested.select(*postings.columns)), n_postings, n_pairs
 
 
+def _regroup(rows: DataFrame, components: DataFrame) -> DataFrame:
+    known = rows.join(components, F.col("doc_id") == F.col("node"), "left")
+    return known.withColumn("group", F.coalesce("component", "doc_id")).select(*rows.columns)
+
+
 def _equal_sets(profiles: DataFrame) -> DataFrame:
     """Add the first document that has the same set, and the number of the set's ``copies``."""
     keys = ["key", "second_key"]
