@@ -79,7 +79,9 @@ def mix_sources(
     docs = one_row_per_id(docs)
     copies, copy = spare_name(docs, "copies"), spare_name(docs, "copy")
     plan = _plan(docs, weights, share, max_repeats, seed).where(F.col("copies") > 0)
-    chosen = docs.join(write_table(plan.select("doc_id", F.col("copies").alias(copies))), "doc_id")
+    counts = write_table(plan.select("doc_id", F.col("copies").alias(copies)))
+    # A task's counts are tiny beside its texts, which need no sorting if the counts are hashed.
+    chosen = docs.join(counts.hint("shuffle_hash"), "doc_id")
     return chosen.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(docs["*"])
 
 
