@@ -6,7 +6,7 @@ import math
 from typing import Generic, Self, TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from birthroll.scratch import write_temporarily
@@ -59,6 +59,17 @@ def group_count(spark: SparkSession, total: float, largest: int) -> int:
     return max(1, math.ceil(needed), min(2 * shuffle_partitions(spark), math.ceil(64 * needed)))
 
 
+def spread(rows: DataFrame, key: str, n_keys: int) -> GroupedData:
+    """Group by a key from 0 to ``n_keys``, and share the groups evenly among the tasks.
+
+    Hashing would give some tasks several times as many groups as others, and adaptive execution
+    would merge tasks whose groups are much work for few bytes.
+    """
+    tasks = min(n_keys, shuffle_partitions(rows.sparkSession))
+    dealt = rows.withColumn("task", (F.col(key) % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", key)
+
+
 class Shipped(Generic[Value]):
     """A broadcast of an object of bounded size, for executors that lack this package.
 

@@ -8,13 +8,12 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.llm.batches import from_lists, places_in_runs
-from birthroll.llm.corpus import one_row_per_id
+from birthroll.llm.corpus import one_row_per_id, spread
 from birthroll.operators.ranking import top_per_group
-from birthroll.session import shuffle_partitions
 
 BLOCK_QUERIES = 16_384
 _CELLS_AT_ONCE = 1 << 17
@@ -39,16 +38,6 @@ def deal(vectors: DataFrame, column: str, size: int) -> tuple[DataFrame, int]:
     return vectors.withColumn(column, F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
 
 
-def spread(rows: DataFrame, key: str, n_keys: int) -> GroupedData:
-    """Group by a key from 0 to ``n_keys``, and share the groups evenly among the tasks.
-
-    A group is much work for few bytes, so adaptive execution would put too many into one task.
-    """
-    tasks = min(n_keys, shuffle_partitions(rows.sparkSession))
-    dealt = rows.withColumn("task", (F.col(key) % tasks).cast("int"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", key)
-
-
 def search_shards(
     queries: DataFrame,
     shards: DataFrame,

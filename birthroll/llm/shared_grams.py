@@ -30,7 +30,7 @@ from birthroll.llm.batches import (
     to_lists,
     to_texts,
 )
-from birthroll.llm.corpus import group_count
+from birthroll.llm.corpus import group_count, spread
 
 # Takes texts, and gives the hashes of their n-grams and the number of these in each text.
 GramHasher = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -72,7 +72,7 @@ def shared_grams(docs: DataFrame, hasher: GramHasher, bytes_per_gram: float) ->
 
     # The sort makes a task that is run again cut the same blocks.
     questions = docs.sortWithinPartitions("doc_id").mapInArrow(ask, _MESSAGE)
-    answers = questions.groupBy("fragment").applyInArrow(_answer, _MESSAGE)
+    answers = spread(questions, "fragment", n_fragments).applyInArrow(_answer, _MESSAGE)
     return answers.groupBy("block").applyInArrow(
         _hand_out, "doc_id long, n_grams long, grams array<long>, holders array<int>"
     )
@@ -126,7 +126,8 @@ def _answer(messages: pa.Table) -> pa.Table:
     answers["holders"], answers["owner"] = holders[shared], owners[shared]
     askers = messages.drop_columns("records").filter(is_question)["block"].to_numpy()
     replies = pa.table(_messages(askers, fragment, "answer", answers, shared.searchsorted(bounds)))
-    return pa.concat_tables([replies, messages.filter(~is_question).cast(replies.schema)])
+    passing = messages.filter(~is_question).select(replies.column_names)
+    return pa.concat_tables([replies, passing.cast(replies.schema)])
 
 
 def _hand_out(messages: pa.Table) -> pa.Table:

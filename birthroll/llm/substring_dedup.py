@@ -44,6 +44,7 @@ from birthroll.llm.corpus import (
     id_and_text,
     one_row_per_id,
     spare_name,
+    spread,
     write_table,
 )
 from birthroll.llm.fm_index import FMIndex
@@ -53,7 +54,7 @@ from birthroll.llm.words import Words, gram_hashes, scramble
 _GRAMS_PER_WINDOW = 6
 _BYTES_PER_ANCHOR = 20
 _SHARD_PASSAGES = 40_000
-_HOT_COPIES = 32
+_HOT_COPIES = 8
 _REMEMBERED_BYTES = 16 << 20
 
 _SPANS = "doc_id long, start int, stop int"
@@ -114,7 +115,7 @@ def _repeated_spans(docs: DataFrame, window: int, hot_documents: int) -> DataFra
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _search_shard(batches, window)
 
-        spans = passages.groupBy("shard").applyInArrow(search, _SPANS)
+        spans = spread(passages, "shard", n_shards).applyInArrow(search, _SPANS)
         span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
         # A document's spans lie in different shards, so there is nothing to combine beforehand.
         by_document = spans.select("doc_id", span.alias("span")).repartition("doc_id")
@@ -214,7 +215,7 @@ def _passages(
 def _search_shard(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     hot_passages, held = _HotPassages(), []
     for batch in batches:
-        batch = batch.drop_columns("shard")
+        batch = batch.select(["doc_id", "start", "stop", "text"])
         yield batch.filter(batch["text"].is_null()).drop_columns("text")
         batch = batch.drop_null()
         known = hot_passages.later_copies(batch["text"], batch["doc_id"].to_numpy())
