@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from birthroll.functions.feed import feed_of_file
 from birthroll.operators.parsing import parse_lines, route_feeds
 from birthroll.scratch import materialize
 from birthroll.session import local_table, session_setting, shuffle_partitions
@@ -46,17 +47,17 @@ def write_feed_files(lines: DataFrame, root: str) -> None:
     writer.partitionBy("folder", "file_name").text(root, lineSep=_CRLF)
 
 
-def read_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_feed_files(spark: SparkSession, paths: Sequence[str], feed: str = "") -> DataFrame:
     """``(folder, file_name, line_text)`` for each line of each file in the folders ``paths``.
 
-    Lines end with LF or CRLF. A filter on ``file_name`` keeps the other files from being opened.
+    Lines end with LF or CRLF. Given a ``feed``, the files of the other one are not opened.
     Spark cannot read the files that :func:`hidden_feed_files` lists.
     """
     laid_out = [path for path in paths if _is_laid_out(spark, path)]
     delivered = [path for path in paths if path not in laid_out]
-    scans = [_read_laid_out(spark, root) for root in laid_out]
+    scans = [_of_feed(_read_laid_out(spark, root), feed) for root in laid_out]
     if delivered:
-        scans.append(_read_delivered(spark, delivered))
+        scans.append(_read_delivered(spark, delivered, feed))
     lines = reduce(DataFrame.unionByName, scans)
     return lines.select("folder", "file_name", F.col("value").alias("line_text"))
 
@@ -70,12 +71,18 @@ def hidden_feed_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def scan_national_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The typed rows of the national files in some folders, with their folder and file name."""
-    return route_feeds(parse_lines(read_feed_files(spark, paths)), "folder", "file_name").national
+    lines = read_feed_files(spark, paths, "national")
+    return route_feeds(parse_lines(lines), "folder", "file_name").national
 
 
 def scan_state_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The typed rows of the state files in some folders, with their folder and file name."""
-    return route_feeds(parse_lines(read_feed_files(spark, paths)), "folder", "file_name").state
+    lines = read_feed_files(spark, paths, "state")
+    return route_feeds(parse_lines(lines), "folder", "file_name").state
+
+
+def _of_feed(lines: DataFrame, feed: str) -> DataFrame:
+    return lines.where(feed_of_file(F.col("file_name")) == feed) if feed else lines
 
 
 def _is_laid_out(spark: SparkSession, path: str) -> bool:
@@ -91,7 +98,7 @@ def _read_laid_out(spark: SparkSession, root: str) -> DataFrame:
     return lines.fillna("", ["folder", "file_name"])
 
 
-def _read_delivered(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def _read_delivered(spark: SparkSession, folders: Sequence[str], feed: str) -> DataFrame:
     def decoded(uri_part: Column) -> Column:
         unescaped = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
         return F.when(uri_part.contains("%"), unescaped).otherwise(uri_part)
@@ -99,12 +106,11 @@ def _read_delivered(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     path, name = F.col("file.file_path"), F.col("file.file_name")
     folder = F.left(path, F.length(path) - F.length(name) - 1)
     scan = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)
-    lines = _restore_byte_order_marks(scan.select("value", F.col("_metadata").alias("file")))
+    files = scan.withColumn("file", F.col("_metadata")).withColumn("file_name", decoded(name))
+    lines = _restore_byte_order_marks(_of_feed(files, feed))
     line = F.col("value")
     without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.select(
-        without_cr.alias("value"), decoded(folder).alias("folder"), decoded(name).alias("file_name")
-    )
+    return lines.select(without_cr.alias("value"), decoded(folder).alias("folder"), "file_name")
 
 
 def _restore_byte_order_marks(lines: DataFrame) -> DataFrame:
