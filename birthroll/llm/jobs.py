@@ -59,7 +59,7 @@ def group_near_duplicates(
 
 def plan_source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The words that the mix takes from each document, repeats counted."""
-    plan = plan_mix(scan(spark, data_dir, "documents"), source_weights, seed=seed)
+    plan = plan_mix(scan(spark, data_dir, "documents"), SOURCE_WEIGHTS, seed=seed)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
