@@ -8,7 +8,8 @@ to get their matching statistics against earlier documents, and reports the matc
 threshold. Words are compared exactly there; hashes only decide where a passage goes.
 
 A passage whose anchor no other document has cannot match and stays where it is. The windows of a
-hot anchor are dealt out one by one, and of many copies of a passage only the earliest travels.
+hot anchor are dealt out one by one, and of many copies of a passage only the earliest travels. A
+passage that one document repeats travels once, with its *echoes*: the distances to its repetitions.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ _HOT_COPIES = 8
 _REMEMBERED_BYTES = 16 << 20
 
 _SPANS = "doc_id long, start int, stop int"
-_PASSAGES = f"{_SPANS}, text string, shard int"
+_PASSAGES = f"{_SPANS}, echoes array<int>, text string, shard int"
 _CUT = "text string, n_words long, n_removed long, spans array<struct<start: int, stop: int>>"
 
 
@@ -183,15 +184,37 @@ def _deal_out(
         windows, doc_ids = _Windows(batch["text"], window), batch["doc_id"].to_numpy()
         row, first, lengths, route = _passages(windows, batch, window, hot_documents)
         words = windows.words.strings().take(ranges(first, lengths))
-        texts = pc.binary_join(to_lists(words, bounds_of(lengths)), " ")
-        doc_id, start = doc_ids[row], first - windows.words.bounds[row]
-
-        known = hot_passages.later_copies(texts, doc_id)
-        passages = _spans(doc_id, start, start + lengths).append_column("text", texts)
-        yield _for_shards(passages, route, n_shards).filter(~known)
-        repeats = _spans(*_merge(doc_id[known], start[known], (start + lengths)[known]))
-        repeats = repeats.append_column("text", pa.nulls(len(repeats), pa.string()))
-        yield _for_shards(repeats, scramble(repeats["doc_id"].to_numpy().astype("u8")), n_shards)
+        texts = pc.binary_join(to_lists(words, bounds_of(lengths)), " ").dictionary_encode()
+        start = first - windows.words.bounds[row]
+        places = _spans(doc_ids[row], start, start + lengths)
+
+        firsts, echoes = _fold(row << 32 | texts.indices.to_numpy(), start)
+        places = places.take(firsts).append_column("echoes", echoes)
+        known = hot_passages.later_copies(texts, doc_ids[row])[firsts]
+        sent = firsts[~known]
+        yield _for_shards(places.filter(~known), texts.take(sent), route[sent], n_shards)
+        repeats = _unfold(places.filter(known))
+        repeats = repeats.append_column("echoes", pa.nulls(len(repeats), echoes.type))
+        by_document = scramble(repeats["doc_id"].to_numpy().astype(np.uint64))
+        yield _for_shards(repeats, pa.nulls(len(repeats)), by_document, n_shards)
+
+
+def _fold(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """The first row of each key, and how far after it the key's other rows start."""
+    order = keys.argsort(stable=True)
+    bounds = run_bounds(keys[order])
+    firsts = order[bounds[:-1]]
+    distances = (starts[order] - np.repeat(starts[firsts], np.diff(bounds))).astype(np.int32)
+    return firsts, to_lists(distances[distances > 0], bounds - np.arange(len(bounds)))
+
+
+def _unfold(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """The words that some spans and their ``echoes`` cover."""
+    distances, bounds = from_lists(spans["echoes"])
+    row = np.append(np.arange(len(spans)), row_numbers(bounds))
+    shift = np.pad(distances, (len(spans), 0))
+    doc_id, start, stop = (spans[name].to_numpy()[row] for name in ("doc_id", "start", "stop"))
+    return _spans(*_merge(doc_id, start + shift, stop + shift))
 
 
 def _passages(
@@ -215,11 +238,11 @@ def _passages(
 def _search_shard(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     hot_passages, held = _HotPassages(), []
     for batch in batches:
-        batch = batch.select(["doc_id", "start", "stop", "text"])
-        yield batch.filter(batch["text"].is_null()).drop_columns("text")
+        batch = batch.select(["doc_id", "start", "stop", "echoes", "text"])
+        yield batch.filter(batch["text"].is_null()).drop_columns(["echoes", "text"])
         batch = batch.drop_null()
         known = hot_passages.later_copies(batch["text"], batch["doc_id"].to_numpy())
-        yield batch.filter(known).drop_columns("text")
+        yield _unfold(batch.filter(known))
         held.append(batch.filter(~known))
     passages = pa.concat_batches(held)
     if len(passages):
@@ -243,7 +266,9 @@ def _long_matches(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     row, lengths = np.append(np.arange(len(passages)), other), np.append(lengths, other_lengths)
     stop = np.append(stops, other_stops) + (passages["start"].to_numpy() - starts)[row]
-    return _spans(doc_ids[row], stop - lengths, stop).filter(lengths >= window)
+    long = lengths >= window
+    matches = _spans(doc_ids[row], stop - lengths, stop).filter(long)
+    return _unfold(matches.append_column("echoes", passages["echoes"].take(row[long])))
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -293,5 +318,8 @@ def _spans(doc_id: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Record
     return pa.record_batch(columns, ["doc_id", "start", "stop"])
 
 
-def _for_shards(rows: pa.RecordBatch, route: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    return rows.append_column("shard", pa.array((route % n_shards).astype(np.int32)))
+def _for_shards(
+    places: pa.RecordBatch, texts: pa.Array, route: np.ndarray, n_shards: int
+) -> pa.RecordBatch:
+    passages = places.append_column("text", texts.cast(pa.string()))
+    return passages.append_column("shard", pa.array((route % n_shards).astype(np.int32)))

@@ -96,6 +96,25 @@ def test_removals_agree_with_brute_force(
         assert gone or row.text == texts[row.doc_id]
 
 
+def test_a_passage_that_one_document_repeats_travels_once(spark, monkeypatch):
+    sent, spread = [], substring_dedup.spread
+
+    def counting(passages, *args):
+        sent.append(passages.count())
+        return spread(passages, *args)
+
+    monkeypatch.setattr(substring_dedup, "spread", counting)
+    verse = prose(random.Random(9), 25)
+    # The earlier documents hold only a part of the verse, and only one of the two periodic windows.
+    parts = [verse[3:18], (["tick", "tock"] * 7)[:13], verse * 400, ["tock", "tick"] * 5_000]
+    texts = dict(enumerate(map(" ".join, parts)))
+    removed = removed_words(texts, 13)
+    for row in find_repeats(documents(spark, texts)).collect():
+        assert [at for span in row.spans for at in range(*span)] == sorted(removed[row.doc_id])
+    assert (len(removed[2]), len(removed[3])) == (15 * 400, 9_999)
+    assert sum(sent) < 30
+
+
 def test_the_rest_of_a_document_is_untouched(spark):
     texts = {1: "a b c", 2: " x\n\na  b\tc y\tz ", 3: "a b c ", 4: None, 5: " ", 6: "A b c A b c"}
     docs = with_clashing_columns(documents(spark, with_odd_ids(texts)))
