@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,13 +21,16 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     node of least hash that some task can connect it with. That removes at least a constant share of
     the nodes, so even a long chain needs only logarithmically many steps. A component is named by
-    one of its nodes, and never has to fit in one task.
+    one of its nodes, and never has to fit in one task, which holds about ``chunk_edges`` at a time.
     """
-    remaining, steps = _between_different_nodes(edges), []
-    while not steps or not remaining.isEmpty():
-        merges = materialize(_merge_targets(remaining, len(steps), chunk_edges))
+    remaining, steps = materialize(_between_different_nodes(edges)), []
+    while (n_edges := remaining.count()) or not steps:
+        # A graph that has shrunk lies in many tiny files, each of which would connect very little.
+        in_full_chunks = remaining.coalesce(max(1, math.ceil(n_edges / chunk_edges)))
+        merges = materialize(_merge_targets(in_full_chunks, len(steps), chunk_edges))
         steps.append(merges)
-        remaining = _between_different_nodes(_follow(remaining, merges, "a", "b"))
+        contracted = _between_different_nodes(_follow(remaining, merges, "a", "b"))
+        remaining = materialize(contracted.distinct())
 
     resolved = steps.pop()
     while steps:
@@ -36,7 +40,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return edges.where(F.col("a") != F.col("b")).select(*ends)
 
 
 def _merge_targets(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
