@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from birthroll.operators import constraints
+from birthroll.operators import components, constraints
 from birthroll.operators.components import connected_components
 from birthroll.operators.joins import lookup_join, unmatched, without_keys
 from birthroll.operators.ranking import number_rows, rank_by_total
@@ -121,6 +121,20 @@ def test_components_of_a_long_chain_and_a_hub_that_no_task_sees_whole(spark):
     assert sorted(group[1] for group in groups) == [[-1, *spokes], sorted(chain), [2000, 2001]]
 
 
+def test_edges_in_many_small_parts_are_contracted_in_full_chunks(spark, monkeypatch):
+    tasks, merge_targets = [], components._merge_targets
+
+    def counting(edges, *args):
+        tasks.append(edges.rdd.getNumPartitions())
+        return merge_targets(edges, *args)
+
+    monkeypatch.setattr(components, "_merge_targets", counting)
+    chain = spark.range(0, 1_000, 1, 20).selectExpr("id AS a", "id + 1 AS b")
+    found = connected_components(chain, chunk_edges=500)
+    assert [row["count"] for row in found.groupBy("component").count().collect()] == [1_001]
+    assert tasks == [2, 1]
+
+
 def test_state_sets_can_be_wider_than_one_word(spark):
     states = local_table(spark, [(f"{at:03}", "any") for at in range(130)], STATES)
     index = StateIndex(states)
