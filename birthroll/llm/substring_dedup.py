@@ -257,18 +257,38 @@ def _long_matches(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
     symbols = words.strings().dictionary_encode().indices.to_numpy() + 1
     index = FMIndex(symbols, words.bounds, earliest)
 
+    # All later holders of a passage get the same answer, so one of them asks for the others.
+    question = 2 * which + (doc_ids > earliest[which])
+    _, askers, asked_by = np.unique(question, return_index=True, return_inverse=True)
+    starts, stops = words.bounds[which[askers]], words.bounds[which[askers] + 1]
+    asker, first, last = _matched_ranges(index, symbols, starts, stops, doc_ids[askers], window)
+
+    bounds = np.searchsorted(asker, np.arange(len(askers) + 1))
+    counts = np.diff(bounds)[asked_by]
+    row, match = row_numbers(bounds_of(counts)), ranges(bounds[asked_by], counts)
+    start = passages["start"].to_numpy()[row]
+    matches = _spans(doc_ids[row], start + first[match], start + last[match])
+    return _unfold(matches.append_column("echoes", passages["echoes"].take(row)))
+
+
+def _matched_ranges(
+    index: FMIndex,
+    symbols: np.ndarray,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    doc_ids: np.ndarray,
+    window: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage of each long match, in order, and the range of its words that match."""
     # A passage that matches as a whole needs no search from its other words.
-    starts, stops = words.bounds[which], words.bounds[which + 1]
     lengths = index.matching_statistics(symbols, starts, stops, doc_ids)
     n_other = np.where(lengths < stops - starts, stops - starts - window, 0)
     other, other_stops = row_numbers(bounds_of(n_other)), ranges(starts + window, n_other)
     other_lengths = index.matching_statistics(symbols, starts[other], other_stops, doc_ids[other])
 
-    row, lengths = np.append(np.arange(len(passages)), other), np.append(lengths, other_lengths)
-    stop = np.append(stops, other_stops) + (passages["start"].to_numpy() - starts)[row]
-    long = lengths >= window
-    matches = _spans(doc_ids[row], stop - lengths, stop).filter(long)
-    return _unfold(matches.append_column("echoes", passages["echoes"].take(row[long])))
+    row, lengths = np.append(np.arange(len(starts)), other), np.append(lengths, other_lengths)
+    stop, long = np.append(stops, other_stops) - starts[row], lengths >= window
+    return _merge(row[long], (stop - lengths)[long], stop[long])
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -115,6 +116,25 @@ def test_a_passage_that_one_document_repeats_travels_once(spark, monkeypatch):
     assert sum(sent) < 30
 
 
+def test_the_later_copies_of_a_passage_share_one_search(monkeypatch):
+    searched, search = [], FMIndex.matching_statistics
+
+    def counting(index, symbols, starts, *args):
+        searched.append(len(starts))
+        return search(index, symbols, starts, *args)
+
+    monkeypatch.setattr(FMIndex, "matching_statistics", counting)
+    ids = np.arange(50)[::-1].copy()
+    passages = (
+        substring_dedup._spans(ids, ids, ids + 3)
+        .append_column("echoes", pa.array([[]] * 50, pa.list_(pa.int32())))
+        .append_column("text", pa.array(["a b c"] * 50))
+    )
+    found = pa.table(substring_dedup._long_matches(passages, 3))
+    assert_same_rows(found, [(at, at, at + 3) for at in range(1, 50)])
+    assert sum(searched) == 2
+
+
 def test_the_rest_of_a_document_is_untouched(spark):
     texts = {1: "a b c", 2: " x\n\na  b\tc y\tz ", 3: "a b c ", 4: None, 5: " ", 6: "A b c A b c"}
     docs = with_clashing_columns(documents(spark, with_odd_ids(texts)))
