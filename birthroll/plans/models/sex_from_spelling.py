@@ -16,7 +16,7 @@ from birthroll.functions.spelling import plain_label
 from birthroll.operators.facts import births_by_sex
 from birthroll.schemas import SEXES, Star
 from birthroll.scratch import checkpoint
-from birthroll.session import map_concurrently, shuffle_partitions
+from birthroll.session import map_concurrently
 
 # Every run of two to four characters, with marks for the start and the end of the name.
 CHARACTER_NGRAMS = """
@@ -54,9 +54,13 @@ def train(names: DataFrame, folds: int) -> tuple[PipelineModel, DataFrame]:
     sizes = examples.groupBy("fold", "actual_sex").count().collect()
     n_examples = max(sum(size for *_, size in sizes), 1)
     # Labels are small but costly to encode, so tasks are sized by their number, not by bytes.
-    n_tasks = min(math.ceil(n_examples / _NAMES_PER_TASK), shuffle_partitions(names.sparkSession))
+    n_cores = names.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(math.ceil(n_examples / _NAMES_PER_TASK), n_cores)
     spread = examples.repartition(n_tasks, "nm_label")
     encoded = checkpoint(PipelineModel(encoder).transform(spread).drop("ngrams"))
+    # At every step each task sends a whole gradient, however few names it has. So the fits, which
+    # run side by side, get only as many tasks as keep the cores busy.
+    training = encoded.coalesce(math.ceil(2 * n_cores / (folds + 1)))
 
     def fit_without(left_out: int) -> Transformer:
         female, male = (
@@ -72,7 +76,7 @@ def train(names: DataFrame, folds: int) -> tuple[PipelineModel, DataFrame]:
             regParam=_WEIGHT_PENALTY / n_examples,
             standardization=False,
         )
-        return learner.fit(encoded.where(F.col("fold") != left_out))
+        return learner.fit(training.where(F.col("fold") != left_out))
 
     # No name is in the fold after the last, so that model learns from all of them.
     *per_fold, final = map_concurrently(names.sparkSession, fit_without, range(folds + 1))

@@ -105,6 +105,15 @@ def test_the_sex_model_converges_on_the_given_names_alone(spark, small_data):
     assert summary.predictions.count() == names.count()
 
 
+def test_more_names_do_not_mean_more_gradients_per_step(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(sex_from_spelling, "_NAMES_PER_TASK", 2)
+    rows = [(f"N{at}{end}", sex) for at in range(20) for end, sex in [("a", "F"), ("o", "M")]]
+    names = local_table(spark, rows, "nm_label string, actual_sex string")
+    learnt_from = sex_from_spelling.train(names, folds=1)[0].stages[-1].summary.predictions
+    assert learnt_from.count() == len(rows)
+    assert learnt_from.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_names_of_one_sex_give_a_model_that_leans_to_it(spark, tmp_path):
     names = local_table(spark, [("Ada", "F"), ("Eva", "F")], "nm_label string, actual_sex string")
     model, held_out = sex_from_spelling.train(names, folds=2)
