@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from birthroll.operators.skew import HotKeys, skew_sample
+from birthroll.operators.skew import HotKeys, deal, skew_sample
 
 # As many 64-bit keys as are safe to broadcast.
 FEW_KEYS = 1_000_000
@@ -37,8 +37,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key.
 
-    Spark broadcasts a small table. Otherwise both sides are shuffled: the rows of hot keys are
-    spread over many tasks, and only those keys' entries in ``table`` are copied to each of them.
+    Spark broadcasts a small table. Otherwise both sides are shuffled, to as many tasks as the rows
+    need. The rows of hot keys are spread over many tasks, and only those keys' entries in ``table``
+    are copied to each of them.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. With ``null_safe``, null keys
     match one another. If ``rows`` are costly to compute twice, pass a cheaper ``sample`` of them.
@@ -50,11 +51,13 @@ def lookup_join(
     if usual_rows and table.limit(usual_rows + 1).count() <= usual_rows:
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     hot = HotKeys(skew_sample(rows) if sample is None else sample, keys)
-    if not hot.found:
-        return _join(rows, table, keys, how, null_safe)
-    spread = rows.withColumn(_SLICE, hot.own_slice(rows.columns))
-    copied = table.withColumn(_SLICE, hot.every_slice())
-    return _join(spread, copied, [*keys, _SLICE], how, null_safe).drop(_SLICE)
+    if hot.found:
+        rows = rows.withColumn(_SLICE, hot.own_slice(rows.columns))
+        table, keys = table.withColumn(_SLICE, hot.every_slice()), [*keys, _SLICE]
+    # Spark shuffles for a null-safe join by keys of its own, wherever the rows are.
+    if not null_safe:
+        rows, table = deal(rows, keys, hot.n_tasks), deal(table, keys, hot.n_tasks)
+    return _join(rows, table, keys, how, null_safe).drop(_SLICE)
 
 
 def unmatched(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from birthroll.functions.measures import residual_diff
 from birthroll.operators.facts import filter_positive
+from birthroll.operators.grouping import Groups
 from birthroll.operators.joins import lookup_join
 from birthroll.schemas import NATIONAL_KEY, Feeds
 
@@ -64,4 +65,4 @@ def sums_side_by_side(key: Sequence[str], measure: str = "total", **sides: DataF
     """
     columns = [rows.select(*key, F.col(measure).alias(name)) for name, rows in sides.items()]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), columns)
-    return stacked.groupBy(*key).agg(*[F.sum(name).alias(name) for name in sides])
+    return Groups(stacked, key).sums(*sides)

@@ -1,4 +1,8 @@
-"""Finding the keys that would overload a task, and splitting their rows."""
+"""Keeping tasks small: enough tasks for the rows, and slices for keys that would overload one.
+
+Spark sizes its tasks by compressed bytes. A count takes two or three bytes in a file and about a
+hundred in a sort or a hash table, so steps that hold counts in memory size their tasks by rows.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,35 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from birthroll.session import shuffle_partitions
 
+ROWS_PER_TASK = 600_000
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _SLICES_PER_TASK = 4
 _WEIGHT = "_sampled_rows"
 
 
+def fewest_tasks(spark: SparkSession) -> int:
+    """The number of tasks that Spark gives a large step at least."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def task_count(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks ``n_rows`` need, or 0 if those that Spark chooses are sure to do."""
+    needed = math.ceil(n_rows / ROWS_PER_TASK)
+    return needed if needed > fewest_tasks(spark) else 0
+
+
+def deal(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """Share ``rows`` by their key among a :func:`task_count` of tasks."""
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
 def skew_sample(rows: DataFrame) -> DataFrame:
     """Enough of ``rows`` to tell which keys are hot."""
     return rows.sample(_SAMPLE_FRACTION, seed=0)
@@ -31,18 +53,25 @@ class HotKeys:
     """The keys that would fill more than a quarter of a task, judged from a :func:`skew_sample`.
 
     Each is cut into slices in proportion to its rows; all other keys have the single slice 0. The
-    sample only steers where rows go, so a result never depends on it.
+    sample only steers where rows go, so a result never depends on it. ``n_tasks`` is the
+    :func:`task_count` of the rows that were sampled.
     """
 
     def __init__(self, sample: DataFrame, keys: Sequence[str]) -> None:
         key_types = dict(sample.dtypes)
         key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in keys])
         all_slices = _SLICES_PER_TASK * shuffle_partitions(sample.sparkSession)
-        weight = F.col(_WEIGHT) if _WEIGHT in sample.columns else F.lit(1)
+        is_counted = _WEIGHT in sample.columns
+        weight, fraction = (F.col(_WEIGHT), 1) if is_counted else (F.lit(1), _SAMPLE_FRACTION)
         hashes = sample.select(key_hash.alias("key_hash"), weight.alias("n"))
         # The rollup adds the size of the whole sample, which sorts first.
-        counts = hashes.rollup("key_hash").agg(F.sum("n").alias("n"))
-        largest = counts.orderBy(F.desc("n")).limit(all_slices + 1).collect()
+        counts = hashes.rollup("key_hash").agg(F.sum("n").alias("n")).orderBy(F.desc("n"))
+        largest = counts.take(all_slices + 1)
+        self.n_tasks = task_count(sample.sparkSession, largest[0].n / fraction if largest else 0)
+        if _SLICES_PER_TASK * self.n_tasks > all_slices:
+            all_slices = _SLICES_PER_TASK * self.n_tasks
+            if all_slices * largest[-1].n > largest[0].n:
+                largest = counts.take(all_slices + 1)
 
         hashes_by_slices = defaultdict(list)
         for key in largest:
@@ -52,6 +81,7 @@ class HotKeys:
         tiers = [F.when(key_hash.isin(hashes), n) for n, hashes in hashes_by_slices.items()]
         self.found = bool(tiers)
         self._n_slices = F.coalesce(*tiers, F.lit(1))
+        self.is_hot = self._n_slices > 1
 
     def own_slice(self, columns: Sequence[str]) -> Column:
         """The slice of a row with these ``columns``.

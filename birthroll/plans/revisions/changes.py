@@ -49,7 +49,7 @@ def residual_changes(feeds: Feeds, latest: DataFrame, booked: DataFrame) -> Data
     national, state, before = map_concurrently(
         latest.sparkSession, affected, [feeds.national, feeds.state, booked]
     )
-    after = residuals_per_key(Feeds(national, apply_revisions(state, latest)))
+    after = materialize(residuals_per_key(Feeds(national, apply_revisions(state, latest))))
     both = sums_side_by_side(NATIONAL_KEY, "residual", old_residual=before, new_residual=after)
     return both.fillna(0).where(F.col("old_residual") != F.col("new_residual"))
 
@@ -63,7 +63,8 @@ def rebook(booked: DataFrame, changes: DataFrame) -> DataFrame:
 
 def edition_changes(registries: DataFrame, names: DataFrame, edition: DataFrame) -> DataFrame:
     """The state counts that a new ``edition`` adds, removes or changes against the stored facts."""
-    stored = join_names(registries.where(F.col("st_abbr").isNotNull()), names)
+    labelled = join_names(registries.where(F.col("st_abbr").isNotNull()), names)
+    stored = materialize(labelled.select(*STATE_KEY, "total"))
     sums = sums_side_by_side(STATE_KEY, old_total=stored, new_total=edition.dropna())
     old, new = F.col("old_total"), F.col("new_total")
     outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
