@@ -8,13 +8,18 @@ block's size is bounded, however the series are distributed.
 One such ordering misses some neighbours, so the search is repeated with new pivots. A sample of
 series is searched exactly, which tells when enough of the true neighbours have been found. Should
 the passes never get there, all series are searched exactly, block against block.
+
+Every pass shuffles all series. So they travel packed, blocks are compared where the sort left them,
+and later passes take larger blocks, which find more for the same shuffle.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,8 @@ from pyspark.sql import functions as F
 
 from birthroll.operators.facts import yearly_births
 from birthroll.operators.ranking import number_rows, top_per_group
-from birthroll.operators.vectors import map_batches, sparse_vector, vector_entries
+from birthroll.operators.skew import fewest_tasks, task_count
+from birthroll.operators.vectors import map_batches, pack_vectors, packed_entries, sparse_vector
 from birthroll.schemas import Star
 from birthroll.scratch import checkpoint
 from birthroll.session import local_table
@@ -36,9 +42,12 @@ _PIVOTS = 256
 _PREFIX_LENGTH = 7
 _ORDERINGS_PER_PASS = 4
 _BATCH_ROWS = 2048
+_BLOCK_GROWTH = (1, 1, 2, 4, 8)
+_COSINES_AT_ONCE = 1 << 22
 
 _NAME = ["nm_label", "sex_code"]
-_SERIES = "nm_label string, sex_code string, by_year array<struct<at: int, value: bigint>>"
+_BLOCK = ["ordering", "sex_code", "block"]
+_SERIES = "nm_label string, sex_code string, by_year binary"
 _MATCHES = "nm_label string, sex_code string, other_label string, similarity double"
 
 _Rows = pa.RecordBatch | pa.Table
@@ -48,7 +57,8 @@ _Rows = pa.RecordBatch | pa.Table
 class Search:
     """``n`` neighbours per series, of which a share of ``recall`` should be the true ones.
 
-    After ``passes`` approximate passes that fall short, the exact search takes over.
+    Blocks start at ``block_size`` series and grow to eight times that. After ``passes`` approximate
+    passes that fall short, the exact search takes over.
     """
 
     n: int = 5
@@ -66,16 +76,20 @@ def trend_series(star: Star, min_years: int) -> DataFrame:
 
 def nearest_series(series: DataFrame, search: Search) -> DataFrame:
     """For each series, the most similar others of the same sex, with their true cosine."""
-    series = checkpoint(series)
+    series = checkpoint(map_batches(series, _pack, _SERIES))
     n_series = series.count()
     best = local_table(series.sparkSession, [], _MATCHES)
     if n_series == 0:
         return best
     bars = checkpoint(_true_bars(_sample(series, n_series, _EXACT_SEARCHES, 0), series, search.n))
+    spark, n_matches = series.sparkSession, n_series * search.n * (_ORDERINGS_PER_PASS + 1)
+    n_tasks = task_count(spark, n_matches) or fewest_tasks(spark)
     for seed in range(1, search.passes + 1):
         pivots = _sample(series, n_series, _ORDERINGS_PER_PASS * _PIVOTS, seed)
-        found = _compare_in_blocks(_with_sort_keys(series, pivots), search)
-        pairs = best.union(found).groupBy(*_NAME, "other_label")
+        size = search.block_size * _BLOCK_GROWTH[min(seed, len(_BLOCK_GROWTH)) - 1]
+        keyed = _with_sort_keys(series, pivots)
+        matches = best.union(_compare_in_blocks(keyed, replace(search, block_size=size)))
+        pairs = matches.repartition(n_tasks, *_NAME).groupBy(*_NAME, "other_label")
         best = checkpoint(_closest(pairs.agg(F.max("similarity").alias("similarity")), search.n))
         recall = _recall(best, bars)
         log.info("Pass %d has found %.1f%% of the sample's true neighbours", seed, 100 * recall)
@@ -85,6 +99,10 @@ def nearest_series(series: DataFrame, search: Search) -> DataFrame:
     return _closest(_compare_all_blocks(series, n_series, search), search.n)
 
 
+def _pack(batch: pa.RecordBatch) -> dict:
+    return {**{name: batch[name] for name in _NAME}, "by_year": pack_vectors(batch["by_year"])}
+
+
 def _compare_all_blocks(series: DataFrame, n_series: int, search: Search) -> DataFrame:
     n_blocks = math.ceil(n_series / search.block_size)
     own = F.pmod(F.hash("nm_label"), F.lit(n_blocks))
@@ -158,41 +176,75 @@ def _compare_in_blocks(keyed: DataFrame, search: Search) -> DataFrame:
     numbered = number_rows(keyed, order, "position", first=0)
     # Blocks overlap so that any n + 1 adjacent series share one: nobody is left short of matches.
     first, last = (F.floor((F.col("position") + at) / search.block_size) for at in (0, search.n))
-    blocks = numbered.withColumn("block", F.explode(F.sequence(first, last)))
-    return blocks.groupBy("ordering", "sex_code", "block").applyInArrow(
-        lambda block: pa.table(_best_matches(block, block, search.n)), _MATCHES
-    )
+    block = F.explode(F.sequence(first, last)).alias("block")
+    blocks = numbered.select("ordering", block, *_NAME, "by_year")
+
+    def compare(block: pa.Table) -> pa.Table:
+        return pa.table(_best_matches(block, block, search.n))
+
+    def compare_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _sorted_blocks(batches):
+            yield from compare(block).to_batches()
+
+    # Only the blocks that reach across the start of a partition have to be brought together.
+    starts = numbered.groupBy(F.spark_partition_id()).agg(F.min("position")).collect()
+    cut = {(start + at) // search.block_size for _, start in starts for at in range(search.n + 1)}
+    is_cut = F.col("block").isin(cut)
+    gathered = blocks.where(is_cut).groupBy(*_BLOCK).applyInArrow(compare, _MATCHES)
+    in_place = blocks.where(~is_cut).sortWithinPartitions(*_BLOCK)
+    return gathered.union(in_place.mapInArrow(compare_in_place, _MATCHES))
+
+
+def _sorted_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """One whole block after another, from rows that are sorted by block."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = [_codes(batch[column], batch[column]) for column in _BLOCK]
+            changes = np.flatnonzero(np.diff(keys).any(axis=0)) + 1
+            yield from (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]))
+
+    for _, block in groupby(parts(), lambda part: part.select(_BLOCK)[:1].to_pylist()):
+        yield pa.Table.from_batches(block)
 
 
 def _best_matches(asking: _Rows, offered: _Rows, n: int) -> dict:
     """Each asking series' ``n`` most similar among the other offered ones of its sex."""
+    offered = offered.sort_by("nm_label")
     years = _years_of(offered)
-    cosines = _unit_rows(asking, years) @ _unit_rows(offered, years).T
-    cosines[~_equal(asking, offered, "sex_code") | _equal(asking, offered, "nm_label")] = -1
-    n = min(n, len(offered))
-    best = np.argpartition(cosines, -n, axis=1)[:, -n:]
-    rows, ranks = np.nonzero(np.take_along_axis(cosines, best, axis=1) >= 0)
-    others = best[rows, ranks]
+    profiles, candidates = _unit_rows(asking, years), _unit_rows(offered, years).T
+    labels, sexes = (_codes(asking[name], offered[name])[:, None] for name in _NAME)
+    other_labels, other_sexes = (_codes(offered[name], offered[name]) for name in _NAME)
+    best, similarity = np.empty((len(asking), n), int), np.empty((len(asking), n))
+    step = math.ceil(_COSINES_AT_ONCE / len(offered))
+    for start in range(0, len(asking), step):
+        some = slice(start, start + step)
+        cosines = profiles[some] @ candidates
+        cosines[(sexes[some] != other_sexes) | (labels[some] == other_labels)] = -1
+        each = np.arange(len(cosines))
+        for rank in range(n):
+            nearest = cosines.argmax(axis=1)
+            best[some, rank], similarity[some, rank] = nearest, cosines[each, nearest]
+            cosines[each, nearest] = -1
+    rows, ranks = np.nonzero(similarity >= 0)
     return {
         **{name: asking[name].take(rows) for name in _NAME},
-        "other_label": offered["nm_label"].take(others),
-        "similarity": np.minimum(cosines[rows, others], 1),
+        "other_label": offered["nm_label"].take(best[rows, ranks]),
+        "similarity": np.minimum(similarity[rows, ranks], 1),
     }
 
 
-def _equal(asking: _Rows, offered: _Rows, column: str) -> np.ndarray:
-    values = pc.unique(offered[column])
-    left, right = (pc.index_in(side[column], values).fill_null(-1) for side in (asking, offered))
-    return np.equal.outer(np.asarray(left), np.asarray(right))
+def _codes(values: pa.Array, known: pa.Array) -> np.ndarray:
+    return np.asarray(pc.index_in(values, pc.unique(known)).fill_null(-1))
 
 
 def _years_of(series: _Rows) -> np.ndarray:
-    return np.unique(vector_entries(series["by_year"])[1])
+    return np.unique(packed_entries(series["by_year"])[1])
 
 
 def _unit_rows(series: _Rows, years: np.ndarray) -> np.ndarray:
     """Series scaled to length 1 and then cut down to the columns ``years``."""
-    rows, own_years, totals = vector_entries(series["by_year"])
+    rows, own_years, totals = packed_entries(series["by_year"])
     lengths = np.sqrt(np.bincount(rows, totals.astype(float) ** 2, len(series)))
     shared = np.isin(own_years, years)
     matrix = np.zeros((len(series), len(years)))

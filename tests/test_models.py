@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
+from birthroll.operators.vectors import pack_vectors, packed_entries, vector_entries
 from birthroll.plans.models import jobs as models
 from birthroll.plans.models import sex_from_spelling, state_tastes
 from birthroll.plans.models.generations import fill_empty_clusters
@@ -15,7 +17,7 @@ from birthroll.session import local_table
 from birthroll.sources.store import TableStore
 from birthroll.sources.tables import scan_star
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, task_metrics, write_tables
 
 NAME = ["nm_label", "sex_code"]
 BIRTHS = "registries JOIN first_names USING (nm_code) WHERE total > 0"
@@ -67,6 +69,32 @@ def test_the_exact_search_takes_over_when_the_passes_fall_short(spark, awkward_d
     assert hit_rate(found.toPandas(), awkward_data) == 1
 
 
+@pytest.mark.parametrize(
+    "entries", [[], [[]], [[(-5, 0), (1880, 127), (1881, 128)], [], [(9, 2**63 - 1), (3, -1)]]]
+)
+def test_packed_vectors_keep_every_entry(entries):
+    vectors = pa.array(entries, pa.list_(pa.struct({"at": pa.int32(), "value": pa.int64()})))
+    assert np.array_equal(packed_entries(pack_vectors(vectors)), vector_entries(vectors))
+
+
+def test_a_pass_shuffles_a_few_bytes_per_yearly_count(spark, tmp_path):
+    entry = "named_struct('at', yob, 'value', 5 + pmod(xxhash64(id, yob), 100))"
+    by_year = f"transform(sequence(1900, 1999), yob -> {entry}) AS by_year"
+    series = spark.range(1000).selectExpr("string(id) AS nm_label", "'F' AS sex_code", by_year)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        assert nearest_series(series, Search(recall=0, block_size=50)).count() == 5000
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < 20 * 1000 * 100
+
+
+def test_similar_trends_do_not_depend_on_where_partitions_end(spark, awkward_data, request):
+    series = trend_series(scan_star(spark, awkward_data), min_years=10)
+    search = Search(recall=0, block_size=6)
+    in_one_task = rows_of(nearest_series(series, search).drop("other_label"))
+    request.getfixturevalue("many_tasks")
+    assert_same_rows(nearest_series(series, search).drop("other_label"), in_one_task)
+
+
 def test_equal_series_find_one_another(spark, tmp_path):
     shapes = [[5] * 10] * 300 + [[5 + code * year for year in range(10)] for code in range(1, 4)]
     facts = [
