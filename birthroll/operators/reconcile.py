@@ -21,7 +21,7 @@ from birthroll.schemas import NATIONAL_KEY, Feeds
 
 def sum_over_states(state: DataFrame, key: Sequence[str] = NATIONAL_KEY) -> DataFrame:
     """``state_total`` per national key. Rows without a state count too."""
-    return state.groupBy(*key).agg(F.sum("total").alias("state_total"))
+    return Groups(state, key).sums("total").withColumnRenamed("total", "state_total")
 
 
 def join_national_state(

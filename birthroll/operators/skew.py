@@ -21,6 +21,7 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _SLICES_PER_TASK = 4
 _WEIGHT = "_sampled_rows"
+_SLICE = "_slice"
 
 
 def fewest_tasks(spark: SparkSession) -> int:
@@ -94,3 +95,12 @@ class HotKeys:
     def every_slice(self) -> Column:
         """A generator of all slices of a row's key."""
         return F.explode(F.sequence(F.lit(0), self._n_slices - 1))
+
+
+def deal_evenly(rows: DataFrame, keys: Sequence[str], sample: DataFrame) -> DataFrame:
+    """Share ``rows`` among as many tasks as their ``sample`` calls for, splitting only hot keys."""
+    hot = HotKeys(sample, keys)
+    if not hot.n_tasks:
+        return rows
+    sliced = rows.withColumn(_SLICE, hot.own_slice(rows.columns))
+    return deal(sliced, [*keys, _SLICE], hot.n_tasks).drop(_SLICE)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from birthroll.operators.dictionary import assign_codes, build_names
 from birthroll.operators.facts import join_names
-from birthroll.operators.joins import lookup_join
+from birthroll.operators.joins import fits_broadcast, lookup_join
 from birthroll.operators.reconcile import join_national_state, project_null_state, residuals
 from birthroll.operators.screening import Screened
-from birthroll.operators.skew import counted_sample, skew_sample
+from birthroll.operators.skew import counted_sample, deal_evenly, skew_sample
 from birthroll.schemas import CODED_NATIONAL_KEY, FACTS, Feeds, Star, conform
 from birthroll.scratch import materialize
 
@@ -26,7 +26,8 @@ def build_star(feeds: Feeds, states: DataFrame) -> Star:
 def encode_delivery(screened: Screened) -> tuple[DataFrame, DataFrame]:
     """A delivery's name dimension, and all its rows with a code in place of each valid label.
 
-    The pass that finds the names also counts each label's rows, which shows the hot ones.
+    The pass that finds the names also counts each label's rows, which shows the hot ones. The rows
+    come in partitions that are small enough to sort, even if the join needs no shuffle.
     """
     valid = F.col("reason").isNull()
     labels = materialize(
@@ -35,7 +36,10 @@ def encode_delivery(screened: Screened) -> tuple[DataFrame, DataFrame]:
         )
     )
     names = assign_codes(labels.where("is_name").select("nm_label"))
-    coded = lookup_join(screened.rows, names, ["nm_label"], sample=counted_sample(labels, "n_rows"))
+    rows, sample = screened.rows, counted_sample(labels, "n_rows")
+    if fits_broadcast(names):
+        rows = deal_evenly(rows, ["nm_label"], sample)
+    coded = lookup_join(rows, names, ["nm_label"], sample=sample)
     return names, coded.withColumn("nm_label", F.when(~valid, F.col("nm_label")))
 
 

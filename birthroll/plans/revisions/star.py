@@ -11,6 +11,7 @@ from birthroll.operators.constraints import enforce, fact_violations
 from birthroll.operators.dictionary import new_names
 from birthroll.operators.joins import lookup_join, unmatched, without_keys
 from birthroll.operators.screening import assess_keys
+from birthroll.operators.skew import deal_evenly, skew_sample
 from birthroll.plans.load.assembly import coded_residuals
 from birthroll.plans.load.loader import STAR_REVISIONS
 from birthroll.plans.revisions.changes import apply_revisions, latest_revisions
@@ -71,8 +72,12 @@ def _stage_star(store: StarStore, pending: DataFrame) -> dict[str, TableFiles]:
     name_files = store.extended("first_names", store.stage("first_names", added))
     names = store.scan(name_files)
     coded = materialize(conform(lookup_join(pending, names, ["nm_label"], "inner"), FACTS))
-    by_state = store.stage_facts(apply_revisions(store.read("state_facts"), coded, FACT_KEY))
 
+    def restage(table: str, facts: DataFrame) -> TableFiles:
+        sample = skew_sample(store.read(table).unionByName(coded))
+        return store.stage_facts(deal_evenly(facts, ["nm_code"], sample))
+
+    by_state = restage("state_facts", apply_revisions(store.read("state_facts"), coded, FACT_KEY))
     touched = materialize(coded.select(*CODED_NATIONAL_KEY).distinct())
 
     def affected(rows: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def _stage_star(store: StarStore, pending: DataFrame) -> dict[str, TableFiles]:
     feeds = store.read("national_facts"), store.scan(by_state)
     rebooked = coded_residuals(Feeds(*map_concurrently(store.spark, affected, feeds)))
     others = without_keys(store.read("residual_facts"), touched, CODED_NATIONAL_KEY)
-    residuals = store.stage_facts(others.union(rebooked))
+    residuals = restage("residual_facts", others.union(rebooked))
     enforce(fact_violations(Star(names, store.read("states"), store.scan(by_state + residuals))))
     return {
         "first_names": name_files,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 import pytest
 
 from birthroll.operators import skew
@@ -16,6 +18,7 @@ COUNTS = [
     for code, label in NAMES
     for yob in range(1990, 2010)
 ]
+ISSUED = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +30,7 @@ def data(tmp_path_factory) -> str:
         registries=[(code, *rest) for code, _, *rest in COUNTS + COUNTS[:3]],
         state_counts=[row[1:] for row in COUNTS[5:]],
         national_counts=[(label, sex, yob, 6) for _, label, sex, yob, *_ in COUNTS],
+        count_revisions=[(at, ISSUED, ISSUED, *COUNTS[at][1:5], 2) for at in range(0, 900, 9)],
     )
 
 
@@ -61,3 +65,14 @@ def test_hot_keys_are_summed_before_the_rows_are_dealt_out(spark, tmp_path, smal
 
 def test_editions_are_compared_in_small_tasks(in_small_tasks):
     in_small_tasks(revisions.edition_diff, "edition_changes")
+
+
+def test_a_star_is_corrected_in_small_tasks(in_small_tasks):
+    in_small_tasks(revisions.apply_revisions_to_star, "revised_facts")
+
+
+def test_facts_are_sorted_in_small_tasks_after_broadcast_joins(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        revisions.apply_revisions_to_star(spark, data)
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) < len(COUNTS) / 2
