@@ -8,6 +8,7 @@ import pytest
 
 from birthroll.operators import skew
 from birthroll.operators.grouping import Groups
+from birthroll.plans.load import jobs as load
 from birthroll.plans.revisions import jobs as revisions
 from tests.support import STATES, assert_same_rows, run_sql, statement, task_metrics, write_tables
 
@@ -76,3 +77,7 @@ def test_facts_are_sorted_in_small_tasks_after_broadcast_joins(spark, data, tmp_
     with task_metrics(spark, tmp_path / "events") as tasks:
         revisions.apply_revisions_to_star(spark, data)
     assert max(task["Output Metrics"]["Records Written"] for task in tasks) < len(COUNTS) / 2
+
+
+def test_an_empty_store_is_filled_in_small_tasks(in_small_tasks):
+    in_small_tasks(load.load_star_if_empty, "store_sizes")
