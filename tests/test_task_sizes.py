@@ -9,6 +9,7 @@ import pytest
 from birthroll.operators import skew
 from birthroll.operators.grouping import Groups
 from birthroll.plans.load import jobs as load
+from birthroll.plans.reports import jobs as reports
 from birthroll.plans.revisions import jobs as revisions
 from tests.support import STATES, assert_same_rows, run_sql, statement, task_metrics, write_tables
 
@@ -81,3 +82,7 @@ def test_facts_are_sorted_in_small_tasks_after_broadcast_joins(spark, data, tmp_
 
 def test_an_empty_store_is_filled_in_small_tasks(in_small_tasks):
     in_small_tasks(load.load_star_if_empty, "store_sizes")
+
+
+def test_reports_are_published_from_small_tasks(in_small_tasks):
+    in_small_tasks(reports.publish_reports_from_feeds, "stacked_reports")
