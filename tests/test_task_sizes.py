@@ -86,3 +86,9 @@ def test_an_empty_store_is_filled_in_small_tasks(in_small_tasks):
 
 def test_reports_are_published_from_small_tasks(in_small_tasks):
     in_small_tasks(reports.publish_reports_from_feeds, "stacked_reports")
+
+
+def test_space_is_reclaimed_after_a_load_in_small_tasks(spark, data, tmp_path, small_tasks):
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        load.reclaim_store_space(spark, data).collect()
+    assert 0 < most_rows_received(tasks) < len(COUNTS) / 2
