@@ -92,3 +92,7 @@ def test_space_is_reclaimed_after_a_load_in_small_tasks(spark, data, tmp_path, s
     with task_metrics(spark, tmp_path / "events") as tasks:
         load.reclaim_store_space(spark, data).collect()
     assert 0 < most_rows_received(tasks) < len(COUNTS) / 2
+
+
+def test_a_star_is_refreshed_in_small_tasks(in_small_tasks):
+    in_small_tasks(load.refresh_star, "facts_from_feeds")
