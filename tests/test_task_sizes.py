@@ -96,3 +96,7 @@ def test_space_is_reclaimed_after_a_load_in_small_tasks(spark, data, tmp_path, s
 
 def test_a_star_is_refreshed_in_small_tasks(in_small_tasks):
     in_small_tasks(load.refresh_star, "facts_from_feeds")
+
+
+def test_a_load_is_resumed_in_small_tasks(in_small_tasks):
+    in_small_tasks(load.resume_star_load, "facts_from_feeds")
