@@ -33,6 +33,10 @@ def data(tmp_path_factory) -> str:
         state_counts=[row[1:] for row in COUNTS[5:]],
         national_counts=[(label, sex, yob, 6) for _, label, sex, yob, *_ in COUNTS],
         count_revisions=[(at, ISSUED, ISSUED, *COUNTS[at][1:5], 2) for at in range(0, 900, 9)],
+        feed_lines=[
+            ("delivery", f"{state}.TXT", at, f"{state},{sex},{yob},{label},{total}")
+            for at, (_, label, sex, yob, state, total) in enumerate(COUNTS, 1)
+        ],
     )
 
 
@@ -100,3 +104,7 @@ def test_a_star_is_refreshed_in_small_tasks(in_small_tasks):
 
 def test_a_load_is_resumed_in_small_tasks(in_small_tasks):
     in_small_tasks(load.resume_star_load, "facts_from_feeds")
+
+
+def test_folders_are_loaded_in_small_tasks(in_small_tasks):
+    in_small_tasks(load.load_star_from_folders, "facts_from_lines")
