@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.functions.feed import any_null, is_known_sex
+from birthroll.operators.grouping import Groups
 from birthroll.operators.joins import FEW_KEYS, fits_broadcast, lookup_join
 from birthroll.schemas import FIRST_NAMES, MAX_LABEL_LENGTH, MAX_STATES, STATES, Star
 from birthroll.scratch import materialize
@@ -55,7 +56,8 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of ``key`` that occur more than once, with their ``n_rows``."""
-    return rows.groupBy(*key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    counted = Groups(rows.withColumn("n_rows", F.lit(1)), key).sums("n_rows")
+    return counted.where(F.col("n_rows") > 1)
 
 
 def check_type_bounds(rows: DataFrame, bounds: Bounds = COLUMN_BOUNDS) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from birthroll.operators import skew
 from birthroll.operators.grouping import Groups
 from birthroll.plans.load import jobs as load
+from birthroll.plans.quality import jobs as quality
 from birthroll.plans.reports import jobs as reports
 from birthroll.plans.revisions import jobs as revisions
 from tests.support import STATES, assert_same_rows, run_sql, statement, task_metrics, write_tables
@@ -108,3 +109,7 @@ def test_a_load_is_resumed_in_small_tasks(in_small_tasks):
 
 def test_folders_are_loaded_in_small_tasks(in_small_tasks):
     in_small_tasks(load.load_star_from_folders, "facts_from_lines")
+
+
+def test_repeated_keys_are_found_in_small_tasks(in_small_tasks):
+    in_small_tasks(quality.check_unique, "repeated_facts")
