@@ -113,3 +113,7 @@ def test_folders_are_loaded_in_small_tasks(in_small_tasks):
 
 def test_repeated_keys_are_found_in_small_tasks(in_small_tasks):
     in_small_tasks(quality.check_unique, "repeated_facts")
+
+
+def test_the_feeds_are_compared_in_small_tasks(in_small_tasks):
+    in_small_tasks(quality.reconciliation_audit, "feed_comparison")
