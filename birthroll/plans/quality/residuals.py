@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from birthroll.functions.measures import share_ratio
 from birthroll.operators.facts import filter_positive, filter_year_range
+from birthroll.operators.grouping import Groups
 from birthroll.operators.state_index import StateIndex, count_members
 from birthroll.schemas import FIRST_STATE_YEAR, SMALLEST_PUBLISHED_COUNT
 
 
 def unattributed_shares(registries: DataFrame) -> DataFrame:
     """Per year and sex, the births and the whole names that no state reports."""
-    per_name = registries.groupBy("yob", "sex_code", "nm_code").agg(
-        F.sum("total").alias("total"),
-        _residual().alias("residual"),
-        F.bool_and(F.col("st_abbr").isNull()).alias("stateless"),
+    facts = registries.withColumns({"residual": _residual(), "stateless": F.isnull("st_abbr")})
+    per_name = Groups(facts, ["yob", "sex_code", "nm_code"]).combine(
+        total=F.sum, residual=F.sum, stateless=F.bool_and
     )
     return per_name.groupBy("yob", "sex_code").agg(
         F.sum("total").alias("total"),
@@ -32,7 +32,7 @@ def oversized_residuals(registries: DataFrame, states: DataFrame) -> DataFrame:
     index = StateIndex(states)
     facts = index.number(filter_year_range(registries, FIRST_STATE_YEAR), "left")
     keys = facts.groupBy("nm_code", "sex_code", "yob").agg(
-        _residual().alias("residual"),
+        F.sum(_residual()).alias("residual"),
         (len(index) - count_members(index.members())).cast("bigint").alias("silent_states"),
     )
     withheld = (SMALLEST_PUBLISHED_COUNT - 1) * F.col("silent_states")
@@ -40,4 +40,4 @@ def oversized_residuals(registries: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _residual() -> Column:
-    return F.sum(F.when(F.col("st_abbr").isNull(), F.col("total")).otherwise(0))
+    return F.when(F.col("st_abbr").isNull(), F.col("total")).otherwise(0)

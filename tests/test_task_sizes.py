@@ -117,3 +117,7 @@ def test_repeated_keys_are_found_in_small_tasks(in_small_tasks):
 
 def test_the_feeds_are_compared_in_small_tasks(in_small_tasks):
     in_small_tasks(quality.reconciliation_audit, "feed_comparison")
+
+
+def test_unattributed_births_are_summed_in_small_tasks(in_small_tasks):
+    in_small_tasks(quality.unattributed_share_by_year, "unattributed_shares")
