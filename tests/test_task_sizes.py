@@ -121,3 +121,7 @@ def test_the_feeds_are_compared_in_small_tasks(in_small_tasks):
 
 def test_unattributed_births_are_summed_in_small_tasks(in_small_tasks):
     in_small_tasks(quality.unattributed_share_by_year, "unattributed_shares")
+
+
+def test_states_are_summed_in_small_tasks(in_small_tasks):
+    in_small_tasks(load.sum_over_states, "state_sums")
