@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from birthroll.operators.facts import sum_totals
+from birthroll.operators.grouping import Groups
 from birthroll.operators.joins import lookup_join
 from birthroll.operators.ranking import top_per_group
 from birthroll.sources.store import TableFiles, TableStore
@@ -81,7 +81,7 @@ class SumTable(ChangeLog):
 
     def _fold(self, log: DataFrame, whole: bool = True) -> DataFrame:
         measures = [column for column in log.columns if column not in self.key]
-        return sum_totals(log, *self.key, measures=measures)
+        return Groups(log, self.key).sums(*measures)
 
 
 class UpsertTable(ChangeLog):

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from birthroll.functions.feed import is_known_sex, label_fits
 from birthroll.operators.dictionary import assign_codes, one_code_per_label
 from birthroll.operators.facts import sum_totals
+from birthroll.operators.joins import fits_broadcast
 from birthroll.operators.ranking import top_per_group
 from birthroll.operators.screening import assess_lines
+from birthroll.operators.skew import deal, task_count
 from birthroll.operators.state_index import StateIndex
 from birthroll.schemas import NATIONAL_COUNTS, NATIONAL_KEY, QUARANTINE, STATE_COUNTS, Feeds
 from birthroll.sources.store import TableStore
@@ -79,6 +81,8 @@ class LiveResiduals(StreamedTables):
         if "tallies" in self.store.tables:
             touched = tallies.select(*NATIONAL_KEY).distinct()
             tallies = tallies.union(self.tallies.entries_for(touched))
+        if not fits_broadcast(tallies):
+            tallies = deal(tallies, NATIONAL_KEY, task_count(self.store.spark, tallies.count()))
         state_total = F.sum("state_total").over(Window.partitionBy(*NATIONAL_KEY))
         excess = F.greatest(F.col("national_total") - F.col("state_total"), F.lit(0))
         current = (
