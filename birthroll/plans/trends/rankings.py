@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from birthroll.functions.measures import share_ratio, whole_quotient
-from birthroll.operators.facts import (
-    filter_year_range,
-    state_births,
-    sum_by_name,
-    sum_totals,
-    yearly_births,
-)
+from birthroll.operators.facts import filter_year_range, state_births, sum_by_name, yearly_births
+from birthroll.operators.grouping import Groups
 from birthroll.operators.ranking import rank_by_total, top_per_group, total_histogram
 from birthroll.schemas import Star
 
@@ -71,7 +66,7 @@ def leader_streaks(star: Star, n: int) -> DataFrame:
 
 def diversity(star: Star) -> DataFrame:
     """The entropy and the concentration of names in each state, sex and year."""
-    totals = sum_totals(state_births(star), "nm_code", *_STATE_YEAR)
+    totals = Groups(state_births(star), ["nm_code", *_STATE_YEAR]).sums("total")
     size, n_names, all_births = F.col("total"), F.col("n_rows"), F.col("group_sum")
     bits = n_names * (size / all_births) * F.log2(all_births / size)
     in_top_ten = F.greatest(F.least(10 - F.col("rows_above"), n_names), F.lit(0))

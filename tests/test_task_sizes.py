@@ -12,6 +12,7 @@ from birthroll.plans.load import jobs as load
 from birthroll.plans.quality import jobs as quality
 from birthroll.plans.reports import jobs as reports
 from birthroll.plans.revisions import jobs as revisions
+from birthroll.plans.trends import jobs as trends
 from birthroll.streaming import jobs as streaming
 from tests.support import STATES, assert_same_rows, run_sql, statement, task_metrics, write_tables
 
@@ -130,3 +131,7 @@ def test_states_are_summed_in_small_tasks(in_small_tasks):
 
 def test_a_large_batch_is_reconciled_in_small_tasks(in_small_tasks):
     in_small_tasks(streaming.stream_residuals, "live_residuals")
+
+
+def test_diversity_is_measured_in_small_tasks(in_small_tasks):
+    in_small_tasks(trends.name_diversity, "diversity")
