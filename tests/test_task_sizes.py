@@ -8,6 +8,7 @@ import pytest
 
 from birthroll.operators import skew
 from birthroll.operators.grouping import Groups
+from birthroll.plans.geography import jobs as geography
 from birthroll.plans.load import jobs as load
 from birthroll.plans.quality import jobs as quality
 from birthroll.plans.reports import jobs as reports
@@ -135,3 +136,7 @@ def test_a_large_batch_is_reconciled_in_small_tasks(in_small_tasks):
 
 def test_diversity_is_measured_in_small_tasks(in_small_tasks):
     in_small_tasks(trends.name_diversity, "diversity")
+
+
+def test_the_spread_of_names_is_traced_in_small_tasks(in_small_tasks):
+    in_small_tasks(geography.name_spread, "spread")
