@@ -140,3 +140,7 @@ def test_diversity_is_measured_in_small_tasks(in_small_tasks):
 
 def test_the_spread_of_names_is_traced_in_small_tasks(in_small_tasks):
     in_small_tasks(geography.name_spread, "spread")
+
+
+def test_labels_are_encoded_in_small_tasks(in_small_tasks):
+    in_small_tasks(load.encode_state_counts, "encoded_state_counts")
