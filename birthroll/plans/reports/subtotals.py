@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from birthroll.operators.grouping import Groups
+from birthroll.operators.skew import deal
+
 _FLAGS = {"st_abbr": "by_state", "sex_code": "by_sex", "yob": "by_year"}
 
 
@@ -14,20 +17,28 @@ def summary_cube(registries: DataFrame) -> DataFrame:
     """Births and the exact number of names for every subset of state, sex and year.
 
     The flags tell a subtotal over all states from the group of residuals, whose state is null too.
-    Names are counted in bit sets of 64 neighbouring codes, which merge before the shuffle and
-    spread even the grand total over all tasks.
+    Names are counted in bit sets of 64 neighbouring codes. A task makes all the subtotals of its own
+    few bit sets, which spreads even the grand total over all tasks.
     """
     coded = registries.withColumns(
         {
             "word": F.shiftright("nm_code", 6),
-            "bit": F.expr("shiftleft(1L, CAST(nm_code & 63 AS INT))"),
+            "bits": F.expr("shiftleft(1L, CAST(nm_code & 63 AS INT))"),
         }
     )
-    subsets = [subset for size in range(len(_FLAGS) + 1) for subset in combinations(_FLAGS, size)]
-    words = coded.groupingSets([("word", *subset) for subset in subsets], "word", *_FLAGS).agg(
-        *[(F.grouping(column) == 0).alias(flag) for column, flag in _FLAGS.items()],
-        F.sum("total").alias("total"),
-        F.bit_or("bit").alias("bits"),
+    cells = Groups(coded, ["word", *_FLAGS])
+    # The subtotals are about as many again as the cells.
+    by_word = deal(cells.combine(total=F.sum, bits=F.bit_or), ["word"], 2 * cells.n_tasks)
+    subsets = [
+        F.struct(*[F.lit(used).alias(flag) for used, flag in zip(subset, _FLAGS.values())])
+        for subset in product((False, True), repeat=len(_FLAGS))
+    ]
+    # Unlike grouping sets, a generator leaves the rows known to be together by word.
+    copies = by_word.select("*", F.inline(F.array(*subsets))).withColumns(
+        {column: F.when(F.col(flag), F.col(column)) for column, flag in _FLAGS.items()}
+    )
+    words = copies.groupBy("word", *_FLAGS.values(), *_FLAGS).agg(
+        F.sum("total").alias("total"), F.bit_or("bits").alias("bits")
     )
     return words.groupBy(*_FLAGS.values(), *_FLAGS).agg(
         F.sum("total").alias("total"), F.sum(F.bit_count("bits")).alias("n_names")

@@ -144,3 +144,7 @@ def test_the_spread_of_names_is_traced_in_small_tasks(in_small_tasks):
 
 def test_labels_are_encoded_in_small_tasks(in_small_tasks):
     in_small_tasks(load.encode_state_counts, "encoded_state_counts")
+
+
+def test_subtotals_are_made_in_small_tasks(in_small_tasks):
+    in_small_tasks(reports.births_summary_cube, "summary_cube")
