@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.operators.skew import HotKeys, deal, skew_sample
+from birthroll.sources.splits import estimated_bytes
 
 # As many 64-bit keys as are safe to broadcast.
 FEW_KEYS = 1_000_000
@@ -22,7 +23,7 @@ _SLICE = "_slice"
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def lookup_join(
