@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from birthroll.plans.load import jobs as load
+from birthroll.plans.reports import jobs as reports
+from birthroll.scratch import materialize
 from birthroll.session import session_setting
 from birthroll.sources import splits
 from birthroll.sources.tables import scan_table
@@ -80,3 +82,12 @@ def test_filters_and_columns_still_reach_the_only_scan(spark, data, small_splits
 
 def test_an_empty_store_is_filled_from_small_splits(in_small_splits):
     in_small_splits(load.load_star_if_empty, "store_sizes")
+
+
+def test_intermediate_tables_are_read_in_small_splits(in_small_splits):
+    copy = in_small_splits(lambda spark, data: materialize(scan_table(spark, data, "registries")))
+    assert_same_rows(copy, [(code, *rest) for code, _, *rest in COUNTS])
+
+
+def test_reports_are_published_from_small_splits(in_small_splits):
+    in_small_splits(reports.publish_reports_from_feeds, "stacked_reports")
