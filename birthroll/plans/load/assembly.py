@@ -36,10 +36,13 @@ def encode_delivery(screened: Screened) -> tuple[DataFrame, DataFrame]:
         )
     )
     names = assign_codes(labels.where("is_name").select("nm_label"))
-    rows, sample = screened.rows, counted_sample(labels, "n_rows")
+    rows, codes, sample = screened.rows, names, counted_sample(labels, "n_rows")
     if fits_broadcast(names):
         rows = deal_evenly(rows, ["nm_label"], sample)
-    coded = lookup_join(rows, names, ["nm_label"], sample=sample)
+    else:
+        # A task gets only the names of its own rows, and hashing those saves sorting the rows.
+        codes = names.hint("shuffle_hash")
+    coded = lookup_join(rows, codes, ["nm_label"], sample=sample)
     return names, coded.withColumn("nm_label", F.when(~valid, F.col("nm_label")))
 
 

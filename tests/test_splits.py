@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from birthroll.operators.screening import screen_feeds
 from birthroll.plans.load import jobs as load
+from birthroll.plans.load.assembly import encode_delivery
 from birthroll.plans.reports import jobs as reports
 from birthroll.scratch import materialize
 from birthroll.session import session_setting
 from birthroll.sources import splits
-from birthroll.sources.tables import scan_table
+from birthroll.sources.tables import scan_feeds, scan_table
 from tests.support import STATES, assert_same_rows, run_sql, statement, task_metrics, write_tables
 
 # All names and counts are made up for these tests.
@@ -91,3 +93,26 @@ def test_intermediate_tables_are_read_in_small_splits(in_small_splits):
 
 def test_reports_are_published_from_small_splits(in_small_splits):
     in_small_splits(reports.publish_reports_from_feeds, "stacked_reports")
+
+
+def test_rows_get_their_codes_without_being_sorted(spark, data, small_splits, capsys):
+    screened = screen_feeds(scan_feeds(spark, data), scan_table(spark, data, "states"))
+    _, coded = encode_delivery(screened)
+    coded.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan
+
+
+def test_space_is_reclaimed_after_a_load_from_small_splits(in_small_splits):
+    account = in_small_splits(load.reclaim_store_space).drop_columns("bytes_freed")
+    # The three rows that the states deliver twice leave no residual.
+    n_names, n_facts = len(NAMES), len(COUNTS) + 3 + sum(row[-1] < 6 for row in COUNTS[3:])
+    assert_same_rows(
+        account,
+        [
+            ("names", n_names, n_names, n_names),
+            ("states", 0, len(STATES), len(STATES)),
+            ("registries", len(COUNTS), n_facts, n_facts),
+        ],
+    )
