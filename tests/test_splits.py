@@ -116,3 +116,7 @@ def test_space_is_reclaimed_after_a_load_from_small_splits(in_small_splits):
             ("registries", len(COUNTS), n_facts, n_facts),
         ],
     )
+
+
+def test_a_star_is_refreshed_from_small_splits(in_small_splits):
+    in_small_splits(load.refresh_star, "facts_from_feeds")
