@@ -120,3 +120,7 @@ def test_space_is_reclaimed_after_a_load_from_small_splits(in_small_splits):
 
 def test_a_star_is_refreshed_from_small_splits(in_small_splits):
     in_small_splits(load.refresh_star, "facts_from_feeds")
+
+
+def test_a_load_is_resumed_from_small_splits(in_small_splits):
+    in_small_splits(load.resume_star_load, "facts_from_feeds")
