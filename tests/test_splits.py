@@ -7,6 +7,7 @@ import pytest
 from birthroll.operators.screening import screen_feeds
 from birthroll.plans.load import jobs as load
 from birthroll.plans.load.assembly import encode_delivery
+from birthroll.plans.quality import jobs as quality
 from birthroll.plans.reports import jobs as reports
 from birthroll.scratch import materialize
 from birthroll.session import session_setting
@@ -124,3 +125,7 @@ def test_a_star_is_refreshed_from_small_splits(in_small_splits):
 
 def test_a_load_is_resumed_from_small_splits(in_small_splits):
     in_small_splits(load.resume_star_load, "facts_from_feeds")
+
+
+def test_the_feeds_are_compared_from_small_splits(in_small_splits):
+    in_small_splits(quality.reconciliation_audit, "feed_comparison")
