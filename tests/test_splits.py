@@ -129,3 +129,7 @@ def test_a_load_is_resumed_from_small_splits(in_small_splits):
 
 def test_the_feeds_are_compared_from_small_splits(in_small_splits):
     in_small_splits(quality.reconciliation_audit, "feed_comparison")
+
+
+def test_states_are_summed_from_small_splits(in_small_splits):
+    in_small_splits(load.sum_over_states, "state_sums")
