@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from birthroll.functions.feed import label_fits
+from birthroll.operators.grouping import Groups
 from birthroll.operators.joins import lookup_join, unmatched
 from birthroll.operators.ranking import number_rows
 from birthroll.schemas import Feeds
@@ -40,7 +41,7 @@ def new_names(rows: DataFrame, names: DataFrame) -> DataFrame:
 
 def one_code_per_label(names: DataFrame) -> DataFrame:
     """The dimension with only the lowest code of each label."""
-    return names.groupBy("nm_label").agg(F.min("nm_code").alias("nm_code"))
+    return Groups(names, ["nm_label"]).combine(nm_code=F.min)
 
 
 def encode_names(rows: DataFrame, names: DataFrame) -> DataFrame:

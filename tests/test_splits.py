@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from birthroll.operators.dictionary import one_code_per_label
 from birthroll.operators.screening import screen_feeds
 from birthroll.plans.load import jobs as load
 from birthroll.plans.load.assembly import encode_delivery
@@ -133,3 +134,15 @@ def test_the_feeds_are_compared_from_small_splits(in_small_splits):
 
 def test_states_are_summed_from_small_splits(in_small_splits):
     in_small_splits(load.sum_over_states, "state_sums")
+
+
+def test_labels_are_encoded_from_small_splits(in_small_splits):
+    in_small_splits(load.encode_state_counts, "encoded_state_counts")
+
+
+def test_the_lowest_codes_are_found_in_small_tasks(spark, tmp_path, small_splits):
+    names = spark.range(20_000).selectExpr("id AS nm_code", "'Name' || (id % 16000) AS nm_label")
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        codes = one_code_per_label(names).toArrow()
+    assert_same_rows(codes, [(f"Name{code}", code) for code in range(16_000)])
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 3_000
