@@ -20,7 +20,10 @@ ROWS_PER_TASK = 600_000
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 _SLICES_PER_TASK = 4
+# A received row may be held by a join, a sort and a sum at once, and a sent one only by a buffer.
+_SENT_ROWS_PER_RECEIVED_ROW = 4
 _WEIGHT = "_sampled_rows"
+_PLACE = "_place_in_task"
 _SLICE = "_slice"
 
 
@@ -29,10 +32,23 @@ def fewest_tasks(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
-def task_count(spark: SparkSession, n_rows: float) -> int:
-    """How many tasks ``n_rows`` need, or 0 if those that Spark chooses are sure to do."""
-    needed = math.ceil(n_rows / ROWS_PER_TASK)
-    return needed if needed > fewest_tasks(spark) else 0
+def task_count(spark: SparkSession, n_rows: float, most_sent: float = 0) -> int:
+    """How many tasks ``n_rows`` need, or 0 if those that Spark chooses are sure to do.
+
+    ``most_sent`` is the most rows that one task sends them. It streams its rows to as many as 200
+    tasks, but keeps them all in memory for more. A sender that dwarfs the receivers, such as the
+    reader of a large row group, therefore gets no more of them than it can stream to.
+    """
+    needed, fewest = math.ceil(n_rows / ROWS_PER_TASK), fewest_tasks(spark)
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if fewest <= streamed < needed and most_sent > _SENT_ROWS_PER_RECEIVED_ROW * n_rows / streamed:
+        return streamed
+    return needed if needed > fewest else 0
+
+
+def place_in_task() -> Column:
+    """The place of a row, from 1, among the rows of its task."""
+    return F.monotonically_increasing_id() % (1 << 33) + 1
 
 
 def deal(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
@@ -45,9 +61,13 @@ def skew_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(_SAMPLE_FRACTION, seed=0)
 
 
-def counted_sample(keys: DataFrame, n_rows: str) -> DataFrame:
-    """What stands in for a :func:`skew_sample` where each key's ``n_rows`` are already known."""
-    return keys.withColumn(_WEIGHT, F.col(n_rows))
+def counted_sample(keys: DataFrame, n_rows: str, last_place: str | None = None) -> DataFrame:
+    """What stands in for a :func:`skew_sample` where each key's ``n_rows`` are already known.
+
+    The column ``last_place`` holds the greatest :func:`place_in_task` of a key's rows.
+    """
+    counted = keys.withColumn(_WEIGHT, F.col(n_rows))
+    return counted.withColumn(_PLACE, F.col(last_place)) if last_place else counted
 
 
 class HotKeys:
@@ -55,7 +75,7 @@ class HotKeys:
 
     Each is cut into slices in proportion to its rows; all other keys have the single slice 0. The
     sample only steers where rows go, so a result never depends on it. ``n_tasks`` is the
-    :func:`task_count` of the rows that were sampled.
+    :func:`task_count` of the rows that were sampled, and ``most_sent`` the most that one task read.
     """
 
     def __init__(self, sample: DataFrame, keys: Sequence[str]) -> None:
@@ -64,11 +84,15 @@ class HotKeys:
         all_slices = _SLICES_PER_TASK * shuffle_partitions(sample.sparkSession)
         is_counted = _WEIGHT in sample.columns
         weight, fraction = (F.col(_WEIGHT), 1) if is_counted else (F.lit(1), _SAMPLE_FRACTION)
-        hashes = sample.select(key_hash.alias("key_hash"), weight.alias("n"))
+        place = F.col(_PLACE) if _PLACE in sample.columns else F.lit(0)
+        hashes = sample.select(key_hash.alias("key_hash"), weight.alias("n"), place.alias("place"))
+        sizes = F.sum("n").alias("n"), F.max("place").alias("place")
         # The rollup adds the size of the whole sample, which sorts first.
-        counts = hashes.rollup("key_hash").agg(F.sum("n").alias("n")).orderBy(F.desc("n"))
+        counts = hashes.rollup("key_hash").agg(*sizes).orderBy(F.desc("n"))
         largest = counts.take(all_slices + 1)
-        self.n_tasks = task_count(sample.sparkSession, largest[0].n / fraction if largest else 0)
+        n_rows = largest[0].n / fraction if largest else 0
+        self.most_sent = largest[0].place / fraction if largest else 0
+        self.n_tasks = task_count(sample.sparkSession, n_rows, self.most_sent)
         if _SLICES_PER_TASK * self.n_tasks > all_slices:
             all_slices = _SLICES_PER_TASK * self.n_tasks
             if all_slices * largest[-1].n > largest[0].n:

@@ -10,7 +10,7 @@ from birthroll.operators.facts import join_names
 from birthroll.operators.joins import fits_broadcast, lookup_join
 from birthroll.operators.reconcile import join_national_state, project_null_state, residuals
 from birthroll.operators.screening import Screened
-from birthroll.operators.skew import counted_sample, deal_evenly, skew_sample
+from birthroll.operators.skew import counted_sample, deal_evenly, place_in_task, skew_sample
 from birthroll.schemas import CODED_NATIONAL_KEY, FACTS, Feeds, Star, conform
 from birthroll.scratch import materialize
 
@@ -26,17 +26,21 @@ def build_star(feeds: Feeds, states: DataFrame) -> Star:
 def encode_delivery(screened: Screened) -> tuple[DataFrame, DataFrame]:
     """A delivery's name dimension, and all its rows with a code in place of each valid label.
 
-    The pass that finds the names also counts each label's rows, which shows the hot ones. The rows
-    come in partitions that are small enough to sort, even if the join needs no shuffle.
+    The pass that finds the names also counts the rows of each label and each task, which shows hot
+    labels and large row groups. The rows come in partitions that are small enough to sort, even if
+    the join needs no shuffle.
     """
     valid = F.col("reason").isNull()
+    placed = screened.rows.withColumn("place", place_in_task())
     labels = materialize(
-        screened.rows.groupBy("nm_label").agg(
-            F.count("*").alias("n_rows"), F.bool_or(valid).alias("is_name")
+        placed.groupBy("nm_label").agg(
+            F.count("*").alias("n_rows"),
+            F.bool_or(valid).alias("is_name"),
+            F.max("place").alias("last_place"),
         )
     )
     names = assign_codes(labels.where("is_name").select("nm_label"))
-    rows, codes, sample = screened.rows, names, counted_sample(labels, "n_rows")
+    rows, codes, sample = screened.rows, names, counted_sample(labels, "n_rows", "last_place")
     if fits_broadcast(names):
         rows = deal_evenly(rows, ["nm_label"], sample)
     else:
