@@ -57,8 +57,8 @@ def deal(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
 
 
 def skew_sample(rows: DataFrame) -> DataFrame:
-    """Enough of ``rows`` to tell which keys are hot."""
-    return rows.sample(_SAMPLE_FRACTION, seed=0)
+    """Enough of ``rows`` to tell which keys are hot, and how many rows a task reads."""
+    return rows.sample(_SAMPLE_FRACTION, seed=0).withColumn(_PLACE, place_in_task())
 
 
 def counted_sample(keys: DataFrame, n_rows: str, last_place: str | None = None) -> DataFrame:

@@ -49,3 +49,11 @@ def test_only_a_sender_that_dwarfs_its_receivers_gets_fewer(spark, n_rows, most_
 
 def test_a_star_is_refreshed_from_a_large_row_group(in_little_memory):
     in_little_memory(load.refresh_star, "facts_from_feeds", rows_per_task=1_900)
+
+
+def test_a_load_of_a_large_row_group_is_resumed(in_little_memory):
+    in_little_memory(load.resume_star_load, "facts_from_feeds", rows_per_task=1_900)
+
+
+def test_a_large_row_group_is_joined(in_little_memory):
+    in_little_memory(load.encode_state_counts, "encoded_state_counts", rows_per_task=1_000)
