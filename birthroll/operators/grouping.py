@@ -30,7 +30,8 @@ class Groups:
         if n_keys > skew.ROWS_PER_TASK:
             self._hot = skew.HotKeys(skew.skew_sample(rows), keys)
             if self._hot.n_tasks:
-                self.n_tasks = skew.task_count(spark, n_keys) or skew.fewest_tasks(spark)
+                n_tasks = skew.task_count(spark, n_keys, self._hot.most_sent)
+                self.n_tasks = n_tasks or skew.fewest_tasks(spark)
 
     def combine(self, **combiners: Callable[[str], Column]) -> DataFrame:
         """A row per key, with each named column reduced by a function that merges its own results.

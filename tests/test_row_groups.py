@@ -6,6 +6,7 @@ import pytest
 
 from birthroll.operators import skew
 from birthroll.plans.load import jobs as load
+from birthroll.plans.quality import jobs as quality
 from tests.support import STATES, assert_same_rows, run_sql, statement, task_metrics, write_tables
 
 # All names and counts are made up for these tests.
@@ -57,3 +58,7 @@ def test_a_load_of_a_large_row_group_is_resumed(in_little_memory):
 
 def test_a_large_row_group_is_joined(in_little_memory):
     in_little_memory(load.encode_state_counts, "encoded_state_counts", rows_per_task=1_000)
+
+
+def test_feeds_in_large_row_groups_are_compared(in_little_memory):
+    in_little_memory(quality.reconciliation_audit, "feed_comparison", rows_per_task=400)
