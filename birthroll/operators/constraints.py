@@ -87,21 +87,28 @@ def state_violations(states: DataFrame, *, strict: bool = True) -> Violations:
     return violations
 
 
-def fact_violations(star: Star, bounds: Bounds | None = None) -> Violations:
+def fact_violations(
+    star: Star, bounds: Bounds | None = None, *, expect_faults: bool = False
+) -> Violations:
     """A fact needs a known name, a valid sex, a year, a total, and a known state or none.
 
-    One pass over the facts serves all rules.
+    One pass over the facts serves all rules. If the names are too many to broadcast, listing the
+    faulty facts takes two, so unless told to ``expect_faults`` it first asks whether there are any.
     """
     columns = star.registries.columns
     faults = {
-        "name_fk": F.col("unknown_name"),
         "state_fk": F.col("unknown_state"),
         "sex_chk": ~is_known_sex(),
         "not_null": any_null(*[column for column in columns if column != "st_abbr"]),
     }
     if bounds:
         faults["width"] = _out_of_bounds(columns, bounds)
-    flagged = _flag_unknown_states(_flag_unknown_names(star.registries, star.names), star.states)
+    suspects = star.registries
+    ask_first = not expect_faults and not fits_broadcast(star.names.select("nm_code"))
+    if ask_first and _is_sound(star, reduce(operator.or_, faults.values())):
+        suspects = suspects.limit(0)
+    faults = {"name_fk": F.col("unknown_name"), **faults}
+    flagged = _flag_unknown_states(_flag_unknown_names(suspects, star.names), star.states)
     faulty = materialize(flagged.where(reduce(operator.or_, faults.values())))
     return {
         ("registries", rule): faulty.where(fault).select(*columns) for rule, fault in faults.items()
@@ -118,7 +125,7 @@ def star_violations(star: Star, *, strict: bool = False) -> Violations:
     return {
         **name_violations(star.names),
         **state_violations(star.states, strict=strict),
-        **fact_violations(star, COLUMN_BOUNDS if strict else loaded_bounds),
+        **fact_violations(star, COLUMN_BOUNDS if strict else loaded_bounds, expect_faults=strict),
     }
 
 
@@ -137,6 +144,14 @@ def enforce(violations: Violations) -> None:
         raise ConstraintViolation(", ".join(broken))
 
 
+def _is_sound(star: Star, fault: Column) -> bool:
+    """Whether all facts have a known name and none has ``fault``. Only their codes are shuffled."""
+    facts = _flag_unknown_states(star.registries, star.states)
+    used = facts.groupBy("nm_code").agg(F.bool_or(fault).alias("faulty"))
+    allowed = star.names.select("nm_code", F.lit(False).alias("faulty"))
+    return used.join(allowed, ["nm_code", "faulty"], "left_anti").count() == 0
+
+
 def _flag_unknown_states(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``unknown_state``: whether a row's state is given but not in the dimension."""
     known = states.select("st_abbr", F.lit(False).alias("unknown_state")).distinct()

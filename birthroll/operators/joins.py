@@ -90,16 +90,20 @@ def split_by_bloom_filter(
     return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
 
 
-def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataFrame | None = None
+) -> DataFrame:
     """Those of many ``rows`` whose key is not in ``table``, where null matches null.
 
     If the table is too large to broadcast, only the rows that pass its Bloom filter are shuffled.
+    A ``sample`` of the rows saves reading and filtering them once more to find hot keys.
     """
     table = table.select(*keys)
     if fits_broadcast(table):
         return _join(rows, table, keys, "left_anti", null_safe=True)
     suspects, others = split_by_bloom_filter(rows, table, keys)
-    return others.union(lookup_join(suspects, table, keys, "left_anti", null_safe=True))
+    cleared = lookup_join(suspects, table, keys, "left_anti", null_safe=True, sample=sample)
+    return others.union(cleared)
 
 
 def _join(

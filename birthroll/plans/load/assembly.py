@@ -67,7 +67,9 @@ def coded_residuals(coded: Feeds, sample: DataFrame | None = None) -> DataFrame:
     return conform(project_null_state(residuals(compared)), FACTS)
 
 
-def labelled_facts(facts: DataFrame, names: DataFrame) -> DataFrame:
-    """Facts with their label beside the code."""
+def labelled_facts(
+    facts: DataFrame, names: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
+    """Facts with their label beside the code. With a ``sample`` of them, they are read once."""
     columns = ["nm_code", "nm_label", "sex_code", "yob", "st_abbr", "total"]
-    return join_names(facts, names).select(*columns)
+    return join_names(facts, names, sample=sample).select(*columns)

@@ -29,10 +29,16 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def apply_revisions(
-    counts: DataFrame, latest: DataFrame, key: Sequence[str] = STATE_KEY
+    counts: DataFrame,
+    latest: DataFrame,
+    key: Sequence[str] = STATE_KEY,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """``counts`` with all rows of each revised key replaced by its one ``latest`` revision."""
-    untouched = without_keys(counts, latest, key)
+    """``counts`` with all rows of each revised key replaced by its one ``latest`` revision.
+
+    ``sample`` may stand in for the counts when the join looks for hot keys.
+    """
+    untouched = without_keys(counts, latest, key, sample)
     return untouched.union(latest.dropna(subset="total").select(*counts.columns))
 
 

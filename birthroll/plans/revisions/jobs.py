@@ -45,8 +45,8 @@ def apply_revisions_to_star(
     store = StarStore.for_output(spark, out_dir)
     if "state_facts" not in store.tables:
         Loader(store, scan_table(spark, data_dir, "states")).load_feeds(scan_feeds(spark, data_dir))
-    correct_star(store, scan_table(spark, data_dir, "count_revisions"))
-    return labelled_facts(store.read("registries"), store.read("first_names"))
+    sample = correct_star(store, scan_table(spark, data_dir, "count_revisions"))
+    return labelled_facts(store.read("registries"), store.read("first_names"), sample)
 
 
 def rebook_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

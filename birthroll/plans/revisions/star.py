@@ -24,11 +24,12 @@ from birthroll.sources.store import TableFiles
 _REJECTED = "quarantined_revisions"
 
 
-def correct_star(store: StarStore, revisions: DataFrame) -> None:
+def correct_star(store: StarStore, revisions: DataFrame) -> DataFrame | None:
     """Bring the star in line with each key's latest revision, in one commit.
 
     Revisions with an invalid key go to ``quarantined_revisions``. Those that the star has seen, or
-    that are older than one it has, change nothing.
+    that are older than one it has, change nothing. If the facts change, a sample that stands in for
+    them is returned, so that a join of the corrected star need not draw its own.
     """
     parts = [store.tables.get(name) for name in ("state_facts", "residual_facts")]
     if None in parts or (parts[0] + parts[1]).folders != store.tables["registries"].folders:
@@ -39,13 +40,15 @@ def correct_star(store: StarStore, revisions: DataFrame) -> None:
         partial(_stage_new_rejects, store, assessed.dropna(subset="reason")),
         partial(_stage_latest, store, assessed.where(F.col("reason").isNull())),
     )
-    changes = {}
+    changes, sample = {}, None
     if not store.scan(rejected).isEmpty():
         changes[_REJECTED] = store.extended(_REJECTED, rejected)
     if not pending.isEmpty():
-        changes |= {STAR_REVISIONS: latest, **_stage_star(store, pending)}
+        tables, sample = _stage_star(store, pending)
+        changes |= {STAR_REVISIONS: latest, **tables}
     if changes:
         store.commit(changes)
+    return sample
 
 
 def _stage_new_rejects(store: StarStore, rejected: DataFrame) -> TableFiles:
@@ -66,31 +69,49 @@ def _stage_latest(store: StarStore, revisions: DataFrame) -> tuple[TableFiles, D
     return latest, materialize(unmatched(store.scan(latest), applied, "revision_id"))
 
 
-def _stage_star(store: StarStore, pending: DataFrame) -> dict[str, TableFiles]:
-    """The corrected tables. Only the keys that a revision touches are reconciled again."""
+def _stage_star(store: StarStore, pending: DataFrame) -> tuple[dict[str, TableFiles], DataFrame]:
+    """The corrected tables, and a sample that stands in for their facts.
+
+    Only the keys that a revision touches are reconciled again.
+    """
     added = new_names(pending.dropna(subset="total"), store.read("first_names"))
     name_files = store.extended("first_names", store.stage("first_names", added))
     names = store.scan(name_files)
     coded = materialize(conform(lookup_join(pending, names, ["nm_label"], "inner"), FACTS))
+    stored = Feeds(store.read("national_facts"), store.read("state_facts"))
+    sampled = _sample_once(Feeds(stored.national, stored.state.unionByName(coded)))
 
-    def restage(table: str, facts: DataFrame) -> TableFiles:
-        sample = skew_sample(store.read(table).unionByName(coded))
+    def restage(facts: DataFrame, sample: DataFrame) -> TableFiles:
         return store.stage_facts(deal_evenly(facts, ["nm_code"], sample))
 
-    by_state = restage("state_facts", apply_revisions(store.read("state_facts"), coded, FACT_KEY))
+    by_state = restage(apply_revisions(stored.state, coded, FACT_KEY, sampled.state), sampled.state)
     touched = materialize(coded.select(*CODED_NATIONAL_KEY).distinct())
 
-    def affected(rows: DataFrame) -> DataFrame:
-        return materialize(lookup_join(rows, touched, CODED_NATIONAL_KEY, "left_semi"))
+    def affected(rows: DataFrame, sample: DataFrame) -> DataFrame:
+        found = lookup_join(rows, touched, CODED_NATIONAL_KEY, "left_semi", sample=sample)
+        return materialize(found)
 
-    feeds = store.read("national_facts"), store.scan(by_state)
-    rebooked = coded_residuals(Feeds(*map_concurrently(store.spark, affected, feeds)))
-    others = without_keys(store.read("residual_facts"), touched, CODED_NATIONAL_KEY)
-    residuals = restage("residual_facts", others.union(rebooked))
+    national, state = run_concurrently(
+        store.spark,
+        partial(affected, stored.national, sampled.national),
+        partial(affected, store.scan(by_state), sampled.state),
+    )
+    rebooked = coded_residuals(Feeds(national, state))
+    # Every residual has a national row of its own, so the national sample covers the residuals.
+    booked = store.read("residual_facts")
+    others = without_keys(booked, touched, CODED_NATIONAL_KEY, sampled.national)
+    residuals = restage(others.union(rebooked), sampled.national)
     enforce(fact_violations(Star(names, store.read("states"), store.scan(by_state + residuals))))
-    return {
+    tables = {
         "first_names": name_files,
         "state_facts": by_state,
         "residual_facts": residuals,
         "registries": by_state + residuals,
     }
+    return tables, sampled.state.unionByName(sampled.national, allowMissingColumns=True)
+
+
+def _sample_once(feeds: Feeds) -> Feeds:
+    """A stored sample of each feed for all steps to share, as drawing one reads every row."""
+    samples = skew_sample(feeds.national), skew_sample(feeds.state)
+    return Feeds(*map_concurrently(feeds.state.sparkSession, materialize, samples))

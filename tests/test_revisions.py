@@ -4,12 +4,23 @@ from datetime import UTC, datetime
 
 import pytest
 
+from birthroll.operators import skew
 from birthroll.plans.load import jobs as load
 from birthroll.plans.reports import jobs as reports
 from birthroll.plans.revisions import jobs as revisions
 from birthroll.plans.revisions import star
 from birthroll.sources.store import TableStore
-from tests.support import STATES, add_file, rows_of, write_tables
+from tests.support import (
+    STATES,
+    add_file,
+    assert_same_rows,
+    rows_of,
+    rows_scanned,
+    run_sql,
+    statement,
+    task_metrics,
+    write_tables,
+)
 
 
 def revision(revision_id: int, day: int, label: str, total: int | None) -> tuple:
@@ -83,3 +94,30 @@ def test_corrections_reach_the_star_once_and_all_together(spark, data, tmp_path,
     assert with_late == [*corrected, (4, "Abi", "F", 2000, "CA", 8)]
     rejected = TableStore(spark, out).read("quarantined_revisions")
     assert rows_of(rejected.select("revision_id", "reason")) == [(6, "label_length")]
+
+
+def test_the_steps_of_a_correction_share_one_sample(
+    spark, tmp_path, without_broadcasts, many_tasks, monkeypatch
+):
+    # Made-up counts: a hot key that is revised, one that is not, and rows with nulls.
+    keys = [(f"Name{at}", "F", yob) for at in range(100) for yob in range(1960, 2010)]
+    counts = [(*key, st_abbr, 5) for key in keys for st_abbr in ("CA", "NY")]
+    counts += [("Name1", "F", 2000, "CA", total) for total in range(5_000)]
+    counts += [("Name2", "F", 2000, None, total) for total in range(5_000)]
+    counts += [(None, "F", 2000, "CA", 5), ("Name3", "F", 2000, "CA", None)]
+    totals = [("Name1", 7), ("Name2", None), ("New", 8), (None, 9)]
+    data = write_tables(
+        tmp_path / "data",
+        states=STATES,
+        national_counts=[(*key, 20) for key in keys + keys[:100]],
+        state_counts=counts,
+        count_revisions=[revision(at, 9, *row) for at, row in enumerate(totals)] * 2,
+    )
+    job, out = revisions.apply_revisions_to_star, f"{tmp_path}/out"
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_000)
+    load.refresh_star(spark, data, out)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        facts = job(spark, data, out).toArrow()
+    assert_same_rows(facts, run_sql(data, statement(job, "revised_facts")))
+    assert rows_scanned(tasks) < 7 * (len(counts) + len(keys))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4_000
