@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from birthroll.session import local_table, map_concurrently
+from birthroll.sources import splits
 from birthroll.sources.catalog import STORED_NAMES, quoted
 from birthroll.sources.store import TableFiles, TableStore
 
@@ -22,24 +23,16 @@ _ACCOUNT = (
 def data_dictionary(spark: SparkSession, database: str) -> DataFrame:
     """Each column of the star in a catalog database, as another session finds it by name.
 
-    A table is profiled in one pass.
+    A table is profiled in one pass, and a task holds only the distinct values of a small split.
     """
     visitor = spark.newSession()
+    usual_bytes = visitor._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    visitor.conf.set("spark.sql.files.maxPartitionBytes", min(usual_bytes, splits.SPLIT_BYTES))
 
     def describe(table: str) -> list[tuple]:
         name = f"{quoted(database)}.{table}"
         columns = visitor.catalog.listColumns(name)
-        profiles = [
-            F.struct(
-                F.count("*"),
-                F.count_if(F.isnull(column.name)),
-                F.count_distinct(column.name),
-                F.min(column.name).cast("string"),
-                F.max(column.name).cast("string"),
-            )
-            for column in columns
-        ]
-        found = zip(columns, visitor.table(name).agg(*profiles).first())
+        found = zip(columns, _profile_columns(visitor.table(name)))
         return [
             (table, column.name, ordinal, column.dataType, column.description, *profile)
             for ordinal, (column, profile) in enumerate(found, start=1)
@@ -78,3 +71,31 @@ def reclaim(store: TableStore) -> DataFrame:
         rows_live = store.read(table).count()
         account.append((name, rows - rows_left, rows_live, rows_left, size - size_left))
     return local_table(store.spark, account, _ACCOUNT)
+
+
+def _profile_columns(rows: DataFrame) -> Row:
+    """Each column's numbers of rows, nulls and distinct values, and its least and greatest value.
+
+    Values are counted first, which Spark does in a hash table. To get distinct counts and the
+    extremes of a text in one step, it would sort a copy of every row for each column.
+    """
+    names = rows.columns
+    values = rows.groupingSets([[name] for name in names], *names).agg(
+        F.count("*").alias("n_rows"),
+        *[(F.grouping(name) == 0).alias(f"is_{name}") for name in names],
+    )
+
+    def rows_with(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n_rows"))), F.lit(0))
+
+    profiles = [
+        F.struct(
+            rows_with(F.col(f"is_{name}")),
+            rows_with(F.col(f"is_{name}") & F.isnull(name)),
+            F.count(name),
+            F.min(name).cast("string"),
+            F.max(name).cast("string"),
+        )
+        for name in names
+    ]
+    return values.agg(*profiles).first()
