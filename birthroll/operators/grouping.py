edition_diff: shuffle the years of a name, sex and state together

Symptom: Comparing two editions wrote and read 349 MB of shuffle for 39 MB of input.
Evidence: 280 MB came from one exchange that scattered rows by their whole key, so a block seldom held the same texts twice and compressed poorly.
Fix: Rows are dealt out by name, sex and state, to a tenth more tasks; a hot series is summed before the shuffle, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 833 s, shuffle 4.17 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.17 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 4283 -> 3638 s, shuffle 27.55 -> 15.42 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 7.02 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 944 -> 933 s, shuffle 4.03 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.64 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -11,6 +11,8 @@ from birthroll.operators import skew
 from birthroll.operators.joins import fits_broadcast
 
 _KEYS_PER_SAMPLED_KEY = 64
+# Keys that travel together spread less evenly than single ones, so their tasks get room to spare.
+_HEADROOM = 1.1
 
 
 class Groups:
@@ -20,17 +22,21 @@ class Groups:
     are too many for that, the rows are dealt out first, to ``n_tasks`` tasks. The rows of hot keys
     are still combined before the shuffle. Rows that are not known to be few are read up to three
     times more, so they should be cheap to compute.
+
+    Keys that seldom repeat can be dealt out by a part of their columns, ``deal_by``. Rows that are
+    alike then share a shuffle block, which compresses better. That part must hold few keys.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._rows, self._keys, self.n_tasks = rows, keys, 0
+    def __init__(self, rows: DataFrame, keys: Sequence[str], deal_by: Sequence[str] = ()) -> None:
+        self._rows, self._keys, self._deal_by, self.n_tasks = rows, keys, deal_by or keys, 0
         if rows.isStreaming or fits_broadcast(rows):
             return
         spark, n_keys = rows.sparkSession, _estimate_keys(rows, keys)
         if n_keys > skew.ROWS_PER_TASK:
-            self._hot = skew.HotKeys(skew.skew_sample(rows), keys)
-            if self._hot.n_tasks:
-                n_tasks = skew.task_count(spark, n_keys, self._hot.most_sent)
+            self._hot = skew.HotKeys(skew.skew_sample(rows), self._deal_by)
+            if self._hot.n_tasks or deal_by:
+                room = n_keys * _HEADROOM if deal_by else n_keys
+                n_tasks = skew.task_count(spark, room, self._hot.most_sent)
                 self.n_tasks = n_tasks or skew.fewest_tasks(spark)
 
     def combine(self, **combiners: Callable[[str], Column]) -> DataFrame:
@@ -43,7 +49,7 @@ class Groups:
         if self.n_tasks and self._hot.found:
             of_hot_keys = rows.where(self._hot.is_hot).groupBy(*self._keys).agg(*combined)
             rows = rows.where(~self._hot.is_hot).union(of_hot_keys)
-        return skew.deal(rows, self._keys, self.n_tasks).groupBy(*self._keys).agg(*combined)
+        return skew.deal(rows, self._deal_by, self.n_tasks).groupBy(*self._keys).agg(*combined)
 
     def sums(self, *measures: str) -> DataFrame:
         """The sum of each measure per key."""

@@ -58,11 +58,14 @@ def project_null_state(residual_rows: DataFrame) -> DataFrame:
     ).drop("state_total", "diff")
 
 
-def sums_side_by_side(key: Sequence[str], measure: str = "total", **sides: DataFrame) -> DataFrame:
+def sums_side_by_side(
+    key: Sequence[str], measure: str = "total", *, deal_by: Sequence[str] = (), **sides: DataFrame
+) -> DataFrame:
     """Each side's sum per key, in a column named after it; null where a side lacks the key.
 
-    This is a full outer join of aggregates, done in one shuffle.
+    This is a full outer join of aggregates, done in one shuffle. ``deal_by`` is passed on to
+    :class:`Groups`.
     """
     columns = [rows.select(*key, F.col(measure).alias(name)) for name, rows in sides.items()]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), columns)
-    return Groups(stacked, key).sums(*sides)
+    return Groups(stacked, key, deal_by).sums(*sides)

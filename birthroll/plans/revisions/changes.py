@@ -17,6 +17,8 @@ from birthroll.schemas import NATIONAL_KEY, STATE_KEY, Feeds
 from birthroll.scratch import materialize
 from birthroll.session import map_concurrently
 
+_SERIES = ("nm_label", "sex_code", "st_abbr")
+
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """Each key's last issued revision, withdrawals included; a tie goes to the greater id.
@@ -68,10 +70,14 @@ def rebook(booked: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def edition_changes(registries: DataFrame, names: DataFrame, edition: DataFrame) -> DataFrame:
-    """The state counts that a new ``edition`` adds, removes or changes against the stored facts."""
+    """The state counts that a new ``edition`` adds, removes or changes against the stored facts.
+
+    All years of a name, sex and state go to one task, so the shuffle can compress their texts.
+    """
     labelled = join_names(registries.where(F.col("st_abbr").isNotNull()), names)
     stored = materialize(labelled.select(*STATE_KEY, "total"))
-    sums = sums_side_by_side(STATE_KEY, old_total=stored, new_total=edition.dropna())
+    sides = {"old_total": stored, "new_total": edition.dropna()}
+    sums = sums_side_by_side([*_SERIES, "yob"], deal_by=_SERIES, **sides)
     old, new = F.col("old_total"), F.col("new_total")
     outcome = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return sums.where(~old.eqNullSafe(new)).withColumn("outcome", outcome)
+    return sums.where(~old.eqNullSafe(new)).select(*STATE_KEY, *sides, outcome.alias("outcome"))
